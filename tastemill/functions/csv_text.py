@@ -20,7 +20,7 @@ def csv_fields(record: Column) -> Column:
     """The unquoted, untrimmed fields of one record."""
 
     def unquote(field: Column) -> Column:
-        inner = F.regexp_replace(field, r'\A"((?:[^"]++|"")*+)"?', "$1")
-        return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+        inner, rest = (F.regexp_extract(field, r'(?s)\A"((?:[^"]++|"")*+)"?(.*)', group) for group in (1, 2))
+        return F.when(field.startswith('"'), F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)).otherwise(field)
 
     return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1), unquote)

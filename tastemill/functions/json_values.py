@@ -28,7 +28,8 @@ def parse_object(text: Column, as_type: str) -> Column:
     In a struct the last value of a repeated key counts; a map keeps every key, in order.
     """
     # Asked for an array, from_json gives null for malformed text rather than a struct of nulls.
-    return F.when(_is_whole(text, "{"), F.get(F.from_json(text, f"array<{as_type}>", _STRICT), 0))
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{as_type}>", _STRICT)
+    return F.when(_is_whole(text, "{"), F.get(parsed, 0))
 
 
 def parse_objects(text: Column, as_type: str) -> Column:

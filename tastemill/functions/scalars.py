@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 # Scores that agree to nine decimals are ties, so the order of floating-point sums cannot change a ranking.
 TIE_SCALE = 1e9
+# How far below a score another may lie and still tie with it.
+TIE_SLACK = 2 / TIE_SCALE
 
 _RFC_3339 = (
     r"\A\d{4}-\d\d-\d\d[Tt]([01]\d|2[0-3]):[0-5]\d:([0-5]\d|(?<=59:)60)(\.\d+)?([Zz]|[+-]([01]\d|2[0-3]):[0-5]\d)\z"

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tastemill.functions.features import last_value_for
 from tastemill.functions.scalars import ratio_or_zero, snap_to_zero, tie_key
 from tastemill.operators.ordering import number_rows
-from tastemill.operators.overlap_search import SparseVectors, likely_neighbors, nearest_neighbors
+from tastemill.operators.overlap_search import NO_TEAM, SparseVectors, likely_neighbors, nearest_neighbors
 from tastemill.operators.ratings import PAIR, RatingEffects, rating_cells
 from tastemill.operators.relational import attach, best_per_group, spread
 from tastemill.sources.files import write_parquet
@@ -30,10 +30,6 @@ def rating_matrix(ratings: DataFrame, min_items: int = MIN_ITEMS_PER_USER) -> Da
     return materialize(attach(cells, active, "user_id", "left_semi"))
 
 
-def _cosine(centred_dot: Column, own: Column, other: Column) -> Column:
-    return snap_to_zero(ratio_or_zero(centred_dot, own["size"] * other["size"]))
-
-
 def _norm(centred_squares: Column) -> Column:
     return F.sqrt(F.greatest(snap_to_zero(centred_squares), F.lit(0.0)))
 
@@ -48,10 +44,10 @@ def user_vectors(matrix: DataFrame, folds: DataFrame | None = None) -> SparseVec
         (F.sum("weight") / F.sqrt(items)).alias("offset"),
     )
     if folds is None:
-        owners = owners.withColumn("team", F.lit(None).cast("int"))
+        owners = owners.withColumn("team", F.lit(NO_TEAM))
     else:
-        owners = owners.join(folds.select("user_id", "fold").toDF("owner", "team"), "owner", "left")
-    return SparseVectors(entries, owners, lambda dot, u, v: _cosine(dot - u["offset"] * v["offset"], u, v))
+        owners = owners.join(folds.select("user_id", "fold").toDF("owner", "team"), "owner", "left").fillna({"team": NO_TEAM})
+    return SparseVectors(entries, owners, lambda dot, u, v: (dot - u["offset"] * v["offset"], u["size"] * v["size"]))
 
 
 def item_vectors(matrix: DataFrame) -> SparseVectors:
@@ -65,10 +61,10 @@ def item_vectors(matrix: DataFrame) -> SparseVectors:
         attach(matrix, means, "user_id")
         .groupBy(F.col("item_id").alias("owner"))
         .agg(_norm(F.sum(F.col("rating") ** 2) - 2 * offset).alias("size"), offset.alias("offset"))
-        .withColumn("team", F.lit(None).cast("int"))
+        .withColumn("team", F.lit(NO_TEAM))
     )
     entries = matrix.select("item_id", "user_id", "rating").toDF("owner", "feature", "weight")
-    return SparseVectors(entries, owners, lambda dot, i, j: _cosine(dot - (i["offset"] + j["offset"]), i, j))
+    return SparseVectors(entries, owners, lambda dot, i, j: (dot - (i["offset"] + j["offset"]), i["size"] * j["size"]))
 
 
 def _named(neighbors: DataFrame, key: str, shared: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """Joins, rankings and row generators that stay spread out when one key holds much of the data."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tastemill.functions.scalars import tie_key
@@ -79,6 +80,31 @@ def spread(frame: DataFrame, *keys: Column | str) -> DataFrame:
     return frame.repartition(partitions, *keys)
 
 
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Ahead of costly per-row work, spread an input that has too few splits; a large input is left unshuffled."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores // 2 else scan
+
+
+def apply_to_tiles(
+    left: DataFrame, right: DataFrame, tiles: int, kernel: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Run ``kernel`` on both sides' rows of each ``tile``, a number below ``tiles``; a tile with an empty side is skipped.
+
+    Every tile gets a task of its own, where hashing would give some tasks several and others none.
+    """
+
+    def placed(rows: DataFrame) -> GroupedData:
+        # Fresh aliases let Spark tell the sides apart when they derive from the same table.
+        columns = ((F.col(name).cast("int") if name == "tile" else F.col(name)).alias(name) for name in rows.columns)
+        return rows.select(*columns).repartitionById(tiles, "tile").groupBy("tile")
+
+    def run(left_rows: pa.Table, right_rows: pa.Table) -> pa.Table:
+        return kernel(left_rows, right_rows) if left_rows.num_rows and right_rows.num_rows else pa.table({})
+
+    return placed(left).cogroup(placed(right)).applyInArrow(run, schema)
+
+
 def expand_range(frame: DataFrame, name: str, last: Column) -> DataFrame:
     """One row for each number from 1 to ``last`` (at least 1); a long range is cut up and shared between tasks."""
     chunks = frame.withColumn("_start", F.explode(F.sequence(F.lit(1), last, F.lit(_RANGE_CHUNK))))

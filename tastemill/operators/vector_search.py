@@ -12,12 +12,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.functions.scalars import TIE_SCALE
+from tastemill.functions.scalars import TIE_SCALE, TIE_SLACK
 from tastemill.functions.vectors import to_matrix
-from tastemill.operators.relational import spread, top_per_group
+from tastemill.operators.relational import apply_to_tiles, latest_per_key, spread, top_per_group
 from tastemill.sources.storage import materialize, materialize_measured, small_frame
 
 MAX_BROADCAST_NUMBERS = 2_000_000
@@ -28,7 +29,6 @@ _MATCHES = "query bigint, candidate bigint, score double"
 _VISITS = "query bigint, vector array<double>, wanted bigint, floor double, cluster bigint"
 _BLOCK_SCORES = 500_000
 _STRIPES = 128
-_SLACK = 2 / TIE_SCALE
 
 
 def top_matches(queries: DataFrame, candidates: DataFrame, size: int) -> DataFrame:
@@ -86,7 +86,7 @@ class _Clusters:
         vectors = to_matrix(queries["vector"])
         bounds = vectors @ self.centres.T + np.linalg.norm(vectors, axis=1)[:, None] * self.radii
         is_home = self.numbers == queries["cluster"].to_numpy()[:, None]
-        return np.nonzero(is_home | (bounds >= queries["floor"].to_numpy()[:, None] - _SLACK))
+        return np.nonzero(is_home | (bounds >= queries["floor"].to_numpy()[:, None] - TIE_SLACK))
 
 
 def _search_clusters(
@@ -101,8 +101,11 @@ def _search_clusters(
 
     members, clusters = _cluster(candidates, min(MAX_CLUSTERS, max(1, clusters_for(found["rows"]))), reach)
     first_visits = _route(spread(queries, "query"), clusters, _Clusters.most_promising)
-    floored = _meet(first_visits, members, _raise_floors, _VISITS)
-    return _meet(_route(floored, clusters, _Clusters.within_reach), members, _matches, _MATCHES)
+    floored = _meet(first_visits, members, clusters, _raise_floors, _VISITS)
+    if clusters.sizes.max() > TILE_ROWS:
+        # Every part of a cluster that was cut gives a floor of its own, and the highest one holds.
+        floored = latest_per_key(floored, ["query"], ["floor"])
+    return _meet(_route(floored, clusters, _Clusters.within_reach), members, clusters, _matches, _MATCHES)
 
 
 def _cluster(candidates: DataFrame, count: int, reach: float) -> tuple[DataFrame, _Clusters]:
@@ -148,29 +151,41 @@ def _route(queries: DataFrame, clusters: _Clusters, choose: Callable) -> DataFra
     return materialize(queries.mapInArrow(copy, _VISITS))
 
 
-def _meet(visits: DataFrame, members: DataFrame, kernel: Callable, schema: str) -> DataFrame:
-    """Run ``kernel`` on each cluster's visitors and members, cutting a busy or large cluster into bounded tiles."""
+def _meet(visits: DataFrame, members: DataFrame, clusters: _Clusters, kernel: Callable, schema: str) -> DataFrame:
+    """Run ``kernel`` on each cluster's visitors and members.
 
-    def cuts(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("cluster").agg(F.ceil(F.count("*") / TILE_ROWS).alias(name))
-
-    def tiled(rows: DataFrame, key: str, own: str, across: str) -> DataFrame:
-        placed = rows.join(F.broadcast(grid), "cluster").withColumn(own, F.pmod(F.xxhash64(key), own))
-        placed = placed.withColumn(across, F.explode(F.sequence(F.lit(0), F.col(across) - 1)))
-        return spread(placed, "cluster", "row", "column").groupBy("cluster", "row", "column")
+    A busy or large cluster is cut into a grid of bounded tiles. Small clusters share a tile, to save tasks.
+    """
+    spark, sizes = visits.sparkSession, dict(zip(clusters.numbers.tolist(), clusters.sizes.tolist()))
+    demand = visits.groupBy("cluster").count().collect()
+    capacity = min(TILE_ROWS, sum(visitors + sizes[cluster] for cluster, visitors in demand) / spark.sparkContext.defaultParallelism)
+    grids, tile, load = [], 0, 0
+    for cluster, visitors in demand:
+        rows, columns = math.ceil(visitors / TILE_ROWS), math.ceil(sizes[cluster] / TILE_ROWS)
+        grids.append((cluster, tile, rows, columns))
+        load += visitors + sizes[cluster]
+        if load >= capacity:
+            tile, load = tile + rows * columns, 0
+    layout = F.broadcast(small_frame(spark, grids, "cluster bigint, first_tile int, rows int, columns int"))
+
+    def tiled(side: DataFrame, row: Column, column: Column) -> DataFrame:
+        placed = side.join(layout, "cluster").withColumn("row", row).withColumn("column", column)
+        return placed.select(*side.columns, (F.col("first_tile") + F.col("row") * F.col("columns") + F.col("column")).alias("tile"))
+
+    def every(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
     def run(visitors: pa.Table, held: pa.Table) -> pa.Table:
-        if not (visitors.num_rows and held.num_rows):
-            return empty
-        (queries,) = visitors.drop_columns(["row", "column"]).combine_chunks().to_batches()
-        return pa.Table.from_batches(kernel(queries, *_unpack(held)))
+        results = []
+        for cluster in np.intersect1d(visitors["cluster"], held["cluster"]):
+            is_in = pc.field("cluster") == cluster
+            (queries,) = visitors.filter(is_in).drop_columns("tile").combine_chunks().to_batches()
+            results += kernel(queries, *_unpack(held.filter(is_in)))
+        return pa.Table.from_batches(results) if results else pa.table({})
 
-    spark = visits.sparkSession
-    shape = cuts(visits, "row").join(cuts(members, "column"), "cluster")
-    grid = small_frame(spark, shape.collect(), shape.schema)
-    empty = small_frame(spark, [], schema).toArrow()
-    tiles = tiled(visits, "query", "row", "column").cogroup(tiled(members, "candidate", "column", "row"))
-    return tiles.applyInArrow(run, schema)
+    left = tiled(visits, F.pmod(F.xxhash64("query"), "rows"), every("columns"))
+    right = tiled(members, every("rows"), F.pmod(F.xxhash64("candidate"), "columns"))
+    return apply_to_tiles(left, right, tile + 1, run, schema)
 
 
 def _unpack(candidates: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -196,7 +211,7 @@ def _best_in_block(queries: pa.RecordBatch, matrix: np.ndarray) -> tuple[np.ndar
     striped = scores[:, : scores.shape[1] // stripes * stripes].reshape(len(scores), -1, stripes)
     maxima = np.sort(striped.max(axis=1), axis=1)
     floor = np.where(wanted <= stripes, maxima[np.arange(len(scores)), -np.minimum(wanted, stripes)], -np.inf)
-    floor = np.maximum(floor, queries["floor"].to_numpy()) - _SLACK
+    floor = np.maximum(floor, queries["floor"].to_numpy()) - TIE_SLACK
 
     rows, columns = np.divmod(np.flatnonzero(scores >= floor[:, None]), scores.shape[1])
     order = np.lexsort((-np.rint(scores[rows, columns] * TIE_SCALE), rows))

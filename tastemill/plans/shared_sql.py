@@ -49,8 +49,10 @@ labelled AS (
     SELECT DISTINCT request_id, requested_at, model_version, prediction AS p, outcome::INT AS y
     FROM inference_log WHERE outcome IS NOT NULL AND isfinite(prediction))"""
 
+# Going through a variant makes the last value of a repeated key count.
 JSON_MESSAGES = """
-messages AS (SELECT *, CASE WHEN json_valid(msg_value) THEN msg_value END AS body FROM bus_messages)"""
+messages AS (
+    SELECT *, CASE WHEN json_valid(msg_value) THEN msg_value::JSON::VARIANT::JSON END AS body FROM bus_messages)"""
 
 
 def json_string(path: str) -> str:

@@ -1,6 +1,7 @@
 """Reading and writing Parquet, CSV and JSON with the conventions that all jobs share."""
 
 import logging
+import uuid
 from collections.abc import Sequence
 from functools import reduce
 
@@ -17,8 +18,8 @@ log = logging.getLogger(__name__)
 # RFC 4180 with text kept as it is: an empty field is null, and a quoted empty field is empty text.
 _CSV = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 CSV_WRITE_OPTIONS = {**_CSV, "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-# Spark reads quoted empty text as null too, unless the null marker is something other than empty text.
-CSV_READ_OPTIONS = {**_CSV, "nullValue": "\0"}
+# Spark reads quoted empty text as null too, unless the null marker is a text that never occurs.
+CSV_READ_OPTIONS = {**_CSV, "nullValue": f"null-{uuid.uuid4().hex}"}
 
 
 class EmptyTargetError(RuntimeError):

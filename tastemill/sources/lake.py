@@ -8,9 +8,10 @@ import hashlib
 import posixpath
 import re
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import islice
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -36,7 +37,8 @@ class Tree:
     @classmethod
     def at(cls, location: str) -> "Tree":
         """The tree at a URI or an absolute path; Hadoop's ``s3a://`` is Arrow's ``s3://``."""
-        file_system, root = fs.FileSystem.from_uri(re.sub(r"\As3[an]://", "s3://", location))
+        uri = re.sub(r"\As3[an]://", "s3://", f"file:{location}" if location.startswith("/") else location)
+        file_system, root = fs.FileSystem.from_uri(quote(uri, safe="/:@"))
         return cls(file_system, root.rstrip("/"))
 
     def path(self, relative: str) -> str:
@@ -66,15 +68,20 @@ class Tree:
         self.file_system.create_dir(posixpath.dirname(self.path(relative)))
         self.file_system.move(path, self.path(relative))
 
-    def add(self, relative: str, chunks: Iterator[bytes]) -> None:
+    def add(self, relative: str, chunks: Iterable[bytes]) -> None:
         """Write a new file beside the tree and rename it into place, so that the tree never holds part of one."""
         staging = f"{self.root}.incoming"
         self.file_system.create_dir(staging)
         staged = f"{staging}/{uuid.uuid4().hex}"
-        with self.file_system.open_output_stream(staged, compression=None) as stream:
-            for chunk in chunks:
-                stream.write(chunk)
-        self.adopt(staged, relative)
+        stream = self.file_system.open_output_stream(staged, compression=None)
+        try:
+            with stream:
+                for chunk in chunks:
+                    stream.write(chunk)
+            self.adopt(staged, relative)
+        except OSError:
+            self.file_system.delete_file(staged)
+            raise
 
 
 def for_each_file(files: DataFrame, work: Callable[..., Iterator[tuple]], schema: str) -> DataFrame:

@@ -42,7 +42,7 @@ def consume_feedback(
         "feedback": lambda rows: rows.where("is_accepted").select("message_id", *events.FEEDBACK_RECORD),
         "dead_letter": lambda rows: rows.where(~F.col("is_accepted")).select("message_id", "msg_value", "appended_at"),
     }
-    return fan_out(events.feedback_records(stream_bus(spark, source, topic)), outputs, f"{output}/{group}", interval)["feedback"]
+    return fan_out(stream_bus(spark, source, topic), events.feedback_records, outputs, f"{output}/{group}", interval)["feedback"]
 
 
 def route_events(spark: SparkSession, source: str, output: str, interval: str | None = None) -> dict[str, DataFrame]:
@@ -55,8 +55,8 @@ def route_events(spark: SparkSession, source: str, output: str, interval: str |
         return rows.where(F.isnotnull("reason")).select("message_id", "msg_value", "appended_at", "reason")
 
     outputs = {event_type: partial(of_type, event_type) for event_type in events.REQUIRED_METADATA}
-    checked = events.validate_events(stream_bus(spark, source, INBOUND).select("message_id", "msg_value", "appended_at"))
-    return fan_out(checked, {**outputs, "dead_letter": dead_letters}, output, interval)
+    messages = stream_bus(spark, source, INBOUND).select("message_id", "msg_value", "appended_at")
+    return fan_out(messages, events.validate_events, {**outputs, "dead_letter": dead_letters}, output, interval)
 
 
 def deduplicate_events(spark: SparkSession, source: str, output: str, interval: str | None = None) -> DataFrame:
