@@ -2,21 +2,56 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tastemill.session import build_session
 from tastemill.sources.tables import SCHEMAS, table_path
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz", "BIGINT[]": "array<bigint>"}
 
 
+def local_session() -> SparkSession:
+    """The one session that all tests share."""
+    settings = {
+        "spark.master": "local[4]",
+        "spark.driver.memory": "4g",
+        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    spark = build_session("tests", settings)
+    spark.sparkContext.setLogLevel("OFF")
+    return spark
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Use other session settings for a while."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def data_dir(scale: str) -> str:
     """The folder of the shop's sample tables at one scale."""
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
@@ -27,6 +62,11 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
 
 
+def pandas_of(frame: DataFrame) -> pd.DataFrame:
+    """All rows as a pandas frame."""
+    return frame.toArrow().to_pandas()
+
+
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view for each raw table in ``folder``."""
     connection = duckdb.connect()
@@ -73,4 +113,8 @@ def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> None:
     result = connect(folder).execute(sql)
     columns = [(name, _SPARK_TYPES.get(str(kind), str(kind).lower())) for name, kind, *_ in result.description]
     assert frame.dtypes == columns, f"got {frame.dtypes}, expected {columns}"
-    assert_same_rows(frame, result.fetchall())
+    try:
+        assert_same_rows(frame, result.fetchall())
+    except AssertionError as error:
+        error.add_note(f"on the tables in {folder}")
+        raise
