@@ -5,6 +5,7 @@ centred matrix is dense, but it is never built: centring only shifts each dot pr
 user or item, so everything follows from the filled cells and a few sums.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.features import last_value_for
 from tastemill.functions.scalars import ratio_or_zero, snap_to_zero, tie_key
+from tastemill.models.factors import FactorModel
 from tastemill.operators.ordering import number_rows
 from tastemill.operators.overlap_search import NO_TEAM, SparseVectors, likely_neighbors, nearest_neighbors
 from tastemill.operators.ratings import PAIR, RatingEffects, rating_cells
@@ -21,6 +23,7 @@ from tastemill.sources.storage import materialize
 
 NEIGHBORS = 20
 MIN_ITEMS_PER_USER = 5
+HUB_FAN_OUT, MAX_HUBS = 200, 64
 
 
 def rating_matrix(ratings: DataFrame, min_items: int = MIN_ITEMS_PER_USER) -> DataFrame:
@@ -131,15 +134,51 @@ class NeighborhoodModel:
         score = F.coalesce(F.sum(F.col("share") * F.col("neighbor_rating")), F.lit(0.0))
         return votes.groupBy(*pairs.columns).agg(score.alias(column))
 
-    def candidates(self) -> DataFrame:
-        """``user_id, item_id, score`` of the empty cells that a neighbour has filled; all other empty cells score 0."""
-        votes = spread(self._shares(), self.key).join(self._neighbor_cells(), "neighbor_id")
+    def candidates(self, without: Sequence[int] = ()) -> DataFrame:
+        """``user_id, item_id, score`` of the empty cells that a neighbour, other than those ``without``, has filled."""
+        shares = self._shares().where(~F.col("neighbor_id").isin(list(without)))
+        votes = spread(shares, self.key).join(self._neighbor_cells(), "neighbor_id")
         scores = votes.groupBy(*PAIR).agg(F.sum(F.col("share") * F.col("neighbor_rating")).alias("score"))
         return scores.join(self.matrix, PAIR, "left_anti")
 
     def recommend(self, count: int = 5) -> DataFrame:
-        """Each user's best unrated items among those with a positive score."""
-        return _best_positive(self.candidates(), count)
+        """Each user's best unrated items among those with a positive score.
+
+        A best seller that is the neighbour of many items would offer every one of them to every one of its raters.
+        What such *hubs* add to a score is a short dot product, so it is searched like a factor model instead.
+        """
+        hubs = self._hubs()
+        if not hubs:
+            return _best_positive(self.candidates(), count)
+        direct, through_hubs = materialize(self.candidates(without=hubs)), self._as_factors(hubs)
+        completed = through_hubs.predict(direct, "more", "left").select(
+            *PAIR, (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score")
+        )
+        # Unless the other neighbours count against a cell, the hubs' part is a lower bound of its score.
+        ruled_out = self.matrix.select(*PAIR).union(direct.where(F.col("score") < 0).select(*PAIR))
+        scores = completed.unionByName(through_hubs.top_items(count, without=ruled_out).drop("rank"))
+        # A cell is there at most twice, so twice the list length is enough to find its higher score.
+        shortlist = _best_positive(scores, 2 * count).groupBy(*PAIR).agg(F.max("score").alias("score"))
+        return _best_positive(shortlist, count)
+
+    def _hubs(self) -> list[int]:
+        """The costliest of the neighbours that have many cells and are also in many lists."""
+        cells = self._neighbor_cells().groupBy("neighbor_id").agg(F.count("*").alias("cells"))
+        lists = self.neighbors.groupBy("neighbor_id").agg(F.count("*").alias("lists"))
+        votes = F.col("cells").cast("double") * F.col("lists")
+        costly = cells.join(lists, "neighbor_id").where(votes > HUB_FAN_OUT * (F.col("cells") + F.col("lists")))
+        return [row.neighbor_id for row in costly.orderBy(votes.desc()).limit(MAX_HUBS).collect()]
+
+    def _as_factors(self, hubs: list[int]) -> FactorModel:
+        def side(rows: DataFrame, key: str, value: str) -> DataFrame:
+            features = (F.sum(F.when(F.col("neighbor_id") == hub, F.col(value)).otherwise(0.0)) for hub in hubs)
+            return rows.where(F.col("neighbor_id").isin(hubs)).groupBy(key).agg(F.array(*features).alias("features"))
+
+        sides = (
+            side(self._shares(), key, "share") if key == self.key else side(self._neighbor_cells(), key, "neighbor_rating")
+            for key in PAIR
+        )
+        return FactorModel(*sides, len(hubs)).materialized()
 
     def recommend_by_preference(self, accounts: DataFrame, catalog: DataFrame, count: int = 5) -> DataFrame:
         """Like ``recommend``, with each score multiplied by the user's ``weight.<genre>`` preference, by default 1."""

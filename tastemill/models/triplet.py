@@ -34,7 +34,7 @@ def fit_triplets(
     tiling, vectors = Tiling.by(labelled, "user"), FactorModel.random(labelled, size, seed, deviation=0.02).stacked()
     kernel = partial(_train_tile, steps=steps_per_pass, rate=rate)
     for pass_no in range(passes):
-        vectors = tiling.train(vectors, size, kernel, list(SIDES), seed + pass_no)
+        vectors = tiling.train(vectors, kernel, list(SIDES), seed + pass_no)
     return FactorModel.unstack(vectors, size)
 
 

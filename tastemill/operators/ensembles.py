@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemill.functions.json_values import as_integer, as_number, parse_objects, record_type
+from tastemill.functions.json_values import parse_objects
 from tastemill.functions.scalars import ratio_or_zero
 from tastemill.operators.popularity import most_popular_first
 from tastemill.operators.ratings import PAIR
@@ -43,12 +43,8 @@ def with_entries(lists: DataFrame) -> DataFrame:
     An entry needs an integer id and a numeric score, and only an item's first counts. Anything but an array,
     such as an error object, has no entries.
     """
-
-    def entry(raw: Column) -> Column:
-        return F.struct(as_integer(raw["item_id"]).alias("item_id"), as_number(raw["score"]).alias("score"))
-
-    parsed = F.coalesce(parse_objects(F.col("recommended_items"), record_type("item_id", "score")), F.array())
-    scored = F.filter(F.transform(parsed, entry), lambda found: found["score"].isNotNull())
+    parsed = parse_objects(F.col("recommended_items"), "struct<item_id bigint, score double>")
+    scored = F.filter(F.coalesce(parsed, F.array()), lambda entry: entry["score"].isNotNull())
     return first_per_field(lists, "entries", scored, "item_id").drop("recommended_items")
 
 

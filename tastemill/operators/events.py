@@ -97,8 +97,8 @@ def feedback_records(messages: DataFrame) -> DataFrame:
     return records.withColumn("is_accepted", reduce(and_, map(F.isnotnull, FEEDBACK_RECORD)))
 
 
-def identified_events(messages: DataFrame) -> DataFrame:
-    """``event_id`` in lower case, with the id, arrival time and text of each message that has a well-formed one."""
+def event_ids(messages: DataFrame) -> DataFrame:
+    """``event_id`` in lower case, and ``message_id``, of each message that has a well-formed event id."""
     event_id = as_string(parse_object(F.col("msg_value"), record_type("event_id"))["event_id"])
     with_ids = computed_once(messages, "event_id", event_id).where(F.col("event_id").rlike(EVENT_ID_PATTERN))
-    return with_ids.select(F.lower("event_id").alias("event_id"), "message_id", "appended_at", "msg_value")
+    return with_ids.select(F.lower("event_id").alias("event_id"), "message_id")

@@ -1,7 +1,5 @@
 """What users' ratings feed back into the user store and into the scores of items."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,18 +47,29 @@ def update_report(statistics: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
-def decayed_scores(daily: DataFrame, today: date | None) -> DataFrame:
-    """A score for each item rated recently, from ``item_id, day, rating_count, rating_sum``.
+def advance_scores(scores: DataFrame | None, ratings: DataFrame) -> DataFrame:
+    """The items' feedback ``scores`` after further ``ratings``, each with the sums per day that it rests on.
 
-    Recent days count less the older they are; the plain mean of all earlier ratings steadies the score.
+    Recent days count less the older they are, and the plain mean of all earlier ratings steadies the score. The
+    latest day never moves back, so the days before the recent ones can be kept as one sum.
     """
-    age = F.datediff(F.lit(today).cast("date"), "day")
-    count, total = F.col("rating_count"), F.col("rating_sum").cast("double")
+    count, total = F.col("rating_count"), F.col("rating_sum")
+    days = ratings.select("item_id", F.col("rated_at").cast("date"), F.lit(1), F.col("rating").cast("double"))
+    days = days.toDF("item_id", "day", "rating_count", "rating_sum")
+    if scores is not None:
+        days = days.unionByName(scores.select("item_id", F.inline("days")))
+    today = F.lit(days.agg(F.max("day")).first()[0]).cast("date")
+    sums = days.groupBy("item_id", F.greatest("day", F.date_sub(today, RECENT_DAYS)).alias("day")).agg(
+        F.sum(count).alias("rating_count"), F.sum(total).alias("rating_sum")
+    )
+
+    age = F.datediff(today, "day")
     weight, is_earlier = F.when(age < RECENT_DAYS, F.pow(F.lit(DAILY_DECAY), age)), (age >= RECENT_DAYS).cast("int")
-    means = daily.groupBy("item_id").agg(
-        F.sum(F.when(age < RECENT_DAYS, count)).alias("recent_count"),
+    means = sums.groupBy("item_id").agg(
+        F.collect_list(F.struct("day", count, total)).alias("days"),
+        F.sum((1 - is_earlier) * count).alias("recent_count"),
         ratio(F.sum(weight * total), F.sum(weight * count)).alias("decayed_mean"),
         ratio(F.sum(is_earlier * total), F.sum(is_earlier * count)).alias("earlier_mean"),
     )
     blended = RECENT_SHARE * F.col("decayed_mean") + (1 - RECENT_SHARE) * F.col("earlier_mean")
-    return means.where(F.col("recent_count") > 0).withColumn("feedback_score", F.coalesce(blended, "decayed_mean"))
+    return means.withColumn("feedback_score", F.coalesce(blended, "decayed_mean"))

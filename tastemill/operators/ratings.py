@@ -5,10 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemill.functions.scalars import exact_mean, ratio, snap_to_zero
+from tastemill.functions.scalars import ratio, snap_to_zero
 from tastemill.operators.relational import attach, latest_per_key
 from tastemill.sources.files import write_parquet
-from tastemill.sources.storage import small_frame
+from tastemill.sources.storage import materialize, small_frame
 
 LOWEST_RATING, HIGHEST_RATING = 1, 5
 LIKED_FROM, DISLIKED_UP_TO = 4, 2
@@ -51,17 +51,19 @@ def with_frequency_and_popularity(interactions: DataFrame) -> DataFrame:
 
 def describe_ratings(ratings: DataFrame) -> DataFrame:
     """Rows per rating value, null counted as 0, each with the summary statistics of the non-null ratings."""
-    summary = ratings.agg(
-        F.struct(
-            F.count("rating").alias("rated_count"),
-            exact_mean("rating").alias("mean_rating"),
-            F.stddev_samp("rating").alias("std_dev"),
-            F.min("rating").alias("min_rating"),
-            F.max("rating").alias("max_rating"),
-        )
+    counts = materialize(ratings.groupBy("rating").count())
+    rating, weight = F.col("rating"), F.col("count").cast("decimal(18,0)")
+    rated, total, squares = F.sum(weight), F.sum(weight * rating), F.sum(weight * rating * rating)
+    variance = ratio(F.greatest(squares - total * ratio(total, rated), F.lit(0.0)), rated - 1)
+    summary = F.struct(
+        F.coalesce(F.sum("count"), F.lit(0)).alias("rated_count"),
+        ratio(total, rated).alias("mean_rating"),
+        F.sqrt(snap_to_zero(variance)).alias("std_dev"),
+        F.min(rating).alias("min_rating"),
+        F.max(rating).alias("max_rating"),
     )
-    counts = ratings.fillna({"rating": 0}).groupBy("rating").agg(F.count("*").alias("row_count"))
-    return counts.withColumn("summary", summary.scalar()).select("rating", "row_count", "summary.*")
+    values = counts.fillna({"rating": 0}).groupBy("rating").agg(F.sum("count").alias("row_count"))
+    return values.withColumn("summary", counts.dropna().agg(summary).scalar()).select(*values.columns, "summary.*")
 
 
 @dataclass(frozen=True)

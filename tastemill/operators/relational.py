@@ -67,7 +67,7 @@ def computed_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
 
     Catalyst would copy a plain projection into each use; it does not look through a generator.
     """
-    return frame.select("*", F.explode(F.array(value)).alias(name))
+    return frame.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
 def spread(frame: DataFrame, *keys: Column | str) -> DataFrame:
@@ -107,9 +107,10 @@ def apply_to_tiles(
 
 def expand_range(frame: DataFrame, name: str, last: Column) -> DataFrame:
     """One row for each number from 1 to ``last`` (at least 1); a long range is cut up and shared between tasks."""
-    chunks = frame.withColumn("_start", F.explode(F.sequence(F.lit(1), last, F.lit(_RANGE_CHUNK))))
+    short = frame.where(last <= _RANGE_CHUNK).withColumn("_start", F.lit(1))
+    long = frame.where(last > _RANGE_CHUNK).withColumn("_start", F.explode(F.sequence(F.lit(1), last, F.lit(_RANGE_CHUNK))))
     numbers = F.sequence("_start", F.least(F.col("_start") + (_RANGE_CHUNK - 1), last))
-    return spread(chunks, *chunks.columns).withColumn(name, F.explode(numbers)).drop("_start")
+    return short.unionByName(spread(long, *long.columns)).withColumn(name, F.explode(numbers)).drop("_start")
 
 
 def first_per_field(frame: DataFrame, name: str, structs: Column, field: str) -> DataFrame:
@@ -117,11 +118,17 @@ def first_per_field(frame: DataFrame, name: str, structs: Column, field: str) ->
 
     This happens inside each row, so it needs no shuffle.
     """
-    numbered = F.transform(structs, lambda s, at: F.struct(s[field].alias("key"), at.alias("at"), s.alias("element")))
-    by_key = F.col("_by_key")
-    firsts = F.filter(by_key, lambda s, at: s["key"].isNotNull() & ~s["key"].eqNullSafe(F.get(by_key, at - 1)["key"]))
+    keyed, by_key = F.col(name), F.col("_by_key")
+    has_repeats = F.size(F.array_distinct(keyed[field])) < F.size(keyed)
+    numbered = F.transform(keyed, lambda s, at: F.struct(s[field].alias("key"), at.alias("at"), s.alias("element")))
+    firsts = F.filter(by_key, lambda s, at: ~s["key"].eqNullSafe(F.get(by_key, at - 1)["key"]))
     in_order = F.sort_array(F.transform(firsts, lambda s: s.dropFields("key")))["element"]
-    return computed_once(computed_once(frame, "_by_key", F.sort_array(numbered)), name, in_order).drop("_by_key")
+    return (
+        computed_once(frame, name, F.filter(structs, lambda s: s[field].isNotNull()))
+        .transform(computed_once, "_by_key", F.when(has_repeats, F.sort_array(numbered)))
+        .transform(computed_once, name, F.coalesce(in_order, keyed))
+        .drop("_by_key")
+    )
 
 
 def same_list_for_all(frame: DataFrame, choices: DataFrame, order: Sequence[Column | str], limit: int) -> DataFrame:

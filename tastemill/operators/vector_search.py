@@ -1,14 +1,14 @@
 """Highest dot products between two tables of dense vectors, without ever forming their product as rows.
 
-Candidates that are counted to be few are broadcast and scored block by block. Otherwise they are clustered, and
-a query is shuffled only to the clusters it needs. Its most promising cluster gives it a floor, a score that it
-is sure to reach often enough. By the Cauchy-Schwarz inequality no member of a cluster scores above
-``query . centre + |query| * radius``, so only clusters whose bound reaches the floor are visited.
+``queries`` have the columns ``query, vector, wanted`` and ``candidates`` have ``candidate, vector``. A search
+gives ``query, candidate, score`` rows for the caller to rank, as a query may get a few more than it wants.
 """
 
+import logging
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,221 +16,145 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.functions.scalars import TIE_SCALE, TIE_SLACK
-from tastemill.functions.vectors import to_matrix
 from tastemill.operators.relational import apply_to_tiles, latest_per_key, spread, top_per_group
+from tastemill.operators.vector_blocks import MATCHES, VISITS, blocks, find_matches, raise_floors, unpack, with_column
+from tastemill.operators.vector_clusters import Outline, cluster
 from tastemill.sources.storage import materialize, materialize_measured, small_frame
 
+log = logging.getLogger(__name__)
+
 MAX_BROADCAST_NUMBERS = 2_000_000
-MAX_CLUSTERS = 4096
 TILE_ROWS = 50_000
-
-_MATCHES = "query bigint, candidate bigint, score double"
-_VISITS = "query bigint, vector array<double>, wanted bigint, floor double, cluster bigint"
-_BLOCK_SCORES = 500_000
-_STRIPES = 128
+TRIAL_QUERIES, TRIAL_MATCHES = 300, 50
 
 
 def top_matches(queries: DataFrame, candidates: DataFrame, size: int) -> DataFrame:
-    """``query, candidate, score`` rows that include each query's ``wanted`` best, ties to the smaller candidate.
+    """Each query's ``wanted`` best candidates, exactly, ties to the smaller id; vectors hold ``size`` numbers.
 
-    ``queries`` has the columns ``query, vector, wanted`` and ``candidates`` has ``candidate, vector``; all
-    vectors hold ``size`` finite numbers. The caller ranks the rows, as a query may get a few more than it wants.
+    Candidates that are counted to be few are broadcast. Otherwise they are clustered: a query's home cluster gives
+    it a floor, a score that it is sure to reach often enough, and it then visits only the clusters whose upper
+    bound reaches that floor.
     """
     most = MAX_BROADCAST_NUMBERS // size
     head = candidates.limit(most + 1).toArrow()
-    if head.num_rows > most:
-        return _search_clusters(queries, candidates, reach=1.0, clusters_for=lambda rows: math.isqrt(rows) // 4)
-    if not head.num_rows:
-        return small_frame(queries.sparkSession, [], _MATCHES)
-    shared = queries.sparkSession.sparkContext.broadcast(_unpack(head))
+    if not 0 < head.num_rows <= most:
+        return _search(queries, candidates, _Index.exact_matches)
+    shared = queries.sparkSession.sparkContext.broadcast(unpack(head))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _matches(batch, *shared.value)
+            yield from find_matches(batch, *shared.value)
 
-    return spread(_without_floor(queries), "query").mapInArrow(score, _MATCHES)
+    return spread(_as_visits(queries), "query").mapInArrow(score, MATCHES)
 
 
-def likely_matches(queries: DataFrame, candidates: DataFrame, reach: float = 0.5) -> DataFrame:
-    """Like ``top_matches``, but approximate: clusters are taken to have only ``reach`` times their radius.
+def likely_matches(queries: DataFrame, candidates: DataFrame, recall: float = 0.97) -> DataFrame:
+    """About the share ``recall`` of the ``top_matches``, filled up with the next best; all scores are true.
 
-    Members hardly ever lie at the rim in just the query's direction, so far fewer clusters are visited and
-    few matches are lost. Scores are true, and each query still gets as many rows as it wants.
+    A query visits only its most promising clusters. How many that takes is measured on a sample of the queries,
+    so the recall holds whatever the size and shape of the data.
     """
-    return _search_clusters(queries, candidates, reach, clusters_for=math.isqrt)
+    return _search(queries, candidates, partial(_Index.likely_matches, recall=recall))
 
 
-def _without_floor(queries: DataFrame) -> DataFrame:
+def _as_visits(queries: DataFrame) -> DataFrame:
     unknown = F.lit(-math.inf).alias("floor"), F.lit(-1).cast("bigint").alias("cluster")
     return queries.select("query", "vector", F.col("wanted").cast("bigint"), *unknown)
 
 
-@dataclass(frozen=True)
-class _Clusters:
-    """The outline of at most ``MAX_CLUSTERS`` clusters, which every task can hold."""
-
-    numbers: np.ndarray
-    centres: np.ndarray
-    radii: np.ndarray
-    sizes: np.ndarray
-
-    def most_promising(self, queries: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        """Per query the cluster with the best centre among those that are large enough for it."""
-        scores = to_matrix(queries["vector"]) @ self.centres.T
-        enough = self.sizes >= np.minimum(queries["wanted"].to_numpy(), self.sizes.max())[:, None]
-        return np.arange(len(scores)), np.where(enough, scores, -np.inf).argmax(axis=1)
-
-    def within_reach(self, queries: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        """Per query the cluster that gave it its floor, and all that might hold something as good."""
-        vectors = to_matrix(queries["vector"])
-        bounds = vectors @ self.centres.T + np.linalg.norm(vectors, axis=1)[:, None] * self.radii
-        is_home = self.numbers == queries["cluster"].to_numpy()[:, None]
-        return np.nonzero(is_home | (bounds >= queries["floor"].to_numpy()[:, None] - TIE_SLACK))
-
-
-def _search_clusters(
-    queries: DataFrame, candidates: DataFrame, reach: float, clusters_for: Callable[[int], int]
-) -> DataFrame:
-    queries, asked = materialize_measured(_without_floor(queries), most=F.max("wanted"))
+def _search(queries: DataFrame, candidates: DataFrame, method: Callable[["_Index", DataFrame], DataFrame]) -> DataFrame:
+    queries, asked = materialize_measured(spread(_as_visits(queries), "query"), most=F.max("wanted"))
     # Equal vectors tie, so only as many of them as a query may want can ever be chosen.
-    distinct = top_per_group(candidates, ["vector"], ["candidate"], asked["most"] or 1).drop("rank")
-    candidates, found = materialize_measured(distinct)
+    choosable = top_per_group(candidates, ["vector"], ["candidate"], asked["most"] or 1).drop("rank")
+    candidates, found = materialize_measured(choosable)
     if not (asked["rows"] and found["rows"]):
-        return small_frame(queries.sparkSession, [], _MATCHES)
-
-    members, clusters = _cluster(candidates, min(MAX_CLUSTERS, max(1, clusters_for(found["rows"]))), reach)
-    first_visits = _route(spread(queries, "query"), clusters, _Clusters.most_promising)
-    floored = _meet(first_visits, members, clusters, _raise_floors, _VISITS)
-    if clusters.sizes.max() > TILE_ROWS:
-        # Every part of a cluster that was cut gives a floor of its own, and the highest one holds.
-        floored = latest_per_key(floored, ["query"], ["floor"])
-    return _meet(_route(floored, clusters, _Clusters.within_reach), members, clusters, _matches, _MATCHES)
-
-
-def _cluster(candidates: DataFrame, count: int, reach: float) -> tuple[DataFrame, _Clusters]:
-    """Assign every candidate to the nearest of ``count`` centres, which k-means finds on a bounded sample."""
-    sample = to_matrix(candidates.orderBy(F.xxhash64("candidate")).limit(24 * count).toArrow()["vector"])
-    centres = sample[:count].copy()
-    for _ in range(8):
-        nearest = _nearest_centre(sample, centres)
-        sums = np.zeros_like(centres)
-        np.add.at(sums, nearest, sample)
-        sizes = np.bincount(nearest, minlength=count)[:, None]
-        np.divide(sums, sizes, out=centres, where=sizes > 0)
-
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            vectors = to_matrix(batch["vector"])
-            home = _nearest_centre(vectors, centres)
-            distance = np.linalg.norm(vectors - centres[home], axis=1)
-            yield batch.append_column("cluster", pa.array(home)).append_column("distance", pa.array(distance))
-
-    schema = "candidate bigint, vector array<double>, cluster bigint, distance double"
-    members = materialize(candidates.select("candidate", "vector").mapInArrow(assign, schema))
-    outline = sorted(members.groupBy("cluster").agg(F.max("distance"), F.count("*")).collect())
-    numbers, radii, sizes = map(np.array, zip(*outline))
-    return members.drop("distance"), _Clusters(numbers, centres[numbers], reach * radii, sizes)
-
-
-def _nearest_centre(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    step, half_squares = max(1, _BLOCK_SCORES // len(centres)), (centres**2).sum(axis=1) / 2
-    blocks = (vectors[start : start + step] for start in range(0, len(vectors), step))
-    return np.concatenate([(block @ centres.T - half_squares).argmax(axis=1) for block in blocks])
-
+        return small_frame(queries.sparkSession, [], MATCHES)
+    return method(_Index(*cluster(candidates, math.isqrt(found["rows"]) // 2)), queries)
 
-def _route(queries: DataFrame, clusters: _Clusters, choose: Callable) -> DataFrame:
-    """A copy of each query for every cluster that ``choose`` picks for it."""
 
-    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in _blocks(batch, len(clusters.numbers)):
-                rows, chosen = choose(clusters, block)
-                yield _with(block.take(rows), "cluster", clusters.numbers[chosen])
-
-    return materialize(queries.mapInArrow(copy, _VISITS))
-
-
-def _meet(visits: DataFrame, members: DataFrame, clusters: _Clusters, kernel: Callable, schema: str) -> DataFrame:
-    """Run ``kernel`` on each cluster's visitors and members.
-
-    A busy or large cluster is cut into a grid of bounded tiles. Small clusters share a tile, to save tasks.
-    """
-    spark, sizes = visits.sparkSession, dict(zip(clusters.numbers.tolist(), clusters.sizes.tolist()))
-    demand = visits.groupBy("cluster").count().collect()
-    capacity = min(TILE_ROWS, sum(visitors + sizes[cluster] for cluster, visitors in demand) / spark.sparkContext.defaultParallelism)
-    grids, tile, load = [], 0, 0
-    for cluster, visitors in demand:
-        rows, columns = math.ceil(visitors / TILE_ROWS), math.ceil(sizes[cluster] / TILE_ROWS)
-        grids.append((cluster, tile, rows, columns))
-        load += visitors + sizes[cluster]
-        if load >= capacity:
-            tile, load = tile + rows * columns, 0
-    layout = F.broadcast(small_frame(spark, grids, "cluster bigint, first_tile int, rows int, columns int"))
-
-    def tiled(side: DataFrame, row: Column, column: Column) -> DataFrame:
-        placed = side.join(layout, "cluster").withColumn("row", row).withColumn("column", column)
-        return placed.select(*side.columns, (F.col("first_tile") + F.col("row") * F.col("columns") + F.col("column")).alias("tile"))
-
-    def every(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-
-    def run(visitors: pa.Table, held: pa.Table) -> pa.Table:
-        results = []
-        for cluster in np.intersect1d(visitors["cluster"], held["cluster"]):
-            is_in = pc.field("cluster") == cluster
-            (queries,) = visitors.filter(is_in).drop_columns("tile").combine_chunks().to_batches()
-            results += kernel(queries, *_unpack(held.filter(is_in)))
-        return pa.Table.from_batches(results) if results else pa.table({})
-
-    left = tiled(visits, F.pmod(F.xxhash64("query"), "rows"), every("columns"))
-    right = tiled(members, every("rows"), F.pmod(F.xxhash64("candidate"), "columns"))
-    return apply_to_tiles(left, right, tile + 1, run, schema)
-
-
-def _unpack(candidates: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Ids in ascending order, and the vectors as the columns of a matrix."""
-    ordered = candidates.sort_by("candidate")
-    return ordered["candidate"].to_numpy(), np.ascontiguousarray(to_matrix(ordered["vector"]).T)
-
-
-def _blocks(queries: pa.RecordBatch, width: int) -> Iterator[pa.RecordBatch]:
-    step = max(8, _BLOCK_SCORES // width)
-    return (queries.slice(start, step) for start in range(0, queries.num_rows, step))
-
-
-def _with(batch: pa.RecordBatch, name: str, values: np.ndarray) -> pa.RecordBatch:
-    return batch.set_column(batch.schema.get_field_index(name), name, pa.array(values))
-
-
-def _best_in_block(queries: pa.RecordBatch, matrix: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Row, column, score and rank from 0 of each query's best scores at or above its floor."""
-    scores, wanted = to_matrix(queries["vector"]) @ matrix, queries["wanted"].to_numpy()
-    # The n-th best of the maxima of disjoint stripes of columns is a cheap floor for the n-th best score.
-    stripes = min(_STRIPES, scores.shape[1])
-    striped = scores[:, : scores.shape[1] // stripes * stripes].reshape(len(scores), -1, stripes)
-    maxima = np.sort(striped.max(axis=1), axis=1)
-    floor = np.where(wanted <= stripes, maxima[np.arange(len(scores)), -np.minimum(wanted, stripes)], -np.inf)
-    floor = np.maximum(floor, queries["floor"].to_numpy()) - TIE_SLACK
-
-    rows, columns = np.divmod(np.flatnonzero(scores >= floor[:, None]), scores.shape[1])
-    order = np.lexsort((-np.rint(scores[rows, columns] * TIE_SCALE), rows))
-    rows, columns = rows[order], columns[order]
-    ranks = np.arange(len(rows)) - np.searchsorted(rows, rows)
-    kept = ranks < wanted[rows]
-    return rows[kept], columns[kept], scores[rows[kept], columns[kept]], ranks[kept]
-
-
-def _matches(queries: pa.RecordBatch, ids: np.ndarray, matrix: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for block in _blocks(queries, len(ids)):
-        rows, columns, scores, _ = _best_in_block(block, matrix)
-        yield pa.record_batch({"query": block["query"].take(rows), "candidate": ids[columns], "score": scores})
-
-
-def _raise_floors(queries: pa.RecordBatch, ids: np.ndarray, matrix: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for block in _blocks(queries, len(ids)):
-        rows, _, scores, ranks = _best_in_block(block, matrix)
-        is_last = ranks + 1 == block["wanted"].to_numpy()[rows]
-        floors = np.full(block.num_rows, -np.inf)
-        floors[rows[is_last]] = scores[is_last]
-        yield _with(block, "floor", floors)
+@dataclass(frozen=True)
+class _Index:
+    """The candidates as ``members`` of clusters."""
+
+    members: DataFrame
+    outline: Outline
+
+    def exact_matches(self, queries: DataFrame) -> DataFrame:
+        floored = self._visit(queries, Outline.home, raise_floors, VISITS)
+        if self.outline.sizes.max() > TILE_ROWS:
+            # Every part of a cluster that was cut gives a floor of its own, and the highest one holds.
+            floored = latest_per_key(floored, ["query"], ["floor"])
+        return self._visit(floored, Outline.within_reach, find_matches, MATCHES)
+
+    def likely_matches(self, queries: DataFrame, recall: float) -> DataFrame:
+        probes = self._probes_for(queries, recall)
+        log.info("Visiting %d of %d clusters for a recall of %.2f", probes, len(self.outline.sizes), recall)
+        return self._visit(queries, partial(Outline.most_promising, probes=probes), find_matches, MATCHES)
+
+    def _probes_for(self, queries: DataFrame, recall: float) -> int:
+        """Search a few queries exactly, and see how far down their order of clusters their matches lie."""
+        sample = queries.orderBy(F.xxhash64("query")).limit(TRIAL_QUERIES)
+        sample = sample.withColumn("wanted", F.least("wanted", F.lit(TRIAL_MATCHES))).toArrow()
+        (trial,) = sample.sort_by("query").combine_chunks().to_batches()
+
+        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from find_matches(trial, *unpack(batch))
+
+        scores = self.members.select(F.col("cluster").alias("candidate"), "vector").mapInArrow(score, MATCHES)
+        best = top_per_group(scores, ["query"], [F.desc("score"), "candidate"], TRIAL_MATCHES).toArrow()
+        rows = np.searchsorted(trial["query"], best["query"])
+        places = np.argsort(self.outline.by_promise(trial))[rows, np.searchsorted(self.outline.numbers, best["candidate"])]
+        is_wanted = best["rank"].to_numpy() <= trial["wanted"].to_numpy()[rows]
+        return int(np.quantile(places[is_wanted], recall, method="higher")) + 1
+
+    def _visit(self, queries: DataFrame, choose: Callable, kernel: Callable, schema: str) -> DataFrame:
+        """Send a copy of each query to every cluster that ``choose`` picks for it, and run ``kernel`` there."""
+        outline = self.outline
+
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for block in blocks(batch, len(outline.numbers)):
+                    rows, positions = choose(outline, block)
+                    yield with_column(block.take(rows), "cluster", outline.numbers[positions])
+
+        def meet(visitors: pa.Table, members: pa.Table) -> pa.Table:
+            results = []
+            for number in np.intersect1d(visitors["cluster"], members["cluster"]):
+                is_here = pc.field("cluster") == number
+                (block,) = visitors.filter(is_here).drop_columns("tile").combine_chunks().to_batches()
+                results += kernel(block, *unpack(members.filter(is_here)))
+            return pa.Table.from_batches(results) if results else pa.table({})
+
+        return apply_to_tiles(*self._tile(materialize(queries.mapInArrow(route, VISITS))), meet, schema)
+
+    def _tile(self, visits: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+        """Both sides with a ``tile``, and the number of tiles.
+
+        A busy or large cluster is cut into a grid of bounded tiles, and small clusters share one.
+        """
+        spark, sizes = visits.sparkSession, dict(zip(self.outline.numbers.tolist(), self.outline.sizes.tolist()))
+        demand = visits.groupBy("cluster").count().collect()
+        total = sum(visitors + sizes[number] for number, visitors in demand)
+        capacity = min(TILE_ROWS, total / spark.sparkContext.defaultParallelism)
+        grids, tile, load = [], 0, 0
+        for number, visitors in demand:
+            rows, columns = math.ceil(visitors / TILE_ROWS), math.ceil(sizes[number] / TILE_ROWS)
+            grids.append((number, tile, rows, columns))
+            load += visitors + sizes[number]
+            if load >= capacity:
+                tile, load = tile + rows * columns, 0
+        layout = F.broadcast(small_frame(spark, grids, "cluster bigint, first_tile int, rows int, columns int"))
+
+        def tiled(side: DataFrame, row: Column, column: Column) -> DataFrame:
+            placed = side.join(layout, "cluster").withColumn("row", row).withColumn("column", column)
+            return placed.select(*side.columns, F.expr("first_tile + row * columns + column").alias("tile"))
+
+        def every(count: str) -> Column:
+            return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+        return (
+            tiled(visits, F.pmod(F.xxhash64("query"), "rows"), every("columns")),
+            tiled(self.members, every("rows"), F.pmod(F.xxhash64("candidate"), "columns")),
+            tile + 1,
+        )

@@ -13,6 +13,12 @@ TUNING = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+STARTUP = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Noting the call site of every column expression would double the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 
 def tune(spark: SparkSession) -> SparkSession:
@@ -25,5 +31,5 @@ def tune(spark: SparkSession) -> SparkSession:
 
 def build_session(name: str = "tastemill", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A tuned session in UTC. Master, sizing and ``spark.checkpoint.dir`` are left to the cluster."""
-    builder = SparkSession.builder.appName(name).config(map={"spark.sql.session.timeZone": "UTC", **(settings or {})})
+    builder = SparkSession.builder.appName(name).config(map={**STARTUP, **(settings or {})})
     return tune(builder.getOrCreate())

@@ -3,7 +3,9 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 import pyarrow as pa
@@ -13,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 _RUN_FOLDER = f"tastemill-{uuid.uuid4().hex}"
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def _locate(spark: SparkSession, path: str):
@@ -77,7 +80,20 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     if not file_system.exists(run_folder):
         file_system.mkdirs(run_folder)
         file_system.deleteOnExit(run_folder)
-    return f"{run_folder.toString()}/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{_scope.get() or run_folder.toString()}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give this thread a new scratch folder and remove it afterwards, so that a long-lived stream does not pile up tables."""
+    folder = scratch_path(spark, "scope")
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        file_system, location = _locate(spark, folder)
+        file_system.delete(location, True)
 
 
 def materialize(frame: DataFrame) -> DataFrame:

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.operators import events
+from tastemill.operators.relational import on_all_cores
 from tastemill.sources.bus import producer_options, stream_bus
+from tastemill.sources.storage import materialize
 from tastemill.streaming.runner import BatchTable, fan_out, run_batches, run_query
 
 INBOUND, INTERACTIONS, FEEDBACK = "inbound", "user_interactions", "user_feedback"
@@ -20,14 +22,19 @@ def publish_interactions(
     The records go to the folder ``<output>/<topic>``, exactly once, and are returned. With ``brokers`` they go
     to Kafka instead, where a restart may repeat some; the ``message_id`` header lets consumers drop those.
     """
-    records = events.interaction_records(stream_bus(spark, source, INBOUND))
+    messages = stream_bus(spark, source, INBOUND).select("message_id", "msg_value")
+    records = events.interaction_records(messages)
     if brokers:
         header = F.struct(F.lit("message_id").alias("key"), F.col("message_id").cast("string").cast("binary").alias("value"))
         writer = records.select("key", "value", F.array(header).alias("headers")).writeStream.format("kafka")
         run_query(writer.options(**producer_options(brokers, topic)), f"{output}/{topic}", interval)
         return None
     published = BatchTable.like(records, f"{output}/{topic}", compression="gzip")
-    run_batches(records, published.write, published.path, interval)
+
+    def publish(batch: DataFrame, batch_no: int) -> None:
+        published.write(events.interaction_records(on_all_cores(batch)), batch_no)
+
+    run_batches(messages, publish, published.path, interval)
     return published.read()
 
 
@@ -62,16 +69,20 @@ def route_events(spark: SparkSession, source: str, output: str, interval: str |
 def deduplicate_events(spark: SparkSession, source: str, output: str, interval: str | None = None) -> DataFrame:
     """Append the first message of each event id to a table, however often and however late it comes again.
 
-    Spark's ``dropDuplicates`` keeps an arbitrary row of a batch, not the earliest. So each batch picks its own
-    earliest, and the ids delivered before are looked up in the table itself, one narrow column of it.
+    Spark's ``dropDuplicates`` keeps an arbitrary row of a batch, not the earliest. So the stream's state holds just
+    the id of each event's first message, and a batch delivers those of its messages that the state names.
     """
-    identified = events.identified_events(stream_bus(spark, source, INBOUND))
-    delivered = BatchTable.like(identified, output)
+    messages = stream_bus(spark, source, INBOUND).select("message_id", "appended_at", "msg_value")
+    # In a stream the current time is that of the batch, so what is delivered stays first whatever comes later.
+    seen = events.event_ids(messages).withColumn("batch_time", F.current_timestamp())
+    firsts = seen.groupBy("event_id").agg(F.min(F.struct("batch_time", "message_id"))["message_id"].alias("message_id"))
+    both = firsts.unionByName(messages, allowMissingColumns=True)
+    delivered = BatchTable.like(both, output)
 
     def deliver(batch: DataFrame, batch_no: int) -> None:
-        earliest = F.min(F.struct("message_id", "appended_at", "msg_value")).alias("first")
-        firsts = batch.groupBy("event_id").agg(earliest).select("event_id", "first.*")
-        delivered.write(firsts.join(delivered.read(before=batch_no).select("event_id"), "event_id", "left_anti"), batch_no)
+        rows, is_first = materialize(batch), F.isnotnull("event_id")
+        named = rows.where(is_first).select(*firsts.columns)
+        delivered.write(named.join(rows.where(~is_first).select(*messages.columns), "message_id"), batch_no)
 
-    run_batches(identified, deliver, output, interval)
+    run_batches(both, deliver, output, interval, mode="update")
     return delivered.read()

@@ -1,20 +1,21 @@
 """Streaming aggregates that keep monitoring and feedback tables up to date.
 
-There are no watermarks: a row counts in its own minute or day however late it comes, and a copy is recognised
-however late it comes. The price is state that grows with the ids seen, which RocksDB keeps on disk.
+By default there is no watermark: a row counts in its own minute or day, and a copy is recognised, however late
+it comes. See ``without_copies`` for the ``lateness`` that trades this for bounded state.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.functions.scalars import holds
-from tastemill.operators.feedback import decayed_scores
+from tastemill.operators.feedback import advance_scores
 from tastemill.operators.ratings import on_scale
 from tastemill.operators.serving import has_failed
 from tastemill.sources.bus import stream_bus
+from tastemill.sources.storage import small_frame
 from tastemill.sources.tables import SCHEMAS, stream_parquet
 from tastemill.sources.versioned import VersionedTable
-from tastemill.streaming.runner import BatchTable, run_batches
+from tastemill.streaming.runner import BatchTable, fold_batches, run_batches, without_copies
 
 # Alerts go off strictly above these values, all taken over one minute.
 MAX_LATENCY_MS = 200
@@ -27,10 +28,11 @@ def _minute(time: str) -> Column:
     return F.window(time, "1 minute")["start"].alias("minute_start")
 
 
-def monitor_requests(spark: SparkSession, request_log: str, output: str, interval: str | None = None) -> DataFrame:
+def monitor_requests(spark: SparkSession, request_log: str, output: str, interval: str | None = None, lateness: str | None = None) -> DataFrame:
     """Keep a table of requests, errors and latency per minute, with an alert flag for each."""
     requests = stream_parquet(spark, request_log, SCHEMAS["inference_log"])
-    once = requests.select("request_id", "requested_at", "status_code", "latency_ms").dropDuplicates(["request_id"])
+    requests = requests.select("request_id", "requested_at", "status_code", "latency_ms")
+    once = without_copies(requests, "request_id", "requested_at", lateness)
     error_rate = 100 * F.count_if(has_failed()) / F.count("*")
     minutes = once.groupBy(_minute("requested_at")).agg(
         F.count("*").alias("requests"),
@@ -64,29 +66,16 @@ def monitor_bus(spark: SparkSession, source: str, output: str, interval: str | N
     return table.latest(["topic", "minute_start"])
 
 
-def track_feedback_scores(spark: SparkSession, ratings: str, output: str, interval: str | None = None) -> DataFrame:
+def track_feedback_scores(
+    spark: SparkSession, ratings: str, output: str, interval: str | None = None, lateness: str | None = None
+) -> DataFrame:
     """Keep each item's feedback score current, counting the last seven days most.
 
-    The stream only sums ratings per item and day. The scores follow from those sums after every batch, since a
-    new day changes the age of all ratings at once.
+    The score table carries the few daily sums behind each score, so a batch costs the same however long the history.
     """
-    arrivals = on_scale(stream_parquet(spark, ratings, SCHEMAS["ratings"])).select("rating_id", "item_id", "rating", "rated_at")
-    sums = (
-        arrivals.dropDuplicates(["rating_id"])
-        .groupBy("item_id", F.col("rated_at").cast("date").alias("day"))
-        .agg(F.count("*").alias("rating_count"), F.sum("rating").alias("rating_sum"))
-    )
-    daily, scores = BatchTable.like(sums, f"{output}/daily"), VersionedTable(spark, f"{output}/scores")
-
-    def publish() -> None:
-        today = daily.read().agg(F.max("day")).first()[0]
-        scores.replace(decayed_scores(daily.latest(["item_id", "day"]), today), "scores")
-
-    def update(changed: DataFrame, batch_no: int) -> None:
-        daily.write(changed, batch_no)
-        publish()
-
-    run_batches(sums, update, output, interval, mode="update")
-    if not scores.current():
-        publish()
-    return scores.read()
+    table = VersionedTable(spark, f"{output}/scores")
+    arrivals = on_scale(stream_parquet(spark, ratings, SCHEMAS["ratings"])).drop("user_id", "review")
+    once = without_copies(arrivals, "rating_id", "rated_at", lateness).drop("rating_id")
+    fold_batches(once, lambda arrived: advance_scores(table.read(), arrived), table, output, interval)
+    scores = table.read() if table.current() else advance_scores(None, small_frame(spark, [], once.schema))
+    return scores.where(F.col("recent_count") > 0).drop("days")

@@ -136,6 +136,21 @@ def test_top_items_leave_out_known_pairs(spark, monkeypatch, limits):
     assert_same_rows(model.top_users(3), best(items @ users.T, np.ones((900, 150), bool), 3))
 
 
+@pytest.mark.parametrize("hubs", [3, 64])
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (neighborhood_plans.user_cf_recommend, neighborhood_plans.USER_BASED_LISTS_SQL),
+        (neighborhood_plans.item_cf_recommend, neighborhood_plans.ITEM_BASED_LISTS_SQL),
+    ],
+    ids=["user-based", "item-based"],
+)
+def test_searching_hubs_gives_the_same_lists_as_joining_them(spark, odd_dir, monkeypatch, query, sql, hubs):
+    monkeypatch.setattr(neighborhood, "HUB_FAN_OUT", 0)
+    monkeypatch.setattr(neighborhood, "MAX_HUBS", hubs)
+    assert_matches_sql(query(spark, odd_dir), sql, odd_dir)
+
+
 def test_popular_items_for_users_who_rated_the_whole_head_of_the_chart(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(popularity, "CHART_HEAD", 7)
     assert_matches_sql(neighborhood_plans.popularity_recommend(spark, odd_dir), neighborhood_plans.POPULAR_UNRATED_SQL, odd_dir)

@@ -22,6 +22,13 @@ def test_intermediate_tables_lie_in_the_sessions_checkpoint_folder(spark):
     assert all(storage.qualified(spark, path).startswith(storage.qualified(spark, folder)) for path in stored.inputFiles())
 
 
+def test_a_scratch_scope_removes_only_its_own_tables(spark):
+    kept = storage.materialize(spark.range(3))
+    with storage.scratch_scope(spark):
+        passing = storage.materialize(kept).inputFiles()
+    assert kept.count() == 3 and not any(storage.exists(spark, path) for path in passing)
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

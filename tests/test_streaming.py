@@ -1,6 +1,7 @@
 """Streams that are fed in several parts, stopped in between, and made to replay a batch."""
 
 import logging
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -66,6 +67,24 @@ def test_results_do_not_depend_on_batches_or_restarts(run_in_parts, odd_dir, job
     assert_same_rows(run_in_parts(job, table, first_rows), run_sql(sql, odd_dir))
 
 
+def test_a_lateness_drops_only_rows_that_are_further_behind(spark, tmp_path):
+    def request(number, day):
+        return {"request_id": number, "requested_at": datetime(2024, 3, day), "endpoint": "/predict"}
+
+    for name, rows in {"1": [request(1, 20)], "2": [request(1, 20), request(2, 19), request(3, 1)]}.items():
+        write_table(tmp_path / "in" / name, "inference_log", rows)
+        minutes = monitoring.monitor_requests(spark, f"{tmp_path}/in", f"{tmp_path}/out", lateness="3 days")
+    assert_same_rows(minutes.select(F.day("minute_start"), "requests"), [(19, 1), (20, 1)])
+
+
+def test_an_event_is_not_delivered_again_for_an_earlier_message_that_comes_late(spark, tmp_path):
+    for number in (5, 1):
+        message = {"message_id": number, "topic": "inbound", "msg_value": INBOUND[0][0], "appended_at": TIMES[0]}
+        write_table(tmp_path / "in" / str(number), "bus_messages", [message])
+        delivered = events.deduplicate_events(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert rows_of(delivered.select("message_id")) == [(5,)]
+
+
 def test_every_inbound_message_reaches_exactly_one_output(run_in_parts):
     outputs = run_in_parts(events.route_events, "bus_messages", 4)
     faults = [(number, text, reason) for number, (text, reason) in enumerate(INBOUND) if reason]
