@@ -67,10 +67,12 @@ JOBS = (
     training.train_from_config,
     training.search_factor_grid,
     training.cross_validate_factors,
+    training.evaluate_factor_lists,
     training.train_until_stable,
     training.train_with_confidence,
     training.train_on_schedule,
     training.refine_by_gradient,
+    training.compare_neural_settings,
     training.train_neural_ratings,
     training.train_like_classifier,
     training.train_pairwise_ranking,
@@ -132,6 +134,12 @@ def _option(kind: Any) -> dict[str, Any]:
     return {"type": datetime.fromisoformat if kind is datetime else kind}
 
 
+def _need(parameter: inspect.Parameter) -> dict[str, Any]:
+    if parameter.default is parameter.empty:
+        return {"required": True}
+    return {"default": parameter.default, "help": "default: %(default)s"}
+
+
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one command for each job and each ready-made query."""
     parser = argparse.ArgumentParser("tastemill", description=__doc__, fromfile_prefix_chars="@")
@@ -142,9 +150,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(function=function)
         for name, parameter in inspect.signature(function).parameters.items():
             if parameter.annotation is not SparkSession:
-                is_required = parameter.default is parameter.empty
-                presence = {"required": True} if is_required else {"default": parameter.default, "help": "default: %(default)s"}
-                command.add_argument(f"--{name.replace('_', '-')}", **_option(parameter.annotation), **presence)
+                command.add_argument(f"--{name.replace('_', '-')}", **_option(parameter.annotation), **_need(parameter))
         command.add_argument("--show", type=int, default=0, metavar="ROWS", help="print this many rows of the result")
         command.add_argument("--save", metavar="PATH", help="store the result as a new Parquet table")
     return parser
@@ -157,7 +163,9 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         value = getattr(options, parameter.name)
         if parameter.annotation is not DataFrame:
             return value
-        return read_text_files(spark, value.removeprefix("text:")) if value.startswith("text:") else spark.read.parquet(value)
+        if value.startswith("text:"):
+            return read_text_files(spark, value.removeprefix("text:"))
+        return spark.read.parquet(value)
 
     result = options.function(*map(argument, inspect.signature(options.function).parameters.values()))
     if isinstance(result, FactorModel):

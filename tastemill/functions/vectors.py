@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tastemill.functions.scalars import is_finite
 
 
-def _sum_of(term: str, size: int) -> Column:
+def sum_over_elements(term: str, size: int) -> Column:
+    """The sum of the SQL expression ``term`` over all element positions ``{i}``."""
     terms = [term.format(i=i) for i in range(size)]
     # Brackets around every few terms keep the expression tree shallow for long vectors.
     return F.expr(" + ".join(f"({' + '.join(terms[start : start + 10])})" for start in range(0, size, 10)))
@@ -25,13 +26,13 @@ def elementwise(term: str, size: int) -> Column:
 
 def dot(left: str, right: str, size: int) -> Column:
     """The dot product of two vector columns."""
-    return _sum_of(f"{left}[{{i}}] * {right}[{{i}}]", size)
+    return sum_over_elements(f"{left}[{{i}}] * {right}[{{i}}]", size)
 
 
 def squared_distance(left: str, right: str, size: int) -> Column:
     """The squared Euclidean distance of two vector columns."""
     gap = f"({left}[{{i}}] - {right}[{{i}}])"
-    return _sum_of(f"{gap} * {gap}", size)
+    return sum_over_elements(f"{gap} * {gap}", size)
 
 
 def cosine(left: str, right: str, size: int) -> Column:

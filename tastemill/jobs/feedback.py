@@ -37,7 +37,6 @@ def apply_feedback(files: DataFrame, accounts: DataFrame, user_store: str) -> Da
 
     is_unknown = F.col("outcome") == "unknown_user"
     report, users = materialize_measured(update_report(statistics, accounts), unknown=F.count_if(is_unknown))
-    log.info(
-        "%d users gave feedback, %d of them unknown; %d entries were invalid", users["rows"], users["unknown"], counted["invalid"]
-    )
+    log.info("%d of %d feedback entries are invalid", counted["invalid"], counted["rows"])
+    log.info("%d users gave feedback, %d of them unknown", users["rows"], users["unknown"])
     return report

@@ -36,11 +36,15 @@ def load_directory(spark: SparkSession, directory: str, destination: str) -> Dat
 
     # The action is settled before anything is copied, so a task that is run again still reports it correctly.
     present = list_files(spark, lake).select("file_path", F.lit("skipped").alias("action"))
-    planned = list_files(spark, source).select("file_path").join(present, "file_path", "left").fillna({"action": "loaded"})
+    planned = (
+        list_files(spark, source).select("file_path").join(present, "file_path", "left").fillna({"action": "loaded"})
+    )
     done = for_each_file(planned, load, "file_path string, action string, size_bytes bigint, checksum string")
     done, found = materialize_measured(done, loaded=F.count_if(F.col("action") == "loaded"))
     log.info("Loaded %d of %d files into %s", found["loaded"], found["rows"], destination)
-    return done.select("file_path", "action", file_type(F.col("file_path")).alias("file_type"), "size_bytes", "checksum")
+    return done.select(
+        "file_path", "action", file_type(F.col("file_path")).alias("file_type"), "size_bytes", "checksum"
+    )
 
 
 def archive_old_files(

@@ -47,7 +47,9 @@ def apply_deletions(spark: SparkSession, data_dir: str, output: str, deletions:
         ),
     )
     affected = union_all(
-        rows.dropna(subset=["action"]).select(F.lit(name).alias("table_name"), F.col(rows.columns[0]).alias("record_id"), "action")
+        rows.dropna(subset=["action"]).select(
+            F.lit(name).alias("table_name"), F.col(rows.columns[0]).alias("record_id"), "action"
+        )
         for name, rows in marked.items()
     )
     return affected.groupBy(*affected.columns).agg(F.count("*").alias("row_count"))
@@ -61,7 +63,9 @@ def build_bridges(catalog: DataFrame, accounts: DataFrame, output: str) -> DataF
         links = links.toDF("owner_id", "label")
         labels = write_parquet(label_table(links), f"{output}/{label}s")
         mapping = write_parquet(mapping_table(links, labels), f"{output}/{name}_mapping")
-        return mapping.join(labels, "label_id").select(F.lit(name).alias("bridge"), "owner_id", "label", "label_id", "owner_count")
+        return mapping.join(labels, "label_id").select(
+            F.lit(name).alias("bridge"), "owner_id", "label", "label_id", "owner_count"
+        )
 
     return union_all(
         gather(

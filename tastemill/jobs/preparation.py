@@ -37,7 +37,9 @@ def clean_listings(
     counted, found = materialize_measured(raw.groupBy(*raw.columns).count(), read=F.sum("count"))
     complete = handle_missing(drop_columns(counted, [*drop, "count"]), "mean", ["price", "units_sold", "age_days"])
     kept = remove_outliers(complete, "price")
-    log.info("Removed %d duplicates and %d outliers", (found["read"] or 0) - found["rows"], found["rows"] - kept.count())
+    log.info(
+        "Removed %d duplicates and %d outliers", (found["read"] or 0) - found["rows"], found["rows"] - kept.count()
+    )
 
     summaries = summarize(kept, ["price", "age_days"])
     cleaned = {
@@ -89,6 +91,7 @@ def split_dataset(
     def store(name: str) -> DataFrame:
         part(rows, name).drop("split_name").write.save(outputs[name], output_format, header=True, **CSV_WRITE_OPTIONS)
         csv_options = {"header": True, "multiLine": True, **CSV_READ_OPTIONS} if output_format == "csv" else {}
-        return spark.read.load(outputs[name], output_format, schema, **csv_options).withColumn("split_name", F.lit(name))
+        stored = spark.read.load(outputs[name], output_format, schema, **csv_options)
+        return stored.withColumn("split_name", F.lit(name))
 
     return union_all(gather(spark, *(partial(store, name) for name in outputs)))

@@ -10,7 +10,7 @@ from tastemill.operators.metrics import evaluation_report
 from tastemill.operators.ratings import HIGHEST_RATING, PAIR, rating_cells
 from tastemill.operators.relational import attach
 from tastemill.operators.serving import check_requests, daily_model_metrics, each_request_once, labelled_predictions
-from tastemill.sources.files import write_csv
+from tastemill.sources.files import replace_partitions, write_csv
 from tastemill.sources.storage import materialize
 
 SCORING_ENDPOINTS = ("/predict", "/predict-detailed")
@@ -50,7 +50,7 @@ def log_daily_metrics(request_log: DataFrame, history: str) -> DataFrame:
     Returns the whole history, with ``is_latest`` on each version's last day.
     """
     metrics = daily_model_metrics(request_log)
-    metrics.write.option("partitionOverwriteMode", "dynamic").partitionBy("metric_day").mode("overwrite").parquet(history)
+    replace_partitions(metrics, history, "metric_day")
     stored = request_log.sparkSession.read.schema(metrics.schema).parquet(history)
     last_days = stored.groupBy("model_version").agg(F.max("metric_day").alias("last_day"))
     is_latest = (F.col("metric_day") == F.col("last_day")).alias("is_latest")

@@ -21,7 +21,9 @@ from tastemill.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
-_PRICE_BANDS = "price_category string, total_items bigint, avg_price double, max_price decimal(10,2), min_price decimal(10,2)"
+_LOAD_REPORT = """
+    source_name string, status string, price_category string, total_items bigint, avg_price double,
+    max_price decimal(10,2), min_price decimal(10,2)"""
 _CUTOFF_FORMAT = "%Y%m%dT%H%M%S%f"
 
 
@@ -35,7 +37,9 @@ class Load:
     report: str
 
 
-def _load(spark: SparkSession, source: str, target: str, transform: Callable[[DataFrame], DataFrame], tries: int) -> DataFrame:
+def _load(
+    spark: SparkSession, source: str, target: str, transform: Callable[[DataFrame], DataFrame], tries: int
+) -> DataFrame:
     """Read, transform, replace the target and validate it; any failure starts the whole run again."""
     require_apart(spark, source, target)
 
@@ -52,12 +56,15 @@ def load_category_summary(spark: SparkSession, source: str, target: str, tries:
     return _load(spark, source, target, summarize_categories, tries)
 
 
-def load_cleaned_summary(spark: SparkSession, source: str, target: str, expected_schema: str, tries: int = 3) -> DataFrame:
+def load_cleaned_summary(
+    spark: SparkSession, source: str, target: str, expected_schema: str, tries: int = 3
+) -> DataFrame:
     """Store the category summary of each item's latest version, from a source that may lack columns."""
 
     def transform(listings: DataFrame) -> DataFrame:
         complete = add_missing_columns(listings, expected_schema)
-        return summarize_categories(current_listings(complete.select("item_id", "updated_at", "price", "category", "is_active", "stock_quantity")))
+        needed = complete.select("item_id", "updated_at", "price", "category", "is_active", "stock_quantity")
+        return summarize_categories(current_listings(needed))
 
     return _load(spark, source, target, transform, tries)
 
@@ -80,7 +87,7 @@ def load_concurrently(spark: SparkSession, loads: Sequence[Load], timeout_minute
             failures.append((load.name, "failed"))
         else:
             results.append(outcome.result().withColumns({"source_name": F.lit(load.name), "status": F.lit("ok")}))
-    return union_all([small_frame(spark, failures, f"source_name string, status string, {_PRICE_BANDS}"), *results])
+    return union_all([small_frame(spark, failures, _LOAD_REPORT), *results])
 
 
 def load_merged(spark: SparkSession, sources: Sequence[str], target: str) -> DataFrame:
@@ -128,7 +135,7 @@ def load_increment(
 
 
 def _append_changes(rows: DataFrame, live: VersionedTable, cold: VersionedTable, last_updated: datetime) -> None:
-    """Append the changed rows that an earlier attempt has not stored. Normally Parquet statistics skip all stored files."""
+    """Append the changed rows that no earlier attempt has stored; Parquet statistics make that check cheap."""
     is_changed = F.col("updated_at") > moment(last_updated)
     changes = rows.where(is_changed)
     for stored in (live.read(), cold.read()):

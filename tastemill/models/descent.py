@@ -6,10 +6,10 @@ import random
 from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.functions.vectors import dot, elementwise
+from tastemill.functions.vectors import elementwise, sum_over_elements
 from tastemill.models.factors import FACTORS, FactorModel
 from tastemill.operators.ratings import PAIR
 from tastemill.operators.splitting import DEFAULT_SEED, random_fold
@@ -54,33 +54,34 @@ def stepwise(start: float, changes: Mapping[int, float]) -> Schedule:
     return lambda epoch: values[max(since for since in values if since <= epoch)]
 
 
-def gradient_step(model: FactorModel, cells: DataFrame, rate: float, regularization: float = 0.0) -> tuple[FactorModel, Standing]:
+def gradient_step(
+    model: FactorModel, cells: DataFrame, rate: float, regularization: float = 0.0
+) -> tuple[FactorModel, Standing]:
     """Move all vectors at once against the gradient of the mean squared error of their own cells.
 
     Vectors without cells stay. Also returns where the model stood *before* the step, which costs nothing extra.
     """
-    error = (F.col("rating") - model.score()).alias("error")
-    both_sides = F.stack(F.lit(2), F.lit("user"), "user_id", "item_vector", F.lit("item"), "item_id", "user_vector")
-    pulls = model.with_vectors(cells).select("*", error).select("error", both_sides.alias("side", "id", "partner"))
-
+    errors = model.with_vectors(cells).withColumn("error", F.col("rating") - model.score())
+    both_sides = "stack(2, 'user', user_id, item_vector, 'item', item_id, user_vector) AS (side, id, other)"
+    pulls = errors.selectExpr("error", both_sides)
     # The current vectors ride along in the same aggregation, which spares a join afterwards.
-    summed = (
+    before = "sum(features[{i}])"
+    move = f"{2 * rate}D * (avg(error * other[{{i}}]) - {regularization}D * {before})"
+    stepped = (
         pulls.unionByName(model.stacked(), allowMissingColumns=True)
         .groupBy("side", "id")
         .agg(
-            elementwise("sum(features[{i}])", model.size).alias("before"),
-            elementwise("avg(error * partner[{i}])", model.size).alias("pull"),
-            F.sum(F.col("error") * F.col("error")).alias("loss"),
+            elementwise(f"{before} + coalesce({move}, 0)", model.size).alias("features"),
+            sum_over_elements(f"{before} * {before}", model.size).alias("squares"),
+            F.expr("sum(error * error)").alias("loss"),
         )
     )
-    features = F.zip_with("before", "pull", lambda x, pull: F.coalesce(x + 2 * rate * (pull - regularization * x), x))
-    stepped = summed.select("side", "id", features.alias("features"), "loss", dot("before", "before", model.size).alias("squares"))
 
-    def total(side: str, column: str):
-        return F.coalesce(F.sum(F.when(F.col("side") == side, F.col(column))), F.lit(0.0))
+    def total(column: str, side: str) -> Column:
+        return F.expr(f"coalesce(sum(if(side = '{side}', {column}, 0)), 0)")
 
     vectors, found = materialize_measured(
-        stepped, loss=total("user", "loss"), users=total("user", "squares"), items=total("item", "squares")
+        stepped, loss=total("loss", "user"), users=total("squares", "user"), items=total("squares", "item")
     )
     return FactorModel.unstack(vectors, model.size), Standing(found["loss"], found["users"], found["items"])
 

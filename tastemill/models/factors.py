@@ -73,13 +73,25 @@ class FactorModel:
     @classmethod
     def unstack(cls, vectors: DataFrame, size: int) -> "FactorModel":
         """The inverse of ``stacked``."""
-        tables = (vectors.where(F.col("side") == side).select(F.col("id").alias(f"{side}_id"), "features") for side in SIDES)
+        tables = (
+            vectors.where(F.col("side") == side).select(F.col("id").alias(f"{side}_id"), "features") for side in SIDES
+        )
         return cls(*tables, size)
 
     def materialized(self) -> "FactorModel":
         """The same model, computed once and held in shared scratch storage."""
         return self.unstack(materialize(self.stacked()), self.size)
 
+    def where(self, users: Column | str = "true", items: Column | str = "true") -> "FactorModel":
+        """The model for some users or items only, such as those whose lists are wanted or those not removed."""
+        return FactorModel(self.users.where(users), self.items.where(items), self.size)
+
+    def updated(self, vectors: DataFrame) -> "FactorModel":
+        """The model with ``side, id, features`` vectors added, or put in place of those it has; they must be sound."""
+        if not vectors.where(~is_usable(F.col("features"), self.size)).isEmpty():
+            raise ValueError(f"Every vector must have {self.size} finite numbers")
+        return self.unstack(self.stacked().join(vectors, ["side", "id"], "left_anti").unionByName(vectors), self.size)
+
     def with_vectors(self, pairs: DataFrame, how: str = "inner") -> DataFrame:
         """Add ``user_vector`` and ``item_vector``; with 'left', pairs that the model does not know stay."""
         users = self.users.select("user_id", F.col("features").alias("user_vector"))
@@ -110,7 +122,8 @@ class FactorModel:
 
     def top_users(self, count: int) -> DataFrame:
         """``item_id, rank, user_id, score``: each item's best users."""
-        return best_per_group(best_matches(self.items, self.users, self.size, F.lit(count)), "item_id", "user_id", count)
+        matches = best_matches(self.items, self.users, self.size, F.lit(count))
+        return best_per_group(matches, "item_id", "user_id", count)
 
     def square_sum(self) -> Column:
         """The aggregate sum of the squared elements of ``features``."""

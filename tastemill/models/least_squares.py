@@ -39,7 +39,12 @@ def gram_sums(size: int, weight: str = "1") -> Column:
 
 
 def solve_side(
-    observations: DataFrame, key: str, partners: DataFrame, size: int, penalty: Column, background: list[float] | None = None
+    observations: DataFrame,
+    key: str,
+    partners: DataFrame,
+    size: int,
+    penalty: Column,
+    background: list[float] | None = None,
 ) -> DataFrame:
     """Solve one ridge regression per ``key`` against the fixed vectors of the other side.
 
@@ -132,7 +137,7 @@ def fine_tune(model: FactorModel, ratings: DataFrame, inertia: float = 5.0) -> F
     def moved(current: FactorModel, own: DataFrame, partners: DataFrame) -> DataFrame:
         key, residual = own.columns[0], F.col("rating") - F.col("prediction")
         residuals = current.predict(ratings).select(*PAIR, F.lit(1.0).alias("weight"), residual.alias("target"))
-        moves = solve_side(residuals, key, partners, model.size, F.lit(inertia)).select(key, F.col("features").alias("move"))
+        moves = solve_side(residuals, key, partners, model.size, F.lit(inertia)).withColumnRenamed("features", "move")
         features = elementwise("features[{i}] + coalesce(move[{i}], 0)", model.size)
         return own.join(moves, key, "left").select(key, features.alias("features"))
 

@@ -49,7 +49,8 @@ def user_vectors(matrix: DataFrame, folds: DataFrame | None = None) -> SparseVec
     if folds is None:
         owners = owners.withColumn("team", F.lit(NO_TEAM))
     else:
-        owners = owners.join(folds.select("user_id", "fold").toDF("owner", "team"), "owner", "left").fillna({"team": NO_TEAM})
+        teams = folds.select("user_id", "fold").toDF("owner", "team")
+        owners = owners.join(teams, "owner", "left").fillna({"team": NO_TEAM})
     return SparseVectors(entries, owners, lambda dot, u, v: (dot - u["offset"] * v["offset"], u["size"] * v["size"]))
 
 
@@ -170,15 +171,12 @@ class NeighborhoodModel:
         return [row.neighbor_id for row in costly.orderBy(votes.desc()).limit(MAX_HUBS).collect()]
 
     def _as_factors(self, hubs: list[int]) -> FactorModel:
-        def side(rows: DataFrame, key: str, value: str) -> DataFrame:
+        def side(key: str) -> DataFrame:
+            rows, value = (self._shares(), "share") if key == self.key else (self._neighbor_cells(), "neighbor_rating")
             features = (F.sum(F.when(F.col("neighbor_id") == hub, F.col(value)).otherwise(0.0)) for hub in hubs)
             return rows.where(F.col("neighbor_id").isin(hubs)).groupBy(key).agg(F.array(*features).alias("features"))
 
-        sides = (
-            side(self._shares(), key, "share") if key == self.key else side(self._neighbor_cells(), key, "neighbor_rating")
-            for key in PAIR
-        )
-        return FactorModel(*sides, len(hubs)).materialized()
+        return FactorModel(*map(side, PAIR), len(hubs)).materialized()
 
     def recommend_by_preference(self, accounts: DataFrame, catalog: DataFrame, count: int = 5) -> DataFrame:
         """Like ``recommend``, with each score multiplied by the user's ``weight.<genre>`` preference, by default 1."""
@@ -234,5 +232,7 @@ def cross_validate_users(matrix: DataFrame, folds: int = 5, neighbors: int = NEI
 
     model = NeighborhoodModel(matrix, materialize(similar_users(matrix, neighbors, folds=tested)))
     errors = rmse_per_user(model.predict(matrix, "user"), "user").join(tested, "user_id")
-    per_fold = materialize(errors.groupBy("fold").agg(F.count("*").alias("user_count"), F.avg("user_rmse").alias("fold_rmse")))
+    per_fold = materialize(
+        errors.groupBy("fold").agg(F.count("*").alias("user_count"), F.avg("user_rmse").alias("fold_rmse"))
+    )
     return per_fold.withColumn("overall_rmse", per_fold.agg(F.avg("fold_rmse")).scalar())

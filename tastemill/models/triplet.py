@@ -27,7 +27,12 @@ def opinions(cells: DataFrame) -> DataFrame:
 
 
 def fit_triplets(
-    cells: DataFrame, size: int = 50, passes: int = 5, steps_per_pass: int = 10, rate: float = 0.1, seed: int = DEFAULT_SEED
+    cells: DataFrame,
+    size: int = 50,
+    passes: int = 5,
+    steps_per_pass: int = 10,
+    rate: float = 0.1,
+    seed: int = DEFAULT_SEED,
 ) -> FactorModel:
     """Learn embeddings for all users and items of ``opinions`` cells."""
     labelled = materialize(cells.select(*PAIR, F.col("is_positive").cast("int").alias("label")))

@@ -30,7 +30,9 @@ def price_band(price: Column) -> Column:
 def summarize_price_bands(listings: DataFrame, per_category: int = 10) -> DataFrame:
     """Statistics per price band of the dearest active listings of each category."""
     active = listings.where("is_active").select("category", "price", "item_id")
-    dearest = top_per_group(active, ["category"], [F.desc_nulls_last("price"), F.asc_nulls_last("item_id")], per_category)
+    dearest = top_per_group(
+        active, ["category"], [F.desc_nulls_last("price"), F.asc_nulls_last("item_id")], per_category
+    )
     return dearest.groupBy(price_band(F.col("price")).alias("price_category")).agg(
         F.count("item_id").alias("total_items"),
         exact_mean("price").alias("avg_price"),
@@ -52,7 +54,9 @@ def ancestry(categories: DataFrame) -> DataFrame:
     doubles the distance walked, and once a pass brings nobody new to a root, only loops remain.
     """
     itself = F.struct(F.col("category_id").alias("id"), F.col("category_name").alias("name"))
-    walks = categories.select("category_id", F.col("parent_category_id").alias("next"), F.array(itself).alias("lineage"))
+    walks = categories.select(
+        "category_id", F.col("parent_category_id").alias("next"), F.array(itself).alias("lineage")
+    )
     arrived = None
     while True:
         onward = walks.toDF("next", "after_next", "above")

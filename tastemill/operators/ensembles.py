@@ -63,11 +63,22 @@ def combine_answers(lists: DataFrame, recommenders: Sequence[str] = RECOMMENDERS
         .agg(F.map_from_entries(F.collect_list(F.struct("recommender", answer))).alias("answers"))
         .select("*", F.posexplode(F.lit(list(recommenders))).alias("priority", "recommender"))
         .withColumn("answer", F.try_element_at("answers", "recommender"))
-        .select("user_id", "recommender", "priority", "answer.recommendation_id", "answer.confidence", item_ids.alias("item_ids"))
+        .select(
+            "user_id",
+            "recommender",
+            "priority",
+            "answer.recommendation_id",
+            "answer.confidence",
+            item_ids.alias("item_ids"),
+        )
         .withColumn("needs_fallback", F.size("item_ids") == 0)
     )
     order = ["needs_fallback", F.desc_nulls_last("confidence"), "priority"]
-    return top_per_group(rows, ["user_id"], order, len(recommenders)).drop("priority").withColumnRenamed("rank", "confidence_rank")
+    return (
+        top_per_group(rows, ["user_id"], order, len(recommenders))
+        .drop("priority")
+        .withColumnRenamed("rank", "confidence_rank")
+    )
 
 
 def first_answer_or_default(
@@ -77,13 +88,17 @@ def first_answer_or_default(
     recommenders: Sequence[str] = RECOMMENDERS,
     default_length: int = 10,
 ) -> DataFrame:
-    """``user_id, rank, item_id, source``: the first recommender's list that has entries, else the most popular items."""
+    """``user_id, rank, item_id, source``: the first list that has entries, or else the most popular items."""
     usable = _current_answers(lists, recommenders).where(F.size("entries") > 0)
     first = F.min(F.struct("priority", F.col("recommender").alias("source"), F.col("entries.item_id").alias("items")))
-    chosen = materialize(users.select("user_id").join(usable.groupBy("user_id").agg(first.alias("answer")), "user_id", "left"))
+    chosen = materialize(
+        users.select("user_id").join(usable.groupBy("user_id").agg(first.alias("answer")), "user_id", "left")
+    )
 
     answered = chosen.select("user_id", "answer.source", F.posexplode("answer.items").alias("at", "item_id"))
-    defaults = same_list_for_all(chosen.where(F.col("answer").isNull()), popularity, most_popular_first(), default_length)
+    defaults = same_list_for_all(
+        chosen.where(F.col("answer").isNull()), popularity, most_popular_first(), default_length
+    )
     return answered.select("user_id", (F.col("at") + 1).alias("rank"), "item_id", "source").unionByName(
         defaults.select("user_id", "rank", "item_id", F.lit("fallback").alias("source"))
     )
@@ -120,7 +135,9 @@ def blend_with_popularity(
 def scores_side_by_side(lists: DataFrame, recommenders: Sequence[str] = RECOMMENDERS) -> DataFrame:
     """The mean ``<recommender>_score`` over all lists, for the user-item pairs that every recommender has scored."""
     entries = with_entries(from_recommenders(lists, recommenders)).select("user_id", "recommender", F.inline("entries"))
-    means = (F.avg(F.when(F.col("recommender") == name, F.col("score"))).alias(f"{name}_score") for name in recommenders)
+    means = (
+        F.avg(F.when(F.col("recommender") == name, F.col("score"))).alias(f"{name}_score") for name in recommenders
+    )
     return entries.groupBy(*PAIR).agg(*means).dropna()
 
 
@@ -135,7 +152,7 @@ class LinearStack:
 
     @classmethod
     def fit(cls, rows: DataFrame, scores: Sequence[str], target: str = "rating") -> "LinearStack":
-        """Fit on the rows that have a target, from one aggregate; collinear scores get the smallest weights that fit."""
+        """Fit on the rows that have a target; collinear scores get the smallest weights that fit."""
         columns = [*scores, target]
         covariances = F.array(*(F.array(*(F.covar_pop(a, b) for b in columns)) for a in scores))
         means, moments = rows.dropna(subset=[target]).agg(F.array(*map(F.avg, columns)), covariances).first()
@@ -147,7 +164,9 @@ class LinearStack:
 
     def prediction(self) -> Column:
         """The stacked score of a row."""
-        return sum((F.col(name) * weight for name, weight in self.weights.items()), F.lit(self.intercept).cast("double"))
+        return sum(
+            (F.col(name) * weight for name, weight in self.weights.items()), F.lit(self.intercept).cast("double")
+        )
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Replace the weights at ``path``."""

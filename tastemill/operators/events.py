@@ -81,9 +81,8 @@ def validate_events(messages: DataFrame) -> DataFrame:
 def interaction_records(messages: DataFrame) -> DataFrame:
     """``message_id, key, value``: each complete interaction event as a flat JSON record, keyed by its user."""
     raw, record = F.col("raw"), F.col("record")
-    flat = F.struct(
-        *(as_string((raw if name in EVENT_FIELDS else raw["metadata"])[name]).alias(name) for name in INTERACTION_RECORD)
-    )
+    values = {name: raw[name] if name in EVENT_FIELDS else raw["metadata"][name] for name in INTERACTION_RECORD}
+    flat = F.struct(*(as_string(value).alias(name) for name, value in values.items()))
     events = computed_once(messages, "raw", parse_object(F.col("msg_value"), _EVENT_TYPE))
     interactions = computed_once(events.where(as_string(raw["event_type"]) == "interaction"), "record", flat)
     complete = interactions.where(reduce(and_, (record[name].isNotNull() for name in INTERACTION_RECORD)))

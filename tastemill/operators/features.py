@@ -89,7 +89,9 @@ def scale_within_rows(
     vectors = computed_once(frame, "_known", F.filter(column, is_finite)).where(F.size(known) > 0)
     vectors = computed_once(vectors, "_mean", F.when(low < high, total(known) / F.size(known)).otherwise(low))
     deviation = F.sqrt(total(F.transform(known, lambda value: (value - mean) ** 2)) / F.size(column))
-    vectors = computed_once(vectors, "_stats", F.struct(low.alias("low"), high.alias("high"), deviation.alias("deviation")))
+    vectors = computed_once(
+        vectors, "_stats", F.struct(low.alias("low"), high.alias("high"), deviation.alias("deviation"))
+    )
 
     stats = F.col("_stats")
     z = ratio(x - mean, stats["deviation"])

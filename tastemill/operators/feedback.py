@@ -25,7 +25,9 @@ def with_average_rating(accounts: DataFrame, statistics: DataFrame) -> DataFrame
     """The accounts, where those with feedback and a preference list hold their mean as the one average preference."""
     means = statistics.select(F.col("user_id").alias("_user"), F.col("mean_rating").alias("_mean"))
     others = F.filter("preferences", lambda entry: ~entry["preference_key"].eqNullSafe(AVERAGE_KEY))
-    average = F.struct(F.lit(AVERAGE_KEY).alias("preference_key"), F.col("_mean").cast("string").alias("preference_value"))
+    average = F.struct(
+        F.lit(AVERAGE_KEY).alias("preference_key"), F.col("_mean").cast("string").alias("preference_value")
+    )
     preferences = F.when(F.col("_mean").isNull(), F.col("preferences")).otherwise(F.concat(others, F.array(average)))
     joined = accounts.join(means, F.col("user_id").cast("string") == F.col("_user"), "left")
     return joined.withColumn("preferences", preferences).select(*accounts.columns)
@@ -39,7 +41,11 @@ def update_report(statistics: DataFrame, accounts: DataFrame) -> DataFrame:
         last_value_for(F.col("preferences"), "preference_key", AVERAGE_KEY, "preference_value").alias("average"),
     )
     has_preferences = F.col("has_preferences")
-    outcomes = {"unknown_user": has_preferences.isNull(), "no_preferences": ~has_preferences, "updated": has_preferences}
+    outcomes = {
+        "unknown_user": has_preferences.isNull(),
+        "no_preferences": ~has_preferences,
+        "updated": has_preferences,
+    }
     return statistics.join(stored, "user_id", "left").select(
         *statistics.columns,
         first_that_holds(outcomes).alias("outcome"),

@@ -49,7 +49,7 @@ class HeldOutError(NamedTuple):
 
 
 def held_out_error(train: DataFrame, predicted: DataFrame) -> HeldOutError:
-    """Measure ``predicted`` rows, which have a ``rating`` and a ``prediction``, against the mean rating of ``train``."""
+    """Measure ``predicted`` rows, with a ``rating`` and a ``prediction``, against the mean of ``train``."""
     compared = predicted.dropna(subset=["prediction"]).withColumn("_mean", train.agg(F.avg("rating")).scalar())
     return HeldOutError(*compared.agg(F.count("*"), rmse(), rmse(prediction="_mean")).first())
 
@@ -171,8 +171,9 @@ def compare_variants(scored: DataFrame, column: str, control: str, challenger: s
     found.update({name: values for name, *values in figures.collect()})
     errors = found[challenger][-1], found[control][-1]
     winner = challenger if None not in errors and errors[0] < errors[1] else control
-    schema = f"{column} string, requests bigint, click_rate double, mean_prediction double, rmse double, is_winner boolean"
-    return small_frame(scored.sparkSession, [(name, *values, name == winner) for name, values in found.items()], schema)
+    report = [(name, *values, name == winner) for name, values in found.items()]
+    schema = "requests bigint, click_rate double, mean_prediction double, rmse double, is_winner boolean"
+    return small_frame(scored.sparkSession, report, f"{column} string, {schema}")
 
 
 def list_metrics(lists: DataFrame, relevant: DataFrame, groups: Sequence[str], k: int = 10) -> DataFrame:

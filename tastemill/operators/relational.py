@@ -89,7 +89,7 @@ def on_all_cores(scan: DataFrame) -> DataFrame:
 def apply_to_tiles(
     left: DataFrame, right: DataFrame, tiles: int, kernel: Callable[[pa.Table, pa.Table], pa.Table], schema: str
 ) -> DataFrame:
-    """Run ``kernel`` on both sides' rows of each ``tile``, a number below ``tiles``; a tile with an empty side is skipped.
+    """Run ``kernel`` on each ``tile``, a number below ``tiles``, that has rows on both sides.
 
     Every tile gets a task of its own, where hashing would give some tasks several and others none.
     """
@@ -108,7 +108,8 @@ def apply_to_tiles(
 def expand_range(frame: DataFrame, name: str, last: Column) -> DataFrame:
     """One row for each number from 1 to ``last`` (at least 1); a long range is cut up and shared between tasks."""
     short = frame.where(last <= _RANGE_CHUNK).withColumn("_start", F.lit(1))
-    long = frame.where(last > _RANGE_CHUNK).withColumn("_start", F.explode(F.sequence(F.lit(1), last, F.lit(_RANGE_CHUNK))))
+    starts = F.explode(F.sequence(F.lit(1), last, F.lit(_RANGE_CHUNK)))
+    long = frame.where(last > _RANGE_CHUNK).withColumn("_start", starts)
     numbers = F.sequence("_start", F.least(F.col("_start") + (_RANGE_CHUNK - 1), last))
     return short.unionByName(spread(long, *long.columns)).withColumn(name, F.explode(numbers)).drop("_start")
 
@@ -132,7 +133,7 @@ def first_per_field(frame: DataFrame, name: str, structs: Column, field: str) ->
 
 
 def same_list_for_all(frame: DataFrame, choices: DataFrame, order: Sequence[Column | str], limit: int) -> DataFrame:
-    """Give every row of ``frame`` the first ``limit`` of ``choices``, ranked from 1, as a literal rather than a join."""
+    """Give every row of ``frame`` the first ``limit`` of ``choices``, ranked from 1, without a join."""
     chosen = choices.orderBy(*order).limit(limit).collect()
     entries = F.array(*(F.struct(*map(F.lit, (rank, *row))) for rank, row in enumerate(chosen, 1)))
     return frame.select("*", F.inline(entries.cast(f"array<struct<rank int, {choices.schema.toNullable().toDDL()}>>")))

@@ -116,7 +116,9 @@ def normalize(frame: DataFrame, method: str, columns: Sequence[str], on_constant
     method, columns = method_named(method), present_columns(frame, columns)
     if method == "log" or not columns:
         return frame.withColumns({column: F.log1p(column) for column in columns})
-    scaled = {name: scaler.apply(F.col(name), on_constant) for name, scaler in fit_scalers(frame, method, columns).items()}
+    scaled = {
+        name: scaler.apply(F.col(name), on_constant) for name, scaler in fit_scalers(frame, method, columns).items()
+    }
     if method in ("zscore", "standard"):
         scaled = {name: snap_to_zero(value) for name, value in scaled.items()}
     return frame.withColumns(scaled)

@@ -56,7 +56,7 @@ class Outline:
         return np.arange(len(scores)), np.where(is_enough, scores, -np.inf).argmax(axis=1)
 
     def within_reach(self, queries: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and positions of the clusters in which, by both their ball and their cone, a query's floor may be met."""
+        """Rows and positions of the clusters whose ball and cone both allow a query's floor."""
         vectors = to_matrix(queries["vector"])
         lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
         apart = np.arccos(np.clip(_directions(vectors) @ _directions(self.centres).T, -1, 1))
@@ -82,11 +82,15 @@ def cluster(candidates: DataFrame, count: int) -> tuple[DataFrame, Outline]:
                 "angle": np.arccos(np.clip(cosines, -1, 1)),
                 "length": np.linalg.norm(vectors, axis=1),
             }
-            yield pa.record_batch({"candidate": batch["candidate"], "vector": batch["vector"], "cluster": home, **measures})
+            yield pa.record_batch(
+                {"candidate": batch["candidate"], "vector": batch["vector"], "cluster": home, **measures}
+            )
 
     schema = "candidate bigint, vector array<double>, cluster bigint, distance double, angle double, length double"
     members = materialize(candidates.mapInArrow(assign, schema))
-    extents = members.groupBy("cluster").agg(F.count("*"), F.max("distance"), F.max("angle"), F.max("length"), F.avg("length"))
+    extents = members.groupBy("cluster").agg(
+        F.count("*"), F.max("distance"), F.max("angle"), F.max("length"), F.avg("length")
+    )
     numbers, *measures = map(np.array, zip(*sorted(extents.collect())))
     return members.select("candidate", "vector", "cluster"), Outline(numbers, centres[numbers], *measures)
 
@@ -103,7 +107,9 @@ def _k_means(sample: np.ndarray, count: int) -> np.ndarray:
 
 def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     half_squares = (centres**2).sum(axis=1) / 2
-    return np.concatenate([(block @ centres.T - half_squares).argmax(axis=1) for block in blocks(vectors, len(centres))])
+    return np.concatenate(
+        [(block @ centres.T - half_squares).argmax(axis=1) for block in blocks(vectors, len(centres))]
+    )
 
 
 def _directions(vectors: np.ndarray) -> np.ndarray:

@@ -23,7 +23,8 @@ from tastemill.sources.storage import materialize, materialize_measured, small_f
 
 log = logging.getLogger(__name__)
 
-MAX_BROADCAST_NUMBERS = 2_000_000
+# Eight megabytes, which is less than Spark itself would broadcast for a join.
+MAX_BROADCAST_NUMBERS = 1_000_000
 TILE_ROWS = 50_000
 TRIAL_QUERIES, TRIAL_MATCHES = 300, 50
 
@@ -104,7 +105,8 @@ class _Index:
         scores = self.members.select(F.col("cluster").alias("candidate"), "vector").mapInArrow(score, MATCHES)
         best = top_per_group(scores, ["query"], [F.desc("score"), "candidate"], TRIAL_MATCHES).toArrow()
         rows = np.searchsorted(trial["query"], best["query"])
-        places = np.argsort(self.outline.by_promise(trial))[rows, np.searchsorted(self.outline.numbers, best["candidate"])]
+        positions = np.searchsorted(self.outline.numbers, best["candidate"])
+        places = np.argsort(self.outline.by_promise(trial))[rows, positions]
         is_wanted = best["rank"].to_numpy() <= trial["wanted"].to_numpy()[rows]
         return int(np.quantile(places[is_wanted], recall, method="higher")) + 1
 

@@ -14,7 +14,8 @@ _LATEST_ANSWERS = f"""{LIST_ENTRIES},
 recommenders(recommender, priority, weight) AS (VALUES ('cf', 1, 0.5), ('mf', 2, 0.3), ('dl', 3, 0.2)),
 latest AS (
     SELECT * FROM served_lists JOIN recommenders USING (recommender)
-    QUALIFY row_number() OVER (PARTITION BY user_id, recommender ORDER BY generated_at DESC, recommendation_id DESC) = 1)"""
+    QUALIFY row_number() OVER (PARTITION BY user_id, recommender ORDER BY generated_at DESC,
+        recommendation_id DESC) = 1)"""
 
 
 def _popularity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +31,8 @@ COMBINED_ANSWERS_SQL = f"""
 WITH {_LATEST_ANSWERS},
 lists AS (SELECT recommendation_id, list(item_id ORDER BY place) AS ids FROM entries GROUP BY ALL),
 slots AS (SELECT * FROM (SELECT DISTINCT user_id FROM latest), recommenders)
-SELECT user_id, recommender, recommendation_id, confidence, coalesce(ids, []) AS item_ids, ids IS NULL AS needs_fallback,
+SELECT user_id, recommender, recommendation_id, confidence, coalesce(ids, []) AS item_ids,
+       ids IS NULL AS needs_fallback,
        (row_number() OVER (PARTITION BY user_id ORDER BY ids IS NULL, confidence DESC NULLS LAST, slots.priority))::INT
        AS confidence_rank
 FROM slots LEFT JOIN latest USING (user_id, recommender) LEFT JOIN lists USING (recommendation_id)"""
@@ -85,7 +87,8 @@ candidates AS (
     SELECT user_id, item_id, max(score) AS s FROM served_lists JOIN entries USING (recommendation_id) GROUP BY ALL),
 chart AS (SELECT item_id, count(*) / max(count(*)) OVER () AS share FROM cells GROUP BY item_id),
 blended AS (
-    SELECT user_id, item_id, coalesce((s - min(s) OVER own) / nullif(max(s) OVER own - min(s) OVER own, 0), 0) AS personal,
+    SELECT user_id, item_id, coalesce((s - min(s) OVER own) / nullif(max(s) OVER own - min(s) OVER own, 0), 0)
+           AS personal,
            coalesce(share, 0) AS popular, 0.8 * personal + 0.2 * popular AS score
     FROM candidates LEFT JOIN chart USING (item_id) WINDOW own AS (PARTITION BY user_id))
 {ranked("blended", "user_id", "item_id", 10)}"""

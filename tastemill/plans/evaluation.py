@@ -52,14 +52,16 @@ def weighted_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STAR_CLASS_METRICS_SQL = f"""
 WITH {SCORED_CELLS},
-stars AS (SELECT floor(rating + 0.5) AS truth, least(5, greatest(1, floor(prediction + 0.5))) AS guess FROM scored_cells),
+stars AS (SELECT floor(rating + 0.5) AS truth, least(5, greatest(1, floor(prediction + 0.5))) AS guess
+    FROM scored_cells),
 classes AS (
     SELECT c::INT::VARCHAR AS class_label, count(*) FILTER (truth = c) AS support,
            coalesce(avg((truth = c)::INT) FILTER (guess = c), 0) AS p,
            coalesce(avg((guess = c)::INT) FILTER (truth = c), 0) AS r, coalesce(2 * p * r / nullif(p + r, 0), 0) AS f1
     FROM stars, (SELECT truth AS c FROM stars UNION SELECT guess FROM stars) GROUP BY c)
 SELECT class_label, support, p AS precision, r AS recall, f1 FROM classes
-UNION ALL SELECT 'weighted', sum(support)::BIGINT, weighted_avg(p, support), weighted_avg(r, support), weighted_avg(f1, support)
+UNION ALL SELECT 'weighted', sum(support)::BIGINT, weighted_avg(p, support), weighted_avg(r, support),
+    weighted_avg(f1, support)
 FROM classes HAVING count(*) > 0"""
 
 
@@ -166,7 +168,8 @@ def prediction_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 PREDICTION_HISTOGRAM_SQL = f"""
 WITH {LABELLED_REQUESTS},
 span AS (SELECT min(p) AS low, max(p) - min(p) AS width FROM labelled HAVING count(*) > 0),
-binned AS (SELECT *, least(49, coalesce(floor(50 * (p - low) / nullif(width, 0) + 1e-9), 0)) AS bin_no FROM labelled, span),
+binned AS (SELECT *, least(49, coalesce(floor(50 * (p - low) / nullif(width, 0) + 1e-9), 0)) AS bin_no
+    FROM labelled, span),
 bins AS (SELECT range::INT AS bin_no, low + range * width / 50 AS lower_edge FROM range(50), span)
 SELECT bins.bin_no, lower_edge, count(p) AS request_count, avg(y - p) AS mean_residual
 FROM bins LEFT JOIN binned USING (bin_no) GROUP BY ALL"""
@@ -184,7 +187,8 @@ figures AS (
     SELECT model_version, count(p) AS requests, avg(y) AS click_rate, avg(p) AS mean_prediction,
            sqrt(avg((y - p) ** 2)) AS rmse
     FROM (VALUES ('v2'), ('v3')) versions(model_version) LEFT JOIN labelled USING (model_version) GROUP BY ALL)
-SELECT *, model_version = CASE WHEN count(rmse) OVER () = 2 THEN first(model_version) OVER (ORDER BY rmse, model_version)
+SELECT *, model_version = CASE WHEN count(rmse) OVER () = 2
+       THEN first(model_version) OVER (ORDER BY rmse, model_version)
                                ELSE 'v2' END AS is_winner
 FROM figures"""
 
@@ -214,6 +218,7 @@ days AS (
            [avg(-ln(abs(1 - y - least(greatest(p, 1e-7), 1 - 1e-7)))), avg(((p >= 0.5)::INT = y)::INT),
             sqrt(avg((y - p) ** 2))] AS figures
     FROM labelled GROUP BY 1, 2)
-SELECT model_version, metric_day, unnest(['log_loss', 'accuracy', 'rmse']) AS metric_name, unnest(figures) AS metric_value,
+SELECT model_version, metric_day, unnest(['log_loss', 'accuracy', 'rmse']) AS metric_name,
+       unnest(figures) AS metric_value,
        request_count, metric_day = max(metric_day) OVER (PARTITION BY model_version) AS is_latest
 FROM days"""

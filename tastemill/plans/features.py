@@ -24,7 +24,8 @@ days AS (
     SELECT item_id, first_day + t::INT AS sale_day, t::INT AS t
     FROM (SELECT item_id, min(sale_day) AS first_day, unnest(range(max(sale_day) - min(sale_day) + 1)) AS t
           FROM sales GROUP BY item_id)),
-series AS (SELECT days.*, coalesce(amount, 0)::DECIMAL(20, 2) AS revenue FROM days LEFT JOIN sales USING (item_id, sale_day))"""
+series AS (SELECT days.*, coalesce(amount, 0)::DECIMAL(20, 2) AS revenue
+    FROM days LEFT JOIN sales USING (item_id, sale_day))"""
 
 _REVIEW_TOKENS = r"""
 texts AS (
@@ -132,7 +133,9 @@ FROM words QUALIFY bigram IS NOT NULL"""
 
 def purchase_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Basket, discount, income and time features of every purchase."""
-    return features.transaction_features(read_table(spark, data_dir, "purchases"), read_table(spark, data_dir, "user_accounts"))
+    return features.transaction_features(
+        read_table(spark, data_dir, "purchases"), read_table(spark, data_dir, "user_accounts")
+    )
 
 
 PURCHASE_FEATURES_SQL = """
@@ -198,7 +201,8 @@ def categorical_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 ENCODED_CATEGORIES_SQL = """
 WITH filled AS (
     SELECT user_id, coalesce(status, '') AS status,
-           coalesce(country, (SELECT country FROM user_accounts GROUP BY 1 ORDER BY count(country) DESC, 1 LIMIT 1)) AS c,
+           coalesce(country, (SELECT country FROM user_accounts GROUP BY 1 ORDER BY count(country) DESC, 1 LIMIT 1))
+                AS c,
            coalesce(gender, (SELECT gender FROM user_accounts GROUP BY 1 ORDER BY count(gender) DESC, 1 LIMIT 1)) AS g
     FROM user_accounts)
 SELECT user_id, c AS country, g AS gender, nullif(count(c) OVER (PARTITION BY c), 0) AS country_frequency,
@@ -216,7 +220,8 @@ TAG_BUCKETS_SQL = f"""
 WITH {ITEM_TAGS},
 points AS (SELECT *, [unicode(substring(tag, i, 1))::BIGINT FOR i IN range(1, length(tag) + 1)] AS cs FROM item_tags),
 hashed AS (
-    SELECT *, list_reduce(flatten([CASE WHEN c < 65536 THEN [c] ELSE [55232 + c // 1024, 56320 + c % 1024] END FOR c IN cs]),
+    SELECT *, list_reduce(flatten([CASE WHEN c < 65536 THEN [c] ELSE [55232 + c // 1024, 56320 + c % 1024] END
+           FOR c IN cs]),
                           lambda h, unit: (31 * h + unit) % 4294967296) AS h
     FROM points)
 SELECT item_id, tag, (least(h, 4294967296 - h) % 1000)::INT AS bucket FROM hashed"""

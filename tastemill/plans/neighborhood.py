@@ -21,7 +21,8 @@ user_pairs AS (
     SELECT a.user_id, b.user_id AS neighbor_id, sum(a.rating * b.rating) AS dot, count(*) AS shared_items
     FROM matrix a JOIN matrix b ON a.item_id = b.item_id AND a.user_id <> b.user_id GROUP BY ALL),
 user_similarities AS (
-    SELECT p.user_id, neighbor_id, coalesce((dot - a.n * a.mean * b.mean) / nullif(a.norm * b.norm, 0), 0) AS similarity,
+    SELECT p.user_id, neighbor_id, coalesce((dot - a.n * a.mean * b.mean) / nullif(a.norm * b.norm, 0), 0)
+           AS similarity,
            shared_items
     FROM user_pairs p JOIN users a ON a.user_id = p.user_id JOIN users b ON b.user_id = neighbor_id)"""
 
@@ -42,7 +43,8 @@ item_similarities AS (
 def _shares_sql(key: str, similarities: str) -> str:
     """The 20 nearest in ``similarities``, each with its share of their summed absolute similarity."""
     return f"""(
-    SELECT {key}, neighbor_id, coalesce(similarity / nullif(sum(abs(similarity)) OVER (PARTITION BY {key}), 0), 0) AS share
+    SELECT {key}, neighbor_id, coalesce(similarity / nullif(sum(abs(similarity)) OVER (PARTITION BY {key}), 0), 0)
+           AS share
     FROM ({ranked(similarities, key, "neighbor_id", 20, "similarity")}))"""
 
 
@@ -87,7 +89,9 @@ WITH {_MATRIX}, {_ITEM_SIMILARITIES} {ranked("item_similarities", "item_id", "ne
 
 def user_cf_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five unrated items for every user, from what similar users rated."""
-    return recommendation.recommend_by_neighbors(read_table(spark, data_dir, "ratings"), scratch_path(spark, "user-based"), "user")
+    return recommendation.recommend_by_neighbors(
+        read_table(spark, data_dir, "ratings"), scratch_path(spark, "user-based"), "user"
+    )
 
 
 USER_BASED_LISTS_SQL = f"""
@@ -98,7 +102,9 @@ unrated AS (SELECT * FROM user_scores ANTI JOIN matrix USING (user_id, item_id)
 
 def item_cf_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five unrated items for every user, from their ratings of similar items."""
-    return recommendation.recommend_by_neighbors(read_table(spark, data_dir, "ratings"), scratch_path(spark, "item-based"), "item")
+    return recommendation.recommend_by_neighbors(
+        read_table(spark, data_dir, "ratings"), scratch_path(spark, "item-based"), "item"
+    )
 
 
 ITEM_BASED_LISTS_SQL = f"""
@@ -109,7 +115,9 @@ unrated AS (SELECT * FROM item_scores ANTI JOIN matrix USING (user_id, item_id)
 
 def cf_compare_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's RMSE on their own ratings under user-based and under item-based prediction."""
-    return recommendation.compare_neighborhoods(read_table(spark, data_dir, "ratings"), scratch_path(spark, "predictions"))
+    return recommendation.compare_neighborhoods(
+        read_table(spark, data_dir, "ratings"), scratch_path(spark, "predictions")
+    )
 
 
 NEIGHBORHOOD_ERRORS_SQL = f"""
@@ -128,7 +136,8 @@ def cf_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 USER_FOLD_ERRORS_SQL = f"""
 WITH {_MATRIX}, {_USER_SIMILARITIES},
 folds AS (
-    SELECT user_id, ((row_number() OVER (ORDER BY user_id) - 1) // nullif(count(*) OVER () // 5, 0))::INT AS fold FROM users),
+    SELECT user_id, ((row_number() OVER (ORDER BY user_id) - 1) // nullif(count(*) OVER () // 5, 0))::INT AS fold
+    FROM users),
 outside AS (
     SELECT s.* FROM user_similarities s JOIN folds a USING (user_id) JOIN folds b ON b.user_id = neighbor_id
     WHERE a.fold <> b.fold),
@@ -145,7 +154,9 @@ FROM errors JOIN folds USING (user_id) WHERE fold < 5 GROUP BY fold"""
 def preference_weighted_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     """User-based lists in which each score is multiplied by the user's stated weight for the item's genre."""
     model = neighborhood.NeighborhoodModel.fit(_matrix(spark, data_dir))
-    return model.recommend_by_preference(read_table(spark, data_dir, "user_accounts"), read_table(spark, data_dir, "item_catalog"))
+    return model.recommend_by_preference(
+        read_table(spark, data_dir, "user_accounts"), read_table(spark, data_dir, "item_catalog")
+    )
 
 
 PREFERENCE_WEIGHTED_LISTS_SQL = rf"""
@@ -182,20 +193,25 @@ adjusted AS (
 
 def popularity_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every account the five most-rated items that it has not rated."""
-    return popularity.recommend_popular(read_table(spark, data_dir, "user_accounts"), read_table(spark, data_dir, "ratings"))
+    return popularity.recommend_popular(
+        read_table(spark, data_dir, "user_accounts"), read_table(spark, data_dir, "ratings")
+    )
 
 
 POPULAR_UNRATED_SQL = f"""
 WITH {CELLS},
 chart AS (SELECT item_id, count(*) AS popularity FROM cells GROUP BY item_id),
 unrated AS (
-    SELECT * FROM (SELECT user_id, item_id, popularity FROM user_accounts, chart) ANTI JOIN cells USING (user_id, item_id))
+    SELECT * FROM (SELECT user_id, item_id, popularity FROM user_accounts, chart)
+    ANTI JOIN cells USING (user_id, item_id))
 {ranked("unrated", "user_id", "item_id", 5, "popularity")}"""
 
 
 def cold_start_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every account without ratings the ten most popular well-rated items."""
-    return popularity.recommend_to_new_users(read_table(spark, data_dir, "user_accounts"), read_table(spark, data_dir, "ratings"))
+    return popularity.recommend_to_new_users(
+        read_table(spark, data_dir, "user_accounts"), read_table(spark, data_dir, "ratings")
+    )
 
 
 NEW_USER_LISTS_SQL = f"""

@@ -17,14 +17,17 @@ from tastemill.sources.tables import read_table
 
 def normalize_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings' price, stock and sales as z-scores after a mean fill; the absent ``weight`` is skipped."""
-    listings = read_table(spark, data_dir, "item_feed").select("item_id", "updated_at", "price", "stock_quantity", "units_sold")
+    listings = read_table(spark, data_dir, "item_feed").select(
+        "item_id", "updated_at", "price", "stock_quantity", "units_sold"
+    )
     return normalize_features(listings, "z-score", "mean", ["price", "stock_quantity", "units_sold", "weight"])
 
 
 NORMALIZED_LISTINGS_SQL = """
 WITH filled AS (
     SELECT item_id, updated_at, coalesce(price, avg(price) OVER ()) AS p,
-           coalesce(stock_quantity, avg(stock_quantity) OVER ()) AS s, coalesce(units_sold, avg(units_sold) OVER ()) AS u
+           coalesce(stock_quantity, avg(stock_quantity) OVER ()) AS s,
+                coalesce(units_sold, avg(units_sold) OVER ()) AS u
     FROM item_feed)
 SELECT item_id, updated_at, coalesce((p - avg(p) OVER ()) / nullif(stddev_samp(p) OVER (), 0), p) AS price,
        coalesce((s - avg(s) OVER ()) / nullif(stddev_samp(s) OVER (), 0), s) AS stock_quantity,
@@ -58,7 +61,9 @@ FROM item_feed"""
 
 def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchases whose amount is an outlier by z-score or by quartile fences; the rest is stored beside them."""
-    outliers = separate_outliers(read_table(spark, data_dir, "purchases"), "total_amount", scratch_path(spark, "purchases"))
+    outliers = separate_outliers(
+        read_table(spark, data_dir, "purchases"), "total_amount", scratch_path(spark, "purchases")
+    )
     return outliers.select("transaction_id", "total_amount", "z_score", "z_outlier", "iqr_outlier")
 
 
@@ -91,10 +96,12 @@ def scale_price_methods(spark: SparkSession, data_dir: str) -> DataFrame:
 SCALED_PRICES_SQL = """
 WITH prices AS (SELECT item_id, price::DOUBLE AS x FROM item_catalog),
 stats AS (
-    SELECT min(x) AS low, max(x) AS high, avg(x) AS mean, stddev_samp(x) AS s, stddev_pop(x) AS p, sqrt(sum(x * x)) AS norm,
+    SELECT min(x) AS low, max(x) AS high, avg(x) AS mean, stddev_samp(x) AS s, stddev_pop(x) AS p,
+           sqrt(sum(x * x)) AS norm,
            list(x ORDER BY x)[ceil(count(x) / 4)::INT] AS q1, list(x ORDER BY x)[ceil(3 * count(x) / 4)::INT] AS q3
     FROM prices WHERE x IS NOT NULL)
-SELECT item_id, coalesce((x - low) / nullif(high - low, 0), x) AS minmax, coalesce((x - mean) / nullif(s, 0), x) AS zscore,
+SELECT item_id, coalesce((x - low) / nullif(high - low, 0), x) AS minmax,
+       coalesce((x - mean) / nullif(s, 0), x) AS zscore,
        coalesce((x - q1) / nullif(q3 - q1, 0), x) AS robust, coalesce(x / nullif(norm, 0), x) AS l2,
        coalesce((x - mean) / nullif(p, 0), x - x) AS standard, CASE WHEN x > -1 THEN ln(1 + x) END AS log_scaled
 FROM prices, stats"""
@@ -111,8 +118,10 @@ WITH quartiles AS (
     SELECT list(price ORDER BY price)[ceil(count(*) / 4)::INT] AS q1,
            list(price ORDER BY price)[ceil(3 * count(*) / 4)::INT] AS q3
     FROM item_feed WHERE price IS NOT NULL)
-SELECT item_id, category, price, (price - min(price) OVER g) / nullif(max(price) OVER g - min(price) OVER g, 0) AS minmax,
-       CASE WHEN minmax IS NOT NULL THEN {snapped("(price - avg(price) OVER g) / stddev_samp(price) OVER g")} END AS zscore,
+SELECT item_id, category, price, (price - min(price) OVER g) / nullif(max(price) OVER g - min(price) OVER g, 0)
+       AS minmax,
+       CASE WHEN minmax IS NOT NULL THEN {snapped("(price - avg(price) OVER g) / stddev_samp(price) OVER g")} END
+            AS zscore,
        (price - q1) / nullif(q3 - q1, 0) AS robust
 FROM item_feed, quartiles WINDOW g AS (PARTITION BY category)"""
 
@@ -150,7 +159,8 @@ WITH filled AS (
     SELECT user_id, coalesce(age, median(age::DOUBLE) OVER ()) AS a,
            coalesce(monthly_income, median(monthly_income::DOUBLE) OVER ()) AS i,
            coalesce(gender, (SELECT gender FROM user_accounts GROUP BY 1 ORDER BY count(gender) DESC, 1 LIMIT 1)) AS g,
-           coalesce(country, (SELECT country FROM user_accounts GROUP BY 1 ORDER BY count(country) DESC, 1 LIMIT 1)) AS c,
+           coalesce(country, (SELECT country FROM user_accounts GROUP BY 1 ORDER BY count(country) DESC, 1 LIMIT 1))
+                AS c,
            coalesce(status, (SELECT status FROM user_accounts GROUP BY 1 ORDER BY count(status) DESC, 1 LIMIT 1)) AS s
     FROM user_accounts)
 SELECT user_id, coalesce((a - avg(a) OVER ()) / nullif(stddev_pop(a) OVER (), 0), a - a) AS age_z,

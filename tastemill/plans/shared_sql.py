@@ -7,9 +7,11 @@ cells AS (
 
 VECTORS = """
 user_vectors AS (
-    SELECT user_id, [x FOR x IN features IF isfinite(x)] AS u FROM user_factors WHERE len(features) = 10 AND len(u) = 10),
+    SELECT user_id, [x FOR x IN features IF isfinite(x)] AS u
+    FROM user_factors WHERE len(features) = 10 AND len(u) = 10),
 item_vectors AS (
-    SELECT item_id, [x FOR x IN features IF isfinite(x)] AS v FROM item_factors WHERE len(features) = 10 AND len(v) = 10)"""
+    SELECT item_id, [x FOR x IN features IF isfinite(x)] AS v
+    FROM item_factors WHERE len(features) = 10 AND len(v) = 10)"""
 
 SCORED_CELLS = f"""{CELLS}, {VECTORS},
 scored_cells AS (
@@ -18,7 +20,8 @@ scored_cells AS (
 
 ITEM_TAGS = """
 item_tags AS (
-    SELECT DISTINCT * FROM (SELECT item_id, unnest(string_split(tags, ',')) AS tag FROM item_catalog) WHERE tag <> '')"""
+    SELECT DISTINCT * FROM (SELECT item_id, unnest(string_split(tags, ',')) AS tag FROM item_catalog)
+    WHERE tag <> '')"""
 
 TAG_SIMILARITIES = f"""{ITEM_TAGS},
 sized_tags AS (SELECT *, count(*) OVER (PARTITION BY item_id) AS size FROM item_tags),
@@ -66,7 +69,7 @@ def snapped(value: str) -> str:
 
 
 def ranked(rows: str, key: str, member: str, limit: int, score: str = "score") -> str:
-    """The ``limit`` best ``rows`` of each key with their rank; scores equal to nine decimals go to the smaller member."""
+    """The ``limit`` best ``rows`` of each key with their rank; ties to nine decimals go to the smaller member."""
     return f"""
 SELECT {key}, (row_number() OVER (PARTITION BY {key} ORDER BY round({score}, 9) DESC, {member}))::INT AS rank,
        * EXCLUDE ({key})

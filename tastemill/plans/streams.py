@@ -43,7 +43,8 @@ STORED_FEEDBACK_SQL = f"""
 WITH {JSON_MESSAGES}
 SELECT message_id, {json_string("user_id")} AS user_id, {json_string("recommendation_id")} AS recommendation_id,
        {json_string("feedback_text")} AS feedback_text, {json_string("feedback_date")} AS feedback_date
-FROM messages WHERE topic = 'user_feedback' AND user_id || recommendation_id || feedback_text || feedback_date IS NOT NULL"""
+FROM messages
+WHERE topic = 'user_feedback' AND user_id || recommendation_id || feedback_text || feedback_date IS NOT NULL"""
 
 
 def event_validate_route_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +111,11 @@ FROM aged GROUP BY item_id HAVING recent_count > 0"""
 
 def online_factor_update_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rating that the saved model knows, predicted before and after fine-tuning on the stream of ratings."""
-    tuned = learning.update_factors_online(spark, table_path(data_dir, "ratings"), data_dir, scratch_path(spark, "online"))
-    ratings = on_scale(read_table(spark, data_dir, "ratings")).select("rating_id", *PAIR, F.col("rating").cast("double"))
+    tuned = learning.update_factors_online(
+        spark, table_path(data_dir, "ratings"), data_dir, scratch_path(spark, "online")
+    )
+    ratings = on_scale(read_table(spark, data_dir, "ratings")).select(
+        "rating_id", *PAIR, F.col("rating").cast("double")
+    )
     before = FactorModel.load(spark, data_dir).predict(ratings.distinct(), "prediction_before")
     return tuned.predict(before, "prediction_after").drop(*PAIR)

@@ -1,15 +1,25 @@
-"""Training runs on the ratings. Each saves its model in scratch storage and returns predictions or a report."""
+"""Training runs on the ratings. Models go to scratch storage; the result is their predictions or a report."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.jobs import personalization, training
+from tastemill.models.factor_lists import rerank_lists
 from tastemill.models.factors import FactorModel
 from tastemill.models.importance import feature_importances
+from tastemill.models.neural import NeuralSettings, NeuralTrainer
 from tastemill.operators.ratings import rating_cells
+from tastemill.operators.relational import on_all_cores
 from tastemill.sources.storage import scratch_path
 from tastemill.sources.tables import read_table, table_path
 
+# Sets of learning rate, batch size and epochs (10, 20 and 15 over all passes) that are tried against each other.
+HYPERPARAMETER_SETS = (
+    NeuralSettings(learning_rate=0.01, batch_size=32, passes=2, epochs_per_pass=5),
+    NeuralSettings(learning_rate=0.001, batch_size=64, passes=4, epochs_per_pass=5),
+    NeuralSettings(learning_rate=0.005, batch_size=128, passes=3, epochs_per_pass=5),
+)
+
 
 def factor_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The explicit factor model's prediction for every training and held-out interaction."""
@@ -20,11 +30,13 @@ def factor_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def personalization_implicit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's ten best items by the implicit-feedback factor model."""
     ratings, catalog = (read_table(spark, data_dir, name) for name in ("ratings", "item_catalog"))
-    return personalization.personalize_implicit(ratings, catalog, scratch_path(spark, "model"), scratch_path(spark, "lists"))
+    return personalization.personalize_implicit(
+        ratings, catalog, scratch_path(spark, "model"), scratch_path(spark, "lists")
+    )
 
 
 def model_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The predictions of a factor model and a neural model, both trained on standardised ratings from one configuration."""
+    """The predictions of a factor and a neural model, trained on standardised ratings from one configuration."""
     config = {
         "data": table_path(data_dir, "ratings"),
         "model_save_path": scratch_path(spark, "models"),
@@ -46,6 +58,11 @@ def factor_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.cross_validate_factors(read_table(spark, data_dir, "ratings"))
 
 
+def factor_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall, MAP and reciprocal rank of explicit and implicit factor lists on held-out liked items."""
+    return training.evaluate_factor_lists(read_table(spark, data_dir, "ratings"))
+
+
 def factor_gradient_descent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's loss before and after each of ten full-batch gradient steps."""
     return training.refine_by_gradient(read_table(spark, data_dir, "ratings"), data_dir, scratch_path(spark, "model"))
@@ -67,6 +84,17 @@ def neural_rating_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train_neural_ratings(read_table(spark, data_dir, "ratings"), scratch_path(spark, "model"))
 
 
+def neural_hyperparameter_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The neural model's validation error under three sets of learning rate, batch size and epochs."""
+    return training.compare_neural_settings(read_table(spark, data_dir, "ratings"), HYPERPARAMETER_SETS)
+
+
+def neural_rerank_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best entries of every served list by a neural model of all ratings, each with a line of explanation."""
+    model = NeuralTrainer.prepare(rating_cells(read_table(spark, data_dir, "ratings"))).fit(NeuralSettings())
+    return rerank_lists(model, on_all_cores(read_table(spark, data_dir, "served_lists")))
+
+
 def neural_interaction_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that the user likes the item, for every rated cell."""
     return training.train_like_classifier(read_table(spark, data_dir, "ratings"), scratch_path(spark, "model"))
@@ -81,6 +109,8 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the saved model's score, age, income, price and stock each matter for a rating."""
     accounts = read_table(spark, data_dir, "user_accounts").select("user_id", "age", "monthly_income")
     catalog = read_table(spark, data_dir, "item_catalog").select("item_id", "price", "stock_quantity")
-    scored = FactorModel.load(spark, data_dir).predict(rating_cells(read_table(spark, data_dir, "ratings")), "factor_score")
+    scored = FactorModel.load(spark, data_dir).predict(
+        rating_cells(read_table(spark, data_dir, "ratings")), "factor_score"
+    )
     rows = scored.join(accounts, "user_id", "left").join(catalog, "item_id", "left")
     return feature_importances(rows, ["factor_score", *accounts.columns[1:], *catalog.columns[1:]], "rating")

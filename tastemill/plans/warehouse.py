@@ -48,7 +48,9 @@ FROM dearest GROUP BY ALL"""
 def etl_evolve_and_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category summary of each item's latest version, for a warehouse that also expects a ``brand`` column."""
     expected = f"{SCHEMAS['item_feed']}, brand string"
-    return warehouse.load_cleaned_summary(spark, table_path(data_dir, "item_feed"), scratch_path(spark, "categories"), expected)
+    return warehouse.load_cleaned_summary(
+        spark, table_path(data_dir, "item_feed"), scratch_path(spark, "categories"), expected
+    )
 
 
 CLEANED_CATEGORY_SUMMARY_SQL = """
@@ -142,7 +144,9 @@ SELECT *, count(*) AS row_count FROM effects GROUP BY ALL"""
 
 def catalog_load_with_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged item after its column defaults, with the reason if it was quarantined instead of loaded."""
-    stored = maintenance.load_catalog(read_table(spark, data_dir, "item_catalog"), scratch_path(spark, "items"), LOAD_TIME)
+    stored = maintenance.load_catalog(
+        read_table(spark, data_dir, "item_catalog"), scratch_path(spark, "items"), LOAD_TIME
+    )
     return stored.select("item_id", "status", "stock_quantity", "created_at", "price", "reason")
 
 
@@ -157,7 +161,9 @@ FROM item_catalog c"""
 
 def category_tree_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's root, depth and path, and the number of items in and beneath it."""
-    return roll_up_categories(read_table(spark, data_dir, "item_categories"), read_table(spark, data_dir, "item_catalog"))
+    return roll_up_categories(
+        read_table(spark, data_dir, "item_categories"), read_table(spark, data_dir, "item_catalog")
+    )
 
 
 CATEGORY_TREE_SQL = """
@@ -191,7 +197,8 @@ SELECT item_id, category_name,
        [a.attribute_value FOR a IN attributes IF a.attribute_key = 'material'][-1] AS material,
        [a.attribute_value FOR a IN attributes IF a.attribute_key = 'weight_g'][-1] AS weight_g,
        coalesce(list_unique([a.attribute_key FOR a IN attributes
-                             IF a.attribute_key NOT IN ('color', 'brand', 'material', 'weight_g')]), 0)::INT AS other_keys
+                             IF a.attribute_key NOT IN ('color', 'brand', 'material', 'weight_g')]), 0)::INT
+                                  AS other_keys
 FROM item_catalog LEFT JOIN item_categories USING (category_id)"""
 
 
@@ -216,7 +223,9 @@ def ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     starts = [moment(start) for start in UPDATE_BATCH_STARTS]
     store = maintenance.RatingStore(VersionedTable(spark, scratch_path(spark, "ratings")))
     store.merge(ratings.where(rated_at < starts[0]))
-    before = store.read().select(*PAIR, F.col("rating").alias("previous_rating"), F.col("rating_id").alias("previous_id"))
+    before = store.read().select(
+        *PAIR, F.col("rating").alias("previous_rating"), F.col("rating_id").alias("previous_id")
+    )
     for start, end in zip(starts, starts[1:]):
         store.merge(ratings.where((rated_at >= start) & (rated_at < end)))
     store.merge(ratings.where(rated_at >= starts[-1]))

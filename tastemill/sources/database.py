@@ -35,7 +35,8 @@ class Database:
         def load(**options) -> DataFrame:
             return spark.read.format("jdbc").options(**self.properties, url=self.location, **options).load()
 
-        low, high = load(query=f"SELECT MIN({extract.key}) AS low_key, MAX({extract.key}) AS high_key FROM {extract.table}").first()
+        bounds = f"SELECT MIN({extract.key}) AS low_key, MAX({extract.key}) AS high_key FROM {extract.table}"
+        low, high = load(query=bounds).first()
         # Each connection reads one range of the key, which is stable where paging by offset would not be.
         ranges = {"partitionColumn": extract.key, "lowerBound": int(low or 0), "upperBound": int(high or 0)}
         table = load(dbtable=extract.table, numPartitions=self.connections, fetchsize=self.fetch_size, **ranges)

@@ -53,7 +53,8 @@ def stream_csv(spark: SparkSession, folder: str, schema: str, files_per_batch: i
 
 def read_rating_triples(spark: SparkSession, path: str) -> DataFrame:
     """``user,item,rating`` lines, with or without a header: lines that are not three numbers are left out."""
-    return read_csv(spark, path, "user_id bigint, item_id bigint, rating double", header=False, multi_line=False).dropna()
+    schema = "user_id bigint, item_id bigint, rating double"
+    return read_csv(spark, path, schema, header=False, multi_line=False).dropna()
 
 
 def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,6 +86,11 @@ def write_parquet(frame: DataFrame, path: str, partition_by: Sequence[str] = ())
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
 
 
+def replace_partitions(frame: DataFrame, path: str, column: str) -> None:
+    """Replace the folders of the ``column`` values in ``frame``; the table's other folders stay."""
+    frame.write.option("partitionOverwriteMode", "dynamic").partitionBy(column).mode("overwrite").parquet(path)
+
+
 def write_csv(frame: DataFrame, path: str, *, header: bool = True, delimiter: str = ",") -> DataFrame:
     """Replace the CSV files at ``path`` and return their rows as stored."""
     frame.write.mode("overwrite").options(**CSV_WRITE_OPTIONS, header=header, sep=delimiter).csv(path)

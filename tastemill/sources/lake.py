@@ -42,7 +42,9 @@ class Tree:
         return cls(file_system, root.rstrip("/"))
 
     def path(self, relative: str) -> str:
-        """The full path of a file in the tree."""
+        """The full path of a file in the tree; one that would lead out of it is refused."""
+        if relative.startswith("/") or ".." in relative.split("/"):
+            raise ValueError(f"{relative!r} is not a path within {self.root}")
         return posixpath.join(self.root, relative)
 
     def has(self, relative: str) -> bool:
@@ -85,7 +87,7 @@ class Tree:
 
 
 def for_each_file(files: DataFrame, work: Callable[..., Iterator[tuple]], schema: str) -> DataFrame:
-    """The rows that ``work`` yields for each row of ``files``. A task may be run again, so it must be safe to repeat."""
+    """The rows that ``work`` yields for each row of ``files``. It must be safe to repeat, as tasks may be."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,7 +110,9 @@ def list_files(spark: SparkSession, tree: Tree) -> DataFrame:
     schema = "file_path string, size_bytes bigint, modified_at timestamp_ntz, is_file boolean"
     folders, levels = small_frame(spark, [("",)], "file_path string"), []
     while True:
-        level, found = materialize_measured(for_each_file(folders, children, schema), folders=F.count_if(~F.col("is_file")))
+        level, found = materialize_measured(
+            for_each_file(folders, children, schema), folders=F.count_if(~F.col("is_file"))
+        )
         levels.append(level.where("is_file").drop("is_file"))
         if not found["folders"]:
             return union_all(levels)

@@ -85,7 +85,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Give this thread a new scratch folder and remove it afterwards, so that a long-lived stream does not pile up tables."""
+    """Give this thread a new scratch folder and remove it afterwards, so that a stream piles up no tables."""
     folder = scratch_path(spark, "scope")
     token = _scope.set(folder)
     try:

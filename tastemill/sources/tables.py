@@ -56,4 +56,8 @@ def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch:
     """A Parquet table as a stream of its files, oldest first, so that a backlog is worked off in bounded batches."""
     parent, slash, name = path.rstrip("/").rpartition("/")
     # A file stream takes a folder or a pattern; the braces make a pattern that also fits a single-file table.
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(f"{parent}{slash}{{{name}}}")
+    return (
+        spark.readStream.schema(schema)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(f"{parent}{slash}{{{name}}}")
+    )

@@ -15,7 +15,12 @@ INBOUND, INTERACTIONS, FEEDBACK = "inbound", "user_interactions", "user_feedback
 
 
 def publish_interactions(
-    spark: SparkSession, source: str, output: str, topic: str = INTERACTIONS, brokers: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str,
+    topic: str = INTERACTIONS,
+    brokers: str | None = None,
+    interval: str | None = None,
 ) -> DataFrame | None:
     """Publish each inbound interaction as a flat JSON record keyed by its user.
 
@@ -25,7 +30,9 @@ def publish_interactions(
     messages = stream_bus(spark, source, INBOUND).select("message_id", "msg_value")
     records = events.interaction_records(messages)
     if brokers:
-        header = F.struct(F.lit("message_id").alias("key"), F.col("message_id").cast("string").cast("binary").alias("value"))
+        header = F.struct(
+            F.lit("message_id").alias("key"), F.col("message_id").cast("string").cast("binary").alias("value")
+        )
         writer = records.select("key", "value", F.array(header).alias("headers")).writeStream.format("kafka")
         run_query(writer.options(**producer_options(brokers, topic)), f"{output}/{topic}", interval)
         return None
@@ -39,7 +46,12 @@ def publish_interactions(
 
 
 def consume_feedback(
-    spark: SparkSession, source: str, output: str, topic: str = FEEDBACK, group: str = "feedback", interval: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str,
+    topic: str = FEEDBACK,
+    group: str = "feedback",
+    interval: str | None = None,
 ) -> DataFrame:
     """Append feedback messages to the feedback table, and incomplete ones to a dead-letter table.
 
@@ -49,11 +61,12 @@ def consume_feedback(
         "feedback": lambda rows: rows.where("is_accepted").select("message_id", *events.FEEDBACK_RECORD),
         "dead_letter": lambda rows: rows.where(~F.col("is_accepted")).select("message_id", "msg_value", "appended_at"),
     }
-    return fan_out(stream_bus(spark, source, topic), events.feedback_records, outputs, f"{output}/{group}", interval)["feedback"]
+    messages = stream_bus(spark, source, topic)
+    return fan_out(messages, events.feedback_records, outputs, f"{output}/{group}", interval)["feedback"]
 
 
 def route_events(spark: SparkSession, source: str, output: str, interval: str | None = None) -> dict[str, DataFrame]:
-    """Store valid events, parsed, in one table per type, and all other messages raw in ``dead_letter`` with a reason."""
+    """Store valid events, parsed, in one table per type, and the rest raw in ``dead_letter`` with a reason."""
 
     def of_type(event_type: str, rows: DataFrame) -> DataFrame:
         return rows.where(F.col("route") == event_type).select("message_id", "event.*")

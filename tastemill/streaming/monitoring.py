@@ -28,7 +28,9 @@ def _minute(time: str) -> Column:
     return F.window(time, "1 minute")["start"].alias("minute_start")
 
 
-def monitor_requests(spark: SparkSession, request_log: str, output: str, interval: str | None = None, lateness: str | None = None) -> DataFrame:
+def monitor_requests(
+    spark: SparkSession, request_log: str, output: str, interval: str | None = None, lateness: str | None = None
+) -> DataFrame:
     """Keep a table of requests, errors and latency per minute, with an alert flag for each."""
     requests = stream_parquet(spark, request_log, SCHEMAS["inference_log"])
     requests = requests.select("request_id", "requested_at", "status_code", "latency_ms")

@@ -39,7 +39,10 @@ TIMES = [
     datetime(2024, 3, 25),
     datetime(2024, 3, 31, 12),
 ]
-PRICES = [None, *map(Decimal, "-5.00 -1.00 0.00 9.99 9.99 20.00 35.50 120.00 499.99 500.00 1000.00 1000.01 99999.00".split())]
+PRICES = [
+    None,
+    *map(Decimal, "-5.00 -1.00 0.00 9.99 9.99 20.00 35.50 120.00 499.99 500.00 1000.00 1000.01 99999.00".split()),
+]
 
 API_FILES = {
     "api/1/1.json": '{"status": 200, "data": [{"id": 1, "name": "straße", "url": "u"}, {"id": "2", "name": 5}]}',
@@ -71,7 +74,9 @@ FEEDBACK_FILES = {
     "feedback/7.json": "",
 }
 CSV_FILES = {
-    "source/1.csv": 'id,name,date\n1,"a,b",2024-02-29\n\n-2,"say ""hi""\nagain",2023-02-29\n+3, x ,2024-1-1\n,,\n4\n5,a,,x',
+    "source/1.csv": (
+        'id,name,date\n1,"a,b",2024-02-29\n\n-2,"say ""hi""\nagain",2023-02-29\n+3, x ,2024-1-1\n,,\n4\n5,a,,x'
+    ),
     "source/deep/2.CSV": 'name,id,channel\r\n"one\r\ntwo",007,web\r\n\r\n"",9223372036854775808,\r\n5" disk,٣,"x"\r\n',
     "source/3.csv": "id,name,date\n",
     "source/4.csv": "",
@@ -168,7 +173,10 @@ def odd_rows(seed: int = 7) -> dict[str, list[dict]]:
         return [make() for _ in range(generator.randint(0, most))]
 
     def pairs(prefix: str, keys: list, values: list) -> list | None:
-        return pick(None, *[some(lambda: pick(None, *[{f"{prefix}_key": pick(*keys), f"{prefix}_value": pick(*values)}] * 5), 6)] * 4)
+        return pick(
+            None,
+            *[some(lambda: pick(None, *[{f"{prefix}_key": pick(*keys), f"{prefix}_value": pick(*values)}] * 5), 6)] * 4,
+        )
 
     def with_copies(rows: list[dict]) -> list[dict]:
         return rows + generator.choices(rows, k=len(rows) // 8)
@@ -176,27 +184,44 @@ def odd_rows(seed: int = 7) -> dict[str, list[dict]]:
     def factors(key: str, ids: list[int]) -> list[dict]:
         vectors = [[generator.randint(-32, 96) / 64 for _ in range(10)] for _ in ids]
         same = vectors[-1]
-        vectors[2:11] = None, [], [1.0] * 4 + [6.0], [0.0] * 10, [None, *same[1:]], [math.nan, math.inf, *same[2:]], same, [2 * x for x in same], [-x for x in same]
+        vectors[2:11] = None, [], [1.0] * 4 + [6.0], [0.0] * 10, [None, *same[1:]], [
+            math.nan,
+            math.inf,
+            *same[2:],
+        ], same, [2 * x for x in same], [-x for x in same]
         return [{key: entity, "features": vector} for entity, vector in zip(ids, vectors)]
 
     def served_items() -> str:
         def entry():
             usual = {"item_id": pick(*ITEMS[:8], 2**41), "score": pick(-1, 2.5, 2.5, 3, 4.25, 4.75)}
-            return pick(*[usual] * 8, {"item_id": "100", "score": 1}, {"item_id": 101, "score": "9"}, {"item_id": 1.5}, 7, None)
+            return pick(
+                *[usual] * 8, {"item_id": "100", "score": 1}, {"item_id": 101, "score": "9"}, {"item_id": 1.5}, 7, None
+            )
 
         return pick(*[json.dumps(some(entry, 16))] * 8, "[]", "null", '{"error": "timeout"}', '[{"item_id": 100, "sco')
 
     def flat(topic: str) -> str:
         if topic == "user_feedback":
-            fields = {"user_id": pick("1", "1", 1), "recommendation_id": "9", "feedback_text": pick(*TEXTS), "feedback_date": "soon"}
+            fields = {
+                "user_id": pick("1", "1", 1),
+                "recommendation_id": "9",
+                "feedback_text": pick(*TEXTS),
+                "feedback_date": "soon",
+            }
         else:
-            fields = {"user_id": pick("1", "1", "2", "03", 4, str(2**40)), "interaction_type": pick("click", "view", "View", None), "n": pick(1, 2, 3)}
+            fields = {
+                "user_id": pick("1", "1", "2", "03", 4, str(2**40)),
+                "interaction_type": pick("click", "view", "View", None),
+                "n": pick(1, 2, 3),
+            }
         return pick(*[json.dumps(fields)] * 6, "ping", None)
 
     ratings = [None, *map(Decimal, "0.0 6.0 1.0 1.0 1.5 2.0 2.5 3.0 3.0 3.5 4.0 4.0 4.5 5.0 5.0".split())]
     parents = {1: None, 2: 1, 3: 2, 4: 3, 5: 4, 6: 5, 7: 99, 8: 7, 9: 9, 10: 11, 11: 10, 12: 11, 13: None}
     messages = [("inbound", text) for text, _ in INBOUND]
-    messages += [(topic, flat(topic)) for topic in ["user_interactions", "user_interactions", "user_feedback", "Inbound"] * 30]
+    messages += [
+        (topic, flat(topic)) for topic in ["user_interactions", "user_interactions", "user_feedback", "Inbound"] * 30
+    ]
     return {
         "user_accounts": [
             {
@@ -224,17 +249,28 @@ def odd_rows(seed: int = 7) -> dict[str, list[dict]]:
                 "item_name": pick(None, "", "lamp", "lamp", "🙂" * 255, "x" * 256),
                 "category_id": pick(None, 1, 3, 3, 3, 6, 8, 9, 12, 50),
                 "genre": pick(None, "", "a", "a", "b", "A"),
-                "tags": pick(None, "x,y", *[",".join(some(lambda: pick("", "x", "x", "y", " y", "Y", "z🙂", "polygenelubricants"), 5))] * 6),
+                "tags": pick(
+                    None,
+                    "x,y",
+                    *[",".join(some(lambda: pick("", "x", "x", "y", " y", "Y", "z🙂", "polygenelubricants"), 5))] * 6,
+                ),
                 "price": pick(*PRICES),
                 "stock_quantity": pick(None, 0, 5),
                 "status": pick(None, "available", "available", "unavailable", "discontinued", "gone"),
                 "created_at": pick(None, *TIMES[:2]),
-                "attributes": pairs("attribute", [None, "color", "Color", "color ", "brand", "weight_g", "size"], [None, "", "red", "5"]),
+                "attributes": pairs(
+                    "attribute", [None, "color", "Color", "color ", "brand", "weight_g", "size"], [None, "", "red", "5"]
+                ),
             }
             for item in [*ITEMS[1:], 500, 501, 502]
         ],
         "item_categories": [
-            {"category_id": child, "category_name": pick("", "a > b", f"c{child}"), "parent_category_id": parent, "created_at": TIMES[0]}
+            {
+                "category_id": child,
+                "category_name": pick("", "a > b", f"c{child}"),
+                "parent_category_id": parent,
+                "created_at": TIMES[0],
+            }
             for child, parent in parents.items()
         ],
         "item_feed": with_copies(
@@ -300,11 +336,15 @@ def odd_rows(seed: int = 7) -> dict[str, list[dict]]:
                     "request_id": number,
                     "requested_at": pick(*TIMES) + timedelta(seconds=pick(0, 59, 60)),
                     "endpoint": pick("/predict", "/predict", "/predict-detailed", "/Predict", ""),
-                    "request_body": pick(pick(*REQUEST_BODIES), json.dumps({"user_id": pick(*USERS), "item_id": pick(*ITEMS)})),
+                    "request_body": pick(
+                        pick(*REQUEST_BODIES), json.dumps({"user_id": pick(*USERS), "item_id": pick(*ITEMS)})
+                    ),
                     "status_code": pick(None, 200, 200, 200, 500),
                     "latency_ms": pick(None, -1, 0, 200, 201, 2**31 - 1),
                     "model_version": pick(None, "", "v2", "v2", "v3", "v3"),
-                    "prediction": pick(None, math.nan, math.inf, -math.inf, -0.25, 0.0, 0.1, 0.3, 0.5, 0.5, 0.75, 1.0, 2.25),
+                    "prediction": pick(
+                        None, math.nan, math.inf, -math.inf, -0.25, 0.0, 0.1, 0.3, 0.5, 0.5, 0.75, 1.0, 2.25
+                    ),
                     "outcome": pick(None, True, False, False),
                 }
                 for number in range(260)

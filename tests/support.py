@@ -89,7 +89,10 @@ def write_table(path: Path | str, name: str, rows: Iterable[Mapping]) -> None:
 
 def _order(row: Sequence) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [(math.isnan(value), 0 if math.isnan(value) else round(value, 6)) for value in row if isinstance(value, float)]
+    return (
+        exact,
+        [(math.isnan(value), 0 if math.isnan(value) else round(value, 6)) for value in row if isinstance(value, float)],
+    )
 
 
 def _same(left, right) -> bool:

@@ -140,7 +140,10 @@ def test_removing_outliers_keeps_missing_values_and_the_fence_itself(spark, rule
 
 def test_columns_are_added_typed_and_must_exist_to_be_dropped_or_used(spark):
     frame = numbers(spark, [1])
-    assert add_missing_columns(frame, "X double, price decimal(10,2)").dtypes == [*frame.dtypes, ("price", "decimal(10,2)")]
+    assert add_missing_columns(frame, "X double, price decimal(10,2)").dtypes == [
+        *frame.dtypes,
+        ("price", "decimal(10,2)"),
+    ]
     with pytest.raises(ValueError, match="typo"):
         drop_columns(frame, ["x", "typo"])
     with pytest.raises(ValueError, match="user_id, age, gender"):
@@ -151,7 +154,11 @@ def test_splits_are_whole_repeatable_and_fair_even_with_many_copies(spark):
     rows = spark.range(9000).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("id"))
     shares = {"train": 0.7, "validation": 0.2}
     first, again, other = (
-        Counter(rows_of(split_rows(frame, shares, "test", seed))) for frame, seed in ((rows, 1), (rows.repartition(9), 1), (rows, 2))
+        Counter(rows_of(split_rows(frame, shares, "test", seed))) for frame, seed in (
+            (rows, 1),
+            (rows.repartition(9), 1),
+            (rows, 2),
+        )
     )
     assert first == again != other
     assert Counter(key for key, _ in first.elements()) == Counter(key for (key,) in rows_of(rows))

@@ -74,7 +74,12 @@ def test_hash_bucket_agrees_with_the_jvm(spark, evaluate):
 
 
 def test_dates_and_integers_must_be_written_exactly(evaluate):
-    assert evaluate(scalars.parse_date, ["2024-02-29", "2023-02-29", "2024-2-9", "2024-01-01 "]) == [date(2024, 2, 29), None, None, None]
+    assert evaluate(scalars.parse_date, ["2024-02-29", "2023-02-29", "2024-2-9", "2024-01-01 "]) == [
+        date(2024, 2, 29),
+        None,
+        None,
+        None,
+    ]
     assert evaluate(lambda x: scalars.parse_date(x, "dd/MM/yyyy"), ["29/02/2024", "soon"]) == [date(2024, 2, 29), None]
     assert evaluate(scalars.parse_integer, ["-007", "+1", " 1", "1.0", str(2**63)]) == [-7, None, None, None, None]
 
@@ -82,7 +87,11 @@ def test_dates_and_integers_must_be_written_exactly(evaluate):
 def test_moment_ignores_the_session_zone(spark):
     noon = datetime(2024, 3, 10, 12)
     with session_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        row = spark.range(1).select(scalars.moment(noon), scalars.moment(noon.replace(tzinfo=timezone(timedelta(hours=2))))).first()
+        row = (
+            spark.range(1)
+            .select(scalars.moment(noon), scalars.moment(noon.replace(tzinfo=timezone(timedelta(hours=2)))))
+            .first()
+        )
     assert tuple(row) == (noon, noon - timedelta(hours=2))
 
 
@@ -118,14 +127,18 @@ def test_csv_splitting_agrees_with_the_standard_library(evaluate):
 def test_vector_arithmetic(spark):
     a, b = np.random.default_rng(1).normal(size=(2, 25))
     pair = small_frame(spark, [(a.tolist(), b.tolist())], "a array<double>, b array<double>")
-    row = pair.select(*(function("a", "b", 25) for function in (vectors.dot, vectors.squared_distance, vectors.cosine))).first()
+    row = pair.select(
+        *(function("a", "b", 25) for function in (vectors.dot, vectors.squared_distance, vectors.cosine))
+    ).first()
     assert list(row) == pytest.approx([a @ b, (a - b) @ (a - b), a @ b / np.linalg.norm(a) / np.linalg.norm(b)])
 
 
 def test_normal_vectors_depend_only_on_their_keys(spark):
     def draw(partitions):
         vector = vectors.normal_vector_from("id", size=10, deviation=0.1).alias("vector")
-        return np.array([values for _, values in sorted(rows_of(spark.range(0, 3000, 1, partitions).select("id", vector)))])
+        return np.array(
+            [values for _, values in sorted(rows_of(spark.range(0, 3000, 1, partitions).select("id", vector)))]
+        )
 
     values = draw(1)
     assert np.array_equal(values, draw(7))

@@ -53,7 +53,9 @@ def is_long(value):
 def test_api_records(spark, folder):
     responses, expected = landed(folder, r"api/\d+/\d+\.json"), []
     for page in {int(path.split("/")[1]) for path in responses}:
-        bodies = (decoded(responses.get(f"api/{page}/{attempt}.json", ""), object_pairs_hook=tuple) for attempt in (1, 2, 3))
+        bodies = (
+            decoded(responses.get(f"api/{page}/{attempt}.json", ""), object_pairs_hook=tuple) for attempt in (1, 2, 3)
+        )
         arrays = [dict(body).get("data") for body in bodies if isinstance(body, tuple)]
         for number, record in enumerate(next((data for data in arrays if isinstance(data, list)), []), 1):
             if isinstance(record, tuple):
@@ -84,7 +86,10 @@ def test_typed_csv_records(spark, folder):
 
 
 def test_csv_to_json(spark, folder):
-    expected = [(path, *map(dict(zip(header, fields)).get, ("id", "name", "date", "channel"))) for path, header, fields in csv_records(folder)]
+    expected = [
+        (path, *map(dict(zip(header, fields)).get, ("id", "name", "date", "channel")))
+        for path, header, fields in csv_records(folder)
+    ]
     assert_same_rows(plans.lake_csv_to_json(spark, folder), expected)
 
 
@@ -104,7 +109,9 @@ def test_json_to_csv(spark, folder):
 
 
 def test_ingesting_again_adds_no_second_copy(spark, odd_dir, tmp_path):
-    counts = [ingestion.ingest_csv_drops(read_table(spark, odd_dir, "lake_files"), str(tmp_path)).count() for _ in range(2)]
+    counts = [
+        ingestion.ingest_csv_drops(read_table(spark, odd_dir, "lake_files"), str(tmp_path)).count() for _ in range(2)
+    ]
     assert counts[0] == counts[1] > 0
 
 
@@ -112,7 +119,9 @@ def test_pages_are_fetched_by_url_and_failed_ones_listed(spark, tmp_path):
     (tmp_path / "1.json").write_text('{"data": [{"ID": 1, "NAME": "Item 1", "URL": "u"}]}')
     (tmp_path / "3.json").write_text('{"error": "no data"}')
     endpoint = HttpEndpoint(f"{tmp_path.as_uri()}/{{page}}.json", page_count=3, pause_seconds=0)
-    assert rows_of(ingestion.extract_api(spark, endpoint, f"{tmp_path}/out", tries=2)) == [(1, 1, 1, "ITEM 1", "u", True)]
+    assert rows_of(ingestion.extract_api(spark, endpoint, f"{tmp_path}/out", tries=2)) == [
+        (1, 1, 1, "ITEM 1", "u", True)
+    ]
     assert_same_rows(spark.read.json(f"{tmp_path}/out/failed_pages"), [(2,), (3,)])
 
 
@@ -178,7 +187,12 @@ def test_loading_a_directory_copies_absent_files_and_touches_no_others(spark, tm
     assert contents(tmp_path / "lake") == {**files, "kept.txt": b"old"}
     assert_same_rows(
         report.drop("checksum"),
-        [("a/b/c d.GZ", "loaded", ".gz", 2_304_000), ("a/_empty", "loaded", "", 0), (".hidden", "loaded", "", 1), ("kept.txt", "skipped", ".txt", 3)],
+        [
+            ("a/b/c d.GZ", "loaded", ".gz", 2_304_000),
+            ("a/_empty", "loaded", "", 0),
+            (".hidden", "loaded", "", 1),
+            ("kept.txt", "skipped", ".txt", 3),
+        ],
     )
     assert lake.load_directory(spark, f"{tmp_path}/in box", f"{tmp_path}/lake").where("action = 'loaded'").isEmpty()
 
@@ -201,7 +215,9 @@ def test_archiving_moves_old_files_and_overwrites_nothing(spark, tmp_path):
     usage = lake.archive_old_files(spark, f"{tmp_path}/lake", f"{tmp_path}/archive", 30, datetime(2024, 4, 1))
     assert contents(tmp_path / "lake") == {"young": b"1", "a/clash": b"mine"}
     assert contents(tmp_path / "archive") == {"a/old": b"12", "a/clash": b"theirs"}
-    assert_same_rows(usage, [("live", "", 1, 1, young, young), ("live", "a", 1, 4, old, old), ("archive", "a", 2, 8, old, old)])
+    assert_same_rows(
+        usage, [("live", "", 1, 1, young, young), ("live", "a", 1, 4, old, old), ("archive", "a", 2, 8, old, old)]
+    )
     assert_same_rows(lake.storage_usage(spark, f"{tmp_path}/archive"), [("a", 2, 8, old, old)])
 
 

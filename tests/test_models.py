@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tastemill.models import als, descent, least_squares, neural, tiles, triplet
+from tastemill.models.external import predict_externally
 from tastemill.models.factors import FactorModel
 from tastemill.models.importance import feature_importances
 from tastemill.operators.metrics import held_out_error, triplet_losses
@@ -22,7 +23,9 @@ FIRST_USER = 2**40
 def cells(spark):
     """Ratings from three tastes, with 64-bit user ids, a user who rated everything and an item everyone rated."""
     random = np.random.default_rng(6)
-    ratings = np.clip(3 + random.normal(0, 0.8, (200, 3)) @ random.normal(0, 0.8, (3, 100)) + random.normal(0, 0.1, (200, 100)), 1, 5)
+    ratings = np.clip(
+        3 + random.normal(0, 0.8, (200, 3)) @ random.normal(0, 0.8, (3, 100)) + random.normal(0, 0.1, (200, 100)), 1, 5
+    )
     is_rated = random.random(ratings.shape) < 0.2
     is_rated[0], is_rated[:, 0] = True, True
     rows = [(FIRST_USER + int(user), int(item), ratings[user, item]) for user, item in zip(*np.nonzero(is_rated))]
@@ -130,6 +133,27 @@ def test_triplet_embeddings_order_held_out_items(cells, small_tiles):
     assert test.ordered_count.sum() > 0.7 * test.triplet_count.sum()
 
 
+def test_vectors_can_be_added_replaced_and_left_out(spark):
+    def vectors(*rows):
+        return small_frame(spark, rows, "side string, id bigint, features array<double>")
+
+    model = FactorModel.unstack(vectors(("user", 1, [1.0]), ("user", 2, [1.0]), ("item", 1, [2.0])), size=1)
+    changed = model.updated(vectors(("user", 1, [3.0]), ("item", 9, [5.0]))).where(users="user_id = 1")
+    assert_same_rows(changed.top_items(3), [(1, 1, 9, 15.0), (1, 2, 1, 6.0)])
+    with pytest.raises(ValueError, match="1 finite numbers"):
+        model.updated(vectors(("user", 1, [1.0, 2.0])))
+
+
+def test_an_external_model_scores_sound_vectors_in_batches(spark):
+    def load_model():
+        return lambda matrix: matrix.sum(axis=1) if len(matrix) <= 2 else None
+
+    rows = [[1.0, 2.0], None, [1.0], [np.nan, 1.0], [3.0, 4.0]]
+    frame = small_frame(spark, enumerate(rows), "id int, features array<double>").coalesce(1)
+    scored = predict_externally(frame, "features", 2, load_model, batch_size=2)
+    assert_same_rows(scored.select("id", "prediction"), enumerate([3.0, None, None, None, 7.0]))
+
+
 def test_importances_find_the_signal_whatever_its_unit(spark):
     signal, noise = np.random.default_rng(9).normal(size=(2, 500))
     rows = [(1e-6 * x, 1e6 * y, None, x) for x, y in zip(signal, noise)] + [(None, None, None, 0.0)]
@@ -141,6 +165,8 @@ def test_importances_find_the_signal_whatever_its_unit(spark):
 def test_saved_rating_effects_undo_centering_and_scaling(spark, cells, tmp_path):
     removed = RatingEffects.fit(cells).save(str(tmp_path)).remove_from(cells)
     effects = RatingEffects.load(spark, str(tmp_path))
-    restored = effects.undo_centering(removed, "user_centered").withColumn("unit_scaled", effects.undo_unit_scaling(F.col("unit_scaled")))
+    restored = effects.undo_centering(removed, "user_centered").withColumn(
+        "unit_scaled", effects.undo_unit_scaling(F.col("unit_scaled"))
+    )
     rows = pandas_of(restored)
     assert np.allclose(rows.user_centered, rows.rating) and np.allclose(rows.unit_scaled, rows.rating)

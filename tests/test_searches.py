@@ -72,7 +72,9 @@ def test_similar_users(spark, dense, sparse_path):
 
 def test_similar_users_outside_their_fold(spark, dense, sparse_path):
     folds = np.arange(len(dense)) // 22
-    tested = small_frame(spark, [(user, fold) for user, fold in enumerate(folds.tolist()) if fold < 4], "user_id bigint, fold int")
+    tested = small_frame(
+        spark, [(user, fold) for user, fold in enumerate(folds.tolist()) if fold < 4], "user_id bigint, fold int"
+    )
     allowed = (folds[:, None] != folds) | (folds[:, None] == 4)
     expected = nearest(dense - dense.mean(axis=1, keepdims=True), dense > 0, 4, allowed)
     assert_same_rows(neighborhood.similar_users(cells_of(spark, dense), 4, folds=tested), expected)
@@ -105,19 +107,30 @@ def test_similar_by_tags(spark, dense, sparse_path):
 def test_overlapping_pairs_miss_nothing(spark, dense, monkeypatch, threshold):
     monkeypatch.setattr(tags, "ITEMS_PER_SHARD", 4)
     similarity = jaccard(dense > 3.5)[1]
-    expected = [(a, b, float(similarity[a, b])) for a, b in combinations(range(len(dense)), 2) if similarity[a, b] >= threshold]
+    expected = [
+        (a, b, float(similarity[a, b])) for a, b in combinations(range(len(dense)), 2) if similarity[a, b] >= threshold
+    ]
     assert_same_rows(tags.overlapping_pairs(catalog_of(spark, dense > 3.5), threshold), expected)
 
 
 def test_a_tag_on_every_item_does_not_pair_them_all(spark):
     """Listing the pairs of this tag would take ten billion rows."""
-    catalog = spark.range(100_000).select(F.col("id").alias("item_id"), F.format_string("all,t%d", F.col("id") % 50_000).alias("tags"))
+    catalog = spark.range(100_000).select(
+        F.col("id").alias("item_id"), F.format_string("all,t%d", F.col("id") % 50_000).alias("tags")
+    )
     similar = tags.similar_by_tags(catalog, 3)
-    assert_same_rows(similar.where("item_id = 70000"), [(70_000, 1, 20_000, 2, 1.0), (70_000, 2, 0, 1, 1 / 3), (70_000, 3, 1, 1, 1 / 3)])
+    assert_same_rows(
+        similar.where("item_id = 70000"),
+        [(70_000, 1, 20_000, 2, 1.0), (70_000, 2, 0, 1, 1 / 3), (70_000, 3, 1, 1, 1 / 3)],
+    )
     assert similar.count() == 300_000
 
 
-@pytest.mark.parametrize("limits", [{}, {"MAX_BROADCAST_NUMBERS": 100}, {"MAX_BROADCAST_NUMBERS": 100, "TILE_ROWS": 100}], ids=["broadcast", "clusters", "cut clusters"])
+@pytest.mark.parametrize(
+    "limits",
+    [{}, {"MAX_BROADCAST_NUMBERS": 100}, {"MAX_BROADCAST_NUMBERS": 100, "TILE_ROWS": 100}],
+    ids=["broadcast", "clusters", "cut clusters"],
+)
 def test_top_items_leave_out_known_pairs(spark, monkeypatch, limits):
     for name, value in limits.items():
         monkeypatch.setattr(vector_search, name, value)
@@ -153,7 +166,9 @@ def test_searching_hubs_gives_the_same_lists_as_joining_them(spark, odd_dir, mon
 
 def test_popular_items_for_users_who_rated_the_whole_head_of_the_chart(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(popularity, "CHART_HEAD", 7)
-    assert_matches_sql(neighborhood_plans.popularity_recommend(spark, odd_dir), neighborhood_plans.POPULAR_UNRATED_SQL, odd_dir)
+    assert_matches_sql(
+        neighborhood_plans.popularity_recommend(spark, odd_dir), neighborhood_plans.POPULAR_UNRATED_SQL, odd_dir
+    )
 
 
 @pytest.fixture(params=["sample", "odd"])
@@ -184,17 +199,26 @@ def test_approximate_similar_items(spark, folder):
     ids, items = vectors_in(folder, "item")
     ids, items = ids[items.any(axis=1)], items[items.any(axis=1)]
     units = items / np.linalg.norm(items, axis=1, keepdims=True)
-    assert_nearly_best(pandas_of(saved_model.approx_similar_items(spark, folder)), ids, ids, units @ units.T - 3 * np.eye(len(ids)))
+    assert_nearly_best(
+        pandas_of(saved_model.approx_similar_items(spark, folder)), ids, ids, units @ units.T - 3 * np.eye(len(ids))
+    )
 
 
 def test_approximate_user_neighbors_are_true_nearly_best_and_repeatable(spark, folder):
-    exact = {(user, other): similarity for user, _, other, similarity, _ in run_sql(neighborhood_plans.USER_NEIGHBORS_SQL, folder)}
+    exact = {
+        (user, other): similarity
+        for user, _, other, similarity, _ in run_sql(neighborhood_plans.USER_NEIGHBORS_SQL, folder)
+    }
     found = rows_of(neighborhood_plans.approx_user_neighbors(spark, folder))
-    assert all(exact.get((user, other), similarity) == pytest.approx(similarity) for user, _, other, similarity in found)
+    assert all(
+        exact.get((user, other), similarity) == pytest.approx(similarity) for user, _, other, similarity in found
+    )
     assert sum(max(row[3], 0) for row in found) >= 0.9 * sum(max(similarity, 0) for similarity in exact.values())
     assert_same_rows(neighborhood_plans.approx_user_neighbors(spark, folder), found)
 
 
-@pytest.mark.parametrize("query", [saved_model.approx_top_items, saved_model.approx_similar_items, neighborhood_plans.approx_user_neighbors])
+@pytest.mark.parametrize(
+    "query", [saved_model.approx_top_items, saved_model.approx_similar_items, neighborhood_plans.approx_user_neighbors]
+)
 def test_approximate_searches_of_nothing(spark, empty_dir, query):
     assert query(spark, empty_dir).isEmpty()

@@ -24,14 +24,18 @@ def lines_in(folder: Path) -> list[str]:
 
 
 def test_a_saved_neighborhood_model_recommends_the_same(spark, odd_dir, tmp_path):
-    lists = recommendation.recommend_by_neighbors(read_table(spark, odd_dir, "ratings"), str(tmp_path), "item", neighbors=3, count=2)
+    lists = recommendation.recommend_by_neighbors(
+        read_table(spark, odd_dir, "ratings"), str(tmp_path), "item", neighbors=3, count=2
+    )
     model = NeighborhoodModel.load(spark, f"{tmp_path}/model")
     assert model.neighbors.where("rank > 3").isEmpty() and not lists.isEmpty()
     assert_same_rows(model.recommend(2), rows_of(lists))
 
 
 def test_the_text_export_lists_items_in_rank_order(spark, odd_dir, tmp_path):
-    lists = pandas_of(recommendation.export_unrated_items(read_table(spark, odd_dir, "ratings"), odd_dir, str(tmp_path)))
+    lists = pandas_of(
+        recommendation.export_unrated_items(read_table(spark, odd_dir, "ratings"), odd_dir, str(tmp_path))
+    )
     users = lists.sort_values("rank").groupby("user_id").item_id
     assert sorted(lines_in(tmp_path)) == sorted(f"User {user}: {', '.join(map(str, items))}" for user, items in users)
 
@@ -41,7 +45,8 @@ def test_stacking_is_the_least_squares_fit(spark, odd_dir, empty_dir, tmp_path):
     stacked = recommendation.stack_recommenders(lists, ratings, str(tmp_path))
     scores = f"""
         WITH {CELLS}, {LIST_ENTRIES}
-        SELECT user_id, item_id, avg(score) FILTER (recommender = 'cf') AS cf, avg(score) FILTER (recommender = 'mf') AS mf,
+        SELECT user_id, item_id, avg(score) FILTER (recommender = 'cf') AS cf,
+               avg(score) FILTER (recommender = 'mf') AS mf,
                avg(score) FILTER (recommender = 'dl') AS dl, any_value(rating)
         FROM served_lists JOIN entries USING (recommendation_id) LEFT JOIN cells USING (user_id, item_id)
         GROUP BY user_id, item_id HAVING cf + mf + dl IS NOT NULL"""
@@ -56,7 +61,9 @@ def test_stacking_is_the_least_squares_fit(spark, odd_dir, empty_dir, tmp_path):
 
 
 def test_stacking_copes_with_collinear_scores_and_with_no_ratings(spark):
-    rows = small_frame(spark, [(x, 2 * x, 0.1, 1 + x) for x in (1.0, 2.0, 4.0)], "a double, b double, c double, rating double")
+    rows = small_frame(
+        spark, [(x, 2 * x, 0.1, 1 + x) for x in (1.0, 2.0, 4.0)], "a double, b double, c double, rating double"
+    )
     assert_same_rows(rows.select(LinearStack.fit(rows, ["a", "b", "c"]).prediction()), [(2.0,), (3.0,), (5.0,)])
     assert rows_of(rows.select(LinearStack.fit(rows.limit(0), ["a"]).prediction())) == [(None,)] * 3
 
@@ -73,7 +80,7 @@ def test_a_rollback_changes_no_published_file(spark, odd_dir, tmp_path):
 
     before = published()
     assert_same_rows(recommendation.roll_back_lists(spark, str(tmp_path)), first)
-    assert published() == before and not spark.read.parquet(f"{tmp_path}/lists/model_version=v3").isEmpty()
+    assert published() == before and not spark.read.parquet(f"{tmp_path}/lists/version=v3").isEmpty()
 
 
 def test_scoring_needs_a_model_and_keeps_invalid_requests_apart(spark, odd_dir, tmp_path):
@@ -123,5 +130,7 @@ def test_the_command_line_runs_jobs_and_queries(spark, odd_dir, tmp_path):
 
 
 def test_a_failing_command_exits_with_failure(spark, tmp_path):
-    assert cli.main(["load_category_summary", "--source", f"{tmp_path}/absent", "--target", f"{tmp_path}/out", "--tries", "1"]) == 1
+    assert cli.main(
+        ["load_category_summary", "--source", f"{tmp_path}/absent", "--target", f"{tmp_path}/out", "--tries", "1"]
+    ) == 1
     assert "load_category_summary" in cli.build_parser().format_help()

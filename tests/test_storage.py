@@ -19,7 +19,9 @@ from tests.support import assert_same_rows
 def test_intermediate_tables_lie_in_the_sessions_checkpoint_folder(spark):
     stored = storage.materialize(spark.range(3))
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert all(storage.qualified(spark, path).startswith(storage.qualified(spark, folder)) for path in stored.inputFiles())
+    assert all(
+        storage.qualified(spark, path).startswith(storage.qualified(spark, folder)) for path in stored.inputFiles()
+    )
 
 
 def test_a_scratch_scope_removes_only_its_own_tables(spark):

@@ -43,9 +43,10 @@ def run_in_parts(spark, tmp_path, monkeypatch):
         write_table(source / "1.parquet", table, rows[:first_rows])
         job(spark, str(source), f"{tmp_path}/out")
         write_table(source / "2.parquet", table, rows[first_rows:])
-        crashes = crash_once_after(monkeypatch, BatchTable, "write")
+        writers = (BatchTable, "write"), (VersionedTable, "replace")
+        crashes = [crash_once_after(monkeypatch, *writer) for writer in writers]
         result = job(spark, str(source), f"{tmp_path}/out")
-        assert crashes
+        assert any(crashes)
         return result
 
     return run
@@ -56,7 +57,12 @@ def run_in_parts(spark, tmp_path, monkeypatch):
     [
         (events.deduplicate_events, "bus_messages", 2, streams.FIRST_DELIVERIES_SQL),
         (events.consume_feedback, "bus_messages", 90, streams.STORED_FEEDBACK_SQL),
-        (events.publish_interactions, "bus_messages", 9, f"SELECT #1, #2, #3 FROM ({streams.PUBLISHED_INTERACTIONS_SQL})"),
+        (
+            events.publish_interactions,
+            "bus_messages",
+            9,
+            f"SELECT #1, #2, #3 FROM ({streams.PUBLISHED_INTERACTIONS_SQL})",
+        ),
         (monitoring.monitor_bus, "bus_messages", 90, streams.TOPIC_THROUGHPUT_SQL),
         (monitoring.monitor_requests, "inference_log", 150, streams.MINUTE_ALERTS_SQL),
         (monitoring.track_feedback_scores, "ratings", 300, streams.DECAYED_SCORES_SQL),
@@ -89,15 +95,21 @@ def test_every_inbound_message_reaches_exactly_one_output(run_in_parts):
     outputs = run_in_parts(events.route_events, "bus_messages", 4)
     faults = [(number, text, reason) for number, (text, reason) in enumerate(INBOUND) if reason]
     assert_same_rows(outputs["dead_letter"].drop("appended_at"), faults)
-    assert_same_rows(outputs["interaction"].select("message_id", "user_id", "metadata.item_id"), [(n, "1", "100") for n in (0, 1, 5)])
+    assert_same_rows(
+        outputs["interaction"].select("message_id", "user_id", "metadata.item_id"), [(n, "1", "100") for n in (0, 1, 5)]
+    )
     assert_same_rows(outputs["feedback"].select("message_id", "metadata.feedback_text"), [(2, "🙂" * 1000)])
-    assert_same_rows(outputs["recommendation"].select("message_id", "metadata.recommendation_items"), [(3, []), (4, ["1", "2"])])
+    assert_same_rows(
+        outputs["recommendation"].select("message_id", "metadata.recommendation_items"), [(3, []), (4, ["1", "2"])]
+    )
 
 
 def test_routing_accounts_for_every_sample_message(spark, empty_dir):
     folder = data_dir("sf0.001")
     routes = pandas_of(streams.event_validate_route_stream(spark, folder))
-    assert_same_rows(zip(routes.message_id.tolist()), run_sql("SELECT message_id FROM bus_messages WHERE topic = 'inbound'", folder))
+    assert_same_rows(
+        zip(routes.message_id.tolist()), run_sql("SELECT message_id FROM bus_messages WHERE topic = 'inbound'", folder)
+    )
     assert ((routes.route == "dead_letter") == routes.reason.notna()).all()
     assert streams.event_validate_route_stream(spark, empty_dir).isEmpty()
 
@@ -128,10 +140,16 @@ def test_retraining_counts_feedback_once_and_never_learns_test_rows(spark, odd_d
     known = run_sql("SELECT DISTINCT rating_id FROM ratings SEMI JOIN item_catalog USING (item_id)", odd_dir)
     assert crashes and sorted(zip(rows.rating_id)) == sorted(known)
     assert ((rows.split_name == "feedback") == (rows.rating_id >= 300)).all()
-    assert sorted(path.name for path in (tmp_path / "out" / "models").iterdir()) == ["version=0", "version=1", "version=2"]
+    assert sorted(path.name for path in (tmp_path / "out" / "models").iterdir()) == [
+        "version=0",
+        "version=1",
+        "version=2",
+    ]
 
     test = rows[rows.split_name == "test"].dropna()
-    previous, final = (((test.rating - test[f"{name}_prediction"]) ** 2).mean() ** 0.5 for name in ("previous", "final"))
+    previous, final = (
+        ((test.rating - test[f"{name}_prediction"]) ** 2).mean() ** 0.5 for name in ("previous", "final")
+    )
     deployment = learning.Deployment.load(spark, f"{tmp_path}/out")
     assert (deployment.previous_rmse, deployment.final_rmse) == pytest.approx((previous, final))
     assert set(rows.deployed) == {deployment.deployed} == {"final" if final < previous else "previous"}
@@ -139,14 +157,18 @@ def test_retraining_counts_feedback_once_and_never_learns_test_rows(spark, odd_d
 
 def test_a_replayed_batch_moves_the_factors_only_once(spark, odd_dir, tmp_path, monkeypatch):
     rating = {"rating_id": 1, "user_id": 1, "item_id": 100, "rating": 5, "rated_at": TIMES[0]}
-    write_table(tmp_path / "in" / "1.parquet", "ratings", [rating, rating, {**rating, "rating_id": 2, "user_id": 12345}])
+    write_table(
+        tmp_path / "in" / "1.parquet", "ratings", [rating, rating, {**rating, "rating_id": 2, "user_id": 12345}]
+    )
     undisturbed = rows_of(learning.update_factors_online(spark, f"{tmp_path}/in", odd_dir, f"{tmp_path}/a").stacked())
 
     crashes = crash_once_after(monkeypatch, VersionedTable, "replace")
     learning.update_factors_online(spark, f"{tmp_path}/in", odd_dir, f"{tmp_path}/b")
     write_table(tmp_path / "in" / "2.parquet", "ratings", [rating])
     assert crashes
-    assert_same_rows(learning.update_factors_online(spark, f"{tmp_path}/in", odd_dir, f"{tmp_path}/b").stacked(), undisturbed)
+    assert_same_rows(
+        learning.update_factors_online(spark, f"{tmp_path}/in", odd_dir, f"{tmp_path}/b").stacked(), undisturbed
+    )
     before = rows_of(FactorModel.load(spark, odd_dir).stacked())
     assert sorted(row[:2] for row in undisturbed if row not in before) == [("item", 100), ("user", 1)]
 
@@ -170,4 +192,7 @@ def test_kafka_records_become_bus_messages(spark, empty_dir):
     messages = bus.from_kafka(records)
     assert messages.dtypes == read_table(spark, empty_dir, "bus_messages").dtypes
     assert rows_of(messages) == [(key, "inbound", key % 2, "7", "é", TIMES[0]) for key in (0, 1, 65_536, 65_537)]
-    assert bus.consumer_options("kafka://a:1,b:2", "inbound").items() >= {"kafka.bootstrap.servers": "a:1,b:2", "subscribe": "inbound"}.items()
+    assert bus.consumer_options("kafka://a:1,b:2", "inbound").items() >= {
+        "kafka.bootstrap.servers": "a:1,b:2",
+        "subscribe": "inbound",
+    }.items()

@@ -39,7 +39,10 @@ def test_an_unreadable_source_fails_the_load_and_spares_the_old_target(spark, tm
 
 def test_one_failing_load_does_not_stop_the_others(spark, feed, odd_dir, tmp_path):
     sources = {"bad": str(tmp_path / "absent"), "good": feed}
-    loads = [warehouse.Load(name, source, f"{tmp_path}/{name}/table", f"{tmp_path}/{name}/report") for name, source in sources.items()]
+    loads = [
+        warehouse.Load(name, source, f"{tmp_path}/{name}/table", f"{tmp_path}/{name}/report")
+        for name, source in sources.items()
+    ]
     bands = run_sql(PRICE_BANDS_SQL, odd_dir)
     result = warehouse.load_concurrently(spark, loads)
     assert_same_rows(result, [("bad", "failed", *[None] * 5), *(("good", "ok", *row) for row in bands)])
@@ -47,7 +50,9 @@ def test_one_failing_load_does_not_stop_the_others(spark, feed, odd_dir, tmp_pat
 
 
 def test_a_source_may_lack_expected_columns(spark, tmp_path):
-    small_frame(spark, [(1, True), (1, False), (None, True)], "item_id bigint, is_active boolean").write.parquet(f"{tmp_path}/in")
+    small_frame(
+        spark, [(1, True), (1, False), (None, True)], "item_id bigint, is_active boolean"
+    ).write.parquet(f"{tmp_path}/in")
     summary = warehouse.load_cleaned_summary(spark, f"{tmp_path}/in", f"{tmp_path}/out", SCHEMAS["item_feed"])
     assert rows_of(summary) == [("unknown", 1, 0.0)]
 
@@ -85,12 +90,16 @@ def test_a_stopped_increment_loses_and_doubles_nothing(spark, feed, odd_dir, tmp
 
 
 def test_an_increment_without_changes_writes_nothing(spark, feed, tmp_path):
-    assert warehouse.load_increment(spark, feed, f"{tmp_path}/target", f"{tmp_path}/archive", datetime(2030, 1, 1)).isEmpty()
+    assert warehouse.load_increment(
+        spark, feed, f"{tmp_path}/target", f"{tmp_path}/archive", datetime(2030, 1, 1)
+    ).isEmpty()
     assert not list(tmp_path.iterdir())
 
 
 def test_deletions_leave_the_right_survivors(spark, odd_dir, tmp_path):
-    maintenance.apply_deletions(spark, odd_dir, str(tmp_path), {"user_accounts": "user_id = 2", "item_categories": "category_id IN (3, 9)"})
+    maintenance.apply_deletions(
+        spark, odd_dir, str(tmp_path), {"user_accounts": "user_id = 2", "item_categories": "category_id IN (3, 9)"}
+    )
     survivors = {
         "user_accounts": "FROM user_accounts WHERE user_id <> 2",
         "ratings": "FROM ratings WHERE user_id <> 2",
@@ -108,7 +117,10 @@ def test_items_are_either_loaded_or_quarantined(spark, odd_dir, tmp_path):
     catalog = read_table(spark, odd_dir, "item_catalog")
     maintenance.load_catalog(catalog, str(tmp_path))
     accepted, quarantined = (spark.read.parquet(f"{tmp_path}/output={name}") for name in ("accepted", "quarantine"))
-    assert accepted.where("reason IS NOT NULL OR created_at IS NULL").isEmpty() and quarantined.where("reason IS NULL").isEmpty()
+    assert (
+        accepted.where("reason IS NOT NULL OR created_at IS NULL").isEmpty()
+        and quarantined.where("reason IS NULL").isEmpty()
+    )
     assert accepted.count() + quarantined.count() == catalog.count()
 
 
@@ -123,7 +135,11 @@ def test_rating_batches_merge_in_any_order_and_more_than_once(spark, odd_dir, tm
 
 def test_the_category_tree_may_be_very_deep(spark):
     chain = [(node, "c", node - 1 if node else None) for node in range(300)]
-    categories = small_frame(spark, [*chain, (400, "x", 401), (401, "y", 400)], "category_id bigint, category_name string, parent_category_id bigint")
+    categories = small_frame(
+        spark,
+        [*chain, (400, "x", 401), (401, "y", 400)],
+        "category_id bigint, category_name string, parent_category_id bigint",
+    )
     rows = {row[0]: row for row in rows_of(roll_up_categories(categories, categories.select("category_id")))}
     assert rows[0] == (0, 0, 0, "c", 1, 300)
     assert rows[299] == (299, 0, 299, " > ".join("c" * 300), 1, 1)
