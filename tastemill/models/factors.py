@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.vectors import dot, elementwise, is_usable, normal_vector_from, squared_distance
 from tastemill.operators.ratings import PAIR
-from tastemill.operators.relational import best_per_group, computed_once
+from tastemill.operators.relational import best_per_group, computed_once, spread
 from tastemill.operators.vector_search import likely_matches, top_matches
 from tastemill.runtime import gather
 from tastemill.sources.files import write_parquet
@@ -58,7 +58,8 @@ class FactorModel:
 
         def side(key: str) -> DataFrame:
             noise = normal_vector_from(F.lit(seed), F.lit(key), key, size=size, deviation=deviation)
-            return cells.select(key).distinct().withColumn("features", F.transform(noise, lambda value: value + mean))
+            ids = spread(cells.select(key).distinct(), key)
+            return ids.withColumn("features", F.transform(noise, lambda value: value + mean))
 
         return cls(*map(side, PAIR), size)
 

@@ -8,7 +8,7 @@ user or item, so everything follows from the filled cells and a few sums.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tastemill.functions.features import last_value_for
@@ -120,10 +120,9 @@ class NeighborhoodModel:
         return self.neighbors.columns[0]
 
     def _shares(self) -> DataFrame:
-        """Each neighbour's similarity as a share of the summed absolute similarities of its list."""
-        totals = self.neighbors.groupBy(self.key).agg(F.sum(F.abs("similarity")).alias("total"))
-        share = ratio_or_zero(F.col("similarity"), F.col("total"))
-        return self.neighbors.join(totals, self.key).select(self.key, "neighbor_id", share.alias("share"))
+        """Each neighbour's similarity as a share of the summed absolute similarities of its short list."""
+        share = ratio_or_zero(F.col("similarity"), F.sum(F.abs("similarity")).over(Window.partitionBy(self.key)))
+        return spread(self.neighbors, self.key).select(self.key, "neighbor_id", share.alias("share"))
 
     def _neighbor_cells(self) -> DataFrame:
         return self.matrix.withColumnsRenamed({self.key: "neighbor_id", "rating": "neighbor_rating"})
@@ -131,14 +130,14 @@ class NeighborhoodModel:
     def predict(self, pairs: DataFrame, column: str = "prediction") -> DataFrame:
         """Add to distinct rows with a user and an item the weighted mean of the neighbours' cells, empty ones as 0."""
         cells = self._neighbor_cells()
-        votes = pairs.join(self._shares(), self.key, "left").join(cells, cells.columns[:2], "left")
+        votes = attach(pairs, self._shares(), self.key, "left").join(cells, cells.columns[:2], "left")
         score = F.coalesce(F.sum(F.col("share") * F.col("neighbor_rating")), F.lit(0.0))
         return votes.groupBy(*pairs.columns).agg(score.alias(column))
 
     def candidates(self, without: Sequence[int] = ()) -> DataFrame:
         """``user_id, item_id, score`` of the empty cells that a neighbour, other than those ``without``, has filled."""
         shares = self._shares().where(~F.col("neighbor_id").isin(list(without)))
-        votes = spread(shares, self.key).join(self._neighbor_cells(), "neighbor_id")
+        votes = shares.join(self._neighbor_cells(), "neighbor_id")
         scores = votes.groupBy(*PAIR).agg(F.sum(F.col("share") * F.col("neighbor_rating")).alias("score"))
         return scores.join(self.matrix, PAIR, "left_anti")
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tastemill.models.factors import SIDES, FactorModel
 from tastemill.models.tiles import Tile, Tiling, sum_by_row
 from tastemill.operators.ratings import DISLIKED_UP_TO, LIKED_FROM, PAIR
+from tastemill.operators.relational import attach
 from tastemill.operators.splitting import DEFAULT_SEED
 from tastemill.sources.storage import materialize
 
@@ -34,8 +35,10 @@ def fit_triplets(
     rate: float = 0.1,
     seed: int = DEFAULT_SEED,
 ) -> FactorModel:
-    """Learn embeddings for all users and items of ``opinions`` cells."""
-    labelled = materialize(cells.select(*PAIR, F.col("is_positive").cast("int").alias("label")))
+    """Learn embeddings from ``opinions`` cells, for the users and items that are in at least one triplet."""
+    kinds = cells.groupBy("user_id").agg((F.min("is_positive") < F.max("is_positive")).alias("has_both"))
+    usable = attach(cells, kinds.where("has_both"), "user_id", "left_semi")
+    labelled = materialize(usable.select(*PAIR, F.col("is_positive").cast("int").alias("label")))
     tiling, vectors = Tiling.by(labelled, "user"), FactorModel.random(labelled, size, seed, deviation=0.02).stacked()
     kernel = partial(_train_tile, steps=steps_per_pass, rate=rate)
     for pass_no in range(passes):

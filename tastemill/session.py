@@ -16,6 +16,8 @@ TUNING = {
 STARTUP = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Training loops cycle through more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Noting the call site of every column expression would double the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

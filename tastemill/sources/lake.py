@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tastemill.operators.relational import spread, union_all
+from tastemill.operators.relational import union_all
 from tastemill.sources.storage import materialize_measured, small_frame
 
 _CHUNK_BYTES = 1 << 20
 _BATCH_ROWS = 10_000
+_FILES_PER_TASK = 1000
 
 
 @dataclass(frozen=True)
@@ -95,7 +96,9 @@ def for_each_file(files: DataFrame, work: Callable[..., Iterator[tuple]], schema
         while rows := list(islice(results, _BATCH_ROWS)):
             yield pa.record_batch([list(column) for column in zip(*rows)], schema=arrow_schema)
 
-    return spread(files, "file_path").mapInArrow(run, schema)
+    count, cores = files.count(), files.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1, min(count, cores), count // _FILES_PER_TASK)
+    return files.repartition(tasks).mapInArrow(run, schema)
 
 
 def list_files(spark: SparkSession, tree: Tree) -> DataFrame:

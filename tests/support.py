@@ -26,7 +26,6 @@ def local_session() -> SparkSession:
         "spark.master": "local[4]",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "4",
-        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -204,7 +204,9 @@ def test_approximate_similar_items(spark, folder):
     )
 
 
-def test_approximate_user_neighbors_are_true_nearly_best_and_repeatable(spark, folder):
+def test_approximate_user_neighbors_are_true_nearly_best_and_repeatable(spark, folder, monkeypatch):
+    # The sample has no item with enough raters to count as crowded otherwise.
+    monkeypatch.setattr(overlap_search, "LIKELY_CROWD", 20)
     exact = {
         (user, other): similarity
         for user, _, other, similarity, _ in run_sql(neighborhood_plans.USER_NEIGHBORS_SQL, folder)
