@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -16,6 +17,7 @@ from pyspark.sql.types import StructType
 
 _RUN_FOLDER = f"tastemill-{uuid.uuid4().hex}"
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def _locate(spark: SparkSession, path: str):
@@ -103,7 +105,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     path = scratch_path(frame.sparkSession, "table")
     frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    _tables[stored] = path
+    return stored
+
+
+def release(*frames: DataFrame) -> None:
+    """Free the storage of results of ``materialize`` that nothing will read again; other frames are left alone."""
+    for frame in frames:
+        if path := _tables.pop(frame, None):
+            file_system, location = _locate(frame.sparkSession, path)
+            file_system.delete(location, True)
 
 
 def materialize_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
