@@ -2,12 +2,18 @@
 
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemill.llm import quality
+from tastemill.llm import capture_index, pii, quality, warc
+from tastemill.llm.contamination import contamination_report, find_leaks
+from tastemill.llm.main_text import extract_main_text, fit_labeller
 from tastemill.llm.near_copies import similarity_classes
+from tastemill.llm.page_examples import labelled_pages
+from tastemill.llm.pii_examples import labelled_examples
 from tastemill.llm.repeats import remove_repeats
+from tastemill.llm.toxicity import fit_severity, grade_toxicity
+from tastemill.llm.unigram import UnigramModel, encode_documents
 from tastemill.operators.relational import on_all_cores
 from tastemill.sources.storage import scratch_path
 from tastemill.sources.tables import table_path
@@ -24,10 +30,34 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return on_all_cores(corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
+ARCHIVED_PAYLOADS_SQL = f"""
+WITH payloads AS (
+    SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS digest,
+        max(page_id) OVER (PARTITION BY payload) AS original
+    FROM (SELECT page_id, coalesce(html, '') AS payload FROM pages)
+)
+SELECT page_id, payload_bytes,
+    array_to_string(list_transform(range(32), lambda i:
+        '{ascii_uppercase}234567'[1 + (('0x' || substr(digest, 1 + i // 4 * 5, 5))::BIGINT >> (15 - i % 4 * 5)) % 32]
+    ), '') AS payload_digest,
+    if(page_id IS DISTINCT FROM original, 'revisit', 'response') AS record_type,
+    if(page_id IS DISTINCT FROM original, original, NULL) AS refers_to
+FROM payloads"""
+
+
+def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive and index all pages, then look every URL up and read its records back by their byte ranges."""
+    pages, folder = corpus_table(spark, data_dir, "pages"), scratch_path(spark, "crawl")
+    capture_index.build_index(warc.write_records(pages, f"{folder}/archives"), f"{folder}/index")
+    wanted = pages.select(capture_index.page_prefix(F.col("url")).alias("prefix"))
+    records = warc.read_records(capture_index.look_up(wanted, f"{folder}/index"), f"{folder}/archives")
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 QUALITY_MEASUREMENTS_SQL = rf"""
 WITH texts AS MATERIALIZED (
     SELECT row_number() OVER () AS row_no, doc_id, coalesce(text, '') AS text, {_WORDS} AS words,
-        list_filter(string_split(coalesce(text, ''), chr(10)), lambda l: regexp_matches(l, '[^\x20\x09-\x0D]')) AS lines
+        list_filter(split(coalesce(text, ''), chr(10)), lambda l: regexp_matches(l, '[^\x20\x09-\x0D]')) AS lines
     FROM documents
 ), windows AS (
     SELECT row_no, unnest(range(len(words) - 2)) AS place,
@@ -69,6 +99,19 @@ def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *measurements, "base_failed", "kept", "policy", "reasons")
 
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, by a labeller that is trained on the built-in layouts."""
+    pages = on_all_cores(corpus_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return extract_main_text(pages, fit_labeller(labelled_pages(spark)))
+
+
+def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's severity from 0 to 3. The labels only say toxic or not, so toxic is cut into three tiers."""
+    grades = corpus_table(spark, data_dir, "labels").select("doc_id", F.col("toxic").cast("int").alias("grade"))
+    model = fit_severity(corpus_table(spark, data_dir, "documents"), grades, tiers=3)
+    return grade_toxicity(_texts(spark, data_dir), model)
+
+
 WORDS_WITHOUT_REPEATS_SQL = f"""
 WITH texts AS MATERIALIZED (
     SELECT row_number() OVER () AS row_no, doc_id, {_WORDS} AS words FROM documents
@@ -124,3 +167,30 @@ def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class and number of links, at a similarity of 90% of 3-word shingles."""
     classes = similarity_classes(corpus_table(spark, data_dir, "documents"), width=3, percent=90)
     return classes.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the counts and a digest of the spans that patterns find, and all spans with the tagger's."""
+
+    def spelled(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def counted(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    spans = pii.personal_spans("text", pii.fit_tagger(labelled_examples(spark)))
+    base = F.filter("spans", lambda span: span["by_pattern"])
+    digest, listed = F.sha2(spelled(base), 256).alias("base_sha256"), spelled(F.col("spans")).alias("spans")
+    found = _texts(spark, data_dir).select("doc_id", spans.alias("spans"))
+    return found.select("doc_id", *map(counted, pii.BASE_KINDS), digest, listed)
+
+
+def unigram_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The piece ids of every document, and whether they decode to its text again."""
+    return encode_documents(_texts(spark, data_dir), UnigramModel.load())
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the benchmark items that it holds with at most a fifth of their words edited."""
+    leaks = find_leaks(_texts(spark, data_dir), corpus_table(spark, data_dir, "benchmark"))
+    return contamination_report(corpus_table(spark, data_dir, "documents"), leaks)

@@ -28,8 +28,8 @@ def slices(values: pa.Array) -> Iterator[pa.Array]:
 def map_column(kernel: Callable[[pa.Array], pa.Array], result_type: str, column: Column | str) -> Column:
     """The column that ``kernel`` makes of slices of ``column``, computed once however often a plan refers to it."""
 
-    @F.arrow_udf(result_type, F.ArrowUDFType.SCALAR_ITER)
-    def mapped(batches):
+    @F.arrow_udf(result_type)
+    def mapped(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return (kernel(part) for batch in batches for part in slices(batch))
 
     return mapped.asNondeterministic()(column)
