@@ -53,7 +53,7 @@ class _Page:
     def __init__(self, chance: random.Random, words: list[str]):
         self.chance, self.words, self.content = chance, words, []
         self.style = chance.choice(["semantic", "semantic", "named", "named", "mixed", "mixed", "opaque", "table"])
-        self.paragraph_tag = "div" if self.often(0.12) else "p"
+        self.paragraph_tag = chance.choices(["p", "div", "br"], [80, 12, 8])[0]
 
     def build(self) -> tuple[str, str]:
         top = self.some({self.header: 0.6, self.menu: 0.7, self.notice: 0.3, self.advert: 0.35, self.form: 0.1})
@@ -70,6 +70,7 @@ class _Page:
         if self.often(0.08):
             page = f'<div class="layout {self.chance.choice(["has-sidebar", "with-sidebar", "has-ads"])}">{page}</div>'
         page = self.part("wrapper", page) if self.often(0.3) else page
+        page = f'<form id="pageForm">{page}</form>' if self.often(0.05) else page
         return f"<html><body>{page}</body></html>", "\n".join(self.content)
 
     def often(self, share: float) -> bool:
@@ -106,7 +107,7 @@ class _Page:
 
     def line(self, inner: str, tags: str = "") -> str:
         tag = self.chance.choice(tags.split() or [self.paragraph_tag])
-        return inner if tag == "bare" else f"<{tag}>{inner}</{tag}>"
+        return {"bare": inner, "br": f"<br><br>{inner}<br><br>"}.get(tag, f"<{tag}>{inner}</{tag}>")
 
     def link(self, most: int = 3) -> str:
         return f'<a href="/">{self.text(1, most)}</a> '

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tastemill.sources.storage import small_frame
 from tastemill.sources.tables import table_path
 
-DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+PAGE_SCHEMA = "page_id long, url string, html string"
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = "words lines chunk digest row carried count node n_words failure_bits kept spans ids grade".split()
 _SYLLABLES = "ba ke li mo nu ra se ti vo wu an el ir on ur é ñu öl".split()
@@ -56,6 +56,22 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
     ]
 
 
+def odd_pages() -> list[tuple[int | None, str | None, str | None]]:
+    """Missing values, repeated rows and payloads, and URLs and payloads made up to look like archive syntax."""
+    return [
+        (1, "https://example.com/a", "<p>same</p>"),
+        (9, "https://example.com/b", "<p>same</p>"),
+        (9, "https://example.com/b", "<p>same</p>"),
+        (None, "https://example.com/c", "<p>same</p>"),
+        (None, "https://example.com/d", "<p>nameless</p>"),
+        (2, None, None),
+        (3, "", ""),
+        (4, "http://exämple.org/ü ö\r\nWARC-Type: revisit\t", "\r\n\r\nWARC/1.1\r\n\r\n日本語 😀\x00"),
+        (5, "not a url", "<article>" + "<p>" + prose(1, 40_000).replace("\n", "</p><p>")),
+        (-6, "https://example.com/" + "long/" * 500, "<div>" * 5000 + "deep"),
+    ]
+
+
 def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     """Rows of id and text as a table of documents in several partitions."""
     full = [(key, text, "en" if key else None, "web" if text else None, len(text or "")) for key, text in rows]

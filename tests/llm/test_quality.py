@@ -3,6 +3,8 @@
 import random
 import re
 from collections import Counter
+from functools import reduce
+from operator import and_, or_
 
 import pytest
 
@@ -69,7 +71,7 @@ def test_ablations_equal_applying_the_policy_with_each_rule_toggled(junk):
         changed = [words for bits, words in entries if bool(bits & mask) != bool(bits & (mask ^ 1 << place))]
         failing = [bits for bits, _ in entries if bits >> place & 1]
         assert (row.n_failed, row.n_decided, row.words_decided) == (len(failing), len(changed), sum(changed))
-        assert all(bits & row.always_with == row.always_with and bits | row.ever_with == row.ever_with for bits in failing)
+        assert not failing or (row.always_with, row.ever_with) == (reduce(and_, failing), reduce(or_, failing))
 
 
 def test_filtering_keeps_all_columns_and_measures_once_without_python_or_a_shuffle(spark, tmp_path):
