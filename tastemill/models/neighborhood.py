@@ -17,7 +17,7 @@ from tastemill.models.factors import FactorModel
 from tastemill.operators.ordering import number_rows
 from tastemill.operators.overlap_search import NO_TEAM, SparseVectors, likely_neighbors, nearest_neighbors
 from tastemill.operators.ratings import PAIR, RatingEffects, rating_cells
-from tastemill.operators.relational import attach, best_per_group, spread
+from tastemill.operators.relational import attach, best_per_group, join_in_blocks, spread
 from tastemill.sources.files import write_parquet
 from tastemill.sources.storage import materialize
 
@@ -137,7 +137,9 @@ class NeighborhoodModel:
     def candidates(self, without: Sequence[int] = ()) -> DataFrame:
         """``user_id, item_id, score`` of the empty cells that a neighbour, other than those ``without``, has filled."""
         shares = self._shares().where(~F.col("neighbor_id").isin(list(without)))
-        votes = shares.join(self._neighbor_cells(), "neighbor_id")
+        return self._tally(join_in_blocks(shares, self._neighbor_cells(), "neighbor_id"))
+
+    def _tally(self, votes: DataFrame) -> DataFrame:
         scores = votes.groupBy(*PAIR).agg(F.sum(F.col("share") * F.col("neighbor_rating")).alias("score"))
         return scores.join(self.matrix, PAIR, "left_anti")
 
@@ -145,11 +147,12 @@ class NeighborhoodModel:
         """Each user's best unrated items among those with a positive score.
 
         A best seller that is the neighbour of many items would offer every one of them to every one of its raters.
-        What such *hubs* add to a score is a short dot product, so it is searched like a factor model instead.
+        What such *hubs* add to a score is a short dot product, so the costliest of them are searched like a factor
+        model instead. Any others are joined in blocks.
         """
         hubs = self._hubs()
         if not hubs:
-            return _best_positive(self.candidates(), count)
+            return _best_positive(self._tally(self._shares().join(self._neighbor_cells(), "neighbor_id")), count)
         direct, through_hubs = materialize(self.candidates(without=hubs)), self._as_factors(hubs)
         completed = through_hubs.predict(direct, "more", "left").select(
             *PAIR, (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score")

@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tastemill.functions.scalars import tie_key
+from tastemill.sources.storage import materialize_measured
 
+JOIN_BLOCK_ROWS = 1000
 _RANGE_CHUNK = 65_536
 
 
@@ -37,6 +39,30 @@ def attach(rows: DataFrame, per_key: DataFrame, keys: str | Sequence[str], how:
     return rows.join(per_key.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def join_in_blocks(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner join on ``key`` for sides that may both have many rows of one key. Each side is read twice.
+
+    Adaptive execution goes by the size of the input and cannot see that such a key multiplies. So its rows are cut
+    into blocks of about ``JOIN_BLOCK_ROWS``, and every pair of blocks is joined by itself.
+    """
+
+    def blocks(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy(key).agg(F.ceil(F.count("*") / JOIN_BLOCK_ROWS).alias(name))
+
+    grids = blocks(left, "_rows").join(blocks(right, "_columns"), key)
+    hot, found = materialize_measured(grids.where(F.greatest("_rows", "_columns") > 1))
+    if not found["rows"]:
+        return left.join(right, key)
+
+    def placed(side: DataFrame, own: str, every: str) -> DataFrame:
+        sized = side.join(hot, key, "left").fillna(1, [own, every])
+        cells = sized.withColumn(own, F.pmod(F.xxhash64(*side.columns), own))
+        return spread(cells.withColumn(every, F.explode(F.sequence(F.lit(0), F.col(every) - 1))), *hot.columns)
+
+    joined = placed(left, "_rows", "_columns").join(placed(right, "_columns", "_rows"), hot.columns)
+    return joined.drop("_rows", "_columns")
+
+
 def top_per_group(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:
     """The first ``limit`` rows of each group in ``order``, numbered from 1 in ``rank``.
 

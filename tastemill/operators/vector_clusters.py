@@ -13,8 +13,7 @@ from tastemill.functions.vectors import to_matrix
 from tastemill.operators.vector_blocks import blocks
 from tastemill.sources.storage import materialize
 
-MAX_CLUSTERS = 4096
-
+# The quality of the centres decides only how much work a search takes, not how good its result has to be.
 _SAMPLE_PER_CLUSTER = 24
 _REFINEMENTS = 8
 # An arc cosine near 0 is only this exact.
@@ -23,7 +22,7 @@ _ANGLE_SLACK = 1e-7
 
 @dataclass(frozen=True)
 class Outline:
-    """What every task knows of at most ``MAX_CLUSTERS`` clusters: one array element for each.
+    """What every task knows of the clusters, whose number is the square root of that of the candidates.
 
     The members lie within ``radii`` of their centre and within the ``angles`` around its direction.
     """
@@ -36,6 +35,18 @@ class Outline:
     longest: np.ndarray
     mean_lengths: np.ndarray
 
+    def shelves(self, capacity: int) -> np.ndarray:
+        """A shelf for each cluster, shared with its neighbours as long as they have at most ``capacity`` members."""
+        shelves, count, waiting = np.zeros(len(self.sizes), np.int64), 0, [np.arange(len(self.sizes))]
+        while waiting:
+            group = waiting.pop()
+            if len(group) == 1 or self.sizes[group].sum() <= capacity:
+                shelves[group], count = count, count + 1
+            else:
+                widest = self.centres[group].var(axis=0).argmax()
+                waiting += np.array_split(group[np.argsort(self.centres[group, widest])], 2)
+        return shelves
+
     def by_promise(self, queries: pa.RecordBatch) -> np.ndarray:
         """Per query the positions of all clusters, the one whose typical member scores best first."""
         typical = _directions(self.centres) * self.mean_lengths[:, None]
@@ -59,16 +70,17 @@ class Outline:
         """Rows and positions of the clusters whose ball and cone both allow a query's floor."""
         vectors = to_matrix(queries["vector"])
         lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
-        apart = np.arccos(np.clip(_directions(vectors) @ _directions(self.centres).T, -1, 1))
-        cone = lengths * self.longest * np.maximum(np.cos(np.maximum(apart - self.angles - _ANGLE_SLACK, 0)), 0)
+        cosines = np.clip(_directions(vectors) @ _directions(self.centres).T, -1, 1)
+        widths = np.minimum(self.angles + _ANGLE_SLACK, np.pi)
+        to_edge = cosines * np.cos(widths) + np.sqrt(1 - cosines**2) * np.sin(widths)
+        cone = lengths * self.longest * np.where(cosines >= np.cos(widths), 1, np.maximum(to_edge, 0))
         ball = vectors @ self.centres.T + lengths * self.radii
         is_home = self.numbers == queries["cluster"].to_numpy()[:, None]
         return np.nonzero(is_home | (np.minimum(ball, cone) >= queries["floor"].to_numpy()[:, None] - TIE_SLACK))
 
 
 def cluster(candidates: DataFrame, count: int) -> tuple[DataFrame, Outline]:
-    """Add the ``cluster`` of each ``candidate, vector``: the nearest centre that k-means finds on a bounded sample."""
-    count = min(MAX_CLUSTERS, max(1, count))
+    """Add the ``cluster`` of each ``candidate, vector``: the nearest centre that k-means finds on a sample."""
     sample = candidates.orderBy(F.xxhash64("candidate")).limit(_SAMPLE_PER_CLUSTER * count)
     centres = _k_means(to_matrix(sample.toArrow()["vector"]), count)
 

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.operators.relational import apply_to_tiles, latest_per_key, spread, top_per_group
+from tastemill.operators.relational import apply_to_tiles, latest_per_key, on_all_cores, spread, top_per_group
 from tastemill.operators.vector_blocks import MATCHES, VISITS, blocks, find_matches, raise_floors, unpack, with_column
 from tastemill.operators.vector_clusters import Outline, cluster
 from tastemill.sources.storage import materialize, materialize_measured, small_frame
@@ -26,7 +26,6 @@ log = logging.getLogger(__name__)
 # Eight megabytes, which is less than Spark itself would broadcast for a join.
 MAX_BROADCAST_NUMBERS = 1_000_000
 TILE_ROWS = 50_000
-TRIAL_QUERIES, TRIAL_MATCHES = 300, 50
 
 
 def top_matches(queries: DataFrame, candidates: DataFrame, size: int) -> DataFrame:
@@ -49,13 +48,15 @@ def top_matches(queries: DataFrame, candidates: DataFrame, size: int) -> DataFra
     return spread(_as_visits(queries), "query").mapInArrow(score, MATCHES)
 
 
-def likely_matches(queries: DataFrame, candidates: DataFrame, recall: float = 0.97) -> DataFrame:
+def likely_matches(
+    queries: DataFrame, candidates: DataFrame, recall: float = 0.97, trial_queries: int = 300
+) -> DataFrame:
     """About the share ``recall`` of the ``top_matches``, filled up with the next best; all scores are true.
 
-    A query visits only its most promising clusters. How many that takes is measured on a sample of the queries,
-    so the recall holds whatever the size and shape of the data.
+    A query visits only its most promising clusters. How many that takes is measured on ``trial_queries``, chosen
+    by a hash and searched exactly, so the recall holds whatever the size and shape of the data and of the lists.
     """
-    return _search(queries, candidates, partial(_Index.likely_matches, recall=recall))
+    return _search(queries, candidates, partial(_Index.likely_matches, recall=recall, trial_queries=trial_queries))
 
 
 def _as_visits(queries: DataFrame) -> DataFrame:
@@ -70,7 +71,7 @@ def _search(queries: DataFrame, candidates: DataFrame, method: Callable[["_Index
     candidates, found = materialize_measured(choosable)
     if not (asked["rows"] and found["rows"]):
         return small_frame(queries.sparkSession, [], MATCHES)
-    return method(_Index(*cluster(candidates, math.isqrt(found["rows"]) // 2)), queries)
+    return method(_Index(*cluster(candidates, math.isqrt(found["rows"]))), queries)
 
 
 @dataclass(frozen=True)
@@ -85,78 +86,88 @@ class _Index:
         if self.outline.sizes.max() > TILE_ROWS:
             # Every part of a cluster that was cut gives a floor of its own, and the highest one holds.
             floored = latest_per_key(floored, ["query"], ["floor"])
-        return self._visit(floored, Outline.within_reach, find_matches, MATCHES)
+        return self._visit(materialize(floored), Outline.within_reach, find_matches, MATCHES)
 
-    def likely_matches(self, queries: DataFrame, recall: float) -> DataFrame:
-        probes = self._probes_for(queries, recall)
+    def likely_matches(self, queries: DataFrame, recall: float, trial_queries: int) -> DataFrame:
+        probes = self._probes_for(queries.orderBy(F.xxhash64("query")).limit(trial_queries), recall)
         log.info("Visiting %d of %d clusters for a recall of %.2f", probes, len(self.outline.sizes), recall)
         return self._visit(queries, partial(Outline.most_promising, probes=probes), find_matches, MATCHES)
 
-    def _probes_for(self, queries: DataFrame, recall: float) -> int:
+    def _probes_for(self, sample: DataFrame, recall: float) -> int:
         """Search a few queries exactly, and see how far down their order of clusters their matches lie."""
-        sample = queries.orderBy(F.xxhash64("query")).limit(TRIAL_QUERIES)
-        sample = sample.withColumn("wanted", F.least("wanted", F.lit(TRIAL_MATCHES))).toArrow()
-        (trial,) = sample.sort_by("query").combine_chunks().to_batches()
+        (trial,) = sample.toArrow().sort_by("query").combine_chunks().to_batches()
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 yield from find_matches(trial, *unpack(batch))
 
         scores = self.members.select(F.col("cluster").alias("candidate"), "vector").mapInArrow(score, MATCHES)
-        best = top_per_group(scores, ["query"], [F.desc("score"), "candidate"], TRIAL_MATCHES).toArrow()
-        rows = np.searchsorted(trial["query"], best["query"])
-        positions = np.searchsorted(self.outline.numbers, best["candidate"])
+        best = top_per_group(scores, ["query"], [F.desc("score"), "candidate"], pc.max(trial["wanted"]).as_py())
+        wanted = best.join(sample, "query").where(F.col("rank") <= F.col("wanted"))
+        hits = wanted.groupBy("query", "candidate").agg(F.sum(1 / F.col("wanted")).alias("share")).toArrow()
+        rows = np.searchsorted(trial["query"], hits["query"])
+        positions = np.searchsorted(self.outline.numbers, hits["candidate"])
         places = np.argsort(self.outline.by_promise(trial))[rows, positions]
-        is_wanted = best["rank"].to_numpy() <= trial["wanted"].to_numpy()[rows]
-        return int(np.quantile(places[is_wanted], recall, method="higher")) + 1
+        return int(np.quantile(places, recall, method="inverted_cdf", weights=hits["share"].to_numpy())) + 1
 
     def _visit(self, queries: DataFrame, choose: Callable, kernel: Callable, schema: str) -> DataFrame:
-        """Send a copy of each query to every cluster that ``choose`` picks for it, and run ``kernel`` there."""
-        outline = self.outline
+        """Run ``kernel`` on each query and every cluster that ``choose`` picks for it.
+
+        Clusters that lie near each other share a shelf, and a query travels once to each shelf that it needs.
+        """
+        outline, shelves = self.outline, self.outline.shelves(TILE_ROWS)
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for block in blocks(batch, len(outline.numbers)):
-                    rows, positions = choose(outline, block)
-                    yield with_column(block.take(rows), "cluster", outline.numbers[positions])
+            for block in (block for batch in batches for block in blocks(batch, len(shelves))):
+                rows, positions = choose(outline, block)
+                order = np.lexsort((shelves[positions], rows))
+                rows, positions = rows[order], positions[order]
+                firsts = np.flatnonzero(np.diff(rows * len(shelves) + shelves[positions], prepend=-1))
+                clusters = pa.ListArray.from_arrays(np.append(firsts, len(rows)), outline.numbers[positions])
+                yield (
+                    block.take(rows[firsts])
+                    .append_column("shelf", pa.array(shelves[positions[firsts]]))
+                    .append_column("clusters", clusters)
+                    .append_column("pairs", pa.array(np.add.reduceat(outline.sizes[positions], firsts)))
+                )
 
         def meet(visitors: pa.Table, members: pa.Table) -> pa.Table:
-            results = []
-            for number in np.intersect1d(visitors["cluster"], members["cluster"]):
-                is_here = pc.field("cluster") == number
-                (block,) = visitors.filter(is_here).drop_columns("tile").combine_chunks().to_batches()
-                results += kernel(block, *unpack(members.filter(is_here)))
-            return pa.Table.from_batches(results) if results else pa.table({})
-
-        return apply_to_tiles(*self._tile(materialize(queries.mapInArrow(route, VISITS))), meet, schema)
-
-    def _tile(self, visits: DataFrame) -> tuple[DataFrame, DataFrame, int]:
-        """Both sides with a ``tile``, and the number of tiles.
-
-        A busy or large cluster is cut into a grid of bounded tiles, and small clusters share one.
-        """
-        spark, sizes = visits.sparkSession, dict(zip(self.outline.numbers.tolist(), self.outline.sizes.tolist()))
-        demand = visits.groupBy("cluster").count().collect()
-        total = sum(visitors + sizes[number] for number, visitors in demand)
-        capacity = min(TILE_ROWS, total / spark.sparkContext.defaultParallelism)
-        grids, tile, load = [], 0, 0
-        for number, visitors in demand:
-            rows, columns = math.ceil(visitors / TILE_ROWS), math.ceil(sizes[number] / TILE_ROWS)
-            grids.append((number, tile, rows, columns))
-            load += visitors + sizes[number]
-            if load >= capacity:
-                tile, load = tile + rows * columns, 0
-        layout = F.broadcast(small_frame(spark, grids, "cluster bigint, first_tile int, rows int, columns int"))
+            stops, results = visitors["clusters"].combine_chunks(), []
+            (asking,) = visitors.drop_columns(["tile", "clusters"]).combine_chunks().to_batches()
+            stop_list = pa.table({"cluster": stops.flatten(), "row": stops.value_parent_indices()})
+            for number, rows in zip(*stop_list.group_by("cluster", use_threads=False).aggregate([("row", "list")])):
+                if (here := members.filter(pc.equal(members["cluster"], number))).num_rows:
+                    block = with_column(asking.take(rows.values), "cluster", np.full(len(rows), number.as_py()))
+                    results += kernel(block, *unpack(here))
+            return pa.Table.from_batches(results).combine_chunks() if results else pa.table({})
+
+        visits = on_all_cores(queries).mapInArrow(route, f"{VISITS}, shelf long, clusters array<long>, pairs long")
+        return apply_to_tiles(*self._tile(visits, shelves), meet, schema)
+
+    def _tile(self, visits: DataFrame, shelves: np.ndarray) -> tuple[DataFrame, DataFrame, int]:
+        """Both sides with a ``tile``, and the number of tiles. A busy or large shelf is cut into a grid of them."""
+        spark, sizes = visits.sparkSession, np.bincount(shelves, self.outline.sizes)
+        demand = sorted(visits.groupBy("shelf").agg(F.count("*"), F.sum("pairs")).collect())
+        _, all_visitors, all_pairs = map(sum, zip(*demand))
+        log.info("Scoring %d pairs in %d visits to %d shelves", all_pairs, all_visitors, len(demand))
+        capacity, grids, tiles = min(TILE_ROWS, all_visitors / spark.sparkContext.defaultParallelism), [], 0
+        for shelf, visitors, _ in demand:
+            rows, columns = math.ceil(visitors / capacity), math.ceil(sizes[shelf] / TILE_ROWS)
+            grids.append((shelf, tiles, rows, columns))
+            tiles += rows * columns
+        layout = F.broadcast(small_frame(spark, grids, "shelf long, first_tile int, rows int, columns int"))
+        homes = F.broadcast(small_frame(spark, zip(self.outline.numbers, shelves), "cluster long, shelf long"))
 
         def tiled(side: DataFrame, row: Column, column: Column) -> DataFrame:
-            placed = side.join(layout, "cluster").withColumn("row", row).withColumn("column", column)
-            return placed.select(*side.columns, F.expr("first_tile + row * columns + column").alias("tile"))
+            placed = side.join(layout, "shelf").withColumn("row", row).withColumn("column", column)
+            tile = F.expr("first_tile + row * columns + column").alias("tile")
+            return placed.select(*side.drop("shelf", "pairs").columns, tile)
 
         def every(count: str) -> Column:
             return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
         return (
             tiled(visits, F.pmod(F.xxhash64("query"), "rows"), every("columns")),
-            tiled(self.members, every("rows"), F.pmod(F.xxhash64("candidate"), "columns")),
-            tile + 1,
+            tiled(self.members.join(homes, "cluster"), every("rows"), F.pmod(F.xxhash64("candidate"), "columns")),
+            tiles,
         )

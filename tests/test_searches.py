@@ -8,17 +8,18 @@ from pyspark.sql import functions as F
 
 from tastemill.models import neighborhood
 from tastemill.models.factors import FactorModel
-from tastemill.operators import overlap_search, popularity, tags, vector_search
+from tastemill.operators import overlap_search, popularity, relational, tags, vector_search
 from tastemill.plans import neighborhood as neighborhood_plans
 from tastemill.plans import saved_model
 from tastemill.plans.shared_sql import VECTORS
-from tastemill.sources.storage import small_frame
+from tastemill.sources.storage import materialize, materialize_measured, small_frame
 from tests.support import assert_matches_sql, assert_same_rows, data_dir, pandas_of, rows_of, run_sql
 
 SPARSE_PATHS = {
     "all rare": {},
     "some crowded": {"CROWD": 12},
     "all crowded": {"CROWD": 0},
+    "a grid of blocks": {"CROWD": 12, "BLOCK_ENTRIES": 150},
     "giant owners": {"CROWD": 30, "TILE_PRODUCTS": 400},
 }
 
@@ -85,6 +86,47 @@ def test_similar_items(spark, dense, sparse_path):
     assert_same_rows(neighborhood.similar_items(cells_of(spark, dense), 3), expected)
 
 
+def popular_ratings(users, items, per_user, exponent):
+    """Every user rates a few items, whose popularity falls with that power of their rank."""
+    random = np.random.default_rng(users)
+    chosen = np.argsort(random.exponential(size=(users, items)) * np.arange(1, items + 1) ** exponent)[:, :per_user]
+    ratings = np.zeros((users, items))
+    np.put_along_axis(ratings, chosen, random.integers(1, 6, chosen.shape), axis=1)
+    return ratings[:, ratings.any(axis=0)]
+
+
+def best_similarities(ratings, users):
+    """The 20 highest similarities of each of the first users."""
+    centred = ratings - ratings.mean(axis=1, keepdims=True)
+    units = centred / np.linalg.norm(centred, axis=1, keepdims=True)
+    return -np.sort(3 * np.eye(users, len(units)) - units[:users] @ units.T, axis=1)[:, :20]
+
+
+def test_pairs_stay_inside_their_tiles_when_popular_items_overlap(spark, monkeypatch):
+    monkeypatch.setattr(overlap_search, "CROWD", 200)
+    let_out, run = [], overlap_search._Search.run
+
+    def counted(*arguments):
+        pairs, found = materialize_measured(run(*arguments))
+        let_out[-1] += found["rows"]
+        return pairs
+
+    monkeypatch.setattr(overlap_search._Search, "run", counted)
+    for users in (1500, 3000):
+        let_out.append(0)
+        ratings = popular_ratings(users, 500, 10, 1.0)
+        found = pandas_of(neighborhood.similar_users(cells_of(spark, ratings))).sort_values(["user_id", "rank"])
+        assert np.allclose(found.similarity, best_similarities(ratings, users).ravel())
+    assert let_out[1] <= 2 * 20 * 3000 and let_out[1] < 2.5 * let_out[0]
+
+
+@pytest.mark.parametrize("shape", [(10_000, 500, 10, 1.0), (20_000, 200, 8, 0.8)], ids=str)
+def test_approximate_neighbours_hold_up_when_popular_items_overlap(spark, shape):
+    ratings = popular_ratings(*shape)
+    found = neighborhood.similar_users(materialize(cells_of(spark, ratings)), exact=False).where("user_id < 500")
+    assert 0.93 < pandas_of(found).similarity.sum() / best_similarities(ratings, 500).sum() <= 1 + 1e-9
+
+
 def catalog_of(spark, has_tag):
     rows = [(item, ",".join(f"t{tag}" for tag in np.flatnonzero(row))) for item, row in enumerate(has_tag)]
     return small_frame(spark, rows, "item_id bigint, tags string")
@@ -106,6 +148,7 @@ def test_similar_by_tags(spark, dense, sparse_path):
 @pytest.mark.parametrize("threshold", [0.2, 0.5, 1.0])
 def test_overlapping_pairs_miss_nothing(spark, dense, monkeypatch, threshold):
     monkeypatch.setattr(tags, "ITEMS_PER_SHARD", 4)
+    monkeypatch.setattr(relational, "JOIN_BLOCK_ROWS", 4)
     similarity = jaccard(dense > 3.5)[1]
     expected = [
         (a, b, float(similarity[a, b])) for a, b in combinations(range(len(dense)), 2) if similarity[a, b] >= threshold
@@ -161,9 +204,34 @@ def test_top_items_leave_out_known_pairs(spark, monkeypatch, limits):
 def test_searching_hubs_gives_the_same_lists_as_joining_them(spark, odd_dir, monkeypatch, query, sql, hubs):
     monkeypatch.setattr(neighborhood, "HUB_FAN_OUT", 0)
     monkeypatch.setattr(neighborhood, "MAX_HUBS", hubs)
+    monkeypatch.setattr(relational, "JOIN_BLOCK_ROWS", 5)
     assert_matches_sql(query(spark, odd_dir), sql, odd_dir)
 
 
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (neighborhood_plans.preference_weighted_recommend, neighborhood_plans.PREFERENCE_WEIGHTED_LISTS_SQL),
+        (neighborhood_plans.bias_adjusted_recommend, neighborhood_plans.BIAS_ADJUSTED_LISTS_SQL),
+        (saved_model.similar_user_recommend, saved_model.LISTS_FROM_NEAREST_USERS_SQL),
+    ],
+    ids=["preferences", "biases", "factors"],
+)
+def test_cutting_hot_neighbours_into_blocks_gives_the_same_lists(spark, odd_dir, monkeypatch, query, sql):
+    monkeypatch.setattr(relational, "JOIN_BLOCK_ROWS", 5)
+    lists = query(spark, odd_dir)
+    assert "_columns" in lists._jdf.queryExecution().optimizedPlan().toString()
+    assert_matches_sql(lists, sql, odd_dir)
+
+
+def test_no_task_holds_most_votes_of_a_neighbour_that_is_in_every_list(spark, monkeypatch):
+    monkeypatch.setattr(relational, "JOIN_BLOCK_ROWS", 100)
+    lists = spark.range(4000).select((F.col("id") % 2 * F.col("id")).alias("neighbor_id"), F.col("id").alias("user_id"))
+    votes = relational.join_in_blocks(lists, lists.toDF("neighbor_id", "item_id"), "neighbor_id")
+    per_task = [count for _, count in rows_of(votes.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 2000 * 2000 + 2000 and max(per_task) < 0.35 * sum(per_task)
+
+
 def test_popular_items_for_users_who_rated_the_whole_head_of_the_chart(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(popularity, "CHART_HEAD", 7)
     assert_matches_sql(
@@ -206,7 +274,7 @@ def test_approximate_similar_items(spark, folder):
 
 def test_approximate_user_neighbors_are_true_nearly_best_and_repeatable(spark, folder, monkeypatch):
     # The sample has no item with enough raters to count as crowded otherwise.
-    monkeypatch.setattr(overlap_search, "LIKELY_CROWD", 20)
+    monkeypatch.setattr(overlap_search, "CROWD", 20)
     exact = {
         (user, other): similarity
         for user, _, other, similarity, _ in run_sql(neighborhood_plans.USER_NEIGHBORS_SQL, folder)
