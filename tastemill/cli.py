@@ -75,6 +75,7 @@ JOBS = (
     training.compare_neural_settings,
     training.train_neural_ratings,
     training.train_like_classifier,
+    training.recommend_with_network,
     training.train_pairwise_ranking,
     training.maintain_factor_tables,
     personalization.personalize,

@@ -91,9 +91,11 @@ def descend(
 ) -> tuple[FactorModel, list[Standing]]:
     """Take full-batch steps; returns the final model, and its standing at the start and after each step."""
     cells, history = materialize(cells), []
-    for _ in range(steps):
-        model, before = gradient_step(model, cells, rate, regularization)
+    for step in range(steps):
+        stale, (model, before) = model, gradient_step(model, cells, rate, regularization)
         history.append(before)
+        if step:
+            stale.release()
     return model, [*history, gradient_step(model, cells, rate=0.0)[1]]
 
 
@@ -117,7 +119,8 @@ def fit_minibatches(
     for epoch in range(epochs if cell_count else 0):
         rate, penalty, loss = learning_rate(epoch), regularization(epoch), 0.0
         for batch in shuffler.sample(range(batches), batches):
-            model, before = gradient_step(model, batched.where(F.col("batch") == batch), rate, penalty)
+            stale, (model, before) = model, gradient_step(model, batched.where(F.col("batch") == batch), rate, penalty)
+            stale.release()
             loss += before.loss
         history.append(Epoch(epoch + 1, rate, penalty, (loss / cell_count) ** 0.5))
         log.info("%s", history[-1])

@@ -12,7 +12,7 @@ from tastemill.operators.relational import best_per_group, computed_once, spread
 from tastemill.operators.vector_search import likely_matches, top_matches
 from tastemill.runtime import gather
 from tastemill.sources.files import write_parquet
-from tastemill.sources.storage import exists, is_complete, materialize, small_frame
+from tastemill.sources.storage import exists, is_complete, materialize, release, small_frame
 from tastemill.sources.tables import read_table, table_path
 
 FACTORS = 10
@@ -26,6 +26,7 @@ class FactorModel:
     users: DataFrame
     items: DataFrame
     size: int = FACTORS
+    _stacked: DataFrame | None = None
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FactorModel":
@@ -77,7 +78,12 @@ class FactorModel:
         tables = (
             vectors.where(F.col("side") == side).select(F.col("id").alias(f"{side}_id"), "features") for side in SIDES
         )
-        return cls(*tables, size)
+        return cls(*tables, size, vectors)
+
+    def release(self) -> None:
+        """Free the scratch table, if any, that the model was unstacked from; it cannot be read afterwards."""
+        if self._stacked is not None:
+            release(self._stacked)
 
     def materialized(self) -> "FactorModel":
         """The same model, computed once and held in shared scratch storage."""

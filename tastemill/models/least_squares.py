@@ -18,7 +18,7 @@ from tastemill.functions.vectors import elementwise, from_matrix, to_matrix
 from tastemill.models.factors import FACTORS, FactorModel
 from tastemill.operators.ratings import PAIR
 from tastemill.operators.splitting import DEFAULT_SEED
-from tastemill.sources.storage import materialize, materialize_measured
+from tastemill.sources.storage import materialize, materialize_measured, release
 
 log = logging.getLogger(__name__)
 
@@ -79,7 +79,8 @@ def alternate(
 ) -> Iterator[tuple[FactorModel, float]]:
     """The model and its weighted mean squared error after each pass, without end; nothing if there are no cells.
 
-    As in Spark's ALS, a vector's penalty grows with its number of cells.
+    As in Spark's ALS, a vector's penalty grows with its number of cells. Only the newest model can be read, as the
+    tables of earlier ones are freed.
     """
     weighted = cells.select(*PAIR, weight.cast("double").alias("weight"), (weight * F.col("rating")).alias("target"))
     observations, totals = materialize_measured(
@@ -89,13 +90,15 @@ def alternate(
         return
     level = (abs(totals["target"] / totals["weight"]) / size) ** 0.5
     items = materialize(FactorModel.random(observations, size, seed, mean=level).items)
-    penalty = regularization * F.count("*")
+    penalty, older = regularization * F.count("*"), []
     while True:
         users = solve_side(observations, "user_id", items, size, penalty).drop("explained")
         solved = solve_side(observations, "item_id", users, size, penalty)
         solved, found = materialize_measured(solved, explained=F.sum("explained"))
-        items = solved.drop("explained")
-        yield FactorModel(users, items, size), max(0.0, totals["squares"] - found["explained"]) / totals["weight"]
+        release(*older)
+        older, items = [items], solved
+        loss = max(0.0, totals["squares"] - found["explained"]) / totals["weight"]
+        yield FactorModel(users, items.drop("explained"), size), loss
 
 
 def fit_weighted(

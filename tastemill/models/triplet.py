@@ -16,7 +16,7 @@ from tastemill.models.tiles import Tile, Tiling, sum_by_row
 from tastemill.operators.ratings import DISLIKED_UP_TO, LIKED_FROM, PAIR
 from tastemill.operators.relational import attach
 from tastemill.operators.splitting import DEFAULT_SEED
-from tastemill.sources.storage import materialize
+from tastemill.sources.storage import materialize, release
 
 MARGIN = 1.0
 
@@ -42,6 +42,10 @@ def fit_triplets(
     tiling, vectors = Tiling.by(labelled, "user"), FactorModel.random(labelled, size, seed, deviation=0.02).stacked()
     kernel = partial(_train_tile, steps=steps_per_pass, rate=rate)
     for pass_no in range(passes):
+        # A user who is split over tiles is dealt anew for each pass, so that any two of their cells can meet.
+        if pass_no and tiling.has_parts:
+            release(tiling.cells, tiling.routes)
+            tiling = Tiling.by(labelled, "user", pass_no)
         vectors = tiling.train(vectors, kernel, list(SIDES), seed + pass_no)
     return FactorModel.unstack(vectors, size)
 

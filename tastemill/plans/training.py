@@ -100,6 +100,12 @@ def neural_interaction_classifier(spark: SparkSession, data_dir: str) -> DataFra
     return training.train_like_classifier(read_table(spark, data_dir, "ratings"), scratch_path(spark, "model"))
 
 
+def neural_recommend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's ten best of all items by the like classifier of the epoch with the lowest validation loss."""
+    ratings = read_table(spark, data_dir, "ratings")
+    return training.recommend_with_network(ratings, scratch_path(spark, "model"), scratch_path(spark, "lists"))
+
+
 def pairwise_ranking_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The learned distance between user and item for every liked or disliked cell."""
     return training.train_pairwise_ranking(read_table(spark, data_dir, "ratings"), scratch_path(spark, "model"))

@@ -52,6 +52,8 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 def data_dir(scale: str) -> str:
     """The folder of the shop's sample tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 

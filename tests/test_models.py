@@ -13,8 +13,8 @@ from tastemill.models.importance import feature_importances
 from tastemill.operators.metrics import held_out_error, triplet_losses
 from tastemill.operators.ratings import PAIR, RatingEffects
 from tastemill.operators.splitting import hold_out, part
-from tastemill.sources.storage import materialize, small_frame
-from tests.support import assert_same_rows, pandas_of, rows_of
+from tastemill.sources.storage import child_names, materialize, scratch_path, scratch_scope, small_frame, stored_bytes
+from tests.support import assert_same_rows, pandas_of, rows_of, session_settings
 
 FIRST_USER = 2**40
 
@@ -36,24 +36,47 @@ def vectors_of(table):
     return {key: np.array(values) for key, values in rows_of(table)}
 
 
-def test_als_solves_a_sharded_user_from_all_their_ratings(cells, monkeypatch):
-    monkeypatch.setattr(als, "RATINGS_PER_SHARD", 60)
-    train = part(cells, "train")
+def assert_same_model(one, other, tolerance):
+    for side in ("users", "items"):
+        own, theirs = (vectors_of(getattr(model, side)) for model in (one, other))
+        assert own.keys() == theirs.keys() and all(np.allclose(own[key], theirs[key], atol=tolerance) for key in own)
+
+
+@pytest.mark.parametrize("implicit", [False, True])
+def test_als_gives_the_same_model_when_an_id_is_too_hot_for_one_task(cells, monkeypatch, implicit):
+    monkeypatch.setattr(als, "MIN_BLOCK_RATINGS", 1000)
+    train, settings = part(cells, "train"), als.AlsSettings(4, iterations=8, regularization=0.05, implicit=implicit)
+    plain = als.fit_als(train, settings)
+    monkeypatch.setattr(als, "HOT_RATINGS", 60)
     indexed = als.IndexedRatings.build(train)
-    assert indexed.rows.groupBy("item_index").count().agg(F.max("count")).first()[0] < 80
-    own = pandas_of(train.where(F.col("user_id") == FIRST_USER))
-    rating = own.rating.to_numpy()
-
-    for implicit in (False, True):
-        model = indexed.fit(als.AlsSettings(rank=4, iterations=8, regularization=0.05, implicit=implicit))
-        items = vectors_of(model.items)
-        rated, every = np.array([items[item] for item in own.item_id]), np.array(list(items.values()))
-        gram = every.T @ every + rated.T * rating @ rated if implicit else rated.T @ rated
-        expected = np.linalg.solve(gram + 0.05 * len(own) * np.eye(4), rated.T @ (rating + implicit))
-        assert vectors_of(model.users)[FIRST_USER] == pytest.approx(expected)
-        if not implicit:
-            error = held_out_error(train, model.predict(part(cells, "test")))
-            assert error.rmse < 0.6 * error.baseline_rmse
+    assert indexed.has_hot_ids
+    assert_same_model(indexed.fit(settings), plain, 1e-4)
+    if not implicit:
+        error = held_out_error(train, plain.predict(part(cells, "test")))
+        assert error.rmse < 0.6 * error.baseline_rmse
+
+
+def test_no_trainer_depends_on_the_number_of_cores(spark, cells, monkeypatch):
+    def models(cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        with session_settings(spark, {"spark.sql.shuffle.partitions": str(cores)}):
+            trainer = neural.NeuralTrainer.prepare(cells.repartition(cores))
+            ranking = triplet.fit_triplets(triplet.opinions(cells.repartition(cores)), size=8, passes=2)
+            return trainer.pretrained, trainer.fit(neural.NeuralSettings(embedding_size=12)).embeddings, ranking
+
+    monkeypatch.setattr(als, "MIN_BLOCK_RATINGS", 1000)
+    for one, other in zip(models(2), models(4)):
+        assert_same_model(one, other, 1e-5)
+
+
+def test_stored_bytes_stay_flat_over_many_passes(spark, cells):
+    with scratch_scope(spark):
+        folder = scratch_path(spark, "probe").rpartition("/")[0]
+        sizes = [stored_bytes(spark, folder) for _ in islice(least_squares.alternate(cells, 2, 0.1, F.lit(1)), 8)]
+        tables = len(child_names(spark, folder))
+        descent.descend(FactorModel.random(cells, 2, seed=1), cells, steps=6)
+        triplet.fit_triplets(triplet.opinions(cells), size=2, passes=6, steps_per_pass=1)
+        assert sizes[-1] < 1.05 * sizes[1] and len(child_names(spark, folder)) == tables + 3 + 4
 
 
 def test_least_squares_reports_the_true_weighted_loss(cells):
@@ -80,10 +103,11 @@ def test_schedules():
     assert [descent.stepwise(1.0, {2: 0.1})(epoch) for epoch in range(4)] == [1, 1, 0.1, 0.1]
 
 
+@pytest.mark.parametrize("network", [neural.Layers, neural.Towers])
 @pytest.mark.parametrize("classifier", [False, True])
-def test_network_gradients_agree_with_finite_differences(classifier):
+def test_network_gradients_agree_with_finite_differences(network, classifier):
     random = np.random.default_rng(8)
-    layers = neural.Layers(random.normal(0, 0.3, (neural.Layers.height(6), 6)))
+    layers = network(random.normal(0, 0.3, (network.height(6), 6)))
     (user, item), labels = random.normal(size=(2, 9, 6)), random.integers(0, 2, 9)
     keep = 2.0 * (random.random((9, neural.HIDDEN_UNITS[0])) < 0.5)
 
@@ -125,6 +149,20 @@ def test_the_network_improves_on_its_start_and_survives_saving(spark, cells, sma
     assert_same_rows(neural.NeuralModel.load(spark, str(tmp_path)).predict(pairs, how="left"), predictions)
 
 
+@pytest.mark.parametrize("towers", [False, True])
+def test_the_classifier_learns_likes_that_its_starting_factors_cannot_tell(cells, towers):
+    labelled = cells.withColumn("label", (F.abs(F.col("rating") - 3) > 0.6).cast("int"))
+    trainer = neural.NeuralTrainer.prepare(part(labelled, "train"), "label")
+
+    def auc(passes):
+        settings = neural.NeuralSettings(16, 0.01, True, passes, 10, 64, dropout=0, weight_decay=0, towers=towers)
+        test = pandas_of(trainer.fit(settings).predict(part(labelled, "test")))
+        liked, others = (test.prediction[test.label == label].to_numpy() for label in (1, 0))
+        return (liked[:, None] > others).mean()
+
+    assert auc(0) < 0.56 and auc(4) > 0.65
+
+
 def test_triplet_embeddings_order_held_out_items(cells, small_tiles):
     opinions = materialize(hold_out(triplet.opinions(cells), PAIR))
     model = triplet.fit_triplets(part(opinions, "train"), size=16)
