@@ -35,10 +35,12 @@ def parse_object(text: Column, as_type: str) -> Column:
 def parse_objects(text: Column, as_type: str) -> Column:
     """``text`` as an array of ``as_type`` with null for elements that are no objects; null if it is no array."""
     only_objects = F.from_json(text, f"array<{as_type}>", _STRICT)
+    # With all strings emptied, only a true object still begins with a brace.
+    outline = F.regexp_replace(text, r'"(?:[^"\\]++|\\.)*+"', '""')
     one_by_one = F.zip_with(
         F.from_json(text, "array<string>", _STRICT),
-        F.coalesce(F.from_json(text, "array<variant>", _STRICT), F.array()),
-        lambda raw, value: F.when(as_string(value).isNull(), parse_object(raw, as_type)),
+        F.from_json(outline, "array<string>", _STRICT),
+        lambda raw, shape: F.when(shape.startswith("{"), parse_object(raw, as_type)),
     )
     return F.when(_is_whole(text, "["), F.coalesce(only_objects, one_by_one))
 

@@ -10,7 +10,7 @@ from tastemill.operators.metrics import evaluation_report
 from tastemill.operators.ratings import HIGHEST_RATING, PAIR, rating_cells
 from tastemill.operators.relational import attach
 from tastemill.operators.serving import check_requests, daily_model_metrics, each_request_once, labelled_predictions
-from tastemill.sources.files import replace_partitions, write_csv
+from tastemill.sources.files import folder_name, replace_partitions, write_csv
 from tastemill.sources.storage import materialize
 
 SCORING_ENDPOINTS = ("/predict", "/predict-detailed")
@@ -45,13 +45,15 @@ def report_evaluation(request_log: DataFrame, report: str) -> DataFrame:
 
 
 def log_daily_metrics(request_log: DataFrame, history: str) -> DataFrame:
-    """Add the metrics of the whole days in ``request_log`` to the history; a day logged before is replaced.
+    """Add the metrics of the whole days in ``request_log`` to the history, one folder for each version and day.
 
-    Returns the whole history, with ``is_latest`` on each version's last day.
+    What was logged before for the same version and day is replaced. Returns the whole history, with ``is_latest``
+    on each version's last day.
     """
     metrics = daily_model_metrics(request_log)
-    replace_partitions(metrics, history, "metric_day")
-    stored = request_log.sparkSession.read.schema(metrics.schema).parquet(history)
+    filed = metrics.withColumn("version", folder_name(F.col("model_version")))
+    replace_partitions(filed, history, "version", "metric_day")
+    stored = request_log.sparkSession.read.schema(filed.schema).parquet(history)
     last_days = stored.groupBy("model_version").agg(F.max("metric_day").alias("last_day"))
     is_latest = (F.col("metric_day") == F.col("last_day")).alias("is_latest")
     return attach(stored, last_days, "model_version").select(*metrics.columns, is_latest)

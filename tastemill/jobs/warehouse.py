@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.functions.scalars import holds, moment
@@ -21,6 +21,7 @@ from tastemill.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
+SMALL_FILE_BYTES = 16 << 20
 _LOAD_REPORT = """
     source_name string, status string, price_category string, total_items bigint, avg_price double,
     max_price decimal(10,2), min_price decimal(10,2)"""
@@ -38,22 +39,24 @@ class Load:
 
 
 def _load(
-    spark: SparkSession, source: str, target: str, transform: Callable[[DataFrame], DataFrame], tries: int
+    spark: SparkSession, source: str, target: str, transform: Callable, tries: int, min_rows: int = 0
 ) -> DataFrame:
     """Read, transform, replace the target and validate it; any failure starts the whole run again."""
     require_apart(spark, source, target)
 
     def run() -> DataFrame:
         stored = write_parquet(transform(spark.read.parquet(source)), target)
-        validate_target(spark, target)
+        validate_target(spark, target, min_rows)
         return stored
 
     return retry(run, tries)
 
 
-def load_category_summary(spark: SparkSession, source: str, target: str, tries: int = 3) -> DataFrame:
-    """Store the count and mean price of the active listings per category."""
-    return _load(spark, source, target, summarize_categories, tries)
+def load_category_summary(
+    spark: SparkSession, source: str, target: str, tries: int = 3, min_rows: int = 0
+) -> DataFrame:
+    """Store the count and mean price of the active listings per category; fewer than ``min_rows`` is a failure."""
+    return _load(spark, source, target, summarize_categories, tries, min_rows)
 
 
 def load_cleaned_summary(
@@ -115,6 +118,9 @@ def load_increment(
 
     Target and archive are versioned tables. The job can be stopped at any point and run again, also with a later
     ``now``, without losing or doubling a row. Returns the rows of both with their ``location``.
+
+    The target's files each cover a range of time, and only those that are small or hold expired rows are written
+    anew. The files that this supersedes are removed if this run wrote them, and otherwise reported.
     """
     require_apart(spark, source, target, archive)
     live, cold = VersionedTable(spark, target), VersionedTable(spark, archive)
@@ -125,7 +131,9 @@ def load_increment(
     _append_changes(rows, live, cold, last_updated)
     _archive(live, cold, (now.astimezone(timezone.utc) if now.tzinfo else now) - timedelta(days=retention_days))
     if len(live.current()) > 1:
-        live.replace(live.read().hint("rebalance"), "compacted")
+        _rewrite(live, "compacted")
+    if superseded := live.prune():
+        log.warning("Earlier runs left files in %s that are superseded and may be removed: %s", target, superseded)
 
     stored = {"target": live.read(), "archive": cold.read()}
     return union_all(
@@ -144,7 +152,7 @@ def _append_changes(rows: DataFrame, live: VersionedTable, cold: VersionedTable,
     changes, found = materialize_measured(changes)
     log.info("Appending %d changed rows", found["rows"])
     if found["rows"]:
-        live.append(changes, "changes")
+        live.append(changes.repartitionByRange("updated_at"), "changes")
 
 
 def _archive(live: VersionedTable, cold: VersionedTable, cutoff: datetime) -> None:
@@ -158,10 +166,19 @@ def _archive(live: VersionedTable, cold: VersionedTable, cutoff: datetime) -> No
 
 
 def _finish_archiving(live: VersionedTable, cold: VersionedTable) -> None:
-    """If the newest archived rows are still in the target, write it anew without them, which also compacts it."""
+    """If the newest archived rows are still in the target, write its files anew without them."""
     if not (live.current() and cold.current()):
         return
     taken_from, _, cutoff = cold.current()[-1].label.partition("-before-")
     if taken_from == str(live.current()[-1].number):
         is_expired = holds(F.col("updated_at") < moment(datetime.strptime(cutoff, _CUTOFF_FORMAT)))
-        live.replace(live.read().where(~is_expired).hint("rebalance"), "retained")
+        _rewrite(live, "retained", is_expired)
+
+
+def _rewrite(live: VersionedTable, label: str, is_expired: Column | None = None) -> None:
+    """Merge the small files and those with expired rows, less those rows; all other files stay as they are."""
+    files, is_expired = live.files(), F.lit(False) if is_expired is None else is_expired
+    touched = {name for (name,) in live.read().where(is_expired).select("_metadata.file_name").distinct().collect()}
+    stale = {name for name, size in files.items() if size < SMALL_FILE_BYTES or name.rpartition("/")[2] in touched}
+    rows = live.read(stale) if stale else live.read().limit(0)
+    live.replace(rows.where(~is_expired).repartitionByRange("updated_at"), label, keeping=files.keys() - stale)

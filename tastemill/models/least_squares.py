@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.vectors import elementwise, from_matrix, to_matrix
-from tastemill.models.factors import FACTORS, FactorModel
+from tastemill.models.factors import FACTORS, SIDES, FactorModel
 from tastemill.operators.ratings import PAIR
 from tastemill.operators.splitting import DEFAULT_SEED
 from tastemill.sources.storage import materialize, materialize_measured, release
@@ -131,7 +131,7 @@ def fit_until_stable(
 
 
 def fine_tune(model: FactorModel, ratings: DataFrame, inertia: float = 5.0) -> FactorModel:
-    """Move the vectors of the users, then of the items, in ``ratings`` towards them; all other vectors stay.
+    """The vectors of just the users and items in ``ratings``, moved towards them: first the users, then the items.
 
     Each vector trades the squared error of its new ratings against ``inertia`` times its squared move, so the
     error cannot grow and there is no step size to get wrong.
@@ -144,5 +144,7 @@ def fine_tune(model: FactorModel, ratings: DataFrame, inertia: float = 5.0) -> F
         features = elementwise("features[{i}] + coalesce(move[{i}], 0)", model.size)
         return own.join(moves, key, "left").select(key, features.alias("features"))
 
-    halfway = FactorModel(materialize(moved(model, model.users, model.items)), model.items, model.size)
+    rated = ratings.select(*PAIR).toDF(*SIDES).unpivot([], list(SIDES), "side", "id").distinct()
+    start = FactorModel.unstack(materialize(model.stacked().join(rated, ["side", "id"], "left_semi")), model.size)
+    halfway = FactorModel(materialize(moved(start, start.users, start.items)), start.items, model.size)
     return FactorModel(halfway.users, moved(halfway, halfway.items, halfway.users), model.size)

@@ -54,7 +54,7 @@ def update_report(statistics: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def advance_scores(scores: DataFrame | None, ratings: DataFrame) -> DataFrame:
-    """The items' feedback ``scores`` after further ``ratings``, each with the sums per day that it rests on.
+    """Those of the items' feedback ``scores`` that further ``ratings`` change, each with the daily sums behind it.
 
     Recent days count less the older they are, and the plain mean of all earlier ratings steadies the score. The
     latest day never moves back, so the days before the recent ones can be kept as one sum.
@@ -62,9 +62,13 @@ def advance_scores(scores: DataFrame | None, ratings: DataFrame) -> DataFrame:
     count, total = F.col("rating_count"), F.col("rating_sum")
     days = ratings.select("item_id", F.col("rated_at").cast("date"), F.lit(1), F.col("rating").cast("double"))
     days = days.toDF("item_id", "day", "rating_count", "rating_sum")
-    if scores is not None:
-        days = days.unionByName(scores.select("item_id", F.inline("days")))
     today = F.lit(days.agg(F.max("day")).first()[0]).cast("date")
+    if scores is not None:
+        before = F.lit(scores.agg(F.max(F.array_max("days.day"))).first()[0]).cast("date")
+        rated = days.select("item_id", F.lit(True).alias("is_rated")).distinct()
+        has_aged = (today > before) & (F.col("recent_count") > 0)
+        changing = scores.join(rated, "item_id", "left").where(F.col("is_rated") | has_aged)
+        days, today = days.unionByName(changing.select("item_id", F.inline("days"))), F.greatest(today, before)
     sums = days.groupBy("item_id", F.greatest("day", F.date_sub(today, RECENT_DAYS)).alias("day")).agg(
         F.sum(count).alias("rating_count"), F.sum(total).alias("rating_sum")
     )

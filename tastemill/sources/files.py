@@ -3,15 +3,16 @@
 import logging
 import uuid
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tastemill.sources.storage import exists, is_complete, small_frame, stored_bytes
+from tastemill.runtime import gather
+from tastemill.sources.storage import exists, is_complete, materialize, materialize_measured, small_frame, stored_bytes
 
 log = logging.getLogger(__name__)
 
@@ -33,28 +34,38 @@ def read_csv(
     *,
     header: bool = True,
     delimiter: str = ",",
-    multi_line: bool = True,
+    multi_line: bool | None = None,
+    infer_types: bool = True,
 ) -> DataFrame:
-    """Read CSV, inferring the types if there is no ``schema``; a header must agree with the schema.
+    """Read CSV whose header agrees with ``schema``; without one, columns are text unless Spark may ``infer_types``.
 
-    Turn ``multi_line`` off for files without line breaks inside fields, so that Spark can split large ones.
+    Spark can share a large file between tasks only if no field has a line break in it. Unless ``multi_line`` says
+    whether any has, a quick parallel pass finds out: such a field leaves a line with an odd number of quotes.
     """
+    if multi_line is None:
+        quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+        multi_line = not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
     reader = spark.read.options(
         **CSV_READ_OPTIONS, header=header, sep=delimiter, multiLine=multi_line, enforceSchema=False
     )
-    return reader.csv(path, schema=schema, inferSchema=schema is None)
+    return reader.csv(path, schema=schema, inferSchema=infer_types and schema is None)
 
 
-def stream_csv(spark: SparkSession, folder: str, schema: str, files_per_batch: int = 1000) -> DataFrame:
-    """CSV files with a header, as they arrive in ``folder``."""
-    reader = spark.readStream.options(**CSV_READ_OPTIONS, header=True, multiLine=True)
+def stream_csv(
+    spark: SparkSession, folder: str, schema: str, multi_line: bool = True, files_per_batch: int = 1000
+) -> DataFrame:
+    """CSV files with a header, as they arrive in ``folder``. Without ``multi_line`` fields, large ones are split."""
+    reader = spark.readStream.options(**CSV_READ_OPTIONS, header=True, multiLine=multi_line)
     return reader.option("maxFilesPerTrigger", files_per_batch).schema(schema).csv(folder)
 
 
 def read_rating_triples(spark: SparkSession, path: str) -> DataFrame:
-    """``user,item,rating`` lines, with or without a header: lines that are not three numbers are left out."""
-    schema = "user_id bigint, item_id bigint, rating double"
-    return read_csv(spark, path, schema, header=False, multi_line=False).dropna()
+    """``user,item,rating`` lines. Those that are not three numbers, a header among them, are counted and left out."""
+    lines = read_csv(spark, path, "user_id bigint, item_id bigint, rating double", header=False, multi_line=False)
+    lines, found = materialize_measured(lines, sound=F.expr("count(user_id, item_id, rating)"))
+    if left_out := found["rows"] - found["sound"]:
+        log.warning("Left out %d of %d lines of %s that are no rating triples", left_out, found["rows"], path)
+    return lines.dropna()
 
 
 def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,14 +78,21 @@ def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_sources(spark: SparkSession, paths: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    """The union by column name of all readable Parquet sources, and the paths that could not be read."""
-    sources, skipped = [], []
-    for path in paths:
+    """The union by column name of all readable Parquet sources, and the paths that could not be read.
+
+    Each source is first copied to scratch storage, so one with a single damaged file is left out as a whole.
+    """
+
+    def snapshot(path: str) -> DataFrame | None:
         try:
-            sources.append(spark.read.parquet(path))
+            return materialize(spark.read.parquet(path))
         except (PySparkException, Py4JJavaError) as error:
             log.warning("Skipping unreadable source %s: %s", path, str(error).splitlines()[0])
-            skipped.append(path)
+            return None
+
+    snapshots = gather(spark, *(partial(snapshot, path) for path in paths))
+    sources = [source for source in snapshots if source is not None]
+    skipped = [path for path, source in zip(paths, snapshots) if source is None]
     if not sources:
         raise FileNotFoundError(f"None of the sources can be read: {list(paths)}")
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), sources), skipped
@@ -86,15 +104,20 @@ def write_parquet(frame: DataFrame, path: str, partition_by: Sequence[str] = ())
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
 
 
-def replace_partitions(frame: DataFrame, path: str, column: str) -> None:
-    """Replace the folders of the ``column`` values in ``frame``; the table's other folders stay."""
-    frame.write.option("partitionOverwriteMode", "dynamic").partitionBy(column).mode("overwrite").parquet(path)
+def replace_partitions(frame: DataFrame, path: str, *columns: str) -> None:
+    """Replace the folders of the values that ``frame`` has in ``columns``; the table's other folders stay."""
+    frame.write.option("partitionOverwriteMode", "dynamic").partitionBy(*columns).mode("overwrite").parquet(path)
+
+
+def folder_name(value: Column) -> Column:
+    """A text itself if every file system takes it as the name of a folder, otherwise its hash."""
+    return F.when(value.rlike(r"\A[a-z0-9][a-z0-9._-]{0,60}\z"), value).otherwise(F.sha2(value, 256))
 
 
 def write_csv(frame: DataFrame, path: str, *, header: bool = True, delimiter: str = ",") -> DataFrame:
     """Replace the CSV files at ``path`` and return their rows as stored."""
     frame.write.mode("overwrite").options(**CSV_WRITE_OPTIONS, header=header, sep=delimiter).csv(path)
-    return read_csv(frame.sparkSession, path, frame.schema, header=header, delimiter=delimiter)
+    return read_csv(frame.sparkSession, path, frame.schema, header=header, delimiter=delimiter, multi_line=True)
 
 
 def write_json(frame: DataFrame, path: str) -> DataFrame:
@@ -112,7 +135,12 @@ def write_screened(frame: DataFrame, path: str) -> DataFrame:
     return write_parquet(frame.withColumn("output", output), path, ["output"]).drop("output")
 
 
-def validate_target(spark: SparkSession, path: str) -> None:
-    """Fail unless a finished write left data files at ``path``."""
+def validate_target(spark: SparkSession, path: str, min_rows: int = 0) -> None:
+    """Fail unless a finished write left data files at ``path``, with at least ``min_rows`` Parquet rows.
+
+    By default a table without rows is valid, since that is the right result for a source without matching rows.
+    """
     if not is_complete(spark, path) or stored_bytes(spark, path) == 0:
         raise EmptyTargetError(f"The target {path} is missing or empty")
+    if min_rows and (rows := spark.read.parquet(path).count()) < min_rows:
+        raise EmptyTargetError(f"The target {path} has {rows} rows, fewer than {min_rows}")

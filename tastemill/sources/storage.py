@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 _RUN_FOLDER = f"tastemill-{uuid.uuid4().hex}"
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 _tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_own_folders: set[str] = set()
 
 
 def _locate(spark: SparkSession, path: str):
@@ -50,6 +51,33 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def data_files(spark: SparkSession, folder: str) -> dict[str, int]:
+    """Name and size of the files directly in ``folder`` that Spark would read."""
+    file_system, location = _locate(spark, folder)
+    files = ((status.getPath().getName(), status) for status in file_system.listStatus(location))
+    return {name: status.getLen() for name, status in files if status.isFile() and not name.startswith(("_", "."))}
+
+
+def make_own_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder that must not exist yet, and remember that this run made it. Returns ``path``."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        raise FileExistsError(f"{path} exists already")
+    file_system.mkdirs(location)
+    _own_folders.add(qualified(spark, path))
+    return path
+
+
+def remove_own(spark: SparkSession, path: str) -> bool:
+    """Remove a folder from ``make_own_folder`` or a file directly in one; any other path is left and gives False."""
+    target = qualified(spark, path)
+    if _own_folders.isdisjoint([target, target.rpartition("/")[0]]):
+        return False
+    _own_folders.discard(target)
+    file_system, location = _locate(spark, target)
+    return file_system.delete(location, True)
+
+
 def stored_bytes(spark: SparkSession, path: str) -> int:
     """Total size of everything under ``path``; 0 if it does not exist."""
     file_system, location = _locate(spark, path)

@@ -2,8 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastemill.session import tune
-
 SCHEMAS = {
     "bus_messages": """
         message_id bigint, topic string, partition_no int, msg_key string, msg_value string,
@@ -49,7 +47,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A raw table, read with its declared schema."""
-    return tune(spark).read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int = 1000) -> DataFrame:

@@ -80,15 +80,14 @@ def route_events(spark: SparkSession, source: str, output: str, interval: str |
 
 
 def deduplicate_events(spark: SparkSession, source: str, output: str, interval: str | None = None) -> DataFrame:
-    """Append the first message of each event id to a table, however often and however late it comes again.
+    """Keep for each event id its message with the smallest id, however often and in whatever order they come.
 
-    Spark's ``dropDuplicates`` keeps an arbitrary row of a batch, not the earliest. So the stream's state holds just
-    the id of each event's first message, and a batch delivers those of its messages that the state names.
+    Spark's ``dropDuplicates`` keeps an arbitrary row of a batch. So the stream's state holds just the smallest message
+    id of each event, and a batch appends those of its messages that the state names. Should an even earlier message
+    turn up later, it is appended too and supersedes the stored one, for the latest batch of an event counts.
     """
     messages = stream_bus(spark, source, INBOUND).select("message_id", "appended_at", "msg_value")
-    # In a stream the current time is that of the batch, so what is delivered stays first whatever comes later.
-    seen = events.event_ids(messages).withColumn("batch_time", F.current_timestamp())
-    firsts = seen.groupBy("event_id").agg(F.min(F.struct("batch_time", "message_id"))["message_id"].alias("message_id"))
+    firsts = events.event_ids(messages).groupBy("event_id").agg(F.min("message_id").alias("message_id"))
     both = firsts.unionByName(messages, allowMissingColumns=True)
     delivered = BatchTable.like(both, output)
 
@@ -98,4 +97,4 @@ def deduplicate_events(spark: SparkSession, source: str, output: str, interval:
         delivered.write(named.join(rows.where(~is_first).select(*messages.columns), "message_id"), batch_no)
 
     run_batches(both, deliver, output, interval, mode="update")
-    return delivered.read()
+    return delivered.latest(["event_id"])

@@ -1,7 +1,7 @@
 """Streaming aggregates that keep monitoring and feedback tables up to date.
 
-By default there is no watermark: a row counts in its own minute or day, and a copy is recognised, however late
-it comes. See ``without_copies`` for the ``lateness`` that trades this for bounded state.
+There is no watermark: a row counts in its own minute or day, and a copy is recognised, however late it comes. So
+the ids seen are remembered for ever, in state that lies on disk.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,8 +14,8 @@ from tastemill.operators.serving import has_failed
 from tastemill.sources.bus import stream_bus
 from tastemill.sources.storage import small_frame
 from tastemill.sources.tables import SCHEMAS, stream_parquet
-from tastemill.sources.versioned import VersionedTable
-from tastemill.streaming.runner import BatchTable, fold_batches, run_batches, without_copies
+from tastemill.sources.versioned import KeyedTable, VersionedTable
+from tastemill.streaming.runner import BatchTable, fold_batches, run_batches
 
 # Alerts go off strictly above these values, all taken over one minute.
 MAX_LATENCY_MS = 200
@@ -28,13 +28,11 @@ def _minute(time: str) -> Column:
     return F.window(time, "1 minute")["start"].alias("minute_start")
 
 
-def monitor_requests(
-    spark: SparkSession, request_log: str, output: str, interval: str | None = None, lateness: str | None = None
-) -> DataFrame:
+def monitor_requests(spark: SparkSession, request_log: str, output: str, interval: str | None = None) -> DataFrame:
     """Keep a table of requests, errors and latency per minute, with an alert flag for each."""
     requests = stream_parquet(spark, request_log, SCHEMAS["inference_log"])
     requests = requests.select("request_id", "requested_at", "status_code", "latency_ms")
-    once = without_copies(requests, "request_id", "requested_at", lateness)
+    once = requests.dropDuplicates(["request_id"])
     error_rate = 100 * F.count_if(has_failed()) / F.count("*")
     minutes = once.groupBy(_minute("requested_at")).agg(
         F.count("*").alias("requests"),
@@ -68,16 +66,15 @@ def monitor_bus(spark: SparkSession, source: str, output: str, interval: str | N
     return table.latest(["topic", "minute_start"])
 
 
-def track_feedback_scores(
-    spark: SparkSession, ratings: str, output: str, interval: str | None = None, lateness: str | None = None
-) -> DataFrame:
+def track_feedback_scores(spark: SparkSession, ratings: str, output: str, interval: str | None = None) -> DataFrame:
     """Keep each item's feedback score current, counting the last seven days most.
 
-    The score table carries the few daily sums behind each score, so a batch costs the same however long the history.
+    The score table carries the few daily sums behind each score, so a batch costs the same however long the history,
+    and only the scores that it changes are written.
     """
-    table = VersionedTable(spark, f"{output}/scores")
+    table = KeyedTable(VersionedTable(spark, f"{output}/scores"), ["item_id"])
     arrivals = on_scale(stream_parquet(spark, ratings, SCHEMAS["ratings"])).drop("user_id", "review")
-    once = without_copies(arrivals, "rating_id", "rated_at", lateness).drop("rating_id")
+    once = arrivals.dropDuplicates(["rating_id"]).drop("rating_id")
     fold_batches(once, lambda arrived: advance_scores(table.read(), arrived), table, output, interval)
-    scores = table.read() if table.current() else advance_scores(None, small_frame(spark, [], once.schema))
+    scores = table.read() if table.versions.current() else advance_scores(None, small_frame(spark, [], once.schema))
     return scores.where(F.col("recent_count") > 0).drop("days")

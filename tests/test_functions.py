@@ -144,3 +144,10 @@ def test_normal_vectors_depend_only_on_their_keys(spark):
     assert np.array_equal(values, draw(7))
     assert abs(values.mean()) < 0.003 and abs(values.std() - 0.1) < 0.003
     assert np.abs(np.corrcoef(values.T) - np.eye(10)).max() < 0.08
+
+
+def test_a_string_that_holds_json_is_no_object_whatever_else_the_array_has(spark):
+    array = r"""["{\"id\":1}", {"id": 5, "x": 1, "x": 2}, "\\", null, [{"id": 6}], {"id": 7, "y": "\"}"}]"""
+    rows = small_frame(spark, [(array,)], "text string")
+    ids = json_values.parse_objects(F.col("text"), "struct<id int>")["id"]
+    assert rows_of(rows.select(ids)) == [([None, 5, None, None, None, 7],)]

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from tastemill.runtime import retry, run_concurrently
 from tastemill.sources import files, storage
 from tastemill.sources.storage import small_frame
-from tastemill.sources.versioned import VersionedTable
+from tastemill.sources.versioned import KeyedTable, VersionedTable
 from tests.odd_tables import TEXTS
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, session_settings
 
 
 def test_intermediate_tables_lie_in_the_sessions_checkpoint_folder(spark):
@@ -57,10 +57,49 @@ def test_csv_types_can_be_inferred_and_a_wrong_header_is_an_error(spark, tmp_pat
         files.read_csv(spark, str(tmp_path), "score double, id int").collect()
 
 
-def test_rating_triples_with_and_without_header(spark, tmp_path):
+def test_a_csv_file_is_shared_between_tasks_unless_a_field_holds_a_line_break(spark, tmp_path):
+    lines = "id,text\n" + '1,"say ""hi"", twice"\n' * 2000
+    for last, is_split in (('2,"one line"\n', True), ('2,"two\nlines"\n', False)):
+        (tmp_path / "a.csv").write_text(lines + last)
+        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+            rows = files.read_csv(spark, str(tmp_path), "id int, text string")
+            assert (rows.rdd.getNumPartitions() > 1) == is_split
+            assert_same_rows(rows.groupBy("id", "text").count(), [(1, 'say "hi", twice', 2000), (2, last[3:-2], 1)])
+
+
+def test_rating_triples_with_and_without_header(spark, tmp_path, caplog):
     (tmp_path / "a.csv").write_text("user,item,rating\n1,2,3.5\n")
-    (tmp_path / "b.csv").write_text(f"{2**40},5,4\n6,7,1\n")
+    (tmp_path / "b.csv").write_text(f"{2**40},5,4\n6,7,1\n8,x,1\n")
     assert_same_rows(files.read_rating_triples(spark, str(tmp_path)), [(1, 2, 3.5), (2**40, 5, 4.0), (6, 7, 1.0)])
+    assert "Left out 2 of 5 lines" in caplog.text
+
+
+def test_a_target_without_rows_is_valid_unless_rows_are_required(spark, tmp_path):
+    files.write_parquet(spark.range(0), str(tmp_path))
+    files.validate_target(spark, str(tmp_path))
+    with pytest.raises(files.EmptyTargetError, match="0 rows"):
+        files.validate_target(spark, str(tmp_path), min_rows=1)
+
+
+def test_pruning_removes_only_what_this_run_wrote(spark, tmp_path):
+    spark.range(1).coalesce(1).write.parquet(f"{tmp_path}/00000001-full-elsewhere")
+    table = VersionedTable(spark, str(tmp_path))
+    foreign = list(table.files())
+    for size in (2, 3):
+        table.replace(spark.range(size))
+    assert table.prune() == foreign and table.read().count() == 3
+    assert storage.child_names(spark, table.path) == ["00000001-full-elsewhere", "00000003-full-rows"]
+    assert not storage.remove_own(spark, table.path)
+
+
+def test_a_keyed_table_writes_only_changes_and_does_not_grow(spark, tmp_path):
+    table, sizes = KeyedTable(VersionedTable(spark, str(tmp_path)), ["id"], max_pending=3), []
+    table.update(spark.range(50_000).withColumn("value", F.xxhash64("id")))
+    for batch in range(20):
+        table.update(small_frame(spark, [(batch % 7, batch)], "id long, value long"))
+        sizes.append(storage.stored_bytes(spark, str(tmp_path)))
+    assert max(sizes) < 1.1 * min(sizes) and table.read().count() == 50_000
+    assert_same_rows(table.read().where("id < 7"), [(batch % 7, batch) for batch in range(13, 20)])
 
 
 def test_a_missing_or_empty_target_is_invalid(spark, tmp_path):

@@ -1,6 +1,7 @@
 """Streams that are fed in several parts, stopped in between, and made to replay a batch."""
 
 import logging
+import time
 from datetime import datetime
 from pathlib import Path
 
@@ -10,10 +11,11 @@ from pyspark.sql import functions as F
 from tastemill.jobs.personalization import train_then_follow_feedback
 from tastemill.models.factors import FactorModel
 from tastemill.plans import streams
+from tastemill.runtime import gather
 from tastemill.sources import bus
 from tastemill.sources.files import CSV_WRITE_OPTIONS
 from tastemill.sources.tables import read_table
-from tastemill.sources.versioned import VersionedTable
+from tastemill.sources.versioned import KeyedTable, VersionedTable
 from tastemill.streaming import events, learning, monitoring, scoring
 from tastemill.streaming.runner import BatchTable
 from tests.odd_tables import INBOUND, TIMES, odd_rows
@@ -43,7 +45,7 @@ def run_in_parts(spark, tmp_path, monkeypatch):
         write_table(source / "1.parquet", table, rows[:first_rows])
         job(spark, str(source), f"{tmp_path}/out")
         write_table(source / "2.parquet", table, rows[first_rows:])
-        writers = (BatchTable, "write"), (VersionedTable, "replace")
+        writers = (BatchTable, "write"), (KeyedTable, "update")
         crashes = [crash_once_after(monkeypatch, *writer) for writer in writers]
         result = job(spark, str(source), f"{tmp_path}/out")
         assert any(crashes)
@@ -73,22 +75,23 @@ def test_results_do_not_depend_on_batches_or_restarts(run_in_parts, odd_dir, job
     assert_same_rows(run_in_parts(job, table, first_rows), run_sql(sql, odd_dir))
 
 
-def test_a_lateness_drops_only_rows_that_are_further_behind(spark, tmp_path):
+def test_rows_count_once_however_late_they_come(spark, tmp_path):
     def request(number, day):
         return {"request_id": number, "requested_at": datetime(2024, 3, day), "endpoint": "/predict"}
 
     for name, rows in {"1": [request(1, 20)], "2": [request(1, 20), request(2, 19), request(3, 1)]}.items():
         write_table(tmp_path / "in" / name, "inference_log", rows)
-        minutes = monitoring.monitor_requests(spark, f"{tmp_path}/in", f"{tmp_path}/out", lateness="3 days")
-    assert_same_rows(minutes.select(F.day("minute_start"), "requests"), [(19, 1), (20, 1)])
+        minutes = monitoring.monitor_requests(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert_same_rows(minutes.select(F.day("minute_start"), "requests"), [(1, 1), (19, 1), (20, 1)])
 
 
-def test_an_event_is_not_delivered_again_for_an_earlier_message_that_comes_late(spark, tmp_path):
-    for number in (5, 1):
-        message = {"message_id": number, "topic": "inbound", "msg_value": INBOUND[0][0], "appended_at": TIMES[0]}
-        write_table(tmp_path / "in" / str(number), "bus_messages", [message])
+@pytest.mark.parametrize("batches", [[[5, 1, 3]], [[1], [5], [3]], [[5], [1], [3]]], ids=str)
+def test_an_event_keeps_its_smallest_message_in_any_order_of_batches(spark, tmp_path, batches):
+    message = {"topic": "inbound", "msg_value": INBOUND[0][0], "appended_at": TIMES[0]}
+    for numbers in batches:
+        write_table(tmp_path / "in" / str(numbers[0]), "bus_messages", [{"message_id": n, **message} for n in numbers])
         delivered = events.deduplicate_events(spark, f"{tmp_path}/in", f"{tmp_path}/out")
-    assert rows_of(delivered.select("message_id")) == [(5,)]
+    assert rows_of(delivered.select("message_id")) == [(1,)]
 
 
 def test_every_inbound_message_reaches_exactly_one_output(run_in_parts):
@@ -128,6 +131,23 @@ def test_scoring_resumes_where_it_stopped_and_reports_anomalies(spark, odd_dir,
     assert_same_rows(scores.select("rating_id", "prediction"), rows_of(expected.select("rating_id", "prediction")))
     reported = [record.args[1] for record in caplog.records if "anomalies" in record.msg]
     assert sum(reported) == expected.where("prediction < 0 OR prediction > 5").count() > 0
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out/report").select("batch_no", "anomalies"), enumerate(reported))
+
+
+def test_anomalies_are_reported_while_the_stream_is_still_running(spark, odd_dir, tmp_path):
+    drop_csv(read_table(spark, odd_dir, "ratings"), tmp_path / "in")
+    arguments = read_table(spark, odd_dir, "item_catalog"), f"{tmp_path}/in", odd_dir, f"{tmp_path}/out", "1 second"
+    report, deadline = tmp_path / "out" / "report" / "batch=0" / "_SUCCESS", time.monotonic() + 60
+
+    def stop_after_the_first_batch() -> bool:
+        while time.monotonic() < deadline and not any(query.lastProgress for query in spark.streams.active):
+            time.sleep(0.1)
+        was_reported = report.exists()
+        for query in spark.streams.active:
+            query.stop()
+        return was_reported
+
+    assert gather(spark, stop_after_the_first_batch, lambda: scoring.score_interactions(*arguments))[0]
 
 
 def test_retraining_counts_feedback_once_and_never_learns_test_rows(spark, odd_dir, tmp_path, monkeypatch):
@@ -162,7 +182,7 @@ def test_a_replayed_batch_moves_the_factors_only_once(spark, odd_dir, tmp_path,
     )
     undisturbed = rows_of(learning.update_factors_online(spark, f"{tmp_path}/in", odd_dir, f"{tmp_path}/a").stacked())
 
-    crashes = crash_once_after(monkeypatch, VersionedTable, "replace")
+    crashes = crash_once_after(monkeypatch, VersionedTable, "append")
     learning.update_factors_online(spark, f"{tmp_path}/in", odd_dir, f"{tmp_path}/b")
     write_table(tmp_path / "in" / "2.parquet", "ratings", [rating])
     assert crashes
