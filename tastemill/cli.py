@@ -42,12 +42,14 @@ log = logging.getLogger(__name__)
 
 JOBS = (
     ingestion.extract_api,
+    ingestion.page_through_api,
     ingestion.extract_database,
     ingestion.ingest_csv_drops,
     ingestion.convert_csv_to_json,
     ingestion.convert_json_to_csv,
     lake.load_directory,
     lake.archive_old_files,
+    lake.list_stored_files,
     lake.storage_usage,
     warehouse.load_category_summary,
     warehouse.load_cleaned_summary,
@@ -61,6 +63,7 @@ JOBS = (
     maintenance.build_bridges,
     maintenance.merge_ratings,
     preparation.clean_listings,
+    preparation.clean_csv,
     preparation.normalize_features,
     preparation.separate_outliers,
     preparation.split_dataset,
@@ -126,6 +129,8 @@ def _option(kind: Any) -> dict[str, Any]:
         return {**_option(get_args(kind)[0]), "nargs": "+"}
     if get_origin(kind) is Mapping:
         return {"type": json.loads, "metavar": "JSON"}
+    if kind is bool:
+        return {"type": json.loads, "metavar": "true|false"}
     if kind is Endpoint:
         return _option(HttpEndpoint)
     if is_dataclass(kind):

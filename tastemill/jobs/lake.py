@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.scalars import moment
 from tastemill.operators.documents import file_type
+from tastemill.sources.files import write_parquet
 from tastemill.sources.lake import Tree, for_each_file, list_files
 from tastemill.sources.storage import exists, materialize_measured, qualified, require_apart
 
@@ -48,14 +49,21 @@ def load_directory(spark: SparkSession, directory: str, destination: str) -> Dat
 
 
 def archive_old_files(
-    spark: SparkSession, folder: str, archive: str, threshold_days: int = 30, now: datetime | None = None
+    spark: SparkSession,
+    folder: str,
+    archive: str,
+    threshold_days: int = 30,
+    now: datetime | None = None,
+    listing: str | None = None,
 ) -> DataFrame:
     """Rename the files older than ``threshold_days`` whole days into an archive on the same file system.
 
     Nothing is deleted or overwritten: a file whose path is already taken in the archive stays where it is.
-    Returns the storage use of both places by top-level prefix.
+    Returns the storage use of both places by top-level prefix, and stores where each file now is at ``listing``.
     """
     live, cold = _trees(spark, folder, archive)
+    if listing:
+        require_apart(spark, folder, archive, listing)
     if not live.file_system.equals(cold.file_system):
         raise ValueError("The archive must be on the same file system as the folder")
     newest_old = moment((now or datetime.now(timezone.utc)) - timedelta(days=threshold_days + 1))
@@ -70,7 +78,13 @@ def archive_old_files(
     moved, _ = materialize_measured(for_each_file(old.select("file_path"), move, "file_path string"))
     in_archive = F.lit("archive").alias("location")
     located = files.join(moved.select("file_path", in_archive), "file_path", "left").fillna({"location": "live"})
-    return _usage(located.unionByName(archived.select("*", in_archive)), ["location"])
+    located = located.unionByName(archived.select("*", in_archive))
+    return _usage(write_parquet(located, listing) if listing else located, ["location"])
+
+
+def list_stored_files(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
+    """Path, size and time of every file in a folder tree whose relative path starts with the plain text ``prefix``."""
+    return list_files(spark, Tree.at(qualified(spark, folder)), prefix)
 
 
 def storage_usage(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,12 +4,13 @@ import logging
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tastemill.functions.scalars import parse_date
+from tastemill.functions.scalars import exact_mean, parse_date
 from tastemill.functions.text import standardize
-from tastemill.operators.cleaning import drop_columns, flag_outliers, handle_missing, remove_outliers
+from tastemill.operators.cleaning import drop_columns, fill_numbers, flag_outliers, handle_missing, remove_outliers
+from tastemill.operators.cleaning_steps import Cleaning, Step
 from tastemill.operators.relational import require_columns, union_all
 from tastemill.operators.scaling import Scaler, equal_width_bin, method_named, normalize, present_columns, summarize
 from tastemill.operators.splitting import DEFAULT_SEED, part, split_rows
@@ -22,7 +23,12 @@ log = logging.getLogger(__name__)
 
 
 def clean_listings(
-    spark: SparkSession, source: str, output: str, drop: Sequence[str] = ("import_note",), age_bins: int = 5
+    spark: SparkSession,
+    source: str,
+    output: str,
+    drop: Sequence[str] = ("import_note",),
+    age_bins: int = 5,
+    multi_line: bool | None = None,
 ) -> DataFrame | None:
     """Clean a CSV of listings into another: duplicates, gaps, dates, text, price outliers, scaling and bins.
 
@@ -32,16 +38,17 @@ def clean_listings(
         log.error("There is nothing to clean at %s", source)
         return None
     require_apart(spark, source, output)
-    raw = read_csv(spark, source, SCHEMAS["item_feed"])
+    raw = read_csv(spark, source, SCHEMAS["item_feed"], multi_line=multi_line)
     require_columns(raw, drop)
-    counted, found = materialize_measured(raw.groupBy(*raw.columns).count(), read=F.sum("count"))
-    complete = handle_missing(drop_columns(counted, [*drop, "count"]), "mean", ["price", "units_sold", "age_days"])
+    means = {name: exact_mean(name) for name in ("price", "units_sold", "age_days")}
+    counted, found = materialize_measured(raw.groupBy(*raw.columns).count(), read=F.sum("count"), **means)
+    complete = fill_numbers(drop_columns(counted, [*drop, "count"]), {name: found[name] for name in means})
     kept = remove_outliers(complete, "price")
-    log.info(
-        "Removed %d duplicates and %d outliers", (found["read"] or 0) - found["rows"], found["rows"] - kept.count()
-    )
+    left = Observation()
+    summaries = summarize(kept.observe(left, F.count("*").alias("rows")), ["price", "age_days"])
+    duplicates, outliers = (found["read"] or 0) - found["rows"], found["rows"] - left.get["rows"]
+    log.info("Removed %d duplicates and %d outliers", duplicates, outliers)
 
-    summaries = summarize(kept, ["price", "age_days"])
     cleaned = {
         "listed_on": parse_date(F.col("listed_on")),
         "description": standardize(F.col("description")),
@@ -52,6 +59,24 @@ def clean_listings(
     return write_csv(kept.withColumns(cleaned), output)
 
 
+def clean_csv(
+    spark: SparkSession, source: str, output: str, steps: Sequence[Step], multi_line: bool | None = None
+) -> DataFrame | None:
+    """Clean CSV files with any header by the given ``steps``, after inferring the types from all their rows.
+
+    Returns a report with a row for each column. A missing source is reported and ends the run without output.
+    """
+    if not exists(spark, source):
+        log.error("There is nothing to clean at %s", source)
+        return None
+    require_apart(spark, source, output)
+    cleaning = Cleaning(read_csv(spark, source, multi_line=multi_line, infer_types=False))
+    for step in steps:
+        cleaning.apply(step)
+    write_csv(cleaning.cleaned(), output)
+    return cleaning.report()
+
+
 def normalize_features(frame: DataFrame, method: str, strategy: str, columns: Sequence[str]) -> DataFrame:
     """Handle the missing values of ``columns`` by ``strategy``, then normalise them by ``method``."""
     method, columns = method_named(method), present_columns(frame, columns)
@@ -79,13 +104,14 @@ def split_dataset(
     seed: int = DEFAULT_SEED,
     delimiter: str = ",",
     output_format: str = "parquet",
+    multi_line: bool | None = None,
 ) -> DataFrame:
     """Split a CSV file at random into three new folders. Returns their rows with a ``split_name``."""
     outputs = {"train": train_output, "validation": validation_output, "test": test_output}
     require_apart(spark, source, *outputs.values())
     if taken := [path for path in outputs.values() if exists(spark, path)]:
         raise FileExistsError(f"Outputs exist already: {taken}")
-    rows = read_csv(spark, source, schema, delimiter=delimiter)
+    rows = read_csv(spark, source, schema, delimiter=delimiter, multi_line=multi_line)
     rows = materialize(split_rows(rows, {"train": train_ratio, "validation": validation_ratio}, "test", seed))
 
     def store(name: str) -> DataFrame:

@@ -52,8 +52,13 @@ def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str, with
     return running_totals(frame, order, {name: F.lit(1)}, within).withColumn(name, F.col(name) - 1)
 
 
-def paginate(frame: DataFrame, key: str, page_size: int) -> DataFrame:
-    """Add ``page_no``, from 0, cutting the rows into stable pages in ascending order of the unique ``key``."""
+def paginate(frame: DataFrame, keys: str | Sequence[str], page_size: int) -> DataFrame:
+    """Add ``page_no``, from 0, cutting the rows into stable pages in ascending order of ``keys``, nulls first.
+
+    Rows with equal keys are ordered by their content, so the pages are the same on every run even then.
+    """
     if page_size < 1:
         raise ValueError(f"page_size must be at least 1, got {page_size}")
-    return number_rows(frame, [key], "page_no").withColumn("page_no", F.expr(f"page_no div {page_size:d}"))
+    order = [*([keys] if isinstance(keys, str) else keys), "_content"]
+    numbered = number_rows(frame.withColumn("_content", F.xxhash64(F.to_json(F.struct("*")))), order, "page_no")
+    return numbered.withColumn("page_no", F.expr(f"page_no div {page_size:d}")).drop("_content")

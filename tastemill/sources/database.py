@@ -1,21 +1,22 @@
-"""Tables of a relational database as a source, read live over JDBC or from a Parquet export of it."""
+"""SQL queries on a relational database as a source, run live over JDBC or on a Parquet export of it."""
 
-from collections.abc import Mapping
+import re
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tastemill.sources.storage import child_names
 from tastemill.sources.tables import table_path
 
 
 @dataclass(frozen=True)
 class Extract:
-    """The rows of ``table`` that meet the SQL condition ``where``; ``key`` is a unique integer column."""
+    """Any ``sql`` query, and the columns of its result by which its rows are put in ``order``."""
 
     name: str
-    table: str
-    key: str
-    where: str = "true"
+    sql: str
+    order: Sequence[str]
 
 
 @dataclass(frozen=True)
@@ -28,16 +29,24 @@ class Database:
     fetch_size: int = 1000
 
     def read(self, spark: SparkSession, extract: Extract) -> DataFrame:
-        """The rows of an extract with the source's column names and types. Spark pushes the condition down."""
+        """The result of a query, with the column names and types that the source gives it."""
+        result = f"({extract.sql.strip().rstrip(';')}\n) extracted"
         if not self.location.startswith("jdbc:"):
-            return spark.read.parquet(table_path(self.location, extract.table)).where(extract.where)
+            return spark.sql(f"{self._exported_tables(spark, extract.sql)} SELECT * FROM {result}")
 
         def load(**options) -> DataFrame:
             return spark.read.format("jdbc").options(**self.properties, url=self.location, **options).load()
 
-        bounds = f"SELECT MIN({extract.key}) AS low_key, MAX({extract.key}) AS high_key FROM {extract.table}"
-        low, high = load(query=bounds).first()
-        # Each connection reads one range of the key, which is stable where paging by offset would not be.
-        ranges = {"partitionColumn": extract.key, "lowerBound": int(low or 0), "upperBound": int(high or 0)}
-        table = load(dbtable=extract.table, numPartitions=self.connections, fetchsize=self.fetch_size, **ranges)
-        return table.where(extract.where)
+        key = extract.order[0]
+        low, high = load(query=f"SELECT MIN({key}) AS low_key, MAX({key}) AS high_key FROM {result}").first()
+        # Each connection reads one range of an integer key, which is stable where paging by offset would not be.
+        ranges = {"partitionColumn": key, "lowerBound": low, "upperBound": high, "numPartitions": self.connections}
+        return load(dbtable=result, fetchsize=self.fetch_size, **ranges if isinstance(low, int) else {})
+
+    def _exported_tables(self, spark: SparkSession, sql: str) -> str:
+        """A WITH clause for the tables that ``sql`` mentions, which spares the session any temporary views."""
+        mentioned = {f"{word}.parquet" for word in re.findall(r"\w+", sql.lower())}
+        tables = (name[: -len(".parquet")] for name in child_names(spark, self.location) if name.lower() in mentioned)
+        paths = {table: table_path(self.location, table).replace("`", "``") for table in tables}
+        clauses = [f"`{table}` AS (SELECT * FROM parquet.`{path}`)" for table, path in paths.items()]
+        return f"WITH {', '.join(clauses)}" if clauses else ""

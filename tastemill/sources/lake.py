@@ -101,14 +101,19 @@ def for_each_file(files: DataFrame, work: Callable[..., Iterator[tuple]], schema
     return files.repartition(tasks).mapInArrow(run, schema)
 
 
-def list_files(spark: SparkSession, tree: Tree) -> DataFrame:
-    """``file_path, size_bytes, modified_at`` of all files. The folders of each level are listed in parallel."""
+def list_files(spark: SparkSession, tree: Tree, prefix: str = "") -> DataFrame:
+    """``file_path, size_bytes, modified_at`` of all files whose path starts with the plain text ``prefix``.
+
+    The folders of each level are listed in parallel, and those that cannot hold such a file are not entered.
+    """
 
     def children(file_path: str) -> Iterator[tuple]:
         for info in tree.file_system.get_file_info(fs.FileSelector(tree.path(file_path), allow_not_found=True)):
-            if info.type in (fs.FileType.File, fs.FileType.Directory):
-                modified = info.mtime_ns // 1000 if info.is_file else None
-                yield posixpath.join(file_path, info.base_name), info.size, modified, info.is_file
+            path = posixpath.join(file_path, info.base_name)
+            if info.is_file and path.startswith(prefix):
+                yield path, info.size, info.mtime_ns // 1000, True
+            elif info.type == fs.FileType.Directory and (path.startswith(prefix) or prefix.startswith(f"{path}/")):
+                yield path, None, None, False
 
     schema = "file_path string, size_bytes bigint, modified_at timestamp_ntz, is_file boolean"
     folders, levels = small_frame(spark, [("",)], "file_path string"), []

@@ -8,6 +8,7 @@ import re
 from datetime import date, datetime, timezone
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.error import HTTPError, URLError
 
 import pytest
 
@@ -122,7 +123,34 @@ def test_pages_are_fetched_by_url_and_failed_ones_listed(spark, tmp_path):
     assert rows_of(ingestion.extract_api(spark, endpoint, f"{tmp_path}/out", tries=2)) == [
         (1, 1, 1, "ITEM 1", "u", True)
     ]
-    assert_same_rows(spark.read.json(f"{tmp_path}/out/failed_pages"), [(2,), (3,)])
+    failed = spark.read.json(f"{tmp_path}/out/failed_pages")
+    assert_same_rows(failed.select("page_no", "outcome"), [(2, "connection_error"), (3, "missing_data")])
+
+
+def test_listings_are_followed_to_their_end_and_failures_keep_their_cause(spark, tmp_path):
+    def made_up_api(request, timeout):
+        page = int(request.full_url.rpartition("/")[2])
+        failures = {201: TimeoutError(), 202: URLError(TimeoutError()), 203: URLError(ConnectionRefusedError())}
+        status = {204: 429, 205: 500}.get(page, 401 if page >= 1000 else 404 if page > 206 else None)
+        if page in failures or status:
+            raise failures.get(page) or HTTPError(request.full_url, status, "made up", {}, None)
+        return io.BytesIO(json.dumps({"data": [{"id": page}] * (page != 70)}).encode())
+
+    endpoint = HttpEndpoint("https://shop.example/{page}", pause_seconds=0, opener=made_up_api)
+    first_pages = small_frame(spark, zip([1, 1, 200, 500, 1000, None]), "first_page int")
+    requests = ingestion.page_through_api(endpoint, first_pages, str(tmp_path), tries=2)
+    causes = [("timeout", None)] * 2 + [("connection_error", None), ("rate_limited", 429), ("http_error", 500)]
+    assert_same_rows(requests.where("first_page = 200 AND attempt_no = 2").select("outcome", "status_code"), causes)
+    assert_same_rows(
+        spark.read.json(f"{tmp_path}/listings").select("first_page", "status", "pages", "first_failure.outcome"),
+        [
+            (1, "complete", 70, None),
+            (200, "failed", 7, "timeout"),
+            (500, "failed", 1, "no_such_page"),
+            (1000, "failed", 32, "unauthorized"),
+        ],
+    )
+    assert_same_rows(spark.read.json(f"{tmp_path}/records").select("id"), zip([*range(1, 70), 200, 206]))
 
 
 def test_request_parameters_are_merged_into_the_url():
@@ -149,13 +177,14 @@ class RecordingReader:
         return table.selectExpr("min(id)", "max(id)") if "query" in self.reads[-1] else table
 
 
-def test_a_database_table_is_read_in_key_ranges(spark):
+def test_a_database_query_is_read_in_key_ranges(spark):
     reader = RecordingReader(spark)
     # The address and the password are made up for the test.
     database = Database("jdbc:postgresql://db.example/shop", {"password": "not-a-secret"}, connections=4)
-    rows = database.read(SimpleNamespace(read=reader), Extract("large", "orders", "id", "id > 12"))
-    assert_same_rows(rows, [(13,), (14,)])
-    ranges = {"dbtable": "orders", "partitionColumn": "id", "lowerBound": 5, "upperBound": 14, "numPartitions": 4}
+    sql = "SELECT id FROM orders JOIN users USING (user_id)"
+    assert_same_rows(database.read(SimpleNamespace(read=reader), Extract("all", sql + ";", ["id"])), zip(range(5, 15)))
+    ranges = {"partitionColumn": "id", "lowerBound": 5, "upperBound": 14, "numPartitions": 4}
+    assert reader.reads[-1]["dbtable"] == f"({sql}\n) extracted"
     assert reader.reads[-1].items() >= {**ranges, **database.properties, "url": database.location}.items()
     assert "not-a-secret" not in repr(database)
 
@@ -163,10 +192,18 @@ def test_a_database_table_is_read_in_key_ranges(spark):
 def test_a_failed_database_read_is_tried_again(spark, tmp_path):
     sizes = iter([None, None, 3])
     database = SimpleNamespace(read=lambda *_: spark.range(next(sizes) + 0))
-    stored = ingestion.extract_database(spark, database, [Extract("all", "t", "id")], str(tmp_path), page_size=2)
+    stored = ingestion.extract_database(spark, database, [Extract("all", "", ["id"])], str(tmp_path), page_size=2)
     assert_same_rows(stored["all"], [(0, 0), (1, 0), (2, 1)])
 
 
+def test_any_query_runs_on_an_export_and_a_broken_one_fails_with_its_cause(spark, odd_dir, tmp_path):
+    sql = "WITH paid AS (SELECT status FROM Purchases) SELECT status, count(*) AS n FROM paid GROUP BY 1 -- by status"
+    stored = ingestion.extract_database(spark, Database(odd_dir), [Extract("n", sql, ["n"])], str(tmp_path))
+    assert_same_rows(stored["n"].drop("page_no"), run_sql(sql, odd_dir))
+    with pytest.raises(Exception, match="`nowhere` cannot be found"):
+        ingestion.extract_database(spark, Database(odd_dir), [Extract("n", "TABLE nowhere", ["n"])], str(tmp_path))
+
+
 def plant(root: Path, files: dict[str, bytes], modified: datetime | None = None) -> None:
     for name, content in files.items():
         (root / name).parent.mkdir(parents=True, exist_ok=True)
@@ -212,7 +249,10 @@ def test_archiving_moves_old_files_and_overwrites_nothing(spark, tmp_path):
     plant(tmp_path / "lake", {"a/old": b"12", "a/clash": b"mine"}, old)
     plant(tmp_path / "lake", {"young": b"1"}, young)
     plant(tmp_path / "archive", {"a/clash": b"theirs"}, old)
-    usage = lake.archive_old_files(spark, f"{tmp_path}/lake", f"{tmp_path}/archive", 30, datetime(2024, 4, 1))
+    now, listing = datetime(2024, 4, 1), f"{tmp_path}/listing"
+    usage = lake.archive_old_files(spark, f"{tmp_path}/lake", f"{tmp_path}/archive", 30, now, listing)
+    places = [("young", "live"), ("a/clash", "live"), ("a/old", "archive"), ("a/clash", "archive")]
+    assert_same_rows(spark.read.parquet(listing).select("file_path", "location"), places)
     assert contents(tmp_path / "lake") == {"young": b"1", "a/clash": b"mine"}
     assert contents(tmp_path / "archive") == {"a/old": b"12", "a/clash": b"theirs"}
     assert_same_rows(
@@ -221,6 +261,14 @@ def test_archiving_moves_old_files_and_overwrites_nothing(spark, tmp_path):
     assert_same_rows(lake.storage_usage(spark, f"{tmp_path}/archive"), [("a", 2, 8, old, old)])
 
 
+@pytest.mark.parametrize("prefix", ["", "a/1", "a/1/", "a*", "A"])
+def test_a_prefix_is_plain_text_and_may_end_inside_a_name(spark, tmp_path, prefix):
+    files = {"a/1/x": b"1", "a/12/y/z": b"", "a/2": b"22", "a*b": b"333"}
+    plant(tmp_path, files)
+    expected = [(path, len(content)) for path, content in files.items() if path.startswith(prefix)]
+    assert_same_rows(lake.list_stored_files(spark, str(tmp_path), prefix).drop("modified_at"), expected)
+
+
 def test_feedback_changes_only_the_average_preference(spark, tmp_path):
     def preferences(*pairs):
         return [pair and dict(zip(("preference_key", "preference_value"), pair)) for pair in pairs]

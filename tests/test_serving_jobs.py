@@ -73,6 +73,8 @@ def test_a_rollback_changes_no_published_file(spark, odd_dir, tmp_path):
     first = rows_of(recommendation.publish_lists(lists.where("model_version = 'v2'"), str(tmp_path), "v2"))
     with pytest.raises(ValueError, match="No earlier version"):
         recommendation.roll_back_lists(spark, str(tmp_path))
+    with pytest.raises(ValueError, match="No lists of version 'v9'"):
+        recommendation.publish_lists(lists.where("model_version = 'v3'"), str(tmp_path), "v9")
     recommendation.publish_lists(lists.where("model_version = 'v3'"), str(tmp_path), "v3")
 
     def published():
@@ -100,6 +102,13 @@ def test_logging_a_day_again_adds_no_second_copy(spark, odd_dir, tmp_path):
     assert_same_rows(history, run_sql(METRIC_HISTORY_SQL, odd_dir))
 
 
+def test_logging_one_version_keeps_the_days_of_the_others(spark, odd_dir, tmp_path):
+    log = read_table(spark, odd_dir, "inference_log")
+    serving.log_daily_metrics(log.where("model_version = 'v2'"), str(tmp_path))
+    history = serving.log_daily_metrics(log.where("model_version IS DISTINCT FROM 'v2'"), str(tmp_path))
+    assert_same_rows(history, run_sql(METRIC_HISTORY_SQL, odd_dir))
+
+
 def test_the_report_on_four_labels_and_on_a_single_class(spark):
     scored = small_frame(spark, zip([1, 0, 0, 1], [1.0, 0.0, 1.0, 1.0]), "label int, prediction double")
     assert_same_rows(metrics.evaluation_report(scored), [(4, 0.5, 0.0, 0.25, 0.75, 2 / 3, 1.0, 0.8, 0.75, 1, 1, 0, 2)])
@@ -118,7 +127,7 @@ def test_sketched_quartiles_stay_within_their_rank_error(spark, odd_dir, empty_d
 
 
 def test_the_command_line_runs_jobs_and_queries(spark, odd_dir, tmp_path):
-    extract = {"name": "adults", "table": "user_accounts", "key": "user_id", "where": "age > 25"}
+    extract = {"name": "adults", "sql": "SELECT * FROM user_accounts WHERE age > 25", "order": ["user_id"]}
     options = ["--database", json.dumps({"location": odd_dir}), "--extracts", json.dumps(extract), "--page-size", "2"]
     assert cli.main(["extract_database", *options, "--output", f"{tmp_path}/extracts"]) == 0
     assert spark.read.parquet(f"{tmp_path}/extracts/adults").where("page_no = 0").count() == 2

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tastemill.jobs import maintenance, preparation, warehouse
 from tastemill.operators.catalog import roll_up_categories
+from tastemill.operators.cleaning_steps import Step
 from tastemill.operators.ratings import latest_ratings
 from tastemill.plans.warehouse import CATEGORY_SUMMARY_SQL, PRICE_BANDS_SQL
 from tastemill.sources.files import read_csv, write_csv
@@ -61,9 +62,11 @@ def test_merging_matches_columns_by_name_and_skips_unreadable_sources(spark, tmp
     small_frame(spark, [(1, "a")], "id int, name string").write.parquet(f"{tmp_path}/one")
     small_frame(spark, [(2.5, 2)], "price double, id int").write.parquet(f"{tmp_path}/two")
     (tmp_path / "junk").write_text("made-up bytes that are not Parquet")
-    sources = [f"{tmp_path}/{name}" for name in ("absent", "one", "junk", "two")]
+    spark.range(3).write.parquet(f"{tmp_path}/half")
+    (tmp_path / "half" / "part-z.parquet").write_text("a made-up damaged file among good ones")
+    sources = [f"{tmp_path}/{name}" for name in ("absent", "one", "junk", "half", "two")]
     assert_same_rows(warehouse.load_merged(spark, sources, f"{tmp_path}/out"), [(1, "a", None), (2, None, 2.5)])
-    assert caplog.text.count("Skipping unreadable source") == 2
+    assert caplog.text.count("Skipping unreadable source") == 3
 
 
 @pytest.mark.parametrize("stop_before", ["changes", "before", "retained", "never"])
@@ -72,10 +75,10 @@ def test_a_stopped_increment_loses_and_doubles_nothing(spark, feed, odd_dir, tmp
     VersionedTable(spark, target).replace(spark.read.parquet(feed).where("updated_at <= TIMESTAMP_NTZ '2024-02-01'"))
     write = VersionedTable._write
 
-    def write_or_stop(table, rows, kind, label):
+    def write_or_stop(table, rows, kind, label, *keeping):
         if stop_before in label:
             raise KeyboardInterrupt
-        write(table, rows, kind, label)
+        write(table, rows, kind, label, *keeping)
 
     with monkeypatch.context() as patch:
         patch.setattr(VersionedTable, "_write", write_or_stop)
@@ -87,6 +90,21 @@ def test_a_stopped_increment_loses_and_doubles_nothing(spark, feed, odd_dir, tmp
     location = "CASE WHEN updated_at < TIMESTAMP '2024-03-11' THEN 'archive' ELSE 'target' END"
     assert_same_rows(stored, run_sql(f"SELECT {location}, * FROM item_feed WHERE updated_at IS NOT NULL", odd_dir))
     assert len(VersionedTable(spark, target).read().inputFiles()) == 1
+    assert len(list((tmp_path / "target").rglob("*.parquet"))) == 1
+
+
+def test_an_increment_rewrites_only_files_with_expired_rows(spark, feed, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(warehouse, "SMALL_FILE_BYTES", 0)
+    live, rows = VersionedTable(spark, f"{tmp_path}/target"), spark.read.parquet(feed)
+    live.replace(rows.where("updated_at >= TIMESTAMP_NTZ '2024-03-02'"))
+    young = live.files()
+    live.append(rows.where("updated_at < TIMESTAMP_NTZ '2024-03-02'"))
+    now = datetime(2024, 4, 1)
+    stored = warehouse.load_increment(spark, feed, live.path, f"{tmp_path}/archive", datetime(2030, 1, 1), 30, now)
+    location = "CASE WHEN updated_at < TIMESTAMP '2024-03-02' THEN 'archive' ELSE 'target' END"
+    assert_same_rows(stored, run_sql(f"SELECT {location}, * FROM item_feed WHERE updated_at IS NOT NULL", odd_dir))
+    on_disk = spark.read.parquet(*map(str, (tmp_path / "target").rglob("*.parquet")))
+    assert young.items() <= live.files().items() and on_disk.count() == stored.where("location = 'target'").count()
 
 
 def test_an_increment_without_changes_writes_nothing(spark, feed, tmp_path):
@@ -164,7 +182,41 @@ def test_cleaning_reports_what_it_removed(spark, tmp_path, caplog):
         preparation.clean_listings(spark, f"{tmp_path}/in", f"{tmp_path}/out", drop=["typo"])
 
 
+def test_any_csv_is_typed_from_all_its_rows_and_cleaned_step_by_step(spark, tmp_path, caplog):
+    (tmp_path / "in.csv").write_text(
+        "id,a.b,day,seen,note,huge,size,blank\n"
+        + f"{2**62 + 1},1,03/02/2024,2024-01-01 10:00:00,\xa0Hi ,1,0,\n" * 2
+        + '2,,31/02/2024,2024-01-02,HI,2,1,""\n'
+        + f"3,2.5,,,  ,{2**63},2,\n"
+        + "4,0.5,,,x,4,3,\n"
+        + "5,0,,,y,5,900,\n"
+    )
+    steps = [
+        Step("deduplicate"),
+        Step("fill"),
+        Step("standardize_text"),
+        Step("remove_outliers", ["size", "note"]),
+        Step("parse_dates", ["day"], "dd/MM/yyyy"),
+        Step("scale", ["a.b"]),
+        Step("bin", ["size"], 2),
+        Step("log", ["huge"]),
+    ]
+    with caplog.at_level(logging.INFO, "tastemill"):
+        report = preparation.clean_csv(spark, f"{tmp_path}/in.csv", f"{tmp_path}/out", steps)
+    assert "Removed 1 duplicates" in caplog.text and "Removed 1 outliers of size" in caplog.text
+    described = {name: figures for name, *figures in rows_of(report)}
+    types = ["integer", "number", "text", "timestamp", "text", "number", "integer", "text"]
+    assert [figures[0] for figures in described.values()] == types
+    assert described["a.b"][1:] == [4, 1, 0, None, 0, 0.375, 1] and described["note"][1:5] == [4, 0, 1, 2]
+    cleaned = read_csv(spark, f"{tmp_path}/out", infer_types=False).select("id", "day", "note", "size")
+    expected = [(str(2**62 + 1), "2024-02-03", "hi", "0"), ("2", None, "hi", "0"), ("3", None, "", "1")]
+    assert_same_rows(cleaned, [*expected, ("4", None, "x", "1")])
+    with pytest.raises(ValueError, match="Missing required columns: id"):
+        preparation.clean_csv(spark, f"{tmp_path}/in.csv", f"{tmp_path}/out", [Step("drop", ["id"])] * 2)
+
+
 def test_cleaning_a_missing_file_writes_nothing(spark, tmp_path):
+    assert preparation.clean_csv(spark, f"{tmp_path}/absent", f"{tmp_path}/out", []) is None
     assert preparation.clean_listings(spark, f"{tmp_path}/absent", f"{tmp_path}/out") is None
     assert not list(tmp_path.iterdir())
 
