@@ -146,11 +146,11 @@ def _need(parameter: inspect.Parameter) -> dict[str, Any]:
     return {"default": parameter.default, "help": "default: %(default)s"}
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one command for each job and each ready-made query."""
+def build_parser(functions: Sequence[Callable] = ()) -> argparse.ArgumentParser:
+    """A parser with one command for each of the ``functions``, by default each job and each ready-made query."""
     parser = argparse.ArgumentParser("tastemill", description=__doc__, fromfile_prefix_chars="@")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for function in (*JOBS, *ready_made_queries()):
+    for function in functions or (*JOBS, *ready_made_queries()):
         text = inspect.getdoc(function).replace("``", "")
         command = commands.add_parser(function.__name__, help=text.splitlines()[0].replace("%", "%%"), description=text)
         command.set_defaults(function=function)
@@ -184,9 +184,9 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
             table.show(options.show)
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, functions: Sequence[Callable] = ()) -> int:
     """Run one command; the exit status is 1 if it fails."""
-    options = build_parser().parse_args(arguments)
+    options = build_parser(functions).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tastemill").setLevel(logging.INFO)
     try:
