@@ -1,5 +1,7 @@
 """Files on shared storage as tasks see them, for formats that are written as streams and read by byte ranges."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -10,11 +12,15 @@ def _resolve(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe=":/@"))
 
 
-def create(uri: str) -> pa.NativeFile:
-    """A new file at a full URI, as Hadoop spells it, to which bytes are written as they are."""
+@contextmanager
+def create(uri: str) -> Iterator[pa.NativeFile]:
+    """Write a new file at a full URI, as Hadoop spells it. It has a hidden name until it is complete."""
     file_system, path = _resolve(uri)
-    file_system.create_dir(path.rpartition("/")[0])
-    return file_system.open_output_stream(path, compression=None, buffer_size=1 << 20)
+    folder, _, name = path.rpartition("/")
+    file_system.create_dir(folder)
+    with file_system.open_output_stream(f"{folder}/_{name}.open", compression=None, buffer_size=1 << 20) as stream:
+        yield stream
+    file_system.move(f"{folder}/_{name}.open", path)
 
 
 def read_range(uri: str, offset: int = 0, length: int | None = None) -> bytes:

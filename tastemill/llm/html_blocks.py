@@ -1,7 +1,7 @@
 """Cutting HTML, however broken, into its leaves of visible text, each with the path of elements that leads to it.
 
-An element is described by words: its tag, and the parts of its class, id and role. A path is the set of such words
-over all ancestors, held as bits, so depth costs nothing.
+An element is described by words: its tag or role, and the parts of its class and id. A path is the set of such
+words over all ancestors, held as bits, so depth costs nothing.
 """
 
 import re
@@ -27,6 +27,17 @@ _IMPLIED_ENDS = {
     "tr": (("tr",), ("table",)),
     "a": (("a",), ()),
 }
+# The ARIA landmark roles, and the elements that have them implicitly.
+_ROLE_TAGS = {
+    "banner": "header",
+    "navigation": "nav",
+    "main": "main",
+    "article": "article",
+    "complementary": "aside",
+    "contentinfo": "footer",
+    **dict.fromkeys(("form", "search"), "form"),
+    **dict.fromkeys(("dialog", "alertdialog", "alert"), "dialog"),
+}
 _HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 
 _MARKUP = re.compile(
@@ -82,10 +93,11 @@ def describe(tag: str, attributes: str) -> tuple[list[str], bool]:
     if not attributes and "-" not in tag:
         return [f"<{tag}"], tag not in _NOT_TEXT
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop", "aria-label"))
+    names = " ".join(values.get(name, "") for name in ("class", "id", "itemprop", "aria-label"))
     parts = [part.lower() for part in _NAME_PART.findall(f"{names} {tag if '-' in tag else ''}")]
     hidden = tag in _NOT_TEXT or "hidden" in values or _UNSEEN_STYLE.search(values.get("style", ""))
-    return [f"<{tag}", *parts, *(f"{part[:4]}*" for part in parts if len(part) >= 4)], not hidden
+    stems = (f"{part[:4]}*" for part in parts if len(part) >= 4)
+    return [f"<{_ROLE_TAGS.get(values.get('role'), tag)}", *parts, *stems], not hidden
 
 
 class _Parser:
@@ -156,7 +168,7 @@ def text_blocks(html: str, vocabulary: Mapping[str, int]) -> list[Block]:
     end a block. Scripts, styles, comments, form controls and hidden elements have no text.
     """
     parser = _Parser(vocabulary)
-    for text, tag, attributes, closing in scan(html.removeprefix("﻿")):
+    for text, tag, attributes, closing in scan(html.removeprefix("\ufeff")):
         if text and parser.stack[-1].visible:
             parser.add_text(text)
         if parser.parts and tag in _BLOCKS:

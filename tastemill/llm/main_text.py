@@ -58,7 +58,7 @@ def extract_main_text(pages: DataFrame, labeller: BlockLabeller) -> DataFrame:
 
 
 def fit_labeller(
-    labelled: DataFrame, max_pages: int = 2000, steps: int = 300, batch: int = 16, seed: int = 0
+    labelled: DataFrame, max_pages: int = 2000, steps: int = 400, batch: int = 16, seed: int = 0
 ) -> BlockLabeller:
     """Train on pages given as ``html`` and main ``text``, where a block is content if it is a line of that text.
 

@@ -19,17 +19,17 @@ PARTS = {
     "article": ("article", "article post entry story content hentry blog-post main-text news-item"),
     "body": ("div section", "article-body entry-content post-content story-body text body prose articleBody"),
     "heading": ("header", "entry-header post-header headline title article-head"),
-    "header": ("header", "header masthead site-header topbar top banner brand logo hdr"),
+    "header": ("header", "header header head masthead site-header site-title topbar top banner brand logo tagline"),
     "menu": ("nav", "nav menu navbar navigation main-menu topnav breadcrumbs crumbs pagination pager links toolbar"),
     "notice": ("dialog div", "cookie-banner cookies consent notice gdpr alert popup modal overlay paywall disclaimer"),
-    "advert": ("aside div", "ad ad ad ads advert advertisement ad-slot adbox sponsor sponsored promo banner adsense"),
+    "advert": ("aside div ins", "ad ad ad ads advert advertisement adbox sponsor sponsored promo banner adsbygoogle"),
     "share": ("aside footer", "share social sharing tags post-meta tools actions follow"),
     "form": ("form", "newsletter subscribe signup search login form contact"),
     "related": ("aside", "related recommended more-stories teasers popular trending read-next"),
     "sidebar": ("aside", "sidebar side widget rail secondary aside side-col infobox author-bio"),
     "comments": ("section", "comments comments comment-list commentlist discussion responses replies disqus feedback"),
     "comment": ("article li", "comment comment comment-body reply response user-comment review"),
-    "footer": ("footer", "footer site-footer foot bottom colophon legal copyright contentinfo ftr"),
+    "footer": ("footer", "footer footer site-footer foot bottom colophon legal copyright imprint credits site-info"),
 }
 STOCK_PHRASES = {
     "notice": "We use cookies to improve your experience.|By using this site you accept our privacy policy.|Accept all",
@@ -42,7 +42,7 @@ STOCK_PHRASES = {
 }
 
 
-def labelled_pages(spark: SparkSession, count: int = 1200, seed: int = 0) -> DataFrame:
+def labelled_pages(spark: SparkSession, count: int = 1600, seed: int = 0) -> DataFrame:
     """``count`` made-up pages as ``html`` and main ``text``."""
     chance = random.Random(seed)
     words = invented_prose(chance, 20_000).split()
@@ -61,18 +61,26 @@ class _Page:
         main += self.some({self.share: 0.15, self.related: 0.25, self.advert: 0.15, self.comments: 0.4, self.form: 0.1})
         main = self.part("main", self.some({self.menu: 0.15, self.advert: 0.1}) + main) if self.often(0.5) else main
         columns = [self.some({self.sidebar: 0.2}), main, self.some({self.sidebar: 0.45})]
-        middle = "".join(columns)
-        if self.style == "table":
-            middle = f"<table><tr>{''.join(f'<td>{column}</td>' for column in columns)}</tr></table>"
-        elif self.often(0.4):
+        middle, bottom = "".join(columns), self.some({self.footer: 0.85, self.notice: 0.15, self.advert: 0.1})
+        if self.often(0.4):
             middle = self.part(self.chance.choice(["wrapper", "wrapper", "main"]), middle)
-        page = top + middle + self.some({self.footer: 0.85, self.notice: 0.15, self.advert: 0.1})
+        page = self.table([top], columns, [bottom]) if self.style == "table" else top + middle + bottom
         if self.often(0.08):
             page = f'<div class="layout {self.chance.choice(["has-sidebar", "with-sidebar", "has-ads"])}">{page}</div>'
         page = self.part("wrapper", page) if self.often(0.3) else page
         page = f'<form id="pageForm">{page}</form>' if self.often(0.05) else page
         return f"<html><body>{page}</body></html>", "\n".join(self.content)
 
+    def table(self, *rows: list[str]) -> str:
+        """Parts in the cells of a table, where the cell may stand in for a part's own element."""
+        is_bare = self.often(0.6)
+
+        def cell(inner: str) -> str:
+            is_one_part = inner.startswith("<div>") and inner.endswith("</div>") and inner.count("<div") == 1
+            return self.line(inner[len("<div>") : -len("</div>")] if is_bare and is_one_part else inner, "td")
+
+        return self.line("".join(self.line("".join(map(cell, row)), "tr") for row in rows), "table")
+
     def often(self, share: float) -> bool:
         return self.chance.random() < share
 
@@ -158,7 +166,8 @@ class _Page:
         return self.part("article", title + body + trailing)
 
     def header(self) -> str:
-        name = self.line(self.link() if self.often(0.5) else self.text(1, 4), "h1 div div span")
+        name = self.line(self.link() if self.often(0.5) else self.text(1, 4), "h1 div div span bare")
+        name = self.part("header", name) if self.often(0.2) else name
         return self.part("header", name + self.some({lambda: self.line(self.text(3, 20)): 0.4, self.menu: 0.5}))
 
     def menu(self) -> str:
@@ -192,6 +201,8 @@ class _Page:
             inner = self.links(7) if self.often(0.5) else self.repeat(lambda: self.line(self.text(6, 60)), 1, 2)
             return self.line(self.line(self.text(1, 3), "h2 h3 h4") * self.often(0.7) + inner, "div section bare")
 
+        if self.often(0.1):
+            return self.part("sidebar", self.text(3, 60), marked=True)
         return self.part("sidebar", self.repeat(widget, 1, 2) + self.some({self.advert: 0.2, self.related: 0.2}))
 
     def comments(self) -> str:
@@ -211,5 +222,9 @@ class _Page:
         return self.part("comments", thread, marked=not boxed)
 
     def footer(self) -> str:
-        lines = self.repeat(lambda: self.line(self.phrase("footer", self.chance.choice([12, 45])), "p div bare"), 1, 2)
-        return self.part("footer", self.some({self.links: 0.5, lambda: lines: 0.9}))
+        def small_print() -> str:
+            return self.phrase("footer", self.chance.choice([12, 12, 60]))
+
+        lines = self.repeat(lambda: self.line(small_print(), "p div small"), 1, 2)
+        inner = small_print() if self.often(0.35) else self.some({self.links: 0.6, lambda: lines: 0.9})
+        return self.part("footer", inner)

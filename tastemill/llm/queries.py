@@ -5,29 +5,19 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemill.llm import capture_index, pii, quality, warc
+from tastemill.llm import jobs, pii, quality
 from tastemill.llm.contamination import contamination_report, find_leaks
-from tastemill.llm.main_text import extract_main_text, fit_labeller
 from tastemill.llm.near_copies import similarity_classes
-from tastemill.llm.page_examples import labelled_pages
 from tastemill.llm.pii_examples import labelled_examples
 from tastemill.llm.repeats import remove_repeats
-from tastemill.llm.toxicity import fit_severity, grade_toxicity
-from tastemill.llm.unigram import UnigramModel, encode_documents
-from tastemill.operators.relational import on_all_cores
+from tastemill.llm.tables import corpus_table, spread_if_small
 from tastemill.sources.storage import scratch_path
-from tastemill.sources.tables import table_path
 
 _WORDS = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
 
 
-def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the tables ``documents``, ``pages``, ``labels`` and ``benchmark``."""
-    return spark.read.parquet(table_path(data_dir, name))
-
-
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return on_all_cores(corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return spread_if_small(corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
 ARCHIVED_PAYLOADS_SQL = f"""
@@ -47,10 +37,9 @@ FROM payloads"""
 
 def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive and index all pages, then look every URL up and read its records back by their byte ranges."""
-    pages, folder = corpus_table(spark, data_dir, "pages"), scratch_path(spark, "crawl")
-    capture_index.build_index(warc.write_records(pages, f"{folder}/archives"), f"{folder}/index")
-    wanted = pages.select(capture_index.page_prefix(F.col("url")).alias("prefix"))
-    records = warc.read_records(capture_index.look_up(wanted, f"{folder}/index"), f"{folder}/archives")
+    pages, crawl = corpus_table(spark, data_dir, "pages"), scratch_path(spark, "crawl")
+    jobs.archive_pages(pages, crawl)
+    records = jobs.fetch_urls(pages, crawl)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
@@ -72,22 +61,20 @@ WITH texts AS MATERIALIZED (
         length(regexp_replace(text, '[^#*$%&|<>]+', '', 'g')) AS n_symbols,
         len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(n, 0) AS n_repeat_words, len(lines) AS n_lines,
         length(regexp_replace(text, '[^\pL\pM]+', '', 'g')) AS n_letters,
-        length(regexp_replace(text, '\P{{Lu}}+', '', 'g')) AS n_capitals
+        length(regexp_replace(text, '\P{{Lu}}+', '', 'g')) AS n_capitals,
+        len(list_filter(lines, lambda l: regexp_matches(l, '[.!?…。！？][\x20\x09-\x0D"'')\]”’»]*$'))) AS n_finished
     FROM texts LEFT JOIN repeats USING (row_no)
 ), judged AS (
-    SELECT *, concat_ws(',',
-        CASE WHEN n_words < 50 THEN 'too_few_words' END,
-        CASE WHEN 2 * n_repeat_words > n_words THEN 'repeated_phrases' END,
-        CASE WHEN 10 * n_symbols > n_words THEN 'symbols' END,
-        CASE WHEN 5 * n_dup_lines > 2 * n_lines THEN 'repeated_lines' END,
-        CASE WHEN 2 * n_capitals > n_letters THEN 'shouting' END,
-        CASE WHEN 5 * n_letters < 3 * word_chars THEN 'few_letters' END,
-        CASE WHEN word_chars < 3 * n_words THEN 'short_words' END,
-        CASE WHEN word_chars > 12 * n_words THEN 'long_words' END) AS reasons
+    SELECT *, [
+        n_words < 50, 2 * n_repeat_words > n_words, 10 * n_symbols > n_words, 5 * n_dup_lines > 2 * n_lines,
+        2 * n_capitals > n_letters, 5 * n_letters < 3 * word_chars, word_chars < 3 * n_words, word_chars > 12 * n_words,
+        n_words > 100000, 25 * n_finished < 3 * n_lines] AS failed
     FROM measured
 )
 SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
-    n_words < 50 OR 2 * n_repeat_words > n_words AS base_failed, reasons = '' AS kept, 'v2' AS policy, reasons
+    failed[1] OR failed[2] AS base_failed, NOT list_bool_or(failed[:8]) AS kept,
+    list_sum(list_transform(failed, lambda f, i: f::INTEGER << (i - 1)))::BIGINT AS failure_bits, 'v2' AS policy,
+    coalesce(array_to_string(list_where({list(quality.STANDARD.rules)}, failed[:8]), ','), '') AS reasons
 FROM judged"""
 
 
@@ -96,20 +83,36 @@ def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger = quality.store_ledger(spark, _texts(spark, data_dir), scratch_path(spark, "ledger"))
     judged = quality.apply_policy(ledger).withColumn("base_failed", ~quality.BASE.keeps(F.col("failure_bits")))
     measurements = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return judged.select("doc_id", *measurements, "base_failed", "kept", "policy", "reasons")
+    return judged.select("doc_id", *measurements, "base_failed", "kept", "failure_bits", "policy", "reasons")
+
+
+RULE_ABLATIONS_SQL = f"""
+WITH rules AS (
+    SELECT unnest({list(quality.RULES)}) AS rule, 1 << unnest(range({len(quality.RULES)})) AS own_bit
+), failures AS (
+    SELECT *, failure_bits & 255 & (~own_bit) = 0 AS decided
+    FROM rules LEFT JOIN ({QUALITY_MEASUREMENTS_SQL}) ON failure_bits & own_bit > 0
+)
+SELECT rule, own_bit < 256 AS enforced, count(failure_bits) AS n_failed, count(*) FILTER (decided) AS n_decided,
+    coalesce(sum(n_words) FILTER (decided), 0)::BIGINT AS words_decided,
+    bit_and(failure_bits) AS always_with, bit_or(failure_bits) AS ever_with
+FROM failures GROUP BY rule, own_bit"""
+
+
+def quality_rule_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each quality rule, the documents and words that dropping it from the standard policy, or adding it, moves."""
+    return quality.ablations(quality.build_ledger(_texts(spark, data_dir)))
 
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every page, by a labeller that is trained on the built-in layouts."""
-    pages = on_all_cores(corpus_table(spark, data_dir, "pages").select("page_id", "url", "html"))
-    return extract_main_text(pages, fit_labeller(labelled_pages(spark)))
+    pages = corpus_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return jobs.extract_articles(spread_if_small(pages))
 
 
 def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's severity from 0 to 3. The labels only say toxic or not, so toxic is cut into three tiers."""
-    grades = corpus_table(spark, data_dir, "labels").select("doc_id", F.col("toxic").cast("int").alias("grade"))
-    model = fit_severity(corpus_table(spark, data_dir, "documents"), grades, tiers=3)
-    return grade_toxicity(_texts(spark, data_dir), model)
+    return jobs.score_toxicity(_texts(spark, data_dir), corpus_table(spark, data_dir, "labels"), "toxic", tiers=3)
 
 
 WORDS_WITHOUT_REPEATS_SQL = f"""
@@ -187,7 +190,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unigram_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The piece ids of every document, and whether they decode to its text again."""
-    return encode_documents(_texts(spark, data_dir), UnigramModel.load())
+    return jobs.encode(_texts(spark, data_dir))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,7 +49,7 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
         (None, prose(3)),
         (None, prose(4)),
         (None, None),
-        (-9, "Ärger über 日本語 😀 nul\x00byte ▁mark next  \r\n\r\n" + prose(2)),
+        (-9, "Ärger\xa0über 日本語 😀 nul\x00byte ▁mark\u2028next  \r\n\r\n" + prose(2)),
         (2**62, prose(5, 30_000)),
         (11, "x" * 20_000),
         (12, "again and " * 300),

@@ -11,7 +11,7 @@ from tastemill.llm import bilstm
 from tastemill.llm.html_blocks import path_vocabulary, text_blocks
 from tastemill.llm.main_text import extract_main_text, fit_labeller
 from tastemill.llm.page_examples import labelled_pages
-from tastemill.llm.queries import corpus_table
+from tastemill.llm.tables import corpus_table
 from tastemill.sources.storage import small_frame
 from tests.llm.corpora import PAGE_SCHEMA, odd_pages, prose, with_clashing_columns
 from tests.support import data_dir, rows_of
@@ -108,7 +108,8 @@ def test_the_sample_pages_give_their_articles(spark, labeller):
 
 def test_odd_pages_all_get_a_text(spark, labeller):
     pages = with_clashing_columns(small_frame(spark, odd_pages(), PAGE_SCHEMA))
-    found = rows_of(extract_main_text(pages.withColumn("text", pages.url), labeller).select("page_id", "text", "n_chars"))
+    extracted = extract_main_text(pages.withColumn("text", pages.url), labeller)
+    found = rows_of(extracted.select("page_id", "text", "n_chars"))
     texts = {page_id: text for page_id, text, _ in found}
     assert len(found) == len(odd_pages()) and all(len(text) == n_chars for _, text, n_chars in found)
     assert texts[2] == texts[3] == "" and texts[5] == prose(1, 40_000)

@@ -59,7 +59,8 @@ def path_scores(model, features):
 def test_viterbi_finds_the_best_of_all_paths(small_crf):
     model, features, offsets = small_crf
     scores = [path_scores(model, part) for part in np.split(features, offsets[1:-1], axis=1) if part.size]
-    assert model.decode(features, offsets).tolist() == [label for paths in scores for label in max(paths, key=paths.get)]
+    best = [label for paths in scores for label in max(paths, key=paths.get)]
+    assert model.decode(features, offsets).tolist() == best
 
 
 def test_gradients_agree_with_finite_differences(small_crf):

@@ -1,7 +1,7 @@
 """The corpus pipeline from end to end. All texts and the personal data in them are made up."""
 
 import corpus_pipeline
-from tastemill.llm.queries import corpus_table
+from tastemill.llm.tables import corpus_table
 from tastemill.llm.unigram import decode_documents
 from tastemill.sources.storage import small_frame
 from tastemill.sources.tables import table_path
@@ -21,7 +21,8 @@ def test_every_stage_takes_effect(spark, tmp_path, unigram):
         (7, prose(4)),
     ]
     documents(spark, rows).write.parquet(table_path(str(tmp_path), "documents"))
-    small_frame(spark, [(1, question)], "item_id long, text string").write.parquet(table_path(str(tmp_path), "benchmark"))
+    benchmark = small_frame(spark, [(1, question)], "item_id long, text string")
+    benchmark.write.parquet(table_path(str(tmp_path), "benchmark"))
     expected = [(2, prose(1, 300)), (6, prose(3) + " Write to [EMAIL] today."), (7, prose(4))]
     assert_same_rows(decode_documents(corpus_pipeline.run(spark, str(tmp_path)), unigram), expected)
 

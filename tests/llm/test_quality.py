@@ -43,7 +43,7 @@ def junk(spark):
 
 def test_measurements_are_exact(spark):
     chance = random.Random(0)
-    pieces = ["a", "b", "A", "é😀", "<|>", " ", " ", " ", "\n", "\n", "\r", " "]
+    pieces = ["a", "b", "A", "é😀", "<|>", " ", " ", " ", "\n", "\n", "\r", "\xa0"]
     rows = odd_rows() + [(100 + n, "".join(chance.choices(pieces, k=n))) for n in range(200)]
     ledger = quality.build_ledger(with_clashing_columns(documents(spark, rows)))
     measured = ledger.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")

@@ -5,6 +5,7 @@ from functools import partial
 import pytest
 
 from tastemill.llm import queries
+from tastemill.llm.tables import corpus_table
 from tastemill.runtime import gather
 from tests.llm.corpora import corpus_sql, odd_rows
 from tests.support import assert_same_rows, data_dir, pandas_of
@@ -12,6 +13,7 @@ from tests.support import assert_same_rows, data_dir, pandas_of
 STATEMENTS = {
     queries.archive_round_trip: queries.ARCHIVED_PAYLOADS_SQL,
     queries.quality_ledger: queries.QUALITY_MEASUREMENTS_SQL,
+    queries.quality_rule_ablations: queries.RULE_ABLATIONS_SQL,
     queries.repeated_passages: queries.WORDS_WITHOUT_REPEATS_SQL,
     queries.jaccard_components: queries.SIMILARITY_COMPONENTS_SQL,
 }
@@ -39,6 +41,6 @@ def test_no_pages_give_no_texts(spark, empty_corpus):
 
 
 def test_the_standard_policy_agrees_with_the_quality_labels(spark):
-    labels = queries.corpus_table(spark, data_dir("sf0.01"), "labels")
-    judged = pandas_of(queries.quality_ledger(spark, data_dir("sf0.01")).where("not base_failed").join(labels, "doc_id"))
+    ledger = queries.quality_ledger(spark, data_dir("sf0.01")).where("not base_failed")
+    judged = pandas_of(ledger.join(corpus_table(spark, data_dir("sf0.01"), "labels"), "doc_id"))
     assert judged.kept[judged.quality == 1].mean() > 0.99 and judged.kept[judged.quality == 0].mean() < 0.1

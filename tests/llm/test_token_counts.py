@@ -21,7 +21,9 @@ def token_files():
 
 def brute_force():
     for name, tokens in token_files().items():
-        ends = [at for at, token in enumerate(tokens) if token == END] + [len(tokens)] * (tokens[-1:] not in ([], [END]))
+        ends = [at for at, token in enumerate(tokens) if token == END]
+        if tokens and tokens[-1] != END:
+            ends.append(len(tokens))
         for number, (before, end) in enumerate(zip([-1, *ends], ends)):
             yield name, number, before + 1, end - before - 1, end < len(tokens)
 

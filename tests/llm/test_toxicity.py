@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tastemill.llm import toxicity
 from tastemill.llm.adam import sigmoid
-from tastemill.llm.queries import corpus_table
+from tastemill.llm.tables import corpus_table
 from tastemill.llm.toxicity import fit_severity, grade_toxicity
 from tastemill.sources.storage import small_frame
 from tests.llm.corpora import documents, odd_rows, prose, prose_words, with_clashing_columns
@@ -54,7 +54,8 @@ def test_yes_or_no_labels_give_tiers_and_hold_up_on_held_out_documents(spark):
     texts, labels = (corpus_table(spark, data_dir("sf0.1"), name) for name in ("documents", "labels"))
     grades = labels.select("doc_id", F.col("toxic").alias("grade"))
     fitted = fit_severity(texts, grades.where("doc_id % 4 > 0"), tiers=3)
-    found = pandas_of(grade_toxicity(texts, fitted).join(grades.where("doc_id % 4 = 0").toDF("doc_id", "truth"), "doc_id"))
+    held_out = grades.where("doc_id % 4 = 0").toDF("doc_id", "truth")
+    found = pandas_of(grade_toxicity(texts, fitted).join(held_out, "doc_id"))
     assert set(found.grade) == {0, 1, 2, 3}
     assert found.toxic[found.truth == 1].mean() > 0.9 and found.toxic[found.truth == 0].mean() < 0.01
 

@@ -29,7 +29,9 @@ def test_the_trie_finds_every_key_at_every_position(keys, text):
 
 
 @quietly
-@given(st.dictionaries(st.text("ab▁é", min_size=1, max_size=4), st.floats(-9, -1), min_size=1), st.text("ab é", max_size=9))
+@given(
+    st.dictionaries(st.text("ab▁é", min_size=1, max_size=4), st.floats(-9, -1), min_size=1), st.text("ab é", max_size=9)
+)
 def test_no_segmentation_scores_higher(pieces, text):
     def best(rest):
         options = [(rest[0], min(pieces.values()) - 10), *pieces.items()] if rest else []
