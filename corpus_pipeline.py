@@ -4,18 +4,20 @@ A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the c
 the columns they were given, extra ones included, and an empty table gives an empty table.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tastemill import cli
 from tastemill.llm import contamination, near_copies, pii, quality, unigram
 from tastemill.llm.pii_examples import labelled_examples
-from tastemill.llm.queries import corpus_table
-from tastemill.operators.relational import on_all_cores
+from tastemill.llm.tables import corpus_table, spread_if_small
 from tastemill.sources.storage import materialize, release
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the standard quality policy rejects, which includes null and empty texts."""
-    return quality.passing(on_all_cores(docs), quality.STANDARD)
+    return quality.passing(spread_if_small(docs), quality.STANDARD)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,18 +27,18 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that hold an item of ``benchmark``, even with a fifth of its words edited."""
-    leaks = contamination.find_leaks(on_all_cores(docs), corpus_table(spark, sf_dir, "benchmark"))
+    leaks = contamination.find_leaks(spread_if_small(docs), corpus_table(spark, sf_dir, "benchmark"))
     return contamination.drop_contaminated(docs, leaks)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every row, with personal data replaced by its kind and ``n_chars`` updated."""
-    return pii.redact(on_all_cores(docs), pii.fit_tagger(labelled_examples(spark)))
+    return pii.redact(spread_if_small(docs), pii.fit_tagger(labelled_examples(spark)))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id, n_tokens, ids, round_trip`` for every row."""
-    return unigram.encode_documents(on_all_cores(docs), unigram.UnigramModel.load())
+    return unigram.encode_documents(spread_if_small(docs), unigram.UnigramModel.load())
 
 
 STAGES = [
@@ -55,3 +57,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         before, docs = docs, materialize(stage(spark, docs, sf_dir))
         release(before)
     return docs
+
+
+if __name__ == "__main__":
+    sys.exit(cli.main(functions=[run]))
