@@ -1,6 +1,6 @@
 """Corpus-wide facts about every word window, gathered without a row for each window and without a broadcast.
 
-The texts are shuffled once into chunks of a few megabytes. A chunk sends what it knows about its windows to the
+The texts are shuffled once into chunks of bounded size. A chunk sends what it knows about its windows to the
 shards that own their hashes, packed into one row for each shard, and gets one byte for each window back. It
 names a window once however often it holds it, so a passage that a third of the corpus shares is no hot key.
 """
@@ -18,7 +18,10 @@ from pyspark.sql import functions as F
 
 from tastemill.llm.arrays import from_binary, run_starts, to_binary
 
-CHUNK_BYTES = 4 << 20
+MIN_CHUNK_BYTES, MAX_CHUNK_BYTES = 4 << 20, 128 << 20
+MAX_TASK_BYTES = 1 << 30
+# The text that should stand behind one row from a chunk to a shard, for the row to be worth its overhead.
+_PARCEL_TEXT_BYTES = 128
 
 
 @dataclass(frozen=True)
@@ -30,11 +33,17 @@ class Chunks:
     tasks: int
 
     @classmethod
-    def deal(cls, rows: DataFrame, row_hash: Column, total_bytes: int, chunk_bytes: int = CHUNK_BYTES) -> "Chunks":
-        """Deal ``rows`` out by a hash of their content, so that a repeated task gets the same ones."""
+    def deal(cls, rows: DataFrame, row_hash: Column, total_bytes: int, chunk_bytes: int | None = None) -> "Chunks":
+        """Deal ``rows`` out by a hash of their content, so that a repeated task gets the same ones.
+
+        A task holds about twenty times ``chunk_bytes``, or as much for its longest text. By default that is 4 MB
+        up to 140 GB of text and then grows with the square root, to 128 MB at most. It never changes a result.
+        """
         spark = rows.sparkSession
-        tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-        count = tasks * max(1, math.ceil(total_bytes / chunk_bytes / tasks))
+        by_size = min(max(math.isqrt(_PARCEL_TEXT_BYTES * total_bytes), MIN_CHUNK_BYTES), MAX_CHUNK_BYTES)
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        tasks = max(spark.sparkContext.defaultParallelism, partitions, math.ceil(total_bytes / MAX_TASK_BYTES))
+        count = tasks * max(1, math.ceil(total_bytes / (chunk_bytes or by_size) / tasks))
         return cls(rows.withColumn("chunk", F.pmod(row_hash, count).cast("int")), count, tasks)
 
     def chunk_of(self, row_hash: Column) -> Column:

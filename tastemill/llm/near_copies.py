@@ -1,8 +1,9 @@
 """An exact Jaccard self-join of documents on word shingles, by way of a token-group matrix.
 
 1. Equal texts count as one set. Shingles that only one set has are counted and forgotten, and a set with too many
-   of them for any link goes no further. That is most of a corpus.
-2. The other sets are put into groups of bounded size by their min-hashes, each stored with the union of its tokens.
+   of them for any link goes no further. That is most of a corpus. Sets that differ in nothing else and link with
+   each other, like a template with a changing date, become one node, however many there are.
+2. The nodes are put into groups of bounded size by their min-hashes, each stored with the union of its tokens.
 3. Two sets can only link if they share one of their rarest tokens, so those rows of the matrix say which groups
    have to meet. Phrases and passages that are all over the corpus are not among them.
 4. Where groups meet, the union bounds each query's overlap, and only queries that qualify open the group.
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.llm.arrays import distinct, mix, offsets_of, owners_of, ranges, spaced, to_binary
-from tastemill.llm.chunks import CHUNK_BYTES, Chunks, replies
+from tastemill.llm.chunks import Chunks, replies
 from tastemill.llm.components import connected_components
 from tastemill.llm.count_min import estimate_counts
 from tastemill.llm.selection import select_listed, text_digest
@@ -37,7 +38,7 @@ LANE_GROUPS = 64
 
 
 def similarity_classes(
-    documents: DataFrame, width: int = 5, percent: int = 80, chunk_bytes: int = CHUNK_BYTES
+    documents: DataFrame, width: int = 5, percent: int = 80, chunk_bytes: int | None = None
 ) -> DataFrame:
     """Link documents whose sets of ``width``-word shingles have a Jaccard similarity of ``percent`` or more.
 
@@ -47,7 +48,7 @@ def similarity_classes(
 
     Words lie between ASCII white space, with A-Z in lower case. A text with fewer words than ``width`` is one
     shingle; a null text or one without words links with nothing. Rows without an id link like any other and come
-    last in their component. Other columns are not read.
+    last in their component. Other columns are not read. See ``Chunks.deal`` for ``chunk_bytes``.
     """
     if width < 1 or not 0 < percent <= 100:
         raise ValueError(f"Need a width of at least 1 and a percent from 1 to 100, got {width} and {percent}")
@@ -57,13 +58,14 @@ def similarity_classes(
     chunks = Chunks.deal(rows, F.xxhash64("doc_id", "digest"), measured["size"] or 0, chunk_bytes)
 
     sets = materialize(_distinct_sets(chunks, membership, width, percent))
-    groups = materialize(_groups(sets.where(F.col("n_probes") > 0)))
+    nodes = materialize(_nodes(sets))
+    groups = materialize(_groups(nodes))
     links = materialize(_meetings(groups, percent).mapInArrow(partial(compare_groups, percent=percent), LINKS_SCHEMA))
     release(groups)
 
     linkable, first = F.col("n_shingles") > 0, F.col("first")
     leads = first["doc_id"].eqNullSafe(F.col("doc_id")) & (first["digest"] == F.col("digest"))
-    return attach(membership, _classes_of_sets(sets, links), "digest").select(
+    return attach(membership, _classes_of_sets(sets, nodes, links), "digest").select(
         "doc_id",
         "n_shingles",
         F.when(linkable, first["doc_id"]).otherwise(F.col("doc_id")).alias("component_id"),
@@ -116,7 +118,14 @@ def _distinct_sets(chunks: Chunks, membership: DataFrame, width: int, percent: i
     schema = """
         digest binary, copies long, first_id long, node long, n_shingles long, n_probes long, min_hash long,
         tokens binary"""
-    return chunks.visit(partial(_describe, width=width, percent=percent), schema, owned=owned, rarity=rarity)
+    sets = chunks.visit(partial(_describe, width=width, percent=percent), schema, owned=owned, rarity=rarity)
+
+    size, n_shared, first_id = F.col("n_shingles"), F.length("tokens") / 8, F.col("first_id")
+    links_with_twins = 100 * n_shared >= percent * (2 * size - n_shared)
+    twin_key = F.unhex(F.sha2(F.concat("tokens", F.format_string("%020d", size).cast("binary")), 256))
+    likeness = F.when(links_with_twins & (size > 0), twin_key).otherwise(F.col("digest"))
+    first = F.struct(first_id.isNull().alias("nameless"), first_id.alias("doc_id"), "digest")
+    return sets.withColumns({"likeness": likeness, "first": first})
 
 
 def _tally(rows: pa.Table, owned: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -154,9 +163,16 @@ def _describe(rows: pa.Table, owned: pa.Table, rarity: pa.Table, width: int, per
     return pa.table({name: shingles.owned[name] for name in ("digest", "copies", "first_id")} | described)
 
 
-def _groups(sets: DataFrame) -> DataFrame:
+def _nodes(sets: DataFrame) -> DataFrame:
+    """One row for each ``likeness`` among the sets that may have a link."""
+    alike = (F.any_value(name).alias(name) for name in ("n_shingles", "n_probes", "min_hash", "tokens"))
+    lowest = (F.min(name).alias(name) for name in ("node", "first"))
+    return sets.where(F.col("n_probes") > 0).groupBy("likeness").agg(F.sum("copies").alias("copies"), *lowest, *alike)
+
+
+def _groups(nodes: DataFrame) -> DataFrame:
     parts = F.ceil(F.greatest(F.count("*") / GROUP_MEMBERS, F.sum("n_shingles") / GROUP_TOKENS))
-    dealt = attach(sets.drop("digest", "first_id"), sets.groupBy("min_hash").agg(parts.alias("parts")), "min_hash")
+    dealt = attach(nodes.drop("likeness", "first"), nodes.groupBy("min_hash").agg(parts.alias("parts")), "min_hash")
     members = dealt.withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
     return spread(members, "min_hash", "part").groupBy("min_hash", "part").applyInArrow(build_group, GROUP_SCHEMA)
 
@@ -186,21 +202,17 @@ def _meetings(groups: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _classes_of_sets(sets: DataFrame, links: DataFrame) -> DataFrame:
+def _classes_of_sets(sets: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:
     """For each ``digest``: ``n_shingles``, ``n_links`` and the ``first`` row of its component."""
-    own = F.struct(F.col("first_id").isNull().alias("nameless"), F.col("first_id").alias("doc_id"), "digest")
-    nodes = sets.select("node", "digest", "n_shingles", "copies", own.alias("own"))
-    linked = (
-        links.groupBy("node")
-        .agg(F.sum("n_links").alias("n_links"))
+    rooted = (
+        nodes.join(links.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
         .join(connected_components(links.select("node", "root")), "node", "left")
-        .join(nodes.select("node", "own"), "node")
-        .withColumn("root", F.coalesce("root", "node"))
+        .withColumns({"root": F.coalesce("root", "node"), "n_links": F.col("copies") - 1 + F.zeroifnull("n_links")})
     )
-    named = attach(linked, linked.groupBy("root").agg(F.min("own").alias("first")), "root")
-    return nodes.join(named.select("node", "n_links", "first"), "node", "left").select(
+    named = attach(rooted, rooted.groupBy("root").agg(F.min("first").alias("leader")), "root")
+    return attach(sets, named.select("likeness", "n_links", "leader"), "likeness", "left").select(
         "digest",
         "n_shingles",
-        (F.col("copies") - 1 + F.zeroifnull("n_links")).alias("n_links"),
-        F.coalesce("first", "own").alias("first"),
+        F.coalesce("n_links", F.col("copies") - 1).alias("n_links"),
+        F.coalesce("leader", "first").alias("first"),
     )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.llm.arrays import ranges, run_starts, to_binary, to_lists
-from tastemill.llm.chunks import CHUNK_BYTES, Chunks, replies
+from tastemill.llm.chunks import Chunks, replies
 from tastemill.llm.count_min import estimate_counts
 from tastemill.llm.texts import Words, hash_windows, split_words
 
@@ -21,15 +21,14 @@ _CHECK_BASE = np.uint64(0xD6E8FEB86659FD93)
 _GROUP_FIELDS = {"hashes": np.uint64, "checks": np.uint32, "doc_ids": np.int64}
 
 
-def remove_repeats(documents: DataFrame, width: int = 13, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+def remove_repeats(documents: DataFrame, width: int = 13, chunk_bytes: int | None = None) -> DataFrame:
     """Cut from each document every window of ``width`` words that a document with a smaller ``doc_id`` has too.
 
     Returns ``doc_id, n_words, n_removed, text`` for each input row, the kept words joined by one space; other
     columns are not read. Words lie between ASCII white space and are compared unchanged, by 96-bit fingerprints
     of the windows. All windows are judged on the input. A null text has no words, and a text shorter than a window
-    loses none. Rows with equal ids never cut each other, and a row without an id neither cuts nor is cut.
-
-    A task holds about twenty times ``chunk_bytes``, or as much for its longest text.
+    loses none. Rows with equal ids never cut each other, and a row without an id neither cuts nor is cut. See
+    ``Chunks.deal`` for ``chunk_bytes``.
     """
     if width < 1:
         raise ValueError(f"width must be at least 1, got {width}")

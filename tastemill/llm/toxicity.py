@@ -94,8 +94,9 @@ def fit_severity(
     rated = grades.where(F.col("doc_id").isNotNull() & (F.col("grade") >= 0))
     worst = rated.groupBy("doc_id").agg(F.max("grade").cast("int").alias("grade"))
     chosen = worst.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    labelled = spread(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "doc_id")
-    sample, figures = materialize_measured(latest_per_key(labelled, ["doc_id"], ["text"]), mean=F.avg("grade"))
+    labelled = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    once = spread(latest_per_key(labelled, ["doc_id"], ["text"]), F.xxhash64("doc_id"))
+    sample, figures = materialize_measured(once, mean=F.avg("grade"))
     if not figures["mean"]:
         return SeverityModel(np.zeros(0, np.int64), np.zeros(0), 0.0, np.array([np.inf]))
 

@@ -12,7 +12,7 @@ from tastemill.llm.components import connected_components
 from tastemill.llm.near_copies import drop_near_copies, similarity_classes
 from tastemill.llm.token_groups import Group, build_group, linked_members
 from tastemill.sources.storage import small_frame
-from tests.llm.corpora import documents, odd_rows, prose_words, with_clashing_columns
+from tests.llm.corpora import documents, odd_rows, prose, prose_words, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
 
 
@@ -75,6 +75,17 @@ def test_a_similarity_of_exactly_the_threshold_links(spark):
     assert_same_rows(classes(documents(spark, rows), 1, 90), [(1, 10, 1, 1), (2, 9, 1, 1), (3, 8, 3, 0)])
 
 
+def test_a_large_family_from_one_template_is_never_paired_up(spark, monkeypatch):
+    sizes, groups = [], near_copies._groups
+    monkeypatch.setattr(near_copies, "_groups", lambda nodes: sizes.append(nodes.count()) or groups(nodes))
+    template, short = prose(1, 100), prose(2, 12)
+    # The short twins link with their template but not with each other.
+    rows = [(n, f"{template} stamp{n}") for n in range(3000)] + [(-1, short), (-2, f"{short} x"), (-3, f"{short} y")]
+    expected = [(n, 99, 0, 2999) for n in range(3000)] + [(-1, 10, -3, 2), (-2, 11, -3, 1), (-3, 11, -3, 1)]
+    assert_same_rows(classes(documents(spark, rows), 3, 90), expected)
+    assert sizes[0] < 100
+
+
 def test_a_group_whose_union_falls_short_is_never_opened():
     def group(first_node, *sets):
         members = {
