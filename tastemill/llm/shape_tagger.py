@@ -38,6 +38,7 @@ TEMPLATES = {
     "classes": (0,),
     "word": (-3, -2, -1, 0, 1, 2),
     "head": (0,),
+    "opening": (0,),
     "closing": (-1, 0),
 }
 _REACH = 3
@@ -78,6 +79,7 @@ class Tokens:
             "classes": band << 8 | np.bitwise_or.reduceat(bits, starts),
             "word": hash_spans(lower, starts, ends),
             "head": eight_bytes(self.data)[starts] & BYTE_MASKS[4] * (ends - starts > 11),
+            "opening": self.data[starts - 1].clip(ord(" ")).astype(np.uint64),
             "closing": self._closing.astype(np.uint64),
         }
 
