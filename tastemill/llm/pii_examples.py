@@ -62,6 +62,7 @@ HARMLESS = (
     "20##-0#-1#|on 1#/0#/20##|{Month} #, 20##|2# {Month} 19##|Chapter ## {Word}|(c) 20## {Word}|the {Street}|"
     "{Word} {Word}|the {Word} {Word} {Word}|{Word} {Word} Inc.|{Word} {Word} {Word} {Word} {Word} {Word} {Word}|"
     "by. {Word} {word}|by {Word} {word}|is {Word} {Word}|{word}{word}{word}|{Word}{word}|({word})|{word}'s|-|"
+    "Yes. {Word} {word}|No. {Word}|Fig. {Word} {word}|So. {Word}. {Word}|Well. {Word} {word}|The {Word} {word}|"
     "https://{word}.com/{word}/####|www.{word}.org|{word}_{word}|{word}-{word}|{word}.{word}|{word},{word}|"
     f"commit {'~' * 40}|sha256 {'~' * 64}"
 )
@@ -73,7 +74,7 @@ _ALPHABETS = {
 }
 
 
-def labelled_examples(spark: SparkSession, count: int = 6000, seed: int = 0) -> DataFrame:
+def labelled_examples(spark: SparkSession, count: int = 8000, seed: int = 0) -> DataFrame:
     """``count`` lines of ``EXAMPLES_SCHEMA``: invented prose with personal data, and look-alikes, strewn in."""
     chance = random.Random(seed)
     return small_frame(spark, (_line(chance) for _ in range(count)), EXAMPLES_SCHEMA)
@@ -81,7 +82,7 @@ def labelled_examples(spark: SparkSession, count: int = 6000, seed: int = 0) ->
 
 def invented_word(chance: random.Random) -> str:
     """A word of no language, now and then a very long one."""
-    length = chance.randint(2, 4) if chance.random() < 0.8 else chance.randint(1, 11)
+    length = chance.randint(1, 4) if chance.random() < 0.85 else chance.randint(5, 11)
     return "".join(chance.choices(_SYLLABLES, k=length))
 
 
@@ -122,7 +123,7 @@ def _line(chance: random.Random) -> tuple[str, list[dict]]:
             text += _fill(chance, HARMLESS)
         elif draw < 0.5:
             stutter = invented_prose(chance, 1)
-            text += " ".join([stutter] * chance.randint(2, 30))
+            text += " ".join([stutter] * chance.randint(2, 40))
         else:
             prose = invented_prose(chance, chance.randint(1, 9))
             text += prose.upper() if shouted else prose

@@ -98,15 +98,16 @@ class ShapeTagger:
     crf: Crf
 
     @classmethod
-    def fit(cls, tokens: Tokens, spans: Sequence[Span], enrichment: float, min_count: int = 5) -> "ShapeTagger":
+    def fit(cls, tokens: Tokens, spans: Sequence[Span], enrichment: float, min_count: int = 6) -> "ShapeTagger":
         """Learn from ``spans`` of ``tokens.data``, where they are ``enrichment`` times as frequent as in real text.
 
-        Traits that are seen less than ``min_count`` times stand in for new ones.
+        Traits that are seen less than ``min_count`` times, a run counting once, stand in for new ones.
         """
         kinds, labels = sorted({span.kind for span in spans}), np.zeros(len(tokens.starts), np.int64)
         for span, first, count in zip(spans, *tokens.within(spans)):
             labels[first : first + count] = 2 * kinds.index(span.kind) + 1 + (np.arange(count) > 0)
-        tallies = {name: np.unique(keys, return_counts=True) for name, keys in tokens.traits().items()}
+        traits = tokens.traits()
+        tallies = {name: np.unique(keys[run_starts(keys)], return_counts=True) for name, keys in traits.items()}
         vocabularies = {name: pa.array(keys[counts >= min_count]) for name, (keys, counts) in tallies.items()}
         features, n_features = _features(tokens, vocabularies)
         crf = fit_crf(features, tokens.lines, labels, (n_features, 2 * len(kinds) + 1))
