@@ -9,7 +9,7 @@ from typing import NamedTuple
 import numpy as np
 
 from tastemill.llm.adam import Weights, minimize
-from tastemill.llm.arrays import lockstep, offsets_of, ranges
+from tastemill.llm.arrays import distinct, lockstep, offsets_of, ranges
 
 
 class Crf(NamedTuple):
@@ -26,8 +26,24 @@ class Crf(NamedTuple):
         return scores
 
     def decode(self, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The most likely labels of every sequence, by Viterbi search."""
-        emissions, steps, bests = self.emissions(features), lockstep(offsets), []
+        """The most likely labels of every sequence.
+
+        A sequence is not searched if no stretch of it can beat label 0: not even one that begins at its best
+        element and goes on over just those where it gains.
+        """
+        emissions, offsets = self.emissions(features), distinct(offsets)
+        lengths, gains = np.diff(offsets), self.transitions - self.transitions[0, 0]
+        leads = np.subtract(emissions.T[1:], emissions.T[0], order="C")
+        beginning = (leads + gains[0, 1:, None]).max(axis=0, initial=-np.inf)
+        going_on = (leads + gains[1:, 1:, None].max(axis=0, initial=-np.inf)).max(axis=0, initial=0)
+        best_case = np.maximum.reduceat(beginning, offsets[:-1]) + np.add.reduceat(going_on, offsets[:-1])
+        contested = np.flatnonzero(best_case + gains[:, 0].max() >= 0)
+        elements, labels = ranges(offsets[contested], lengths[contested]), np.zeros(len(emissions), np.int64)
+        labels[elements] = self._viterbi(emissions[elements], offsets_of(lengths[contested]))
+        return labels
+
+    def _viterbi(self, emissions: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        steps, bests = lockstep(offsets), []
         for positions in steps:
             if bests:
                 arriving = (bests[-1][:, None, : len(positions)] + self.transitions[:, :, None]).max(axis=0)

@@ -56,8 +56,10 @@ def path_scores(model, features):
     }
 
 
-def test_viterbi_finds_the_best_of_all_paths(small_crf):
+@pytest.mark.parametrize("lead", [0, 1, 2, 3, 5])
+def test_viterbi_finds_the_best_of_all_paths_however_far_label_0_leads(small_crf, lead):
     model, features, offsets = small_crf
+    model.weights[:, 0] += lead / 2
     scores = [path_scores(model, part) for part in np.split(features, offsets[1:-1], axis=1) if part.size]
     best = [label for paths in scores for label in max(paths, key=paths.get)]
     assert model.decode(features, offsets).tolist() == best
