@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from tastemill.sources.storage import is_complete
 
-_SPACE = r"\x20\x09-\x0D"
-
 # When each rule fails. Its place is its bit in stored ledgers, so rules are only ever added at the end.
 RULES = {
     "too_few_words": "n_words < 50",
@@ -119,22 +117,25 @@ def passing(documents: DataFrame, policy: Policy = STANDARD) -> DataFrame:
 
 
 def _assessed(documents: DataFrame, carried: Column) -> DataFrame:
-    text, lines = F.col("text"), F.col("lines")
+    # Java's white space is that of ASCII. Kinds of characters are counted in the little that is left without a-z.
+    text, lines, unusual = F.col("text"), F.col("lines"), F.col("unusual")
     parts = (
         documents.select(carried.alias("carried"), F.coalesce("text", F.lit("")).alias("text"))
-        .withColumn("words", F.regexp_extract_all(text, F.lit(f"[^{_SPACE}]+"), 0))
-        .withColumn("lines", F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{_SPACE}]")))
+        .withColumn("words", F.regexp_extract_all(text, F.lit(r"\S+"), 0))
+        .withColumn("lines", F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S")))
+        .withColumn("printed", F.concat_ws("", "words"))
+        .withColumn("unusual", F.regexp_replace("printed", "[a-z]+", ""))
         .transform(_with_repeated_windows)
     )
     covered = F.flatten(F.transform("repeated_at", lambda at: F.array(at, at + 1, at + 2)))
     measurements = {
         "n_words": F.size("words"),
-        "word_chars": F.length(F.concat_ws("", "words")),
-        "n_symbols": _count_characters(text, "#*$%&|<>"),
+        "word_chars": F.length("printed"),
+        "n_symbols": _count_characters(unusual, "#*$%&|<>"),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": F.size(F.array_distinct(covered)),
-        "n_letters": _count_characters(text, r"\p{L}\p{M}"),
-        "n_capitals": _count_characters(text, r"\p{Lu}"),
+        "n_letters": F.length("printed") - F.length(unusual) + _count_characters(unusual, r"\p{L}\p{M}"),
+        "n_capitals": _count_characters(unusual, r"\p{Lu}"),
         "n_lines": F.size(lines),
         "n_finished_lines": F.size(F.filter(lines, _ends_a_sentence)),
     }
