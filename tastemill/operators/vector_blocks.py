@@ -1,6 +1,6 @@
 """The task-side half of the dense vector search: the best dot products of a block of queries."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +10,8 @@ from tastemill.functions.vectors import to_matrix
 
 MATCHES = "query bigint, candidate bigint, score double"
 VISITS = "query bigint, vector array<double>, wanted bigint, floor double, cluster bigint"
+# For each cluster in a tile, the rows of the queries that stop there, and its members.
+Stops = Iterable[tuple[np.ndarray, pa.Table]]
 
 _BLOCK_SCORES = 500_000
 _STRIPES = 128
@@ -35,33 +37,64 @@ def with_column(batch: pa.RecordBatch, name: str, values: np.ndarray) -> pa.Reco
 def find_matches(visits: pa.RecordBatch, ids: np.ndarray, matrix: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Each query's ``wanted`` best candidates among those that reach its ``floor``."""
     for block in blocks(visits, len(ids)):
-        rows, columns, scores, _ = _best(block, matrix)
+        limits = block["wanted"].to_numpy(), block["floor"].to_numpy()
+        rows, columns, scores, _ = _best(to_matrix(block["vector"]) @ matrix, *limits)
         yield pa.record_batch({"query": block["query"].take(rows), "candidate": ids[columns], "score": scores})
 
 
-def raise_floors(visits: pa.RecordBatch, ids: np.ndarray, matrix: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The queries with their ``wanted``-th best score here as their ``floor``, if there are that many candidates."""
-    for block in blocks(visits, len(ids)):
-        rows, _, scores, ranks = _best(block, matrix)
-        is_last = ranks + 1 == block["wanted"].to_numpy()[rows]
-        floors = np.full(block.num_rows, -np.inf)
-        floors[rows[is_last]] = scores[is_last]
-        yield with_column(block, "floor", floors)
-
-
-def _best(visits: pa.RecordBatch, matrix: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Row, column, score and rank from 0 of each query's best scores, ties to the earlier column."""
-    scores, wanted = to_matrix(visits["vector"]) @ matrix, visits["wanted"].to_numpy()
+def raise_floors(visits: pa.RecordBatch, stops: Stops) -> pa.Table:
+    """The queries, each with the one ``cluster`` it stops at and its ``wanted``-th best score there as ``floor``."""
+    wanted, floors, homes = (np.array(visits[name]) for name in ("wanted", "floor", "cluster"))
+    vectors = to_matrix(visits["vector"])
+    for visitors, members in stops:
+        homes[visitors], (_, matrix) = members["cluster"][0].as_py(), unpack(members)
+        for block in blocks(visitors, members.num_rows):
+            rows, _, scores, ranks = _best(vectors[block] @ matrix, wanted[block], floors[block])
+            is_last = ranks + 1 == wanted[block[rows]]
+            floors[block[rows[is_last]]] = scores[is_last]
+    return pa.table(with_column(with_column(visits, "floor", floors), "cluster", homes))
+
+
+def best_of_stops(visits: pa.RecordBatch, stops: Stops) -> pa.Table:
+    """Each query's ``wanted`` best candidates over all its stops. What it has found raises its floor on the way."""
+    vectors, wanted, floors = to_matrix(visits["vector"]), visits["wanted"].to_numpy(), np.array(visits["floor"])
+    found, unranked = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))], 0
+
+    def ranked() -> tuple[np.ndarray, ...]:
+        rows, candidates, scores = map(np.concatenate, zip(*found))
+        order = np.lexsort((candidates, -np.rint(scores * TIE_SCALE), rows))
+        missing = wanted[rows[order]] - 1 - (np.arange(len(rows)) - np.searchsorted(rows[order], rows[order]))
+        np.maximum.at(floors, rows[order[missing == 0]], scores[order[missing == 0]])
+        return tuple(values[order[missing >= 0]] for values in (rows, candidates, scores))
+
+    for visitors, members in stops:
+        ids, matrix = unpack(members)
+        for block in blocks(visitors, len(ids)):
+            rows, columns, scores, _ = _best(vectors[block] @ matrix, wanted[block], floors[block])
+            found.append((block[rows], ids[columns], scores))
+            unranked += len(rows)
+        if unranked > 2 * wanted.sum():
+            found, unranked = [ranked()], 0
+    rows, candidates, scores = ranked()
+    return pa.table({"query": visits["query"].take(rows), "candidate": candidates, "score": scores})
+
+
+def _best(scores: np.ndarray, wanted: np.ndarray, floors: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Row, column, score and rank from 0 of each row's best scores that reach its floor, ties to the earlier column."""
+    reaching = np.arange(len(scores))
+    if np.isfinite(floors).any():
+        reaching = np.flatnonzero(scores.max(axis=1) >= floors - TIE_SLACK)
+        scores, wanted, floors = scores[reaching], wanted[reaching], floors[reaching]
     # The n-th best of the maxima of disjoint stripes of columns is a cheap floor for the n-th best score.
     stripes = min(_STRIPES, scores.shape[1])
-    striped = scores[:, : scores.shape[1] // stripes * stripes].reshape(len(scores), -1, stripes)
+    striped = scores[:, : scores.shape[1] // stripes * stripes].reshape(-1, scores.shape[1] // stripes, stripes)
     maxima = np.sort(striped.max(axis=1), axis=1)
     floor = np.where(wanted <= stripes, maxima[np.arange(len(scores)), -np.minimum(wanted, stripes)], -np.inf)
-    floor = np.maximum(floor, visits["floor"].to_numpy()) - TIE_SLACK
+    floor = np.maximum(floor, floors) - TIE_SLACK
 
     rows, columns = np.divmod(np.flatnonzero(scores >= floor[:, None]), scores.shape[1])
     order = np.lexsort((-np.rint(scores[rows, columns] * TIE_SCALE), rows))
     rows, columns = rows[order], columns[order]
     ranks = np.arange(len(rows)) - np.searchsorted(rows, rows)
     kept = ranks < wanted[rows]
-    return rows[kept], columns[kept], scores[rows[kept], columns[kept]], ranks[kept]
+    return reaching[rows[kept]], columns[kept], scores[rows[kept], columns[kept]], ranks[kept]

@@ -16,13 +16,14 @@ from tastemill.sources.storage import materialize
 # The quality of the centres decides only how much work a search takes, not how good its result has to be.
 _SAMPLE_PER_CLUSTER = 24
 _REFINEMENTS = 8
+_LONG_SHARE = 0.33
 # An arc cosine near 0 is only this exact.
 _ANGLE_SLACK = 1e-7
 
 
 @dataclass(frozen=True)
 class Outline:
-    """What every task knows of the clusters, whose number is the square root of that of the candidates.
+    """What every task knows of the clusters, whose number grows with the square root of the candidates.
 
     The members lie within ``radii`` of their centre and within the ``angles`` around its direction.
     """
@@ -49,8 +50,10 @@ class Outline:
 
     def by_promise(self, queries: pa.RecordBatch) -> np.ndarray:
         """Per query the positions of all clusters, the one whose typical member scores best first."""
-        typical = _directions(self.centres) * self.mean_lengths[:, None]
-        return np.argsort(-to_matrix(queries["vector"]) @ typical.T, axis=1)
+        return np.argsort(-self._typical_scores(queries), axis=1)
+
+    def _typical_scores(self, queries: pa.RecordBatch) -> np.ndarray:
+        return to_matrix(queries["vector"]) @ (_directions(self.centres) * self.mean_lengths[:, None]).T
 
     def most_promising(self, queries: pa.RecordBatch, probes: int) -> tuple[np.ndarray, np.ndarray]:
         """Rows and positions of each query's ``probes`` best clusters, and of more while they hold too few members."""
@@ -62,7 +65,7 @@ class Outline:
 
     def home(self, queries: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         """Rows and positions of each query's best single cluster among those that are large enough for it."""
-        scores = to_matrix(queries["vector"]) @ self.centres.T
+        scores = self._typical_scores(queries)
         is_enough = self.sizes >= np.minimum(queries["wanted"].to_numpy(), self.sizes.max())[:, None]
         return np.arange(len(scores)), np.where(is_enough, scores, -np.inf).argmax(axis=1)
 
@@ -80,19 +83,25 @@ class Outline:
 
 
 def cluster(candidates: DataFrame, count: int) -> tuple[DataFrame, Outline]:
-    """Add the ``cluster`` of each ``candidate, vector``: the nearest centre that k-means finds on a sample."""
-    sample = candidates.orderBy(F.xxhash64("candidate")).limit(_SAMPLE_PER_CLUSTER * count)
-    centres = _k_means(to_matrix(sample.toArrow()["vector"]), count)
+    """Add the ``cluster`` of each ``candidate, vector``: the nearest of ``count`` centres from k-means on a sample.
+
+    The longest vectors form clusters of their own, as they would otherwise raise the bounds of all others.
+    """
+    chosen = candidates.orderBy(F.xxhash64("candidate")).limit(_SAMPLE_PER_CLUSTER * count)
+    sample = to_matrix(chosen.toArrow()["vector"])
+    long_from = np.quantile(np.linalg.norm(sample, axis=1), 1 - _LONG_SHARE) + TIE_SLACK
+    centres = np.tile(_k_means(sample, count), (2, 1))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             vectors = to_matrix(batch["vector"])
-            home = _nearest(vectors, centres)
+            lengths = np.linalg.norm(vectors, axis=1)
+            home = _nearest(vectors, centres[:count]) + count * (lengths > long_from)
             cosines = (_directions(vectors) * _directions(centres)[home]).sum(axis=1)
             measures = {
                 "distance": np.linalg.norm(vectors - centres[home], axis=1),
                 "angle": np.arccos(np.clip(cosines, -1, 1)),
-                "length": np.linalg.norm(vectors, axis=1),
+                "length": lengths,
             }
             yield pa.record_batch(
                 {"candidate": batch["candidate"], "vector": batch["vector"], "cluster": home, **measures}

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.operators.relational import apply_to_tiles, latest_per_key, on_all_cores, spread, top_per_group
-from tastemill.operators.vector_blocks import MATCHES, VISITS, blocks, find_matches, raise_floors, unpack, with_column
+from tastemill.operators.vector_blocks import MATCHES, VISITS, best_of_stops, blocks, find_matches, raise_floors, unpack
 from tastemill.operators.vector_clusters import Outline, cluster
 from tastemill.sources.storage import materialize, materialize_measured, small_frame
 
@@ -86,12 +86,12 @@ class _Index:
         if self.outline.sizes.max() > TILE_ROWS:
             # Every part of a cluster that was cut gives a floor of its own, and the highest one holds.
             floored = latest_per_key(floored, ["query"], ["floor"])
-        return self._visit(materialize(floored), Outline.within_reach, find_matches, MATCHES)
+        return self._visit(materialize(floored), Outline.within_reach, best_of_stops, MATCHES)
 
     def likely_matches(self, queries: DataFrame, recall: float, trial_queries: int) -> DataFrame:
         probes = self._probes_for(queries.orderBy(F.xxhash64("query")).limit(trial_queries), recall)
         log.info("Visiting %d of %d clusters for a recall of %.2f", probes, len(self.outline.sizes), recall)
-        return self._visit(queries, partial(Outline.most_promising, probes=probes), find_matches, MATCHES)
+        return self._visit(queries, partial(Outline.most_promising, probes=probes), best_of_stops, MATCHES)
 
     def _probes_for(self, sample: DataFrame, recall: float) -> int:
         """Search a few queries exactly, and see how far down their order of clusters their matches lie."""
@@ -132,14 +132,12 @@ class _Index:
                 )
 
         def meet(visitors: pa.Table, members: pa.Table) -> pa.Table:
-            stops, results = visitors["clusters"].combine_chunks(), []
+            stops = visitors["clusters"].combine_chunks()
             (asking,) = visitors.drop_columns(["tile", "clusters"]).combine_chunks().to_batches()
             stop_list = pa.table({"cluster": stops.flatten(), "row": stops.value_parent_indices()})
-            for number, rows in zip(*stop_list.group_by("cluster", use_threads=False).aggregate([("row", "list")])):
-                if (here := members.filter(pc.equal(members["cluster"], number))).num_rows:
-                    block = with_column(asking.take(rows.values), "cluster", np.full(len(rows), number.as_py()))
-                    results += kernel(block, *unpack(here))
-            return pa.Table.from_batches(results).combine_chunks() if results else pa.table({})
+            numbers, rows = stop_list.group_by("cluster", use_threads=False).aggregate([("row", "list")]).columns
+            present = (members.filter(pc.equal(members["cluster"], number)) for number in numbers)
+            return kernel(asking, ((who.values.to_numpy(), here) for who, here in zip(rows, present) if here.num_rows))
 
         visits = on_all_cores(queries).mapInArrow(route, f"{VISITS}, shelf long, clusters array<long>, pairs long")
         return apply_to_tiles(*self._tile(visits, shelves), meet, schema)
