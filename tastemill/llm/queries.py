@@ -16,6 +16,15 @@ from tastemill.sources.storage import scratch_path
 _WORDS = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
 
 
+def _phrases(width: int) -> str:
+    """SQL for the ``phrase`` of up to ``width`` words from each ``place`` of the ``words`` in ``texts``."""
+    return f"""
+    SELECT *, string_agg(word, ' ') OVER (
+        PARTITION BY row_no ORDER BY place ROWS BETWEEN CURRENT ROW AND {width - 1} FOLLOWING) AS phrase,
+        place + {width} <= size AS is_whole
+    FROM (SELECT row_no, doc_id, len(words) AS size, unnest(range(size)) AS place, unnest(words) AS word FROM texts)"""
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_if_small(corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
 
@@ -49,9 +58,7 @@ WITH texts AS MATERIALIZED (
         list_filter(split(coalesce(text, ''), chr(10)), lambda l: regexp_matches(l, '[^\x20\x09-\x0D]')) AS lines
     FROM documents
 ), windows AS (
-    SELECT row_no, unnest(range(len(words) - 2)) AS place,
-        unnest(list_transform(range(len(words) - 2), lambda i: array_to_string(words[i + 1:i + 3], ' '))) AS phrase
-    FROM texts
+    FROM ({_phrases(3)}) WHERE is_whole
 ), repeats AS (
     SELECT row_no, count(DISTINCT place + step) AS n
     FROM (FROM windows QUALIFY count(*) OVER (PARTITION BY row_no, phrase) > 1), range(3) AS steps(step)
@@ -119,9 +126,7 @@ WORDS_WITHOUT_REPEATS_SQL = f"""
 WITH texts AS MATERIALIZED (
     SELECT row_number() OVER () AS row_no, doc_id, {_WORDS} AS words FROM documents
 ), windows AS (
-    SELECT row_no, doc_id, unnest(range(len(words) - 12)) AS place,
-        unnest(list_transform(range(len(words) - 12), lambda i: array_to_string(words[i + 1:i + 13], ' '))) AS phrase
-    FROM texts
+    FROM ({_phrases(13)}) WHERE is_whole
 ), removed AS (
     SELECT DISTINCT row_no, place + step AS place
     FROM (FROM windows QUALIFY doc_id > min(doc_id) OVER (PARTITION BY phrase)), range(13) AS steps(step)
@@ -143,27 +148,23 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SIMILARITY_COMPONENTS_SQL = f"""
-WITH RECURSIVE sets AS MATERIALIZED (
-    SELECT row_number() OVER () AS row_no, doc_id, list_distinct(list_transform(
-        range(greatest(len(words) - 2, least(len(words), 1))), lambda i: array_to_string(words[i + 1:i + 3], ' ')
-    )) AS shingles
-    FROM (
-        SELECT doc_id, {_WORDS} AS words
-        FROM (SELECT doc_id, translate(text, '{ascii_uppercase}', '{ascii_lowercase}') AS text FROM documents)
-    )
-), held AS (
-    SELECT row_no, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
+WITH RECURSIVE texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, doc_id, {_WORDS} AS words
+    FROM (SELECT doc_id, translate(text, '{ascii_uppercase}', '{ascii_lowercase}') AS text FROM documents)
+), held AS MATERIALIZED (
+    SELECT row_no, phrase AS shingle, count(*) OVER (PARTITION BY row_no) AS size
+    FROM ({_phrases(3)}) WHERE is_whole OR place = 0 GROUP BY row_no, phrase
 ), links AS MATERIALIZED (
     SELECT a.row_no, b.row_no AS other FROM held a JOIN held b ON a.shingle = b.shingle AND a.row_no <> b.row_no
     GROUP BY a.row_no, b.row_no, a.size, b.size
     HAVING 100 * count(*) >= 90 * (a.size + b.size - count(*))
 ), reached AS (
-    SELECT row_no, doc_id FROM sets UNION SELECT other, doc_id FROM reached JOIN links USING (row_no)
+    SELECT row_no, doc_id FROM texts UNION SELECT other, doc_id FROM reached JOIN links USING (row_no)
 )
-SELECT doc_id, len(shingles) AS n_shingles,
-    (SELECT min(doc_id) FROM reached WHERE row_no = sets.row_no) AS component_id,
-    (SELECT count(*) FROM links WHERE row_no = sets.row_no) AS n_links
-FROM sets"""
+SELECT doc_id, (SELECT count(*) FROM held WHERE row_no = texts.row_no) AS n_shingles,
+    (SELECT min(doc_id) FROM reached WHERE row_no = texts.row_no) AS component_id,
+    (SELECT count(*) FROM links WHERE row_no = texts.row_no) AS n_links
+FROM texts"""
 
 
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
