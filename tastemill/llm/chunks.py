@@ -22,29 +22,40 @@ MIN_CHUNK_BYTES, MAX_CHUNK_BYTES = 4 << 20, 128 << 20
 MAX_TASK_BYTES = 1 << 30
 # The text that should stand behind one row from a chunk to a shard, for the row to be worth its overhead.
 _PARCEL_TEXT_BYTES = 128
+_ROW_BYTES = 16
 
 
 @dataclass(frozen=True)
 class Chunks:
-    """Rows with a ``chunk`` number below ``count``. There are as many shards, and ``tasks`` tasks share both."""
+    """Rows with a ``chunk`` number below ``count``. There are as many shards, and ``tasks`` tasks share both.
+
+    A row stands for ``times`` equal ones. That is 1 unless the rows were ``merged``, because the repeats of one of
+    them, id and all, would have overfilled its chunk.
+    """
 
     rows: DataFrame
     count: int
     tasks: int
+    merged: bool
 
     @classmethod
-    def deal(cls, rows: DataFrame, row_hash: Column, total_bytes: int, chunk_bytes: int | None = None) -> "Chunks":
+    def deal(cls, rows: DataFrame, row_hash: Column, sizes: DataFrame, chunk_bytes: int | None = None) -> "Chunks":
         """Deal ``rows`` out by a hash of their content, so that a repeated task gets the same ones.
 
-        A task holds about twenty times ``chunk_bytes``, or as much for its longest text. By default that is 4 MB
-        up to 140 GB of text and then grows with the square root, to 128 MB at most. It never changes a result.
+        ``sizes`` has what that hash is made of and the ``size`` of the text, for each row. A task holds about twenty
+        times ``chunk_bytes``, or as much for its longest text. By default that is 4 MB up to 140 GB of text and then
+        grows with the square root, to 128 MB at most. It never changes a result.
         """
-        spark = rows.sparkSession
-        by_size = min(max(math.isqrt(_PARCEL_TEXT_BYTES * total_bytes), MIN_CHUNK_BYTES), MAX_CHUNK_BYTES)
+        spark, size = rows.sparkSession, F.zeroifnull("size") + _ROW_BYTES
+        alike = sizes.groupBy(row_hash).agg(F.sum(size).alias("size"), F.max(size).alias("once"))
+        total, repeats = (figure or 0 for figure in alike.selectExpr("sum(size)", "max(size - once)").first())
+        chunk_bytes = chunk_bytes or min(max(math.isqrt(_PARCEL_TEXT_BYTES * total), MIN_CHUNK_BYTES), MAX_CHUNK_BYTES)
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        tasks = max(spark.sparkContext.defaultParallelism, partitions, math.ceil(total_bytes / MAX_TASK_BYTES))
-        count = tasks * max(1, math.ceil(total_bytes / (chunk_bytes or by_size) / tasks))
-        return cls(rows.withColumn("chunk", F.pmod(row_hash, count).cast("int")), count, tasks)
+        tasks = max(spark.sparkContext.defaultParallelism, partitions, math.ceil(total / MAX_TASK_BYTES))
+        count, merged = tasks * max(1, math.ceil(total / chunk_bytes / tasks)), repeats > chunk_bytes
+        counted = rows.groupBy(*rows.columns).count() if merged else rows.withColumn("count", F.lit(1).cast("long"))
+        placed = counted.withColumnRenamed("count", "times").withColumn("chunk", F.pmod(row_hash, count).cast("int"))
+        return cls(placed, count, tasks, merged)
 
     def chunk_of(self, row_hash: Column) -> Column:
         """The chunk of a row with this hash."""

@@ -193,5 +193,5 @@ def path_vocabulary(pages: list[str], size: int, min_pages: int = 4) -> dict[str
 
 
 def _decoded(text: str) -> str:
-    # Python refuses to convert thousands of digits; any reference that long is beyond Unicode.
+    # Python refuses to convert thousands of digits; any number that long is beyond Unicode.
     return unescape(re.sub(r"&#0*(\d{1,8})\d*", r"&#\1", text)) if "&" in text else text

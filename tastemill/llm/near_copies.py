@@ -53,9 +53,8 @@ def similarity_classes(
     if width < 1 or not 0 < percent <= 100:
         raise ValueError(f"Need a width of at least 1 and a percent from 1 to 100, got {width} and {percent}")
     rows = documents.select(F.col("doc_id").cast("long"), text_digest(F.col("text")).alias("digest"), "text")
-    sized = rows.select("doc_id", "digest", F.octet_length("text").alias("size"))
-    membership, measured = materialize_measured(sized, size=F.sum("size"))
-    chunks = Chunks.deal(rows, F.xxhash64("doc_id", "digest"), measured["size"] or 0, chunk_bytes)
+    membership = materialize(rows.select("doc_id", "digest", F.octet_length("text").alias("size")))
+    chunks = Chunks.deal(rows, F.xxhash64("doc_id", "digest"), membership, chunk_bytes)
 
     sets = materialize(_distinct_sets(chunks, membership, width, percent))
     nodes = materialize(_nodes(sets))

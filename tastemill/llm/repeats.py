@@ -16,6 +16,7 @@ from tastemill.llm.arrays import ranges, run_starts, to_binary, to_lists
 from tastemill.llm.chunks import Chunks, replies
 from tastemill.llm.count_min import estimate_counts
 from tastemill.llm.texts import Words, hash_windows, split_words
+from tastemill.operators.relational import expand_range
 
 _CHECK_BASE = np.uint64(0xD6E8FEB86659FD93)
 _GROUP_FIELDS = {"hashes": np.uint64, "checks": np.uint32, "doc_ids": np.int64}
@@ -33,13 +34,14 @@ def remove_repeats(documents: DataFrame, width: int = 13, chunk_bytes: int | Non
     if width < 1:
         raise ValueError(f"width must be at least 1, got {width}")
     rows = documents.select(F.col("doc_id").cast("long"), "text")
-    total_bytes = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    chunks = Chunks.deal(rows, F.xxhash64("doc_id", "text"), total_bytes, chunk_bytes)
+    sizes = rows.withColumn("size", F.octet_length("text"))
+    chunks = Chunks.deal(rows, F.xxhash64("doc_id", "text"), sizes, chunk_bytes)
 
     repeated = estimate_counts(chunks, partial(_tally, width=width), lambda estimates: estimates > 1)
     beaten = chunks.ask(partial(_claims, width=width), _GROUP_FIELDS, _beaten, repeated=repeated)
-    schema = "doc_id long, n_words long, n_removed long, text string"
-    return chunks.visit(partial(_cut, width=width), schema, repeated=repeated, beaten=beaten)
+    schema = "doc_id long, n_words long, n_removed long, text string, times long"
+    cut = chunks.visit(partial(_cut, width=width), schema, repeated=repeated, beaten=beaten)
+    return (expand_range(cut, "copy", F.col("times")) if chunks.merged else cut).drop("copy", "times")
 
 
 class _Windows:
@@ -104,6 +106,7 @@ def _cut(rows: pa.Table, repeated: pa.Table, beaten: pa.Table, width: int) -> pa
             "n_words": words.counts,
             "n_removed": words.counts - np.diff(kept_offsets),
             "text": _joined(words, kept, kept_offsets),
+            "times": rows["times"],
         }
     )
 

@@ -66,7 +66,8 @@ def test_components_and_link_counts_are_exact(spark, width, percent):
 def test_splitting_families_into_tiny_groups_and_lanes_changes_nothing(spark, monkeypatch):
     monkeypatch.setattr(near_copies, "GROUP_MEMBERS", 3)
     monkeypatch.setattr(near_copies, "LANE_GROUPS", 2)
-    assert_same_rows(classes(documents(spark, families()), 3, 90, 5_000), brute_force(families(), 3, 90))
+    rows = families() + families()[20:21] * 30
+    assert_same_rows(classes(documents(spark, rows), 3, 90, 5_000), brute_force(rows, 3, 90))
 
 
 def test_a_similarity_of_exactly_the_threshold_links(spark):

@@ -5,8 +5,10 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tastemill.llm import count_min
+from tastemill.llm.chunks import Chunks
 from tastemill.llm.repeats import remove_repeats
 from tests.llm.corpora import documents, odd_rows, prose, prose_words, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
@@ -40,6 +42,14 @@ def test_the_same_words_go_however_the_corpus_is_chunked(spark, width, chunk_byt
     assert_same_rows(result, brute_force(rows, width))
 
 
+def test_a_row_that_is_repeated_beyond_a_chunk_is_merged_first_and_comes_back_as_often(spark):
+    rows = [(1, prose(1, 20)), *[(2, prose(1))] * 200, *[(None, None)] * 3]
+    frame = documents(spark, rows).select("doc_id", "text")
+    chunks = Chunks.deal(frame, F.xxhash64("doc_id", "text"), frame.withColumn("size", F.length("text")), 10_000)
+    assert_same_rows(chunks.rows.select("times"), [(1,), (200,), (3,)])
+    assert_same_rows(remove_repeats(frame, 13, 10_000), brute_force(rows, 13))
+
+
 def test_a_sketch_that_is_far_too_small_loses_nothing(spark, monkeypatch):
     monkeypatch.setattr(count_min, "COUNTERS_PER_CODE", 0)
     rows = list(shared_passages())
