@@ -54,11 +54,15 @@ _UNSEEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 @dataclass(slots=True)
 class Element:
-    """An open or closed element; ``chars`` counts the text of the blocks that its children hold."""
+    """An open or closed element; ``chars`` counts the text of the blocks that its children hold.
+
+    ``level`` is the depth of the nearest block-level element, so a paragraph in bold stays a sibling of plain ones.
+    """
 
     tag: str
     path: int = 0
     visible: bool = True
+    level: int = 0
     chars: int = 0
 
 
@@ -107,7 +111,7 @@ class _Parser:
         self.parts, self.link_chars, self.breaks = [], 0, 0
         # The deepest element around all text of the open block, and the shallowest point since its last text.
         self.holder, self.parent, self.depth, self.low = None, None, 0, 0
-        self.depth_before, self.valley = 0, 0
+        self.level_before, self.valley = 0, 0
 
     def add_text(self, text: str) -> None:
         if text.isspace():
@@ -116,18 +120,19 @@ class _Parser:
             return
         if not self.parts or self.low < self.depth:
             self.valley, self.depth = (self.valley, self.low) if self.parts else (self.low, len(self.stack) - 1)
-            self.holder, self.parent = self.stack[self.depth], self.stack[max(self.depth - 1, 0)]
+            self.holder = self.stack[self.depth]
+            self.parent = self.stack[max(self.holder.level - 1, 0)]
         self.parts.append(_decoded(text))
         self.link_chars += len(text) if self.depths.get("a") else 0
         self.low, self.breaks = len(self.stack) - 1, 0
 
     def end_block(self) -> None:
         if text := " ".join("".join(self.parts).split()):
-            valley = min(self.valley, self.depth, self.depth_before)
+            valley = min(self.valley, self.holder.level, self.level_before)
             path = self.holder.path | self.vocabulary.get(f">{self.holder.tag}", 0)
-            moves = self.depth_before - valley, self.depth - valley
+            moves = self.level_before - valley, self.holder.level - valley
             self.blocks.append(Block(text, path, self.link_chars, *moves, self.parent))
-            self.depth_before = self.depth
+            self.level_before = self.holder.level
             self.parent.chars += len(text)
         self.parts, self.link_chars = [], 0
 
@@ -158,7 +163,8 @@ class _Parser:
             for word in words:
                 path |= self.vocabulary.get(word, 0)
             self.depths.setdefault(tag, []).append(len(self.stack))
-            self.stack.append(Element(tag, path, shown and self.stack[-1].visible))
+            level = len(self.stack) if tag in _BLOCKS else self.stack[-1].level
+            self.stack.append(Element(tag, path, shown and self.stack[-1].visible, level))
 
 
 def text_blocks(html: str, vocabulary: Mapping[str, int]) -> list[Block]:

@@ -8,6 +8,7 @@ following it.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import batched, chain, compress
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,10 @@ WORD_BUCKETS = 256
 STATE_WIDTH = 24
 # Moves up or down the tree of this many levels or more look alike.
 _MOVES = 4
-_FIGURES = 6 + 2 * _MOVES
+_FIGURES = 7 + 2 * _MOVES
+_INPUTS = PATH_WORDS + WORD_BUCKETS + _FIGURES
 _SLAB_BLOCKS = 4096
+_LENGTH_CLASSES = 6
 
 
 @dataclass(frozen=True)
@@ -58,7 +61,7 @@ def extract_main_text(pages: DataFrame, labeller: BlockLabeller) -> DataFrame:
 
 
 def fit_labeller(
-    labelled: DataFrame, max_pages: int = 2000, steps: int = 400, batch: int = 16, seed: int = 0
+    labelled: DataFrame, max_pages: int = 2000, steps: int = 500, batch: int = 16, seed: int = 0
 ) -> BlockLabeller:
     """Train on pages given as ``html`` and main ``text``, where a block is content if it is a line of that text.
 
@@ -70,25 +73,47 @@ def fit_labeller(
     for html, text in zip(rows["html"], rows["text"]):
         if blocks := text_blocks(html, vocabulary):
             lines = set((text or "").split("\n"))
-            examples.append((_with_shares(blocks), [block.text in lines for block in blocks]))
+            examples.append(_Example.of(blocks, [block.text in lines for block in blocks]))
     if not examples:
         raise ValueError("There is no labelled page with any text")
+    # A step takes as long as its longest page, so pages of about one length go together.
+    examples.sort(key=lambda example: len(example.labels))
 
     generator = np.random.default_rng(seed)
-    weights = bilstm.initial_weights(PATH_WORDS + WORD_BUCKETS + _FIGURES, STATE_WIDTH, generator)
+    weights = bilstm.initial_weights(_INPUTS, STATE_WIDTH, generator)
 
     def gradients() -> Weights:
-        pages, labels = zip(*(examples[at] for at in generator.integers(len(examples), size=batch)))
-        inputs, lengths = _vectors(list(chain(*pages))), list(map(len, pages))
+        ranks = (generator.integers(_LENGTH_CLASSES) + generator.random(batch)) / _LENGTH_CLASSES
+        pages = [examples[int(rank * len(examples))] for rank in ranks]
+        inputs, lengths = np.vstack([page.vectors() for page in pages]), [len(page.labels) for page in pages]
         # Half of the pages have their words scrambled, so that the labeller does not depend on knowing the language.
         foreign, words = np.repeat(np.arange(batch) % 2 == 0, lengths), inputs[:, PATH_WORDS:-_FIGURES]
         words[foreign] = words[foreign][:, generator.permutation(WORD_BUCKETS)]
-        return bilstm.gradients(weights, inputs, offsets_of(lengths), np.concatenate(labels))
+        return bilstm.gradients(weights, inputs, offsets_of(lengths), np.concatenate([page.labels for page in pages]))
 
     minimize(weights, gradients, steps, rate=0.02)
     return BlockLabeller(vocabulary, weights)
 
 
+class _Example(NamedTuple):
+    """A labelled page, of whose block vectors only the cells that are not 0 are kept."""
+
+    cells: np.ndarray
+    values: np.ndarray
+    labels: np.ndarray
+
+    @classmethod
+    def of(cls, page: Sequence[Block], labels: Sequence[bool]) -> "_Example":
+        vectors = _vectors(_with_shares(page))
+        cells = np.flatnonzero(vectors != 0)
+        return cls(cells, vectors.take(cells), np.array(labels))
+
+    def vectors(self) -> np.ndarray:
+        vectors = np.zeros((len(self.labels), _INPUTS), np.float32)
+        vectors.put(self.cells, self.values)
+        return vectors
+
+
 def _with_shares(page: Sequence[Block]) -> list[tuple[Block, float]]:
     """Each block with the share of the page's text that it and its siblings hold."""
     total = sum(len(block.text) for block in page)
@@ -96,7 +121,7 @@ def _with_shares(page: Sequence[Block]) -> list[tuple[Block, float]]:
 
 
 def _vectors(blocks: Sequence[tuple[Block, float]]) -> np.ndarray:
-    vectors = np.zeros((len(blocks), PATH_WORDS + WORD_BUCKETS + _FIGURES), np.float32)
+    vectors = np.zeros((len(blocks), _INPUTS), np.float32)
     paths = np.frombuffer(b"".join(block.path.to_bytes(PATH_WORDS // 8) for block, _ in blocks), np.uint8)
     vectors[:, :PATH_WORDS] = np.unpackbits(paths).reshape(-1, PATH_WORDS)
 
@@ -109,5 +134,5 @@ def _vectors(blocks: Sequence[tuple[Block, float]]) -> np.ndarray:
     chars, linked, finished, share, up, down = np.array(measured).T
     moves = (np.eye(_MOVES).take(levels.astype(int), axis=0, mode="clip") for levels in (up, down))
     figures = [np.ones_like(chars), np.log(chars) / 4 - 1, chars > 80, np.minimum(linked / chars, 1), finished, share]
-    vectors[:, -_FIGURES:] = np.column_stack([*figures, *moves])
+    vectors[:, -_FIGURES:] = np.column_stack([*figures, ["©" in block.text for block, _ in blocks], *moves])
     return vectors

@@ -52,19 +52,22 @@ def labelled_pages(spark: SparkSession, count: int = 1600, seed: int = 0) -> Dat
 class _Page:
     def __init__(self, chance: random.Random, words: list[str]):
         self.chance, self.words, self.content = chance, words, []
-        self.style = chance.choice(["semantic", "semantic", "named", "named", "mixed", "mixed", "opaque", "table"])
+        self.style = chance.choice(["semantic", "named", "mixed", "opaque"])
+        self.is_table = self.often({"named": 0.2, "opaque": 0.4}.get(self.style, 0))
         self.paragraph_tag = chance.choices(["p", "div", "br"], [80, 12, 8])[0]
 
     def build(self) -> tuple[str, str]:
         top = self.some({self.header: 0.6, self.menu: 0.7, self.notice: 0.3, self.advert: 0.35, self.form: 0.1})
         main = self.article() if self.often(0.96) else ""
+        if main.startswith("<article"):
+            main = self.some({self.stray: 0.15}) + main + self.some({self.stray: 0.25})
         main += self.some({self.share: 0.15, self.related: 0.25, self.advert: 0.15, self.comments: 0.4, self.form: 0.1})
         main = self.part("main", self.some({self.menu: 0.15, self.advert: 0.1}) + main) if self.often(0.5) else main
         columns = [self.some({self.sidebar: 0.2}), main, self.some({self.sidebar: 0.45})]
         middle, bottom = "".join(columns), self.some({self.footer: 0.85, self.notice: 0.15, self.advert: 0.1})
         if self.often(0.4):
             middle = self.part(self.chance.choice(["wrapper", "wrapper", "main"]), middle)
-        page = self.table([top], columns, [bottom]) if self.style == "table" else top + middle + bottom
+        page = self.table([top], columns, [bottom]) if self.is_table else top + middle + bottom
         if self.often(0.08):
             page = f'<div class="layout {self.chance.choice(["has-sidebar", "with-sidebar", "has-ads"])}">{page}</div>'
         page = self.part("wrapper", page) if self.often(0.3) else page
@@ -76,8 +79,9 @@ class _Page:
         is_bare = self.often(0.6)
 
         def cell(inner: str) -> str:
-            is_one_part = inner.startswith("<div>") and inner.endswith("</div>") and inner.count("<div") == 1
-            return self.line(inner[len("<div>") : -len("</div>")] if is_bare and is_one_part else inner, "td")
+            if is_bare and inner.startswith("<div") and inner.endswith("</div>") and inner.count("<div") == 1:
+                return f"<td{inner.removeprefix('<div').removesuffix('</div>')}</td>"
+            return self.line(inner, "td")
 
         return self.line("".join(self.line("".join(map(cell, row)), "tr") for row in rows), "table")
 
@@ -106,6 +110,14 @@ class _Page:
             return f'<{tag} {attribute}="{name}">{inner}</{tag}>'
         return f"<div>{inner}</div>"
 
+    def stray(self) -> str:
+        """Boxes with nothing to tell them from content, except that the page has an article and they are not in it."""
+
+        def box() -> str:
+            return self.line(self.line(self.text(3, self.chance.choice([20, 80])), "p bare"), "div div section")
+
+        return self.repeat(box, 1, 2)
+
     def text(self, least: int, most: int) -> str:
         start, length = self.chance.randrange(len(self.words) - most), self.chance.randint(least, most)
         return " ".join(self.words[start : start + length]).rstrip(",.") + "." * self.often(0.8 if most > 9 else 0.2)
@@ -141,6 +153,8 @@ class _Page:
         kinds = {
             lambda: self.line(self.said(15, 90)): 10,
             lambda: self.line(self.said(1, 14)): 3,
+            lambda: self.line(self.said(1, 3)): 1.5,
+            lambda: self.repeat(lambda: self.line(self.said(1, 8)), 3, 15): 0.2,
             lambda: self.line(self.said(1, 9), "h2 h2 h3 h4") + self.line(self.said(5, 60)): 2,
             lambda: self.line(self.repeat(lambda: self.line(self.said(1, 16), "li"), 2, 5), "ul ol"): 1.2,
             lambda: self.line(self.line(self.said(4, 40), "p bare"), "blockquote"): 0.7,
@@ -223,7 +237,7 @@ class _Page:
 
     def footer(self) -> str:
         def small_print() -> str:
-            return self.phrase("footer", self.chance.choice([12, 12, 60]))
+            return "&copy; " * self.often(0.3) + self.phrase("footer", self.chance.choice([12, 24, 60]))
 
         lines = self.repeat(lambda: self.line(small_print(), "p div small"), 1, 2)
         inner = small_print() if self.often(0.35) else self.some({self.links: 0.6, lambda: lines: 0.9})

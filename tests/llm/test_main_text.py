@@ -36,6 +36,9 @@ LAYOUTS = [
     "<div class=copyright>{8}</div>",
     "<form id=aspnetForm><div class=header>{menu}</div><div class=content><h1>{0}</h1><p>{1}</p><blockquote>{2}"
     "</blockquote><h2>{3}</h2><p>{4}</p></div><div class=footer>{8}</div></form>",
+    "<nav>{menu}</nav><div class=k2>{5}</div><article><h1>{0}</h1><p>{1}<p>{2}<p>{3}<p>{4}</article>"
+    "<div class=k5><p>{6}</p></div><div class=k8>{8}</div>",
+    "<table><tr><td class=menu>{menu}<td class=main><h1>{0}</h1><p>{1}<p>{2}<p>{3}<p>{4}<tr><td>&copy; {8}</table>",
 ]
 
 
@@ -64,6 +67,12 @@ def test_paths_follow_implied_end_tags():
     assert paths == [in_list | {"<b", ">b"}, in_list | {">li"}, {"<p", "<i", ">i"}, {"<div", ">div"}]
 
 
+def test_inline_elements_do_not_move_a_block_in_the_tree():
+    plain, bold, nested = text_blocks("<div><p>a<p><b><i>b</i></b></p><ul><li>c</ul></div>", {})
+    assert bold.parent is plain.parent and (bold.up, bold.down) == (1, 1)
+    assert nested.parent is not plain.parent and (nested.up, nested.down) == (1, 2)
+
+
 def test_gradients_agree_with_finite_differences_and_context_flows_both_ways():
     generator = np.random.default_rng(0)
     weights = {name: 3 * values.astype(float) for name, values in bilstm.initial_weights(5, 4, generator).items()}
@@ -96,6 +105,13 @@ def test_the_article_is_found_in_hand_written_layouts(labeller, layout):
     assert labeller.main_texts(pa.array([html]))[0].as_py().split("\n") == texts[:5]
 
 
+@pytest.mark.parametrize("ending", ["<p>Yes.</p>", "<p>Yes</p>", "<p><b>Yes.<br>"])
+def test_a_last_line_of_one_word_belongs_to_the_article(labeller, ending):
+    body = "".join(f"<p>{prose(seed, 40)}</p>" for seed in range(8))
+    html = f"<nav>{MENU}</nav><article><h1>A title</h1>{body}{ending}</article><footer>{prose(9, 12)}</footer>"
+    assert labeller.main_texts(pa.array([html]))[0].as_py().split("\n")[-1].rstrip(".") == "Yes"
+
+
 def test_the_sample_pages_give_their_articles(spark, labeller):
     def article(html):
         parts = re.split(r"</?(?:p|h1)>", re.search(r"<article>(.*)</article>", html, re.S)[1])
@@ -103,7 +119,7 @@ def test_the_sample_pages_give_their_articles(spark, labeller):
 
     pages = corpus_table(spark, data_dir("sf0.01"), "pages")
     found = rows_of(extract_main_text(pages.withColumn("source", pages.html), labeller).select("source", "text"))
-    assert np.mean([text == article(html) for html, text in found]) > 0.99
+    assert np.mean([text == article(html) for html, text in found]) == 1
 
 
 def test_odd_pages_all_get_a_text(spark, labeller):
