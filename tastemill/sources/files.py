@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tastemill.runtime import gather
+from tastemill.sources.csv_blocks import split_records
 from tastemill.sources.storage import exists, is_complete, materialize, materialize_measured, small_frame, stored_bytes
 
 log = logging.getLogger(__name__)
@@ -40,7 +41,8 @@ def read_csv(
     """Read CSV whose header agrees with ``schema``; without one, columns are text unless Spark may ``infer_types``.
 
     Spark can share a large file between tasks only if no field has a line break in it. Unless ``multi_line`` says
-    whether any has, a quick parallel pass finds out: such a field leaves a line with an odd number of quotes.
+    whether any has, a quick parallel pass finds out: such a field leaves a line with an odd number of quotes. Large
+    files that have one are cut between records by ``split_records``, which gives the same rows.
     """
     if multi_line is None:
         quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
@@ -48,7 +50,12 @@ def read_csv(
     reader = spark.read.options(
         **CSV_READ_OPTIONS, header=header, sep=delimiter, multiLine=multi_line, enforceSchema=False
     )
-    return reader.csv(path, schema=schema, inferSchema=infer_types and schema is None)
+    rows = reader.csv(path, schema=schema, inferSchema=infer_types and schema is None)
+    records = split_records(spark, path, rows.columns if header else None, delimiter) if multi_line else None
+    if records is None:
+        return rows
+    parsed = F.from_csv("record", rows.schema.toDDL(), {**CSV_READ_OPTIONS, "sep": delimiter})
+    return records.select(F.inline(F.array(parsed)))
 
 
 def stream_csv(
