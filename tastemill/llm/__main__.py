@@ -7,6 +7,7 @@ from tastemill.llm import contamination, jobs, near_copies, repeats, token_count
 
 COMMANDS = (
     jobs.archive_pages,
+    jobs.index_archives,
     jobs.fetch_urls,
     jobs.fetch_site,
     jobs.extract_articles,

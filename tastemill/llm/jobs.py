@@ -17,6 +17,13 @@ def archive_pages(pages: DataFrame, crawl: str) -> DataFrame:
     return captures
 
 
+def index_archives(spark: SparkSession, crawl: str) -> DataFrame:
+    """Build the capture index of the WARC files that already lie under ``<crawl>/archives``; returns the captures."""
+    captures = warc.scan_captures(spark, f"{crawl}/archives")
+    capture_index.build_index(captures, f"{crawl}/index")
+    return captures
+
+
 def fetch_urls(urls: DataFrame, crawl: str) -> DataFrame:
     """The archived records of every ``url`` in a table."""
     return _fetch(urls.select(capture_index.page_prefix(F.col("url"))), crawl)

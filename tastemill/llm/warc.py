@@ -15,12 +15,13 @@ from itertools import batched, chain, groupby
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tastemill.llm.byte_ranges import create, read_range
 from tastemill.operators.relational import attach, spread
+from tastemill.sources.lake import Tree, list_files
 from tastemill.sources.storage import materialize, qualified
 
 GZIP_FORMAT = 16 + zlib.MAX_WBITS
@@ -48,6 +49,9 @@ RECORDS = pa.schema(
 )
 # Wanted records that begin in the same stripe of an archive are fetched by one range read.
 STRIPE_BYTES = 1 << 18
+# A scan unpacks this much at a time, which gives 16 MB at most, and keeps only the start of a record.
+_INFLATE_BYTES, _HEAD_BYTES = 1 << 14, 1 << 20
+_DIGEST = re.compile(r"sha1:([a-z2-7]{32})", re.I)
 _NO_URL = "about:blank"
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _BLANK_LINE = b"\r\n\r\n"
@@ -85,10 +89,23 @@ def write_records(
     return materialize(planned.mapInArrow(write, from_arrow_schema(CAPTURES)))
 
 
+def scan_captures(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``CAPTURES`` of all ``.warc.gz`` files under ``folder``, whichever crawler wrote them, by a task for each.
+
+    Only responses and revisits are listed, and a folder without archives has none. A file that is cut off or damaged,
+    or whose records are not compressed one by one, is an error that names it.
+    """
+    tree = Tree.at(qualified(spark, folder))
+    files = list_files(spark, tree).where(F.col("file_path").endswith(".warc.gz")).select("file_path")
+    shared = files.repartition(max(files.count(), 1))
+    return materialize(shared.mapInArrow(partial(_scan_archives, tree=tree), from_arrow_schema(CAPTURES)))
+
+
 def read_records(captures: DataFrame, folder: str) -> DataFrame:
     """The ``RECORDS`` at the ``file, offset, length`` of each capture; a payload that fails its digest is an error.
 
-    A revisit has the size and digest of the full payload, but not the payload itself.
+    A revisit has the size and digest of the full payload, but not the payload itself. What a record of another
+    crawler does not state, such as a page id, is null, and its payload is returned as it was sent.
     """
     places = captures.select("file", "offset", "length", F.expr(f"offset div {STRIPE_BYTES}").alias("stripe"))
     ordered = spread(places, "file", "stripe").sortWithinPartitions("file", "offset")
@@ -167,28 +184,81 @@ def _write_partition(
 
 
 def _fields(head: bytes) -> dict[str, str]:
-    return dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
+    """The fields of a WARC or HTTP header, named in lower case."""
+    lines = (line.partition(":") for line in head.decode(errors="replace").split("\r\n")[1:])
+    return {name.lower(): value.strip(" \t") for name, _, value in lines}
 
 
-def _parse(record: bytes) -> dict:
-    head, _, rest = record.partition(_BLANK_LINE)
-    fields = _fields(head)
-    http_head, _, payload = rest[: int(fields["Content-Length"])].partition(_BLANK_LINE)
-    digest, is_response = fields["WARC-Payload-Digest"].removeprefix("sha1:"), fields["WARC-Type"] == "response"
-    if is_response and base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest:
-        raise ValueError(f"The payload of {fields['WARC-Record-ID']} does not match its digest")
-    page_id, refers_to = (int(fields[name]) if name in fields else None for name in ("Page-ID", "Refers-To-Page-ID"))
+def _capture(fields: dict[str, str]) -> dict:
+    """What a record's header says for the index. A digest that is no SHA-1 in base32 counts as none."""
+    digest = _DIGEST.fullmatch(fields.get("warc-payload-digest", ""))
     return {
-        "page_id": page_id,
-        "url": fields["WARC-Target-URI"],
-        "record_type": fields["WARC-Type"],
-        "payload_bytes": len(payload) if is_response else int(_fields(http_head)["Content-Length"]),
-        "payload_digest": digest,
-        "refers_to": refers_to,
-        "payload": payload if is_response else None,
+        "url": fields["warc-target-uri"],
+        "date": fields.get("warc-date"),
+        "record_type": fields["warc-type"],
+        "payload_digest": digest and digest[1].upper(),
     }
 
 
+def _record_head(record: bytes) -> tuple[dict[str, str], int]:
+    """A record's fields, and where its block begins."""
+    head = record[: record.index(_BLANK_LINE)]
+    fields = _fields(head)
+    # Version 1.0 of the format allows angle brackets around the URL.
+    if head.startswith(b"WARC/1.0") and fields.get("warc-target-uri", "").startswith("<"):
+        fields["warc-target-uri"] = fields["warc-target-uri"][1:].removesuffix(">")
+    return fields, len(head) + len(_BLANK_LINE)
+
+
+def _number(text: str | None) -> int | None:
+    return int(text) if text and text.removeprefix("-").isdecimal() else None
+
+
+def _parse(record: bytes) -> dict:
+    fields, start = _record_head(record)
+    http_head, _, payload = record[start : start + int(fields["content-length"])].partition(_BLANK_LINE)
+    ids = {"page_id": _number(fields.get("page-id")), "refers_to": _number(fields.get("refers-to-page-id"))}
+    parsed = _capture(fields) | ids
+    if parsed["record_type"] == "revisit":
+        return parsed | {"payload_bytes": _number(_fields(http_head).get("content-length"))}
+    digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+    if parsed["payload_digest"] not in (digest, None):
+        raise ValueError(f"The payload of {fields.get('warc-record-id')} does not match its digest")
+    return parsed | {"payload_bytes": len(payload), "payload_digest": digest, "payload": payload}
+
+
+def _members(chunks: Iterable[bytes]) -> Iterator[tuple[int, int, int, bytes]]:
+    """The offset, length, unpacked size and first ``_HEAD_BYTES`` of each gzip member, however large it is."""
+    inflater, head, offset, position, size = zlib.decompressobj(GZIP_FORMAT), b"", 0, 0, 0
+    for data in (chunk[at : at + _INFLATE_BYTES] for chunk in chunks for at in range(0, len(chunk), _INFLATE_BYTES)):
+        position += len(data)
+        while data:
+            plain, data = inflater.decompress(data), inflater.unused_data
+            head, size = head + plain[: _HEAD_BYTES - len(head)], size + len(plain)
+            if inflater.eof:
+                yield offset, position - len(data) - offset, size, head
+                inflater, head, offset, size = zlib.decompressobj(GZIP_FORMAT), b"", position - len(data), 0
+    if position > offset:
+        raise ValueError(f"it ends within the record at byte {offset}")
+
+
+def _scan_archive(tree: Tree, name: str) -> Iterator[dict]:
+    try:
+        for offset, length, size, head in _members(tree.chunks(name)):
+            fields, start = _record_head(head)
+            if not 0 <= size - start - int(fields["content-length"]) <= len(_BLANK_LINE):
+                raise ValueError(f"the gzip member at byte {offset} is not one record")
+            if fields["warc-type"] in ("response", "revisit"):
+                yield _capture(fields) | {"file": name, "offset": offset, "length": length}
+    except (ValueError, KeyError, zlib.error) as error:
+        raise ValueError(f"Cannot index {name}: {error}") from error
+
+
+def _scan_archives(batches: Iterator[pa.RecordBatch], tree: Tree) -> Iterator[pa.RecordBatch]:
+    captures = (capture for row in each_row(batches) for capture in _scan_archive(tree, row["file_path"]))
+    return (pa.RecordBatch.from_pylist(list(rows), CAPTURES) for rows in batched(captures, 4096))
+
+
 def _read_stripes(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
     for (name, _), group in groupby(each_row(batches), lambda row: (row["file"], row["stripe"])):
         spans = [(row["offset"], row["offset"] + row["length"]) for row in group]
