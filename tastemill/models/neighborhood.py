@@ -19,11 +19,12 @@ from tastemill.operators.overlap_search import NO_TEAM, SparseVectors, likely_ne
 from tastemill.operators.ratings import PAIR, RatingEffects, rating_cells
 from tastemill.operators.relational import attach, best_per_group, join_in_blocks, spread
 from tastemill.sources.files import write_parquet
-from tastemill.sources.storage import materialize
+from tastemill.sources.storage import materialize, materialize_measured
 
 NEIGHBORS = 20
 MIN_ITEMS_PER_USER = 5
 HUB_FAN_OUT, MAX_HUBS = 200, 64
+LIST_CELLS = 1000
 
 
 def rating_matrix(ratings: DataFrame, min_items: int = MIN_ITEMS_PER_USER) -> DataFrame:
@@ -128,11 +129,32 @@ class NeighborhoodModel:
         return self.matrix.withColumnsRenamed({self.key: "neighbor_id", "rating": "neighbor_rating"})
 
     def predict(self, pairs: DataFrame, column: str = "prediction") -> DataFrame:
-        """Add to distinct rows with a user and an item the weighted mean of the neighbours' cells, empty ones as 0."""
-        cells = self._neighbor_cells()
-        votes = attach(pairs, self._shares(), self.key, "left").join(cells, cells.columns[:2], "left")
-        score = F.coalesce(F.sum(F.col("share") * F.col("neighbor_rating")), F.lit(0.0))
-        return votes.groupBy(*pairs.columns).agg(score.alias(column))
+        """Add to distinct rows with a user and an item the weighted mean of the neighbours' cells, empty ones as 0.
+
+        Most of those cells are empty. So a neighbour is asked for a whole list of cells at once, and only the filled
+        ones become rows. Just the neighbours with more than ``LIST_CELLS`` cells are asked cell by cell.
+        """
+        (other,) = set(PAIR) - {self.key}
+        asked = _in_parts(pairs.select(*PAIR), self.key, other).groupBy(self.key, "part")
+        asked = materialize(asked.agg(F.collect_set(other).alias("asked")).drop("part"))
+        shares, cells = self._shares(), self._neighbor_cells()
+        long, found = materialize_measured(cells.groupBy("neighbor_id").count().where(F.col("count") > LIST_CELLS))
+
+        short = spread(cells.join(long, "neighbor_id", "left_anti"), "neighbor_id").groupBy("neighbor_id")
+        lists = short.agg(F.map_from_entries(F.collect_list(F.struct(other, "neighbor_rating"))).alias("filled"))
+        votes = (
+            shares.join(asked, self.key)
+            .join(materialize(lists), "neighbor_id")
+            .withColumn(other, F.explode(F.array_intersect("asked", F.map_keys("filled"))))
+            .select(*PAIR, "share", F.col("filled")[F.col(other)].alias("neighbor_rating"))
+        )
+        if found["rows"]:
+            singly = shares.join(long, "neighbor_id", "left_semi").join(asked, self.key)
+            filled = cells.join(long, "neighbor_id", "left_semi")
+            more = singly.withColumn(other, F.explode("asked")).join(filled, ["neighbor_id", other])
+            votes = votes.union(more.select(*votes.columns))
+        scores = votes.groupBy(*PAIR).agg(F.sum(F.col("share") * F.col("neighbor_rating")).alias(column))
+        return pairs.join(scores, PAIR, "left").select(*pairs.columns, F.coalesce(column, F.lit(0.0)).alias(column))
 
     def candidates(self, without: Sequence[int] = ()) -> DataFrame:
         """``user_id, item_id, score`` of the empty cells that a neighbour, other than those ``without``, has filled."""
@@ -212,6 +234,13 @@ class NeighborhoodModel:
         return best_per_group(scored.select(*PAIR, (F.col("score") + shift).alias("score")), *PAIR, count)
 
 
+def _in_parts(pairs: DataFrame, key: str, other: str) -> DataFrame:
+    """Add a ``part`` that cuts the pairs of each ``key`` into lists of about ``LIST_CELLS`` at most."""
+    parts = pairs.groupBy(key).agg(F.ceil(F.count("*") / LIST_CELLS).alias("parts")).where("parts > 1")
+    part = F.pmod(F.xxhash64(other), F.coalesce("parts", F.lit(1)))
+    return spread(pairs.join(materialize(parts), key, "left").select(key, other, part.alias("part")), key, "part")
+
+
 def _best_positive(scored: DataFrame, count: int) -> DataFrame:
     return best_per_group(scored.where(tie_key(F.col("score")) > 0), *PAIR, count)
 

@@ -20,6 +20,7 @@ SPARSE_PATHS = {
     "some crowded": {"CROWD": 12},
     "all crowded": {"CROWD": 0},
     "a grid of blocks": {"CROWD": 12, "BLOCK_ENTRIES": 150},
+    "a grid of packs": {"CROWD": 30, "PACK_ENTRIES": 40, "ASKING_PACKS": 9, "OFFERED_PACKS": 11},
     "giant owners": {"CROWD": 30, "TILE_PRODUCTS": 400},
 }
 
