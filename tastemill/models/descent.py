@@ -1,20 +1,27 @@
-"""Gradient descent on a factor model. Each step is two joins and one sum, and is stored before the next."""
+"""Gradient descent on a factor model. Each step is stored before the next.
+
+A single step is two joins and one sum. Repeated steps on the same cells go over blocks of packed cells instead.
+"""
 
 import logging
 import math
 import random
 from collections.abc import Callable, Mapping
+from functools import partial
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.functions.vectors import elementwise, sum_over_elements
-from tastemill.models.factors import FACTORS, FactorModel
+from tastemill.functions.vectors import dot, elementwise, sum_over_elements
+from tastemill.models.cell_blocks import Batch, CellBlocks
+from tastemill.models.factors import FACTORS, SIDES, FactorModel
 from tastemill.operators.ratings import PAIR
+from tastemill.operators.relational import union_all
 from tastemill.operators.splitting import DEFAULT_SEED, random_fold
 from tastemill.sources.files import write_parquet
-from tastemill.sources.storage import materialize, materialize_measured, scratch_path
+from tastemill.sources.storage import materialize, materialize_measured, release, scratch_path
 
 log = logging.getLogger(__name__)
 
@@ -76,6 +83,12 @@ def gradient_step(
             F.expr("sum(error * error)").alias("loss"),
         )
     )
+    vectors, before = _store(stepped)
+    return FactorModel.unstack(vectors, model.size), before
+
+
+def _store(stepped: DataFrame) -> tuple[DataFrame, Standing]:
+    """Store vectors, and sum up the ``loss`` and the ``squares`` that each had before its step."""
 
     def total(column: str, side: str) -> Column:
         return F.expr(f"coalesce(sum(if(side = '{side}', {column}, 0)), 0)")
@@ -83,7 +96,35 @@ def gradient_step(
     vectors, found = materialize_measured(
         stepped, loss=total("loss", "user"), users=total("squares", "user"), items=total("squares", "item")
     )
-    return FactorModel.unstack(vectors, model.size), Standing(found["loss"], found["users"], found["items"])
+    return vectors, Standing(found["loss"], found["users"], found["items"])
+
+
+def _step_batch(batch: Batch, rate: float, regularization: float) -> tuple[np.ndarray, ...]:
+    errors = batch.values["rating"] - np.einsum("ick,ik->ic", batch.partners, batch.own)
+    pull = np.einsum("ick,ic->ik", batch.partners, errors) / errors.shape[1]
+    moved = batch.own + 2 * rate * (pull - regularization * batch.own)
+    return moved, (batch.own**2).sum(axis=1), (errors**2).sum(axis=1)
+
+
+def _step_in_blocks(blocks: CellBlocks, vectors: DataFrame, size: int, rate: float, regularization: float) -> DataFrame:
+    kernel = partial(_step_batch, rate=rate, regularization=regularization)
+    sides = [vectors.where((F.col("side") == side) & F.isnotnull("routes")) for side in SIDES]
+    moved = (
+        blocks.update(side, partners, kernel, ("squares", "loss"), own)
+        for side, own, partners in zip(SIDES, sides, sides[::-1])
+    )
+    figures = dot("features", "features", size).alias("squares"), F.lit(0.0).alias("loss")
+    return union_all([*moved, vectors.where(F.isnull("routes")).select("side", "id", "routes", "features", *figures)])
+
+
+def _in_blocks(model: FactorModel, cells: DataFrame) -> CellBlocks | None:
+    """The cells that have both vectors, unless they cannot be packed or an id has several vectors."""
+    if not model.stacked().groupBy("side", "id").count().where("count > 1").isEmpty():
+        return None
+    known = materialize(cells.join(model.users, "user_id", "left_semi").join(model.items, "item_id", "left_semi"))
+    blocks = CellBlocks.build(known, ("rating",), model.size)
+    release(known)
+    return blocks
 
 
 def descend(
@@ -91,6 +132,16 @@ def descend(
 ) -> tuple[FactorModel, list[Standing]]:
     """Take full-batch steps; returns the final model, and its standing at the start and after each step."""
     cells, history = materialize(cells), []
+    if blocks := _in_blocks(model, cells):
+        vectors = materialize(blocks.routed(model.stacked()))
+        for _ in range(steps):
+            stepped = _step_in_blocks(blocks, vectors, model.size, rate, regularization)
+            stale, (vectors, before) = vectors, _store(stepped)
+            history.append(before)
+            release(stale)
+        figures, last = _store(_step_in_blocks(blocks, vectors, model.size, 0.0, 0.0).select("side", "squares", "loss"))
+        release(figures)
+        return FactorModel.unstack(vectors, model.size), [*history, last]
     for step in range(steps):
         stale, (model, before) = model, gradient_step(model, cells, rate, regularization)
         history.append(before)

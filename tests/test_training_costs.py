@@ -23,3 +23,20 @@ def test_a_pass_of_least_squares_shuffles_neither_rows_nor_equations(spark, cell
     passes = least_squares.alternate(cells, 10, 0.01, F.lit(1))
     next(passes)
     assert shuffled_bytes(spark, lambda: next(passes)) / cells.count() < 50
+
+
+def test_gradient_descent_does_not_shuffle_a_vector_for_each_cell(spark):
+    cells = scattered_cells(spark, 1000, 1000, 60)
+    model = FactorModel.random(cells, 10, seed=1).materialized()
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "24"}):
+        assert shuffled_bytes(spark, lambda: descent.descend(model, cells, steps=2)) / cells.count() < 80
+
+
+def test_descent_in_blocks_takes_the_same_steps_as_joins(cells):
+    model = FactorModel.random(cells, 3, seed=1, deviation=1.0).materialized().where(users="user_id > 9")
+    some = cells.where("item_id > 9")
+    final, history = descent.descend(model, some, steps=2, rate=0.1, regularization=0.5)
+    halfway, first = descent.gradient_step(model, some, 0.1, 0.5)
+    expected, second = descent.gradient_step(halfway, some, 0.1, 0.5)
+    assert_same_rows(history, [first, second, descent.gradient_step(expected, some, 0.0)[1]])
+    assert_same_model(final, expected, 1e-9)
