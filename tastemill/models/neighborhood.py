@@ -5,26 +5,31 @@ centred matrix is dense, but it is never built: centring only shifts each dot pr
 user or item, so everything follows from the filled cells and a few sums.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tastemill.functions.features import last_value_for
-from tastemill.functions.scalars import ratio_or_zero, snap_to_zero, tie_key
+from tastemill.functions.scalars import TIE_SCALE, ratio_or_zero, snap_to_zero, tie_key
 from tastemill.models.factors import FactorModel
 from tastemill.operators.ordering import number_rows
 from tastemill.operators.overlap_search import NO_TEAM, SparseVectors, likely_neighbors, nearest_neighbors
 from tastemill.operators.ratings import PAIR, RatingEffects, rating_cells
-from tastemill.operators.relational import attach, best_per_group, join_in_blocks, spread
+from tastemill.operators.relational import apply_to_tiles, attach, best_per_group, join_in_blocks, spread
 from tastemill.sources.files import write_parquet
 from tastemill.sources.storage import materialize, materialize_measured
 
 NEIGHBORS = 20
 MIN_ITEMS_PER_USER = 5
 HUB_FAN_OUT, MAX_HUBS = 200, 64
-LIST_CELLS = 1000
+LIST_CELLS, TILE_VOTES = 1000, 1_000_000
 
 
 def rating_matrix(ratings: DataFrame, min_items: int = MIN_ITEMS_PER_USER) -> DataFrame:
@@ -174,7 +179,7 @@ class NeighborhoodModel:
         """
         hubs = self._hubs()
         if not hubs:
-            return _best_positive(self._tally(self._shares().join(self._neighbor_cells(), "neighbor_id")), count)
+            return _best_positive(self._shortlists(count), count)
         direct, through_hubs = materialize(self.candidates(without=hubs)), self._as_factors(hubs)
         completed = through_hubs.predict(direct, "more", "left").select(
             *PAIR, (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score")
@@ -186,6 +191,32 @@ class NeighborhoodModel:
         shortlist = _best_positive(scores, 2 * count).groupBy(*PAIR).agg(F.max("score").alias("score"))
         return _best_positive(shortlist, count)
 
+    def _shortlists(self, count: int) -> DataFrame:
+        """Scores of empty cells that include each user's ``count`` best.
+
+        All that a neighbour offers travels as one list, and the votes are added up in tiles of users, which let only
+        the best out. If any user has too many votes for a tile, they are all tallied by a join instead.
+        """
+        shares, cells = materialize(self._shares()), self._neighbor_cells()
+        sides = [shares.withColumnRenamed("share", "value"), cells.withColumnRenamed("neighbor_rating", "value")]
+        voters, offers = sides if self.key == "user_id" else sides[::-1]
+        lengths = offers.groupBy("neighbor_id").count()
+        per_user = attach(voters, lengths, "neighbor_id").groupBy("user_id").agg(F.sum("count").alias("votes"))
+        total, most = per_user.agg(F.sum("votes"), F.max("votes")).first()
+        if not total or most > TILE_VOTES:
+            return self._tally(shares.join(cells, "neighbor_id"))
+
+        wanted = spread(offers.join(voters.select("neighbor_id").distinct(), "neighbor_id", "left_semi"), "neighbor_id")
+        lists = wanted.groupBy("neighbor_id").agg(F.collect_list(F.struct("item_id", "value")).alias("offers"))
+        lists = lists.select("neighbor_id", F.col("offers.item_id").alias("ids"), F.col("offers.value").alias("values"))
+        tiles = max(math.ceil(total / TILE_VOTES), self.matrix.sparkSession.sparkContext.defaultParallelism)
+        tile = F.pmod(F.xxhash64(F.col("user_id").cast("bigint")), F.lit(tiles)).alias("tile")
+        user, item = (F.col(key).cast("bigint") for key in PAIR)
+        ids = F.col("ids").cast("array<bigint>")
+        votes = attach(voters, lists, "neighbor_id").select(tile, user, F.col("value").cast("double"), ids, "values")
+        rated, schema = self.matrix.select(tile, user, item), "user_id bigint, item_id bigint, score double"
+        return apply_to_tiles(votes, rated, tiles, partial(_best_unrated, count=count), schema)
+
     def _hubs(self) -> list[int]:
         """The costliest of the neighbours that have many cells and are also in many lists."""
         cells = self._neighbor_cells().groupBy("neighbor_id").agg(F.count("*").alias("cells"))
@@ -241,6 +272,19 @@ def _in_parts(pairs: DataFrame, key: str, other: str) -> DataFrame:
     return spread(pairs.join(materialize(parts), key, "left").select(key, other, part.alias("part")), key, "part")
 
 
+def _best_unrated(votes: pa.Table, rated: pa.Table, count: int) -> pa.Table:
+    """Each user's best of the item ``ids`` that they have not ``rated``, by the sum of ``value`` times ``values``."""
+    voters = votes.select(["user_id", "value"]).take(pc.list_parent_indices(votes["ids"].combine_chunks()))
+    products = pc.multiply(voters["value"], pc.list_flatten(votes["values"]))
+    cast = pa.table([voters["user_id"], pc.list_flatten(votes["ids"]), products], [*PAIR, "vote"])
+    sums = cast.group_by(PAIR, use_threads=False).aggregate([("vote", "sum")]).rename_columns({"vote_sum": "score"})
+    scores = sums.join(rated.select(PAIR), PAIR, join_type="left anti", use_threads=False)
+    keyed = scores.append_column("key", pa.array(-np.rint(scores["score"].to_numpy() * TIE_SCALE)))
+    ranked = keyed.sort_by([(name, "ascending") for name in ("user_id", "key", "item_id")], null_placement="at_start")
+    user = ranked["user_id"].combine_chunks().dictionary_encode("encode").indices.to_numpy()
+    return ranked.filter(pa.array(np.arange(len(user)) - np.searchsorted(user, user) < count)).select([*PAIR, "score"])
+
+
 def _best_positive(scored: DataFrame, count: int) -> DataFrame:
     return best_per_group(scored.where(tie_key(F.col("score")) > 0), *PAIR, count)
 

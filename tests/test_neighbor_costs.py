@@ -42,3 +42,15 @@ def test_long_and_short_lists_of_cells_give_the_same_predictions(spark, monkeypa
     cells = small_frame(spark, rows(ratings), "user_id bigint, item_id bigint, rating double")
     neighbors = small_frame(spark, rows(similarity), f"{key} bigint, neighbor_id bigint, similarity double")
     assert_same_rows(neighborhood.NeighborhoodModel(cells, neighbors).predict(cells), rows(ratings, expected))
+
+
+@pytest.mark.parametrize("key", ["user_id", "item_id"])
+def test_votes_are_not_shuffled_one_by_one_and_give_the_lists_of_a_join(spark, monkeypatch, key):
+    cells = scattered_cells(spark, 2000, 2000, 30)
+    neighbors = spark.range(2000 * 20).selectExpr(
+        f"id % 2000 AS {key}", "(id + id div 2000 + 1) % 2000 AS neighbor_id", "1 + sin(id) AS similarity"
+    )
+    model, lists = neighborhood.NeighborhoodModel(cells, neighbors), []
+    assert shuffled_bytes(spark, lambda: lists.append(materialize(model.recommend()))) / (20 * cells.count()) < 12
+    monkeypatch.setattr(neighborhood, "TILE_VOTES", 100)
+    assert_same_rows(lists[0], model.recommend().collect())
