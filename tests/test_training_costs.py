@@ -40,3 +40,10 @@ def test_descent_in_blocks_takes_the_same_steps_as_joins(cells):
     expected, second = descent.gradient_step(halfway, some, 0.1, 0.5)
     assert_same_rows(history, [first, second, descent.gradient_step(expected, some, 0.0)[1]])
     assert_same_model(final, expected, 1e-9)
+
+
+def test_embeddings_travel_to_their_tiles_at_four_bytes_a_number(spark, cells):
+    tiling = tiles.Tiling.by(cells.withColumn("label", F.col("rating")), "user")
+    vectors = FactorModel.random(cells, 100, seed=1).materialized().stacked()
+    copies = vectors.count() + 2 * tiling.routes.count()
+    assert shuffled_bytes(spark, lambda: tiling.train(vectors, lambda tile: None, ["user", "item"], 0)) / copies < 480
