@@ -44,6 +44,27 @@ def test_long_and_short_lists_of_cells_give_the_same_predictions(spark, monkeypa
     assert_same_rows(neighborhood.NeighborhoodModel(cells, neighbors).predict(cells), rows(ratings, expected))
 
 
+def test_weak_raters_of_a_best_seller_are_not_scored(monkeypatch):
+    random, count, products, sums = np.random.default_rng(2), 3000, [], overlap_tiles._Product._sums
+    weight, size, offset = random.integers(2, 11, count) / 2, 5 + random.lognormal(2, 0.8, count), random.random(count)
+    constants = {"block": 0, "feature": 7, "team": overlap_search.NO_TEAM, "floor": -np.inf}
+    figures = {"owner": np.arange(count), "weight": weight, "reach": weight, "size": size, "offset": offset}
+    raters = pa.table(figures | {name: np.full(count, value) for name, value in constants.items()})
+
+    def counted(product, chunk):
+        products.append(product.lengths[chunk].sum())
+        return sums(product, chunk)
+
+    def cosine(dot, u, v):
+        return dot - u["offset"] * v["offset"], u["size"] * v["size"]
+
+    monkeypatch.setattr(overlap_tiles._Product, "_sums", counted)
+    found = overlap_tiles.best_in_block(raters, raters, cosine, 20)
+    scores = (np.outer(weight, weight) - np.outer(offset, offset)) / np.outer(size, size) - 3 * np.eye(count)
+    assert np.allclose(found["similarity"], -np.sort(-scores)[:, :20].ravel(), rtol=0, atol=2e-9)
+    assert sum(products) < count**2 / 8
+
+
 @pytest.mark.parametrize("key", ["user_id", "item_id"])
 def test_votes_are_not_shuffled_one_by_one_and_give_the_lists_of_a_join(spark, monkeypatch, key):
     cells = scattered_cells(spark, 2000, 2000, 30)
