@@ -25,6 +25,21 @@ def test_a_pass_of_least_squares_shuffles_neither_rows_nor_equations(spark, cell
     assert shuffled_bytes(spark, lambda: next(passes)) / cells.count() < 50
 
 
+def test_weighted_factors_are_the_same_in_blocks_and_by_joins(cells, monkeypatch):
+    def fit():
+        *_, last = islice(least_squares.alternate(cells, 3, 0.1, 1 + F.col("item_id") % 3), 2)
+        return last
+
+    monkeypatch.setattr(cell_blocks, "PACK_CELLS", 4000)
+    monkeypatch.setattr(cell_blocks, "BLOCK_CELLS", 7000)
+    in_blocks, loss = fit()
+    monkeypatch.setattr(cell_blocks, "MAX_ID_CELLS", 30)
+    assert cell_blocks.CellBlocks.build(cells, ("rating",), 3) is None
+    by_joins, same_loss = fit()
+    assert loss == pytest.approx(same_loss, rel=1e-9)
+    assert_same_model(in_blocks, by_joins, 1e-9)
+
+
 def test_gradient_descent_does_not_shuffle_a_vector_for_each_cell(spark):
     cells = scattered_cells(spark, 1000, 1000, 60)
     model = FactorModel.random(cells, 10, seed=1).materialized()
