@@ -65,6 +65,22 @@ def test_weak_raters_of_a_best_seller_are_not_scored(monkeypatch):
     assert sum(products) < count**2 / 8
 
 
+@pytest.mark.parametrize("search", [neighborhood.similar_users, neighborhood.similar_items])
+def test_a_tile_receives_a_few_bytes_for_each_cell(spark, monkeypatch, search):
+    cells, run = scattered_cells(spark, 1000, 1000, 40), overlap_search._Search.run
+    cell_count = cells.count()
+
+    def weighed(self, kernel, *sides):
+        def checked(own, theirs, **settings):
+            assert (own.nbytes + theirs.nbytes) / cell_count < 10
+            return kernel(own, theirs, **settings)
+
+        return run(self, checked, *sides)
+
+    monkeypatch.setattr(overlap_search._Search, "run", weighed)
+    assert search(cells).count() == 20 * 1000
+
+
 @pytest.mark.parametrize("key", ["user_id", "item_id"])
 def test_votes_are_not_shuffled_one_by_one_and_give_the_lists_of_a_join(spark, monkeypatch, key):
     cells = scattered_cells(spark, 2000, 2000, 30)
