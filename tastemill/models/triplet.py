@@ -5,6 +5,7 @@ is positive. A user's triplets are never listed: at each step, every cell meets
 kind from the same user, so a step is linear in the cells.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.models.factors import SIDES, FactorModel
-from tastemill.models.tiles import Tile, Tiling, sum_by_row
+from tastemill.models.tiles import CHUNK_CELLS, Tile, Tiling, chunks_by_row, sum_by_row
 from tastemill.operators.ratings import DISLIKED_UP_TO, LIKED_FROM, PAIR
 from tastemill.operators.relational import attach
 from tastemill.operators.splitting import DEFAULT_SEED
@@ -62,16 +63,30 @@ def _train_tile(tile: Tile, steps: int, rate: float) -> None:
 
     for _ in range(steps if len(cells) else 0):
         own, opposite = item_rows[cells], item_rows[tile.random.integers(first[cells], end[cells])]
-        liked, disliked = np.where(is_liked, own, opposite), np.where(is_liked, opposite, own)
-        to_liked, to_disliked = items[liked] - users[user], items[disliked] - users[user]
-        has_loss = ((to_liked**2 - to_disliked**2).sum(axis=1) + MARGIN > 0)[:, None]
-        to_liked, to_disliked = to_liked * has_loss, to_disliked * has_loss
-        _move(users, user, rate * (to_liked - to_disliked))
-        _move(items, np.concatenate([liked, disliked]), rate * np.vstack([-to_liked, to_disliked]))
+        _step(users, items, user, np.where(is_liked, own, opposite), np.where(is_liked, opposite, own), rate)
 
 
-def _move(vectors: np.ndarray, rows: np.ndarray, moves: np.ndarray) -> None:
+def _step(
+    users: np.ndarray, items: np.ndarray, user: np.ndarray, liked: np.ndarray, disliked: np.ndarray, rate: float
+) -> None:
+    """Move all vectors at once for the triplets of rows, holding the vectors of only a chunk of them at a time."""
+    before, has_loss = users.copy(), np.empty((len(user), 1), bool)
+    for start in range(0, len(user), CHUNK_CELLS):
+        chunk = slice(start, start + CHUNK_CELLS)
+        to_liked, to_disliked = (items[rows[chunk]] - before[user[chunk]] for rows in (liked, disliked))
+        has_loss[chunk, 0] = (to_liked**2 - to_disliked**2).sum(axis=1) + MARGIN > 0
+
+    def gaps(rows: np.ndarray, triplets: np.ndarray) -> np.ndarray:
+        return (items[rows] - before[user[triplets]]) * has_loss[triplets]
+
+    both, rates = np.concatenate([liked, disliked]), np.repeat(np.array([-rate, rate], items.dtype), len(user))
+    _move(users, user, lambda chunk: rate * (gaps(liked[chunk], chunk) - gaps(disliked[chunk], chunk)))
+    _move(items, both, lambda chunk: rates[chunk, None] * gaps(both[chunk], chunk % len(user)))
+
+
+def _move(vectors: np.ndarray, rows: np.ndarray, moves: Callable[[np.ndarray], np.ndarray]) -> None:
     """Move each vector by the mean of its moves, staying in the unit ball, which is the only regularisation."""
-    rows, total, count = sum_by_row(rows, moves)
-    moved = vectors[rows] + total / count
-    vectors[rows] = moved / np.maximum(np.linalg.norm(moved, axis=1, keepdims=True), 1)
+    for chunk in chunks_by_row(rows):
+        own, total, count = sum_by_row(rows[chunk], moves(chunk))
+        moved = vectors[own] + total / count
+        vectors[own] = moved / np.maximum(np.linalg.norm(moved, axis=1, keepdims=True), 1)

@@ -62,3 +62,15 @@ def test_embeddings_travel_to_their_tiles_at_four_bytes_a_number(spark, cells):
     vectors = FactorModel.random(cells, 100, seed=1).materialized().stacked()
     copies = vectors.count() + 2 * tiling.routes.count()
     assert shuffled_bytes(spark, lambda: tiling.train(vectors, lambda tile: None, ["user", "item"], 0)) / copies < 480
+
+
+def test_triplet_training_holds_no_vector_for_each_cell():
+    random, count, size = np.random.default_rng(5), 100_000, 100
+    rows = {"user": np.arange(count) // 20, "item": random.integers(0, 20_000, count)}
+    vectors = {side: random.normal(0, 0.02, (own.max() + 1, size)).astype(np.float32) for side, own in rows.items()}
+    tile = tiles.Tile(random.integers(0, 2, count).astype(np.float32), rows, vectors, random)
+    tracemalloc.start()
+    triplet._train_tile(tile, steps=1, rate=0.1)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 4 * count * size
