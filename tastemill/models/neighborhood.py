@@ -6,7 +6,7 @@ user or item, so everything follows from the filled cells and a few sums.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -95,6 +95,21 @@ def similar_items(matrix: DataFrame, count: int = NEIGHBORS) -> DataFrame:
     return _named(nearest_neighbors(item_vectors(matrix), count), "item_id", "shared_users")
 
 
+@dataclass(frozen=True)
+class _Adjustment:
+    """What a tile needs in order to rank cells by something other than their plain score.
+
+    Attributes:
+        items: ``item_id, trait``, at most one row per item.
+        users: any figures by ``user_id``.
+        apply: adds ``adjusted`` to Arrow rows of ``user_id, item_id, trait, score``, given the figures of their users.
+    """
+
+    items: DataFrame
+    users: DataFrame
+    apply: Callable[[pa.Table, pa.Table], pa.Table]
+
+
 @dataclass(frozen=True)
 class NeighborhoodModel:
     """A rating matrix with the neighbours of its users, or with those of its items."""
@@ -191,8 +206,8 @@ class NeighborhoodModel:
         shortlist = _best_positive(scores, 2 * count).groupBy(*PAIR).agg(F.max("score").alias("score"))
         return _best_positive(shortlist, count)
 
-    def _shortlists(self, count: int) -> DataFrame:
-        """Scores of empty cells that include each user's ``count`` best.
+    def _shortlists(self, count: int, adjustment: _Adjustment | None = None) -> DataFrame:
+        """Plain scores of empty cells that include each user's ``count`` best, after the ``adjustment`` if any.
 
         All that a neighbour offers travels as one list, and the votes are added up in tiles of users, which let only
         the best out. If any user has too many votes for a tile, they are all tallied by a join instead.
@@ -204,18 +219,25 @@ class NeighborhoodModel:
         per_user = attach(voters, lengths, "neighbor_id").groupBy("user_id").agg(F.sum("count").alias("votes"))
         total, most = per_user.agg(F.sum("votes"), F.max("votes")).first()
         if not total or most > TILE_VOTES:
-            return self._tally(shares.join(cells, "neighbor_id"))
-
-        wanted = spread(offers.join(voters.select("neighbor_id").distinct(), "neighbor_id", "left_semi"), "neighbor_id")
-        lists = wanted.groupBy("neighbor_id").agg(F.collect_list(F.struct("item_id", "value")).alias("offers"))
-        lists = lists.select("neighbor_id", F.col("offers.item_id").alias("ids"), F.col("offers.value").alias("values"))
+            return self.candidates() if adjustment else self._tally(shares.join(cells, "neighbor_id"))
+
+        user, item = (F.col(key).cast("bigint").alias(key) for key in PAIR)
+        wanted, fields = offers.join(voters.select("neighbor_id").distinct(), "neighbor_id", "left_semi"), []
+        if adjustment:
+            wanted, fields = attach(wanted, adjustment.items, "item_id", "left"), ["trait"]
+        offer = F.struct(item, F.col("value").alias("offered"), *fields)
+        lists = spread(wanted, "neighbor_id").groupBy("neighbor_id").agg(F.collect_list(offer).alias("offers"))
+        lists = lists.select("neighbor_id", *(f"offers.{name}" for name in ("item_id", "offered", *fields)))
         tiles = max(math.ceil(total / TILE_VOTES), self.matrix.sparkSession.sparkContext.defaultParallelism)
-        tile = F.pmod(F.xxhash64(F.col("user_id").cast("bigint")), F.lit(tiles)).alias("tile")
-        user, item = (F.col(key).cast("bigint") for key in PAIR)
-        ids = F.col("ids").cast("array<bigint>")
-        votes = attach(voters, lists, "neighbor_id").select(tile, user, F.col("value").cast("double"), ids, "values")
-        rated, schema = self.matrix.select(tile, user, item), "user_id bigint, item_id bigint, score double"
-        return apply_to_tiles(votes, rated, tiles, partial(_best_unrated, count=count), schema)
+        tile = F.pmod(F.xxhash64(user), F.lit(tiles)).alias("tile")
+        votes = attach(voters, lists, "neighbor_id")
+        votes = votes.select(tile, user, F.col("value").cast("double"), *lists.columns[1:])
+        known = self.matrix.select(tile, user, item, F.lit(True).alias("is_cell"))
+        if adjustment:
+            figures = adjustment.users.withColumns({"tile": tile, "user_id": user, "is_cell": F.lit(False)})
+            known = known.unionByName(figures, allowMissingColumns=True)
+        kernel = partial(_best_unrated, count=count, adjust=adjustment and adjustment.apply)
+        return apply_to_tiles(votes, known, tiles, kernel, "user_id bigint, item_id bigint, score double")
 
     def _hubs(self) -> list[int]:
         """The costliest of the neighbours that have many cells and are also in many lists."""
@@ -255,13 +277,15 @@ class NeighborhoodModel:
         if self.key != "user_id":
             raise ValueError("Bias-adjusted recommendations need a user-based model")
         effects = RatingEffects.fit(self.matrix)
-        per_user = (
+        per_user = materialize(
             attach(self._shares(), effects.users.withColumnRenamed("user_id", "neighbor_id"), "neighbor_id")
             .groupBy("user_id")
             .agg(F.sum("share").alias("shares"), F.sum(F.col("share") * F.col("row_mean")).alias("row_effect"))
         )
         shift = F.col("shares") * (F.lit(effects.mean) - F.col("column_mean")) - F.col("row_effect")
-        scored = attach(attach(self.candidates(), effects.items, "item_id"), per_user, "user_id")
+        column_means = effects.items.select("item_id", F.col("column_mean").alias("trait"))
+        best = self._shortlists(count, _Adjustment(column_means, per_user, partial(_without_bias, mean=effects.mean)))
+        scored = attach(attach(best, effects.items, "item_id"), per_user, "user_id")
         return best_per_group(scored.select(*PAIR, (F.col("score") + shift).alias("score")), *PAIR, count)
 
 
@@ -272,14 +296,26 @@ def _in_parts(pairs: DataFrame, key: str, other: str) -> DataFrame:
     return spread(pairs.join(materialize(parts), key, "left").select(key, other, part.alias("part")), key, "part")
 
 
-def _best_unrated(votes: pa.Table, rated: pa.Table, count: int) -> pa.Table:
-    """Each user's best of the item ``ids`` that they have not ``rated``, by the sum of ``value`` times ``values``."""
-    voters = votes.select(["user_id", "value"]).take(pc.list_parent_indices(votes["ids"].combine_chunks()))
-    products = pc.multiply(voters["value"], pc.list_flatten(votes["values"]))
-    cast = pa.table([voters["user_id"], pc.list_flatten(votes["ids"]), products], [*PAIR, "vote"])
-    sums = cast.group_by(PAIR, use_threads=False).aggregate([("vote", "sum")]).rename_columns({"vote_sum": "score"})
-    scores = sums.join(rated.select(PAIR), PAIR, join_type="left anti", use_threads=False)
-    keyed = scores.append_column("key", pa.array(-np.rint(scores["score"].to_numpy() * TIE_SCALE)))
+def _without_bias(scores: pa.Table, users: pa.Table, mean: float) -> pa.Table:
+    own = users.take(pc.index_in(scores["user_id"], users["user_id"]))
+    shift = pc.subtract(pc.multiply(own["shares"], pc.subtract(mean, scores["trait"])), own["row_effect"])
+    return scores.append_column("adjusted", pc.add(scores["score"], shift))
+
+
+def _best_unrated(votes: pa.Table, known: pa.Table, count: int, adjust: Callable | None) -> pa.Table:
+    """Each user's best unrated items of those listed in ``votes``, by the sum of ``value`` times ``offered``.
+
+    ``known`` holds the users' rated cells, and the figures that ``adjust`` needs.
+    """
+    voters = votes.select(["user_id", "value"]).take(pc.list_parent_indices(votes["item_id"].combine_chunks()))
+    items = {name: pc.list_flatten(votes[name]) for name in ("item_id", "trait") if name in votes.column_names}
+    products = pc.multiply(voters["value"], pc.list_flatten(votes["offered"]))
+    cast = pa.table({"user_id": voters["user_id"], **items, "vote": products})
+    sums = cast.group_by(["user_id", *items], use_threads=False).aggregate([("vote", "sum")])
+    rated, figures = known.filter(known["is_cell"]).select(PAIR), known.filter(pc.invert(known["is_cell"]))
+    scores = sums.rename_columns({"vote_sum": "score"}).join(rated, PAIR, join_type="left anti", use_threads=False)
+    scores = adjust(scores, figures) if adjust else scores.append_column("adjusted", scores["score"])
+    keyed = scores.append_column("key", pa.array(-np.rint(scores["adjusted"].to_numpy() * TIE_SCALE)))
     ranked = keyed.sort_by([(name, "ascending") for name in ("user_id", "key", "item_id")], null_placement="at_start")
     user = ranked["user_id"].combine_chunks().dictionary_encode("encode").indices.to_numpy()
     return ranked.filter(pa.array(np.arange(len(user)) - np.searchsorted(user, user) < count)).select([*PAIR, "score"])

@@ -91,3 +91,18 @@ def test_votes_are_not_shuffled_one_by_one_and_give_the_lists_of_a_join(spark, m
     assert shuffled_bytes(spark, lambda: lists.append(materialize(model.recommend()))) / (20 * cells.count()) < 12
     monkeypatch.setattr(neighborhood, "TILE_VOTES", 100)
     assert_same_rows(lists[0], model.recommend().collect())
+
+
+def ring_model(spark, cells, key="user_id"):
+    neighbors = spark.range(2000 * 20).selectExpr(
+        f"id % 2000 AS {key}", "(id + id div 2000 + 1) % 2000 AS neighbor_id", "0.5 + sin(id) AS similarity"
+    )
+    return neighborhood.NeighborhoodModel(cells, neighbors)
+
+
+def test_bias_is_taken_off_before_candidates_are_shuffled(spark, monkeypatch):
+    model, lists = ring_model(spark, scattered_cells(spark, 2000, 2000, 30)), []
+    moved = shuffled_bytes(spark, lambda: lists.append(materialize(model.recommend_without_bias())))
+    assert moved / (20 * model.matrix.count()) < 30
+    monkeypatch.setattr(neighborhood.NeighborhoodModel, "_shortlists", lambda self, *_: self.candidates())
+    assert_same_rows(lists[0], model.recommend_without_bias().collect())
