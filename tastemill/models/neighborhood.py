@@ -261,12 +261,18 @@ class NeighborhoodModel:
         key = F.concat(F.lit("weight."), "genre")
         stated = last_value_for(F.col("preferences"), "preference_key", key, "preference_value")
         weight = F.coalesce(F.regexp_substr(stated, F.lit(r"\A\d+(?:\.\d+)?\z")).cast("double"), F.lit(1.0))
-        weighted = (
-            self.candidates()
-            .join(catalog.select("item_id", "genre"), "item_id", "left")
-            .join(accounts.select("user_id", preferences.alias("preferences")), "user_id", "left")
-            .select(*PAIR, weight.alias("weight"), "score")
-        )
+        genres = catalog.select("item_id", "genre")
+        tastes = accounts.select("user_id", preferences.alias("preferences"))
+        if _disagrees(genres) or _disagrees(tastes):
+            scores = self.candidates()
+        else:
+            named = tastes.withColumn("key", F.explode(F.array_distinct("preferences.preference_key")))
+            named = named.withColumn("genre", F.substr("key", F.lit(len("weight.") + 1)))
+            weights = named.select("user_id", F.col("genre").alias("trait"), weight.alias("weight")).distinct()
+            traits = genres.dropna().distinct().toDF("item_id", "trait")
+            scores = self._shortlists(count, _Adjustment(traits, weights, _by_preference))
+        joined = scores.join(genres, "item_id", "left").join(tastes, "user_id", "left")
+        weighted = joined.select(*PAIR, weight.alias("weight"), "score")
         return _best_positive(weighted.withColumn("score", F.col("score") * F.col("weight")), count)
 
     def recommend_without_bias(self, count: int = 5) -> DataFrame:
@@ -296,6 +302,16 @@ def _in_parts(pairs: DataFrame, key: str, other: str) -> DataFrame:
     return spread(pairs.join(materialize(parts), key, "left").select(key, other, part.alias("part")), key, "part")
 
 
+def _disagrees(values: DataFrame) -> bool:
+    """Whether any id in the first column has rows that differ."""
+    return not values.distinct().groupBy(values.columns[0]).count().dropna().where(F.col("count") > 1).isEmpty()
+
+
+def _by_preference(scores: pa.Table, users: pa.Table) -> pa.Table:
+    rows = scores.join(users.select(["user_id", "trait", "weight"]), ["user_id", "trait"], use_threads=False)
+    return rows.append_column("adjusted", pc.multiply(rows["score"], rows["weight"].fill_null(1.0)))
+
+
 def _without_bias(scores: pa.Table, users: pa.Table, mean: float) -> pa.Table:
     own = users.take(pc.index_in(scores["user_id"], users["user_id"]))
     shift = pc.subtract(pc.multiply(own["shares"], pc.subtract(mean, scores["trait"])), own["row_effect"])

@@ -106,3 +106,16 @@ def test_bias_is_taken_off_before_candidates_are_shuffled(spark, monkeypatch):
     assert moved / (20 * model.matrix.count()) < 30
     monkeypatch.setattr(neighborhood.NeighborhoodModel, "_shortlists", lambda self, *_: self.candidates())
     assert_same_rows(lists[0], model.recommend_without_bias().collect())
+
+
+def test_preferences_are_applied_before_candidates_are_shuffled(spark, monkeypatch):
+    model, lists = ring_model(spark, scattered_cells(spark, 2000, 2000, 30)), []
+    catalog = spark.range(2000).selectExpr("id % 1900 AS item_id", "concat('g', nullif(id % 10, 9)) AS genre")
+    stated = "struct('weight.g' || (n * n % 7) AS preference_key, string((id + n) % 5 - 1) AS preference_value)"
+    accounts = spark.range(2000).selectExpr(
+        "id % 1900 AS user_id", f"transform(sequence(0, 5), n -> {stated}) AS preferences"
+    )
+    moved = shuffled_bytes(spark, lambda: lists.append(materialize(model.recommend_by_preference(accounts, catalog))))
+    assert moved / (20 * model.matrix.count()) < 30
+    monkeypatch.setattr(neighborhood.NeighborhoodModel, "_shortlists", lambda self, *_: self.candidates())
+    assert_same_rows(lists[0], model.recommend_by_preference(accounts, catalog).collect())
