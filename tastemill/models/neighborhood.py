@@ -103,11 +103,13 @@ class _Adjustment:
         items: ``item_id, trait``, at most one row per item.
         users: any figures by ``user_id``.
         apply: adds ``adjusted`` to Arrow rows of ``user_id, item_id, trait, score``, given the figures of their users.
+        keeps_negative: whether all cells with a trait and a negative plain score are let out beside the best.
     """
 
     items: DataFrame
     users: DataFrame
     apply: Callable[[pa.Table, pa.Table], pa.Table]
+    keeps_negative: bool = False
 
 
 @dataclass(frozen=True)
@@ -190,37 +192,57 @@ class NeighborhoodModel:
 
         A best seller that is the neighbour of many items would offer every one of them to every one of its raters.
         What such *hubs* add to a score is a short dot product, so the costliest of them are searched like a factor
-        model instead. Any others are joined in blocks.
+        model instead. The votes of all other neighbours are added up in tiles.
         """
         hubs = self._hubs()
         if not hubs:
             return _best_positive(self._shortlists(count), count)
-        direct, through_hubs = materialize(self.candidates(without=hubs)), self._as_factors(hubs)
+        voters, offers = (side.where(F.col("neighbor_id").isin(hubs)) for side in self._sides(self._shares()))
+        traits = offers.groupBy("item_id").agg(F.collect_list(F.struct("neighbor_id", "value")).alias("trait"))
+        adjustment = _Adjustment(traits.dropna(), voters.select("user_id", "neighbor_id", "value"), _with_hubs, True)
+        direct, through_hubs = materialize(self._shortlists(count, adjustment, hubs)), self._as_factors(hubs)
         completed = through_hubs.predict(direct, "more", "left").select(
             *PAIR, (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score")
         )
         # Unless the other neighbours count against a cell, the hubs' part is a lower bound of its score.
         ruled_out = self.matrix.select(*PAIR).union(direct.where(F.col("score") < 0).select(*PAIR))
+        ruled_out = materialize(ruled_out.join(through_hubs.items, "item_id", "left_semi"))
         scores = completed.unionByName(through_hubs.top_items(count, without=ruled_out).drop("rank"))
         # A cell is there at most twice, so twice the list length is enough to find its higher score.
         shortlist = _best_positive(scores, 2 * count).groupBy(*PAIR).agg(F.max("score").alias("score"))
         return _best_positive(shortlist, count)
 
-    def _shortlists(self, count: int, adjustment: _Adjustment | None = None) -> DataFrame:
-        """Plain scores of empty cells that include each user's ``count`` best, after the ``adjustment`` if any.
+    def _sides(self, shares: DataFrame) -> list[DataFrame]:
+        """The ``value`` that each user, and that each item, has with a ``neighbor_id``. A vote is their product."""
+        cells = self._neighbor_cells()
+        sides = [shares.withColumnRenamed("share", "value"), cells.withColumnRenamed("neighbor_rating", "value")]
+        return sides if self.key == "user_id" else sides[::-1]
+
+    def _shortlists(self, count: int, adjustment: _Adjustment | None = None, without: Sequence[int] = ()) -> DataFrame:
+        """Some of the ``candidates``, which include each user's ``count`` best, after the ``adjustment`` if any.
 
         All that a neighbour offers travels as one list, and the votes are added up in tiles of users, which let only
-        the best out. If any user has too many votes for a tile, they are all tallied by a join instead.
+        the best out. Just the users with too many votes for a tile are tallied by a join instead.
         """
-        shares, cells = materialize(self._shares()), self._neighbor_cells()
-        sides = [shares.withColumnRenamed("share", "value"), cells.withColumnRenamed("neighbor_rating", "value")]
-        voters, offers = sides if self.key == "user_id" else sides[::-1]
+        voters, offers = self._sides(materialize(self._shares().where(~F.col("neighbor_id").isin(list(without)))))
         lengths = offers.groupBy("neighbor_id").count()
         per_user = attach(voters, lengths, "neighbor_id").groupBy("user_id").agg(F.sum("count").alias("votes"))
-        total, most = per_user.agg(F.sum("votes"), F.max("votes")).first()
-        if not total or most > TILE_VOTES:
-            return self.candidates() if adjustment else self._tally(shares.join(cells, "neighbor_id"))
-
+        fits = F.col("votes") <= TILE_VOTES
+        per_user, found = materialize_measured(per_user, total=F.sum(F.when(fits, F.col("votes"))), most=F.max("votes"))
+        if not found["total"]:
+            return self.candidates(without)
+        if found["most"] <= TILE_VOTES:
+            return self._best_in_tiles(voters, offers, found["total"], count, adjustment)
+        heavy = materialize(per_user.where(~fits).select("user_id"))
+        light, apart = (attach(voters, heavy, "user_id", how) for how in ("left_anti", "left_semi"))
+        # A vote is the product of both values, so it does not matter which of them is called the share.
+        factors = apart.withColumnRenamed("value", "share"), offers.withColumnRenamed("value", "neighbor_rating")
+        tallied = self._tally(join_in_blocks(*factors, "neighbor_id"))
+        return self._best_in_tiles(light, offers, found["total"], count, adjustment).unionByName(tallied)
+
+    def _best_in_tiles(
+        self, voters: DataFrame, offers: DataFrame, total: int, count: int, adjustment: _Adjustment | None
+    ) -> DataFrame:
         user, item = (F.col(key).cast("bigint").alias(key) for key in PAIR)
         wanted, fields = offers.join(voters.select("neighbor_id").distinct(), "neighbor_id", "left_semi"), []
         if adjustment:
@@ -233,10 +255,11 @@ class NeighborhoodModel:
         votes = attach(voters, lists, "neighbor_id")
         votes = votes.select(tile, user, F.col("value").cast("double"), *lists.columns[1:])
         known = self.matrix.select(tile, user, item, F.lit(True).alias("is_cell"))
+        kernel = partial(_best_unrated, count=count)
         if adjustment:
             figures = adjustment.users.withColumns({"tile": tile, "user_id": user, "is_cell": F.lit(False)})
             known = known.unionByName(figures, allowMissingColumns=True)
-        kernel = partial(_best_unrated, count=count, adjust=adjustment and adjustment.apply)
+            kernel = partial(kernel, adjust=adjustment.apply, keeps_negative=adjustment.keeps_negative)
         return apply_to_tiles(votes, known, tiles, kernel, "user_id bigint, item_id bigint, score double")
 
     def _hubs(self) -> list[int]:
@@ -318,23 +341,42 @@ def _without_bias(scores: pa.Table, users: pa.Table, mean: float) -> pa.Table:
     return scores.append_column("adjusted", pc.add(scores["score"], shift))
 
 
-def _best_unrated(votes: pa.Table, known: pa.Table, count: int, adjust: Callable | None) -> pa.Table:
+def _with_hubs(scores: pa.Table, users: pa.Table) -> pa.Table:
+    traits, keys = scores["trait"].combine_chunks(), ["user_id", "neighbor_id"]
+    rows = pc.list_parent_indices(traits)
+    asked = pa.table([rows, scores["user_id"].take(rows), *traits.flatten().flatten()], ["row", *keys, "offered"])
+    met = asked.join(users.select([*keys, "value"]), keys, join_type="inner", use_threads=False)
+    more = np.bincount(met["row"].to_numpy(), pc.multiply(met["value"], met["offered"]).to_numpy(), scores.num_rows)
+    return scores.append_column("adjusted", pc.add(scores["score"], pa.array(more, pa.float64())))
+
+
+def _best_unrated(
+    votes: pa.Table, known: pa.Table, count: int, adjust: Callable | None = None, keeps_negative: bool = False
+) -> pa.Table:
     """Each user's best unrated items of those listed in ``votes``, by the sum of ``value`` times ``offered``.
 
     ``known`` holds the users' rated cells, and the figures that ``adjust`` needs.
     """
     voters = votes.select(["user_id", "value"]).take(pc.list_parent_indices(votes["item_id"].combine_chunks()))
-    items = {name: pc.list_flatten(votes[name]) for name in ("item_id", "trait") if name in votes.column_names}
-    products = pc.multiply(voters["value"], pc.list_flatten(votes["offered"]))
-    cast = pa.table({"user_id": voters["user_id"], **items, "vote": products})
-    sums = cast.group_by(["user_id", *items], use_threads=False).aggregate([("vote", "sum")])
+    items, products = pc.list_flatten(votes["item_id"]), pc.multiply(voters["value"], pc.list_flatten(votes["offered"]))
+    cast = pa.table([voters["user_id"], items, products, np.arange(len(items))], [*PAIR, "vote", "place"])
+    sums = cast.group_by(PAIR, use_threads=False).aggregate([("vote", "sum"), ("place", "min")])
     rated, figures = known.filter(known["is_cell"]).select(PAIR), known.filter(pc.invert(known["is_cell"]))
     scores = sums.rename_columns({"vote_sum": "score"}).join(rated, PAIR, join_type="left anti", use_threads=False)
-    scores = adjust(scores, figures) if adjust else scores.append_column("adjusted", scores["score"])
+    if not scores.num_rows:
+        return pa.table({})
+    if adjust:
+        traits = pc.list_flatten(votes["trait"]).take(scores["place_min"])
+        scores = adjust(scores.append_column("trait", traits), figures)
+    else:
+        scores = scores.append_column("adjusted", scores["score"])
     keyed = scores.append_column("key", pa.array(-np.rint(scores["adjusted"].to_numpy() * TIE_SCALE)))
     ranked = keyed.sort_by([(name, "ascending") for name in ("user_id", "key", "item_id")], null_placement="at_start")
     user = ranked["user_id"].combine_chunks().dictionary_encode("encode").indices.to_numpy()
-    return ranked.filter(pa.array(np.arange(len(user)) - np.searchsorted(user, user) < count)).select([*PAIR, "score"])
+    is_kept = pa.array(np.arange(len(user)) - np.searchsorted(user, user) < count)
+    if keeps_negative:
+        is_kept = pc.or_(is_kept, pc.and_(pc.less(ranked["score"], 0), ranked["trait"].is_valid()))
+    return ranked.select([*PAIR, "score"]).filter(is_kept)
 
 
 def _best_positive(scored: DataFrame, count: int) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tastemill.models import neighborhood
+from tastemill.models.factors import FactorModel
 from tastemill.operators import overlap_search, overlap_tiles
 from tastemill.sources.storage import materialize, small_frame
 from tests.support import assert_same_rows, shuffled_bytes
@@ -119,3 +120,38 @@ def test_preferences_are_applied_before_candidates_are_shuffled(spark, monkeypat
     assert moved / (20 * model.matrix.count()) < 30
     monkeypatch.setattr(neighborhood.NeighborhoodModel, "_shortlists", lambda self, *_: self.candidates())
     assert_same_rows(lists[0], model.recommend_by_preference(accounts, catalog).collect())
+
+
+def test_one_very_active_user_does_not_send_all_votes_through_a_join(spark, monkeypatch):
+    active = spark.range(1500).selectExpr("-1L AS user_id", "id AS item_id", "1.0D + id % 5 AS rating")
+    model = ring_model(spark, materialize(scattered_cells(spark, 2000, 2000, 30).union(active)), "item_id")
+    monkeypatch.setattr(neighborhood, "TILE_VOTES", 29_000)
+    tallied, tally = [], neighborhood.NeighborhoodModel._tally
+
+    def counted(self, votes):
+        tallied.append(votes.count())
+        return tally(self, votes)
+
+    monkeypatch.setattr(neighborhood.NeighborhoodModel, "_tally", counted)
+    lists = materialize(model.recommend())
+    assert tallied == [20 * 1500]
+    monkeypatch.setattr(neighborhood.NeighborhoodModel, "_shortlists", lambda self, *_: self.candidates())
+    assert_same_rows(lists, model.recommend().collect())
+
+
+@pytest.mark.parametrize("key", ["user_id", "item_id"])
+def test_only_short_lists_meet_the_vectors_of_hubs(spark, monkeypatch, key):
+    cells = scattered_cells(spark, 200, 200, 20)
+    neighbor = "IF(id < 600, id div 200, 3 + (id % 200 + id div 200) % 197) AS neighbor_id"
+    neighbors = spark.range(200 * 20).selectExpr(f"id % 200 AS {key}", neighbor, "0.98 + sin(id) AS similarity")
+    model, completed, predict = neighborhood.NeighborhoodModel(cells, neighbors), [], FactorModel.predict
+
+    def counted(self, pairs, *more):
+        completed.append(pairs.count())
+        return predict(self, pairs, *more)
+
+    monkeypatch.setattr(neighborhood.NeighborhoodModel, "_hubs", lambda self: [0, 1, 2])
+    monkeypatch.setattr(FactorModel, "predict", counted)
+    candidates = materialize(model.candidates())
+    assert_same_rows(model.recommend(), neighborhood._best_positive(candidates, 5).collect())
+    assert sum(completed) < candidates.count() / 5
