@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tastemill.models import cell_blocks, descent, least_squares, tiles, triplet
 from tastemill.models.factors import FactorModel
+from tastemill.sources.storage import materialize
 from tests.support import assert_same_rows, session_settings, shuffled_bytes
 from tests.test_models import assert_same_model
 from tests.test_neighbor_costs import scattered_cells
@@ -74,3 +75,14 @@ def test_triplet_training_holds_no_vector_for_each_cell():
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert peak < 4 * count * size
+
+
+def test_vectors_join_their_pairs_in_single_precision_only_where_nothing_is_lost(spark):
+    cells = scattered_cells(spark, 5000, 100, 4)
+    rounded = F.when(F.col("id") % 50 > 0, F.col("features").cast("array<float>")).otherwise(F.col("features"))
+    vectors = FactorModel.random(cells, 100, seed=1).stacked().withColumn("features", rounded)
+    model, joined = FactorModel.unstack(materialize(vectors), 100), []
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "24"}):
+        moved = shuffled_bytes(spark, lambda: joined.append(materialize(model.with_vectors(cells))))
+    assert moved / (cells.count() + vectors.count()) < 480
+    assert joined[0].join(model.users, "user_id").where("user_vector = features").count() == cells.count()
