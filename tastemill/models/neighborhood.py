@@ -252,7 +252,7 @@ class NeighborhoodModel:
         lists = lists.select("neighbor_id", *(f"offers.{name}" for name in ("item_id", "offered", *fields)))
         tiles = max(math.ceil(total / TILE_VOTES), self.matrix.sparkSession.sparkContext.defaultParallelism)
         tile = F.pmod(F.xxhash64(user), F.lit(tiles)).alias("tile")
-        votes = attach(voters, lists, "neighbor_id")
+        votes = join_in_blocks(voters, lists, "neighbor_id")
         votes = votes.select(tile, user, F.col("value").cast("double"), *lists.columns[1:])
         known = self.matrix.select(tile, user, item, F.lit(True).alias("is_cell"))
         kernel = partial(_best_unrated, count=count)
