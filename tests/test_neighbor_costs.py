@@ -10,6 +10,7 @@ from tastemill.models.factors import FactorModel
 from tastemill.operators import overlap_search, overlap_tiles
 from tastemill.sources.storage import materialize, small_frame
 from tests.support import assert_same_rows, shuffled_bytes
+from tests.test_searches import best, cells_of, nearest
 
 
 def scattered_cells(spark, users, items, per_user):
@@ -155,3 +156,50 @@ def test_only_short_lists_meet_the_vectors_of_hubs(spark, monkeypatch, key):
     candidates = materialize(model.candidates())
     assert_same_rows(model.recommend(), neighborhood._best_positive(candidates, 5).collect())
     assert sum(completed) < candidates.count() / 5
+
+
+def best_seller_ratings(users, items):
+    """Everybody rates the first item, a third the second, and each a few of the others."""
+    random = np.random.default_rng(users)
+    ratings = random.uniform(1, 5, (users, items)) * (random.random((users, items)) < 5 / items)
+    ratings[:, :2] = random.choice([1, 5], (users, 2)) * (random.random((users, 2)) < [1, 0.33])
+    return ratings
+
+
+@pytest.fixture
+def sent_to_blocks(monkeypatch):
+    """For each comparison on crowded features, how many copies of asking owners went to its tiles."""
+    copies, compare = [], overlap_search._Crowds._compare
+
+    def counted(self, own, *more):
+        copies.append(own.count())
+        return compare(self, own, *more)
+
+    monkeypatch.setattr(overlap_search._Crowds, "_compare", counted)
+    return copies
+
+
+def test_held_out_raters_of_a_best_seller_meet_only_its_leading_raters(spark, monkeypatch, sent_to_blocks):
+    monkeypatch.setattr(overlap_search, "CROWD", 100)
+    monkeypatch.setattr(overlap_search, "BLOCK_ENTRIES", 200)
+    ratings, folds = best_seller_ratings(900, 3000), np.arange(900) // 450
+    ratings = ratings[:, ratings.any(axis=0)]
+    tested = small_frame(spark, enumerate(folds.tolist()), "user_id bigint, fold int")
+    expected = nearest(ratings - ratings.mean(axis=1, keepdims=True), ratings > 0, 2, folds[:, None] != folds)
+    assert_same_rows(neighborhood.similar_users(cells_of(spark, ratings), 2, folds=tested), expected)
+    assert sum(sent_to_blocks) < 3 * 900
+
+
+def test_owners_behind_the_leaders_are_found_where_they_are_the_best(spark, monkeypatch):
+    monkeypatch.setattr(overlap_search, "CROWD", 10)
+    monkeypatch.setattr(overlap_search, "BLOCK_ENTRIES", 55)
+    size, offset = np.append(0.0, np.linspace(3, 9, 59)), np.random.default_rng(3).uniform(0, 3, 60)
+    figures = [(owner, size[owner], offset[owner], overlap_search.NO_TEAM) for owner in range(60)]
+    vectors = overlap_search.SparseVectors(
+        spark.range(60).selectExpr("id AS owner", "7L AS feature", "1D AS weight"),
+        small_frame(spark, figures, "owner bigint, size double, offset double, team int"),
+        lambda dot, u, v: (dot - u["offset"] * v["offset"], u["size"] * v["size"]),
+    )
+    sizes = np.outer(size, size)
+    scores = np.divide(1 - np.outer(offset, offset), sizes, out=np.zeros_like(sizes), where=sizes > 0)
+    assert_same_rows(overlap_search.nearest_neighbors(vectors, 2).drop("shared"), best(scores, np.eye(60) == 0, 2))
