@@ -10,7 +10,7 @@ from tastemill.models.factors import FactorModel
 from tastemill.operators import overlap_search, overlap_tiles
 from tastemill.sources.storage import materialize, small_frame
 from tests.support import assert_same_rows, shuffled_bytes
-from tests.test_searches import best, cells_of, nearest
+from tests.test_searches import best, best_similarities, cells_of, nearest
 
 
 def scattered_cells(spark, users, items, per_user):
@@ -203,3 +203,13 @@ def test_owners_behind_the_leaders_are_found_where_they_are_the_best(spark, monk
     sizes = np.outer(size, size)
     scores = np.divide(1 - np.outer(offset, offset), sizes, out=np.zeros_like(sizes), where=sizes > 0)
     assert_same_rows(overlap_search.nearest_neighbors(vectors, 2).drop("shared"), best(scores, np.eye(60) == 0, 2))
+
+
+def test_approximate_runs_do_not_grow_to_span_the_raters_of_a_best_seller(spark, monkeypatch, sent_to_blocks):
+    monkeypatch.setattr(overlap_search, "CROWD", 100)
+    monkeypatch.setattr(overlap_search, "FIRST_RUN_ENTRIES", 30)
+    ratings = best_seller_ratings(900, 3000)
+    ratings = ratings[:, ratings.any(axis=0)]
+    found = neighborhood.similar_users(cells_of(spark, ratings), exact=False)
+    assert 0.95 < found.agg(F.sum("similarity")).first()[0] / best_similarities(ratings, 900).sum() <= 1 + 1e-9
+    assert sum(sent_to_blocks) < (overlap_search.ORDERS + 2) * 900
