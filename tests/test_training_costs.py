@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tastemill.models import cell_blocks, descent, least_squares, tiles, triplet
+from tastemill.models import als, cell_blocks, descent, least_squares, tiles, triplet
 from tastemill.models.factors import FactorModel
 from tastemill.sources.storage import materialize
 from tests.support import assert_same_rows, session_settings, shuffled_bytes
@@ -86,3 +86,14 @@ def test_vectors_join_their_pairs_in_single_precision_only_where_nothing_is_lost
         moved = shuffled_bytes(spark, lambda: joined.append(materialize(model.with_vectors(cells))))
     assert moved / (cells.count() + vectors.count()) < 480
     assert joined[0].join(model.users, "user_id").where("user_vector = features").count() == cells.count()
+
+
+def test_a_grid_of_fits_gives_the_models_of_sparks_solver_for_a_third_of_the_shuffle(spark, cells, monkeypatch):
+    monkeypatch.setattr(als, "MIN_BLOCK_RATINGS", 1000)
+    indexed, packed, plain = als.IndexedRatings.build(cells), [], []
+    grid = [als.AlsSettings(10, 6, 0.1), als.AlsSettings(15, 3, 0.2, implicit=True)]
+    moved = shuffled_bytes(spark, lambda: packed.extend(indexed.fit_all(grid)))
+    monkeypatch.setattr(als, "MIN_BLOCKS", als.FEW_BLOCKS)
+    assert moved < shuffled_bytes(spark, lambda: plain.extend(indexed.fit_all(grid))) / 3
+    for one, other in zip(packed, plain, strict=True):
+        assert_same_model(one, other, 1e-4)
