@@ -97,3 +97,20 @@ def test_a_grid_of_fits_gives_the_models_of_sparks_solver_for_a_third_of_the_shu
     assert moved < shuffled_bytes(spark, lambda: plain.extend(indexed.fit_all(grid))) / 3
     for one, other in zip(packed, plain, strict=True):
         assert_same_model(one, other, 1e-4)
+
+
+def test_tiles_that_share_a_task_receive_a_vector_once_and_learn_the_same(spark, cells, monkeypatch):
+    def kernel(tile):
+        tile.vectors["user"][tile.rows["user"]] += tile.vectors["item"][tile.rows["item"]]
+        tile.vectors["item"] += tile.random.random()
+
+    def train():
+        tiling = tiles.Tiling.by(cells.withColumn("label", F.col("rating")), "user")
+        return shuffled_bytes(spark, lambda: trained.append(tiling.train(vectors, kernel, ["user"], 0)))
+
+    monkeypatch.setattr(tiles, "MAX_TILE_CELLS", 2000)
+    vectors, trained = FactorModel.random(cells, 100, seed=1).materialized().stacked(), []
+    assert train() / cells.count() < 150
+    monkeypatch.setattr(tiles, "TASK_TILES", 1)
+    train()
+    assert_same_model(*(FactorModel.unstack(table, 100) for table in trained), 0)
