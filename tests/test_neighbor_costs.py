@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tastemill.models import neighborhood
 from tastemill.models.factors import FactorModel
-from tastemill.operators import overlap_search, overlap_tiles
+from tastemill.operators import overlap_search, overlap_tiles, vector_search
 from tastemill.sources.storage import materialize, small_frame
 from tests.support import assert_same_rows, shuffled_bytes
 from tests.test_searches import best, best_similarities, cells_of, nearest
@@ -213,3 +213,22 @@ def test_approximate_runs_do_not_grow_to_span_the_raters_of_a_best_seller(spark,
     found = neighborhood.similar_users(cells_of(spark, ratings), exact=False)
     assert 0.95 < found.agg(F.sum("similarity")).first()[0] / best_similarities(ratings, 900).sum() <= 1 + 1e-9
     assert sum(sent_to_blocks) < (overlap_search.ORDERS + 2) * 900
+
+
+def test_the_longest_vectors_settle_most_lists_and_clusters_the_rest(spark, monkeypatch):
+    random, clustered, exact_matches = np.random.default_rng(7), [], vector_search._Index.exact_matches
+    users, items = random.normal(size=(100, 10)), random.normal(size=(4000, 10))
+    users[0], items[2000:2500] = 0.0, items[:500]
+
+    def counted(index, queries):
+        clustered.append(queries.count())
+        return exact_matches(index, queries)
+
+    monkeypatch.setattr(vector_search, "MAX_BROADCAST_NUMBERS", 30_000)
+    monkeypatch.setattr(vector_search._Index, "exact_matches", counted)
+    model = FactorModel(
+        small_frame(spark, enumerate(users.tolist()), "user_id bigint, features array<double>"),
+        small_frame(spark, enumerate(items.tolist()), "item_id bigint, features array<double>"),
+    )
+    assert_same_rows(model.top_items(5), best(users @ items.T, np.ones((100, 4000), bool), 5))
+    assert 0 < sum(clustered) < 10
