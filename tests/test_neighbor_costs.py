@@ -1,5 +1,7 @@
 """What the neighbour search and its predictions move, hold and compute."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -232,3 +234,36 @@ def test_the_longest_vectors_settle_most_lists_and_clusters_the_rest(spark, monk
     )
     assert_same_rows(model.top_items(5), best(users @ items.T, np.ones((100, 4000), bool), 5))
     assert 0 < sum(clustered) < 10
+
+
+def pack_of(weights):
+    """The rows of a matrix as one pack of owners whose features are all rare."""
+    (owner, feature), zeros = np.nonzero(weights), np.zeros(len(weights))
+    figures = {"owner": np.arange(len(weights)), "size": np.linalg.norm(weights, axis=1), "team": zeros - 1}
+    entries = {"owner": owner, "feature": feature, "weight": weights[owner, feature], "is_crowded": owner < 0}
+    owners = pa.table(figures | dict.fromkeys(["tile", "offset", "reach"], zeros))
+    return overlap_tiles.pack_owners(owners, pa.table(entries))
+
+
+def assert_nearest_by_cosine(found, weights, limit, owners):
+    lists = nearest(weights, weights > 0, limit)
+    expected = [(owner, other, shared, score) for owner, _, other, score, shared in lists if owner < owners]
+    assert_same_rows(zip(*found.to_pydict().values()), expected)
+
+
+def plain_cosine(dot, u, v):
+    return dot, u["size"] * v["size"]
+
+
+def test_the_products_of_a_best_seller_are_not_held_all_at_once():
+    random = np.random.default_rng(8)
+    ratings = random.integers(1, 6, (101, 30_000)) * (random.random((101, 30_000)) < 0.5) * 1.0
+    ratings[:3, 100:], ratings[3] = 0.0, 4.0
+    asking, offered = pack_of(ratings[:5]), pack_of(ratings)
+    holders = overlap_tiles._Holders(offered["content"], np.arange(30_000))
+    tracemalloc.start()
+    found = list(holders.best_for(overlap_tiles.unpack(asking["content"][0]), plain_cosine, 3))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 8 * np.count_nonzero(ratings)
+    assert_nearest_by_cosine(pa.Table.from_batches(found), ratings, 3, owners=5)
