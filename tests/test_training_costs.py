@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tastemill.jobs import training
 from tastemill.models import als, cell_blocks, descent, least_squares, tiles, triplet
 from tastemill.models.factors import FactorModel
 from tastemill.sources.storage import materialize
@@ -114,3 +115,17 @@ def test_tiles_that_share_a_task_receive_a_vector_once_and_learn_the_same(spark,
     monkeypatch.setattr(tiles, "TASK_TILES", 1)
     train()
     assert_same_model(*(FactorModel.unstack(table, 100) for table in trained), 0)
+
+
+def test_folds_that_are_fitted_together_copy_each_vector_at_most_twice(cells, monkeypatch):
+    blocks, routed = [], cell_blocks.CellBlocks.routed
+
+    def counted(self, vectors):
+        blocks.append(self.blocks)
+        return routed(self, vectors)
+
+    monkeypatch.setattr(als, "MIN_BLOCK_RATINGS", 5000)
+    monkeypatch.setattr(cell_blocks.CellBlocks, "routed", counted)
+    ratings = cells.withColumns({"rating_id": F.xxhash64("user_id", "item_id"), "rated_at": F.lit(0)})
+    predicted = training.cross_validate_factors(ratings, folds=2, iterations=1)
+    assert blocks == [2, 2] and predicted.dropna().count() == cells.count()
