@@ -129,3 +129,13 @@ def test_folds_that_are_fitted_together_copy_each_vector_at_most_twice(cells, mo
     ratings = cells.withColumns({"rating_id": F.xxhash64("user_id", "item_id"), "rated_at": F.lit(0)})
     predicted = training.cross_validate_factors(ratings, folds=2, iterations=1)
     assert blocks == [2, 2] and predicted.dropna().count() == cells.count()
+
+
+def test_a_weighted_fit_does_not_shuffle_its_cells_again_for_each_pass(spark):
+    cells, models = scattered_cells(spark, 300, 300, 200), []
+    weight = 1 + F.col("item_id") % 3
+    passes = least_squares.alternate(cells, 2, 0.1, weight)
+    one_by_one = [shuffled_bytes(spark, lambda: models.append(next(passes)[0])) for _ in range(4)]
+    chained = shuffled_bytes(spark, lambda: models.append(least_squares.fit_weighted(cells, weight, 2, passes=4)))
+    assert chained < sum(one_by_one[:3])
+    assert_same_model(*models[-2:], 1e-9)
