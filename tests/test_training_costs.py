@@ -1,5 +1,7 @@
 """What the trainers move and hold, and that the way they do so does not change what they learn."""
 
+import cProfile
+import pstats
 import tracemalloc
 from itertools import islice
 
@@ -8,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tastemill.jobs import training
-from tastemill.models import als, cell_blocks, descent, least_squares, tiles, triplet
+from tastemill.models import als, cell_blocks, descent, least_squares, neural, tiles, triplet
 from tastemill.models.factors import FactorModel
 from tastemill.sources.storage import materialize
 from tests.support import assert_same_rows, session_settings, shuffled_bytes
@@ -139,3 +141,13 @@ def test_a_weighted_fit_does_not_shuffle_its_cells_again_for_each_pass(spark):
     chained = shuffled_bytes(spark, lambda: models.append(least_squares.fit_weighted(cells, weight, 2, passes=4)))
     assert chained < sum(one_by_one[:3])
     assert_same_model(*models[-2:], 1e-9)
+
+
+def test_a_small_batch_takes_few_python_calls():
+    random, count, profile = np.random.default_rng(6), 6400, cProfile.Profile()
+    rows = {"user": np.arange(count) // 4, "item": random.integers(0, 500, count)}
+    vectors = {side: random.normal(0, 0.1, (own.max() + 1, 8)).astype(np.float32) for side, own in rows.items()}
+    vectors[tiles.SHARED] = neural.Layers.initial(8, 0.0, 1).matrix.astype(np.float32)
+    tile = tiles.Tile(random.normal(size=count).astype(np.float32), rows, vectors, random)
+    profile.runcall(neural._train_tile, tile, "user", neural.NeuralSettings(8, batch_size=32, epochs_per_pass=1))
+    assert pstats.Stats(profile).total_calls / (count / 32) < 90
