@@ -151,3 +151,12 @@ def test_a_small_batch_takes_few_python_calls():
     tile = tiles.Tile(random.normal(size=count).astype(np.float32), rows, vectors, random)
     profile.runcall(neural._train_tile, tile, "user", neural.NeuralSettings(8, batch_size=32, epochs_per_pass=1))
     assert pstats.Stats(profile).total_calls / (count / 32) < 90
+
+
+def test_training_cells_are_scored_without_shuffling_a_vector_for_each(spark, cells):
+    trainer, scored = neural.NeuralTrainer.prepare(cells), []
+    model = trainer.fit(neural.NeuralSettings(100, towers=True, epochs_per_pass=1))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "24"}):
+        moved = shuffled_bytes(spark, lambda: scored.extend(trainer.training_scores(model).collect()))
+    assert moved / cells.count() < 150
+    assert np.allclose(sorted(scored), sorted(model.predict(cells).select("rating", "prediction").collect()), 1e-9)
