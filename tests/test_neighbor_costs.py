@@ -267,3 +267,12 @@ def test_the_products_of_a_best_seller_are_not_held_all_at_once():
     tracemalloc.stop()
     assert peak < 8 * np.count_nonzero(ratings)
     assert_nearest_by_cosine(pa.Table.from_batches(found), ratings, 3, owners=5)
+
+
+def test_more_raters_of_a_best_seller_do_not_mean_more_blocks_for_each(spark, monkeypatch, sent_to_blocks):
+    monkeypatch.setattr(overlap_search, "BLOCK_ENTRIES", 1000)
+    best_seller = spark.range(4000).selectExpr("id AS user_id", "-1L AS item_id", "5D AS rating")
+    own_items = spark.range(4000).selectExpr("id", "id", "5 - id / 1000")
+    found = neighborhood.similar_users(best_seller.union(own_items), 2).where("user_id < 3998")
+    assert_same_rows(found.groupBy("rank", "neighbor_id").count(), [(1, 3999, 3998), (2, 3998, 3998)])
+    assert sum(sent_to_blocks) <= 2 * 4000
