@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tastemill.models import neighborhood
 from tastemill.models.factors import FactorModel
 from tastemill.operators import overlap_search, overlap_tiles, vector_search
-from tastemill.sources.storage import materialize, small_frame
+from tastemill.sources.storage import materialize, materialize_measured, small_frame
 from tests.support import assert_same_rows, shuffled_bytes
-from tests.test_searches import best, best_similarities, cells_of, nearest
+from tests.test_searches import best, best_similarities, cells_of, nearest, popular_ratings
 
 
 def scattered_cells(spark, users, items, per_user):
@@ -276,3 +276,73 @@ def test_more_raters_of_a_best_seller_do_not_mean_more_blocks_for_each(spark, mo
     found = neighborhood.similar_users(best_seller.union(own_items), 2).where("user_id < 3998")
     assert_same_rows(found.groupBy("rank", "neighbor_id").count(), [(1, 3999, 3998), (2, 3998, 3998)])
     assert sum(sent_to_blocks) <= 2 * 4000
+
+
+def test_more_tiles_for_each_user_do_not_let_out_more_rows_for_each(spark, monkeypatch):
+    monkeypatch.setattr(overlap_search, "PACK_ENTRIES", 500)
+    monkeypatch.setattr(overlap_search, "OFFERED_PACKS", 2)
+    ratings, let_out, run = popular_ratings(500, 100, 8, 0.5), [], overlap_search._Search.run
+
+    def counted(*arguments):
+        rows, found = materialize_measured(run(*arguments))
+        let_out.append(found["rows"])
+        return rows
+
+    monkeypatch.setattr(overlap_search._Search, "run", counted)
+    expected = nearest(ratings - ratings.mean(axis=1, keepdims=True), ratings > 0, 20)
+    assert_same_rows(neighborhood.similar_users(cells_of(spark, ratings)), expected)
+    assert 0 < sum(let_out) <= len(expected)
+
+
+def test_weak_pairs_that_share_a_single_rare_feature_are_not_summed(monkeypatch):
+    random, summed, sums = np.random.default_rng(9), [], overlap_tiles._Product._sums
+    ratings = random.integers(2, 11, (1500, 600)) / 2 * (random.random((1500, 600)) < 0.012)
+    ratings = ratings[ratings.any(axis=1)]
+
+    def counted(product, chunk):
+        pairs = sums(product, chunk)
+        summed.append(len(pairs[0]))
+        return pairs
+
+    monkeypatch.setattr(overlap_tiles._Product, "_sums", counted)
+    found = overlap_tiles.best_of_holders(pack_of(ratings[:200]), pack_of(ratings), plain_cosine, 3)
+    assert_nearest_by_cosine(found.select(["owner", "other", "shared", "similarity"]), ratings, 3, owners=200)
+    assert sum(summed) < np.count_nonzero(ratings[:200] @ ratings.T) / 5
+
+
+def compared_by(measure, weights):
+    """The weights, sizes and offsets of the rows, and the similarity that goes with them."""
+    if measure == "jaccard":
+        sizes = (weights > 0).sum(axis=1) * 1.0
+        return np.sign(weights), sizes, 0 * sizes, lambda dot, u, v: (dot, u["size"] + v["size"] - dot)
+    if measure == "centred columns":
+        means = weights.mean(axis=0)
+        sizes, offsets = np.linalg.norm(weights - means, axis=1), weights @ means - means @ means / 2
+        return weights, sizes, offsets, lambda dot, u, v: (dot - u["offset"] - v["offset"], u["size"] * v["size"])
+    sizes = np.linalg.norm(weights - weights.mean(axis=1, keepdims=True), axis=1)
+    offsets = weights.sum(axis=1) / np.sqrt(weights.shape[1])
+    return weights, sizes, offsets, lambda dot, u, v: (dot - u["offset"] * v["offset"], u["size"] * v["size"])
+
+
+@pytest.mark.parametrize("teams", [0, 2])
+@pytest.mark.parametrize("scale", [1.0, 2.0**-100, 2.0**100])
+@pytest.mark.parametrize("measure", ["centred rows", "centred columns", "jaccard"])
+def test_ruling_products_out_loses_no_neighbour(measure, scale, teams):
+    """With crowded features, ties, a row without variance, and weights that single precision cannot multiply."""
+    random, count, crowded = np.random.default_rng(10), 1000, 3
+    chances = np.where(np.arange(512) < crowded, 0.3, random.lognormal(-4.5, 0.6, (count, 1)))
+    weights = random.integers(1, 6, chances.shape) * (random.random(chances.shape) < chances) * scale
+    weights[np.arange(count), crowded + np.arange(count) % 500], weights[-1] = scale, scale
+    weights, size, offset, similarity = compared_by(measure, weights)
+    team, (owner, feature) = np.arange(count) % (teams + 1) - 1, np.nonzero(weights)
+    figures = {"owner": np.arange(count), "tile": 0 * team, "team": team, "size": size, "offset": offset}
+    entries = {"owner": owner, "feature": feature, "weight": weights[owner, feature], "is_crowded": feature < crowded}
+    owners = pa.table(figures | {"reach": np.linalg.norm(weights[:, :crowded], axis=1)})
+    packed = overlap_tiles.pack_owners(owners, pa.table(entries))
+
+    numerator, divisor = similarity(weights @ weights.T, {"size": size[:, None], "offset": offset[:, None]}, figures)
+    scores = np.divide(numerator, divisor, out=np.zeros_like(divisor), where=divisor != 0)
+    meet = (weights[:, crowded:] @ weights[:, crowded:].T > 0) & ~np.eye(count, dtype=bool)
+    expected = best(scores, meet & ((team[:, None] < 0) | (team[:, None] != team)), 3)
+    found = overlap_tiles.best_of_holders(packed, packed, similarity, 3).drop_columns("shared")
+    assert_same_rows(zip(*found.to_pydict().values()), expected)
